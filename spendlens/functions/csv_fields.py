@@ -17,11 +17,12 @@ from spendlens.schemas import Field
 # Field values that mean null, quoted or not.
 NULL_TOKENS = ("NULL", "null", "")
 
-# Every quantifier is possessive, so matching is linear and needs no stack however long the line.
+# No group here can backtrack, so matching needs no stack however long the line is.
 _PADDING = r"[ \t]*+"
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_BARE = r'(?!")(?:[ \t]*+[^, \t]++)*+'
-_FIELD = f"{_PADDING}({_QUOTED}|{_BARE}){_PADDING}"
+_QUOTED = r'(?:"[^"]*+")++'
+_BROKEN_REST = r'".*'
+_BARE = r"[^,]*[^, \t]|"
+_FIELD = f"(?s){_PADDING}({_QUOTED}|{_BROKEN_REST}|{_BARE}){_PADDING},"
 
 
 def is_data_line(line_no: Column, line: Column) -> Column:
@@ -29,11 +30,17 @@ def is_data_line(line_no: Column, line: Column) -> Column:
     return (line_no != 1) & line.rlike(r"[^ \t]")
 
 
-def split_fields(line: Column, field_count: int) -> Column:
-    """The line's values as an array; null if its quoting is broken or it has another field count."""
-    well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
-    return F.when(well_formed, fields)
+def split_fields(line: Column) -> Column:
+    """The line's fields as written, less their padding, followed by an empty end mark.
+
+    A field with broken quoting swallows the rest of the line, end mark included.
+    """
+    return F.regexp_extract_all(F.concat(line, F.lit(",,")), F.lit(_FIELD), 1)
+
+
+def is_well_formed(fields: Column, field_count: int) -> Column:
+    """Whether ``split_fields`` found sound quoting and exactly this many fields."""
+    return (F.size(fields) == field_count + 1) & (F.get(fields, field_count) == "")
 
 
 def field_text(field: Column) -> Column:

@@ -1,6 +1,7 @@
 """Text labels: when one counts as missing, what stands in for it, and how spellings compare."""
 
 from collections.abc import Sequence
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ AWAITING_APPROVAL = "Pendiente de Aprobación"
 # What the source system writes when nobody has approved an expense yet.
 PENDING_MARKS = ("Pending",)
 
+# Spanish accented letters and their bare forms; then punctuation and combining accents, which names can do without.
+_ACCENTED, _UNACCENTED = "áéíóúüñ", "aeiouun"
+_DECORATION = ' .,"\u0301\u0303\u0308'
+
 
 def is_blank(text: Column) -> Column:
     """Null, empty or only spaces. Tabs and no-break spaces are values."""
@@ -26,10 +31,15 @@ def is_null_or_in(text: Column, sentinels: Sequence[str]) -> Column:
 
 def value_shape(text: Column) -> Column:
     """The text with every ASCII digit as ``9`` and every ASCII letter as ``A``."""
-    return F.regexp_replace(F.translate(text, "012345678", "999999999"), "[A-Za-z]", "A")
+    return F.translate(text, digits + ascii_letters, "9" * len(digits) + "A" * len(ascii_letters))
 
 
 def plain_form(name: Column) -> Column:
     """A name in lower-case ASCII letters and digits only, with Spanish accents taken off."""
-    unaccented = F.translate(name, "áéíóúüñÁÉÍÓÚÜÑ", "aeiouunaeiouun")
+    unaccented = F.translate(name, _ACCENTED + _ACCENTED.upper(), _UNACCENTED * 2)
     return F.lower(F.regexp_replace(unaccented, "[^A-Za-z0-9]+", ""))
+
+
+def loose_form(name: Column) -> Column:
+    """A name without case, accents, spaces or punctuation. Keeps other scripts, and is cheap enough for every row."""
+    return F.translate(F.lower(name), _ACCENTED + _DECORATION, _UNACCENTED)

@@ -14,6 +14,7 @@ from spendlens.sources.scratch import scratch_scope
 
 LEDGER = "expenses"
 BACKUP = "expenses_backup"
+CLEAN_PROFILE = "clean_profile"
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +32,25 @@ def store_clean_ledger(namespace: Namespace, raw: DataFrame) -> DataFrame:
 def rebuild_ledger(namespace: Namespace, diagnose: bool = True) -> DataFrame:
     """Clean the ledger table under its own name, keeping a backup of the raw rows.
 
-    With ``diagnose``, the counts of defects and the lists of repeats are stored too. A ledger that is
-    already clean is left alone, so the job can simply be started again after a stop.
+    With ``diagnose``, the counts of defects and the lists of repeats are stored too. After a stop the
+    job is simply started again: it takes over rows that were already cleaned, and leaves a clean
+    ledger alone.
     """
     raw = namespace.table(LEDGER)
     if "expense_uid" in raw.columns:
         log.info("%s is already clean", LEDGER)
         return raw
+    raw_rows = raw.count()
+
+    def cleaned_rows() -> TableVersion:
+        left_over = namespace.left_staged(LEDGER)
+        usable = left_over and "expense_uid" in left_over.schema.names and left_over.rows.count() == raw_rows
+        return left_over if usable else stage_ledger(namespace, raw)
+
     checks = (cleaning_checks, duplicate_rows, duplicate_keys) if diagnose else ()
-    staged, raw_rows, *_ = run_together(
+    staged, *_ = run_together(
         namespace.spark,
-        lambda: stage_ledger(namespace, raw),
-        raw.count,
+        cleaned_rows,
         lambda: namespace.snapshot(LEDGER, BACKUP),
         lambda: namespace.replace_all({check.__name__: check(raw) for check in checks}),
     )
@@ -58,7 +66,7 @@ def stage_ledger(namespace: Namespace, raw: DataFrame) -> TableVersion:
 
 def publish_ledger(namespace: Namespace, staged: TableVersion, expected_rows: int) -> None:
     """Profile the staged rows and make them the ledger if all are there, each under an id of its own."""
-    profile = namespace.replace("clean_profile", clean_profile(staged.rows)).first()
+    profile = namespace.replace(CLEAN_PROFILE, clean_profile(staged.rows)).first()
     if not profile.total_rows == profile.distinct_keys == expected_rows:
         raise LedgerError(f"{expected_rows} raw rows gave {profile.total_rows} rows with {profile.distinct_keys} ids")
     namespace.commit(LEDGER, staged)

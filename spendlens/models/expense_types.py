@@ -4,10 +4,12 @@ The model is a table of label counts that is joined to the rows. It grows with t
 and cost centers, so unlike a fitted coefficient matrix it never has to fit on one machine.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.labels import is_blank, plain_form
+from spendlens.functions.labels import is_blank
 from spendlens.operators.cleaning import parse_money
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.shapes import computed_once
@@ -15,19 +17,27 @@ from spendlens.sources.scratch import Measured, measure
 
 HOLDOUT_EVERY = 5
 
-# A feature value keeps its commonest labels; the rest get the smoothed share of an unseen label.
-LABELS_PER_VALUE = 16
+# This many labels compete for every row. A rarer one competes where it is the vendor's commonest.
+COMMON_LABELS = 16
 
 # How many rows' worth of the broader estimate is mixed into each feature value's own counts.
-_SMOOTHING = {"trade": 5, "vendor": 30, "place": 20, "band": 50}
+_SMOOTHING = {"trade": 5, "vendor": 100, "place": 20, "band": 50}
 
 
-def classify_expenses(raw: DataFrame) -> DataFrame:
-    """Train on the labelled rows that are not held out, and predict all other rows.
+@dataclass(frozen=True)
+class TypeModel:
+    """``priors`` holds the common labels' shares, commonest first.
 
-    Adds ``row_role``, ``predicted_type``, ``confidence`` and, to compare with, ``baseline_type``:
-    the commonest label of the row's vendor.
+    ``counts`` has a row per ``feature`` and ``value``: its training ``rows``, the ``votes`` for each
+    common label, and its ``favourite`` label, common or not.
     """
+
+    priors: dict[str, float]
+    counts: Measured
+
+
+def classify_expenses(raw: DataFrame) -> DataFrame:
+    """Train on the labelled rows that are not held out, and ``predict`` all others, marking each one's ``row_role``."""
     labelled = F.isnotnull("expense_type")
     trains = labelled & (F.col("expense_id") % HOLDOUT_EVERY != 0)
     others = raw.filter(~trains).withColumn("row_role", F.when(labelled, "holdout").otherwise("unlabelled"))
@@ -43,61 +53,57 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame) -> Measured:
-    """Per ``feature`` and ``value``: the ``votes`` of its commonest labels, commonest first, and their sum."""
-    features = {"overall": F.lit(""), **_features()}
-    pairs = F.create_map(*[part for name, value in features.items() for part in (F.lit(name), value)])
-    commonest_first = Window.partitionBy("feature", "value").orderBy(F.desc("count"), "expense_type")
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "expense_type", "count")))
-    return measure(
+def train(labelled: DataFrame) -> TypeModel:
+    """Count the labels of raw expenses per feature value."""
+    label, count = F.col("expense_type"), F.col("count")
+    common = dict(labelled.groupBy(label).count().orderBy(count.desc(), label).take(COMMON_LABELS))
+    votes = F.array(*[F.sum(F.when(label == name, count).otherwise(0)) for name in common])
+    pairs = F.create_map(*[part for name, value in _features().items() for part in (F.lit(name), value)])
+    counts = (
         parse_money(labelled)
-        .select("expense_type", F.explode(pairs).alias("feature", "value"))
+        .select(label, F.explode(pairs).alias("feature", "value"))
         .filter(F.isnotnull("value"))
-        .groupBy("feature", "value", "expense_type")
+        .groupBy("feature", "value", label)
         .count()
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .filter(F.col("rank") <= LABELS_PER_VALUE)
         .groupBy("feature", "value")
-        .agg(F.map_from_arrays(ranked["expense_type"], ranked["count"]).alias("votes"), F.sum("count").alias("rows"))
+        .agg(
+            F.sum(count).alias("rows"),
+            votes.cast("array<bigint>").alias("votes"),
+            F.min_by(label, F.struct(-count, label)).alias("favourite"),
+            F.max(count).alias("favourite_votes"),
+        )
     )
+    return TypeModel({name: rows / sum(common.values()) for name, rows in common.items()}, measure(counts))
 
 
-def predict(model: Measured, raw: DataFrame) -> DataFrame:
-    """Add ``predicted_type``, its ``confidence`` and ``baseline_type``. The row's own label is never read."""
-    overall = model.frame.filter(F.col("feature") == "overall").select(F.explode("votes")).collect()
-    overall_votes = F.create_map(*[F.lit(part) for entry in overall for part in entry]).cast("map<string,bigint>")
-    overall_rows = sum(votes for _, votes in overall)
+def predict(model: TypeModel, raw: DataFrame) -> DataFrame:
+    """Add ``predicted_type``, its ``confidence``, and the vendor's commonest label as ``baseline_type``.
 
-    rows = parse_money(raw)
-    for name, value in _features().items():
-        evidence = model.narrowed(
-            lambda counts: counts.filter(F.col("feature") == name).select("value", F.struct("votes", "rows").alias(f"_{name}"))
+    A row's own label is never read. All three are null if the model saw no training rows.
+    """
+    if not model.priors:
+        no_label = F.lit(None).cast("string")
+        return raw.withColumns(
+            {"predicted_type": no_label, "confidence": F.lit(None).cast("double"), "baseline_type": no_label}
         )
-        rows = join_lookup(rows.withColumn("value", value), evidence, ["value"]).drop("value")
-
-    def share(feature: str, label: Column, broader: Column) -> Column:
-        votes = F.coalesce(F.col(f"_{feature}.votes")[label], F.lit(0))
-        seen = F.coalesce(F.col(f"_{feature}.rows"), F.lit(0))
-        return (votes + _SMOOTHING[feature] * broader) / (seen + _SMOOTHING[feature])
-
-    def with_prior(label: Column) -> Column:
-        return F.struct(label.alias("label"), (F.coalesce(overall_votes[label], F.lit(1)) / (overall_rows + 1)).alias("prior"))
-
-    def scored(candidate: Column) -> Column:
-        label, prior = candidate["label"], candidate["prior"]
-        by_vendor = share("vendor", label, share("trade", label, prior))
-        weight = by_vendor * (share("place", label, prior) / prior) * (share("band", label, prior) / prior)
-        return F.struct(weight.alias("weight"), label.alias("label"))
-
-    vendor_labels = F.map_keys(F.coalesce("_vendor.votes", overall_votes))
-    candidates = F.array_union(vendor_labels, F.coalesce(F.map_keys("_place.votes"), F.array()))
-    best = F.array_max("scores")
-    all_weight = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score["weight"])
-    return rows.withColumn("scores", computed_once(F.transform(F.transform(candidates, with_prior), scored))).select(
+    rows = parse_money(raw)
+    for feature, value in _features().items():
+        rows = join_lookup(rows.withColumn("value", value), _evidence(model, feature), ["value"])
+
+    labels, favourite = list(model.priors), F.col("_vendor.favourite")
+    favourite_share = F.col("_vendor.favourite_votes") / (F.col("_vendor.rows") + 1)
+    weights = F.array(
+        *[F.expr(_weight_sql(index, prior)) for index, prior in enumerate(model.priors.values())],
+        F.when(~favourite.isin(labels), favourite_share).otherwise(0.0),
+    )
+    best_weight = F.array_max("weights")
+    best = F.array_position("weights", best_weight).cast("int")
+    all_weight = sum(F.col("weights")[index] for index in range(len(labels) + 1))
+    return rows.withColumn("weights", computed_once(weights)).select(
         *raw.columns,
-        best["label"].alias("predicted_type"),
-        F.try_divide(best["weight"], all_weight).alias("confidence"),
-        F.get(vendor_labels, 0).alias("baseline_type"),
+        F.elt(best, *map(F.lit, labels), favourite).alias("predicted_type"),
+        (best_weight / all_weight).alias("confidence"),
+        F.coalesce(favourite, F.lit(labels[0])).alias("baseline_type"),
     )
 
 
@@ -105,8 +111,25 @@ def _features() -> dict[str, Column]:
     """A vendor's first word tends to name its trade, which covers new vendors and misspelt ones."""
     cost_center = F.col("cost_center")
     return {
-        "trade": plain_form(F.substring_index(F.trim("vendor"), " ", 1)),
+        "trade": F.lower(F.substring_index(F.trim("vendor"), " ", 1)),
         "vendor": F.col("vendor"),
         "place": F.when(is_blank(cost_center), F.col("area_id")).otherwise(cost_center),
         "band": F.floor(2 * F.log1p(F.abs("amount"))).cast("string"),
     }
+
+
+def _evidence(model: TypeModel, feature: str) -> Measured:
+    figures = F.struct("rows", "votes", "favourite", "favourite_votes").alias(f"_{feature}")
+    return model.counts.narrowed(lambda counts: counts.filter(F.col("feature") == feature).select("value", figures))
+
+
+def _weight_sql(index: int, prior: float) -> str:
+    """A common label's share for the vendor, times how much the cost center and the amount each favour it."""
+
+    def share(feature: str, broader: str) -> str:
+        votes, rows = f"coalesce(_{feature}.votes[{index}], 0)", f"coalesce(_{feature}.rows, 0)"
+        return f"(({votes} + {_SMOOTHING[feature]} * {broader}) / ({rows} + {_SMOOTHING[feature]}))"
+
+    overall = f"{prior!r}D"
+    by_vendor = share("vendor", share("trade", overall))
+    return f"{by_vendor} * {share('place', overall)} / {overall} * {share('band', overall)} / {overall}"

@@ -3,6 +3,9 @@
 Each aspect asks how common one value is in a context, such as a vendor within an area. Its surprise
 is the number of bits by which the value is rarer than that context's values usually are, so an area
 with hundreds of vendors is not suspect for that alone. A row's score is the sum over the aspects.
+
+A missing value is no surprise, and neither is another spelling of a known one: the quality checks
+report those.
 """
 
 from functools import partial
@@ -10,7 +13,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.labels import plain_form
+from spendlens.functions.labels import AWAITING_APPROVAL, PENDING_MARKS, UNCLASSIFIED, loose_form
+from spendlens.operators.periods import require_present
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.ordering import number_rows
@@ -22,51 +26,54 @@ ASPECTS = {
     "approver_for_area": ("area_key", "approver_key"),
     "type_for_vendor": ("vendor_key", "type_key"),
     "amount_for_type": ("type_key", "size_key"),
-    "date": ("ledger_key", "day_key"),
+    "date": ("ledger_key", "expense_date"),
 }
 
 SHOWN_COLUMNS = ("expense_id", "area_id", "vendor", "expense_type", "approver", "expense_date", "amount")
 
+_PLACEHOLDERS = ("", UNCLASSIFIED, AWAITING_APPROVAL, *PENDING_MARKS)
+
 
 def score_unusual_expenses(expenses: DataFrame) -> DataFrame:
     """Every expense with its ``audit_rank``, its ``score`` in bits and the aspect that adds most to it."""
-    rows = materialize(expenses.select(*SHOWN_COLUMNS).withColumns(_keys()))
+    rows = materialize(_with_keys(expenses.select(*SHOWN_COLUMNS)))
     tables = run_together(rows.sparkSession, *[partial(_surprises, rows, aspect) for aspect in ASPECTS])
     for keys, table in zip(ASPECTS.values(), tables):
         rows = join_lookup(rows, table, keys)
-    strongest = F.greatest(*[F.struct(F.col(aspect).alias("bits"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS])
-    scored = rows.fillna(0.0, list(ASPECTS)).select(
+    most_bits = F.greatest(*ASPECTS)
+    scored = rows.select(
         *SHOWN_COLUMNS,
-        F.round(sum(map(F.col, ASPECTS)), 4).alias("score"),
-        F.when(strongest["bits"] > 0, strongest["aspect"]).alias("main_reason"),
+        sum(F.coalesce(aspect, F.lit(0.0)) for aspect in ASPECTS).alias("score"),
+        F.coalesce(*[F.when(F.col(aspect) == most_bits, aspect) for aspect in ASPECTS]).alias("main_reason"),
     )
     return number_rows(scored, [F.desc("score"), "expense_id"], "audit_rank")
 
 
-def _keys() -> dict[str, Column]:
-    """Hashes stand in for the values, in plain form, so that a mere difference in spelling is no surprise."""
-    amount = F.col("amount")
-    values = {
-        "area_key": _spelling("area_id"),
-        "vendor_key": _spelling("vendor"),
-        "approver_key": _spelling("approver"),
-        "type_key": _spelling("expense_type"),
-        "size_key": F.signum(amount) * F.ceil(F.log2(1 + F.abs(amount))),
-        "day_key": F.col("expense_date"),
-        "ledger_key": F.lit(0),
-    }
-    return {name: F.xxhash64(value) for name, value in values.items()}
+def _with_keys(expenses: DataFrame) -> DataFrame:
+    """Add the contexts and values of ``ASPECTS``. A missing name or a placeholder gets a null key."""
+    names = {"vendor_key": "vendor", "approver_key": "approver", "type_key": "expense_type"}
+    placeholders = [_name_hash(F.lit(text)) for text in _PLACEHOLDERS]
+    amount = F.col("amount").cast("double")
+    return expenses.withColumns({key: _name_hash(F.col(name)) for key, name in names.items()}).withColumns(
+        {
+            **{key: F.when(~F.col(key).isin(*placeholders), F.col(key)) for key in names},
+            "area_key": F.upper(F.trim("area_id")),
+            "size_key": (F.signum(amount) * F.ceil(F.log2(1 + F.abs(amount)))).cast("int"),
+            "ledger_key": F.lit(0),
+        }
+    )
 
 
-def _spelling(col: str) -> Column:
-    return F.coalesce(F.nullif(plain_form(F.col(col)), F.lit("")), col)
+def _name_hash(name: Column) -> Column:
+    return F.xxhash64(loose_form(F.coalesce(name, F.lit(""))))
 
 
 def _surprises(rows: DataFrame, aspect: str) -> Measured:
     """The context and value pairs that are rarer than usual, with the excess in bits under ``aspect``."""
     context, value = ASPECTS[aspect]
-    pairs = materialize(rows.groupBy(context, value).count())
+    pairs = materialize(require_present(rows, [context, value]).groupBy(context, value).count())
     count = F.col("count")
     usual = pairs.groupBy(context).agg((F.sum(count * F.log2(count)) / F.sum(count)).alias("usual"))
-    surprise = F.round(F.col("usual") - F.log2(count), 6).alias(aspect)
+    # Whole 1024ths add up exactly, so equal rows get equal scores however the sums were ordered.
+    surprise = (F.rint((F.col("usual") - F.log2(count)) * 1024) / 1024).alias(aspect)
     return measure(join_lookup(pairs, usual, [context]).select(context, value, surprise).filter(F.col(aspect) > 0))

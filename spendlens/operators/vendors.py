@@ -27,7 +27,7 @@ def vendor_name_clusters(expenses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("plain", plain_form(F.col("vendor")))
     )
-    long_forms = spellings.select("plain").filter(F.length("plain") >= MIN_FUZZY_LENGTH).distinct()
+    long_forms = spellings.select("plain").filter(F.length("plain") >= MIN_FUZZY_LENGTH)
     components = connected_components(one_edit_links(long_forms)).withColumnRenamed("node", "plain")
 
     on_its_own = F.concat(F.lit(_WILDCARD), "vendor")
@@ -41,15 +41,19 @@ def vendor_name_clusters(expenses: DataFrame) -> DataFrame:
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
-    """``node, other`` links that connect all distinct ``plain`` forms one edit apart, without comparing pairs.
+    """``node, other`` links that connect all ``plain`` forms one edit apart, without comparing pairs.
 
     A form matches the patterns with a wildcard in place of one character, and those with a wildcard
     standing for nothing between two. Two forms share a pattern exactly when they are one edit apart.
     A pattern has at most 37 forms: one per letter or digit, and the one without.
     """
     plain, position, width = F.col("plain"), F.col("position"), F.col("width")
+    # Forms are few but each yields many patterns, so Spark must not merge their small partitions.
+    partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     patterns = (
-        forms.withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
+        forms.repartition(partitions, plain)
+        .distinct()
+        .withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(plain) + 1 - width)))
         .select(
             F.overlay(plain, F.lit(_WILDCARD), position, width).alias("pattern"),

@@ -34,24 +34,31 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[s
             }
         )
     )
+    # A quantile lies between two ranks. They are worked out per slice, so that values meet whole numbers only.
     positions = {name: F.col("last_rank") * F.lit(p) for name, p in quantiles.items()}
-    ranks = [bound(position) for position in positions.values() for bound in (F.floor, F.ceil)]
-    wanted = slices.filter(F.greatest(*[_covers("slice_start", "size", rank) for rank in ranks]))
+    ranks = {
+        f"{name}_{side}": bound(position).cast("long")
+        for name, position in positions.items()
+        for side, bound in (("below", F.floor), ("above", F.ceil))
+    }
+    wanted = slices.withColumns(ranks).filter(F.greatest(*[_covers("slice_start", "size", rank) for rank in ranks]))
 
-    through_value = F.sum("frequency").over(Window.partitionBy(*keys, SLICE).orderBy("value"))
-    ranked = join_null_safe(values, wanted, [*keys, SLICE]).withColumn(
-        "first_rank", F.col("slice_start") + through_value - F.col("frequency")
+    so_far = Window.partitionBy(*keys, SLICE).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    holds = {rank: _covers("first_rank", "frequency", rank) for rank in ranks}
+    neighbours = (
+        join_null_safe(values, wanted, [*keys, SLICE])
+        .withColumn("first_rank", F.col("slice_start") + F.sum("frequency").over(so_far) - F.col("frequency"))
+        .filter(F.greatest(*holds.values()))
+        .groupBy(*keys, "last_rank")
+        .agg(*[F.max(F.when(held, F.col("value"))).alias(rank) for rank, held in holds.items()])
     )
-    return ranked.groupBy(*keys).agg(*[_interpolated(position).alias(name) for name, position in positions.items()])
+    return neighbours.select(*keys, *[_interpolated(name, position) for name, position in positions.items()])
 
 
-def _covers(start: str, size: str, rank: Column) -> Column:
-    return rank.between(F.col(start), F.col(start) + F.col(size) - 1)
+def _covers(start: str, size: str, rank: str) -> Column:
+    return F.col(rank).between(F.col(start), F.col(start) + F.col(size) - 1)
 
 
-def _interpolated(position: Column) -> Column:
-    below, above = (
-        F.max(F.when(_covers("first_rank", "frequency", bound(position)), F.col("value")))
-        for bound in (F.floor, F.ceil)
-    )
-    return below + (above - below) * F.max(position % 1)
+def _interpolated(name: str, position: Column) -> Column:
+    below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+    return (below + (above - below) * (position % 1)).alias(name)

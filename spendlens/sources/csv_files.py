@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.functions.csv_fields import field_text, is_data_line, split_fields, typed_value
+from spendlens.functions.csv_fields import field_text, is_data_line, is_well_formed, split_fields, typed_value
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.shapes import computed_once
 from spendlens.schemas import STAGED_LINES, TableSpec
@@ -56,15 +56,13 @@ def source_file_name() -> Column:
 
 def split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Data lines with ``well_formed`` and one text column per field, all null for a malformed line."""
-    fields = F.col("fields")
+    fields, well_formed = F.col("fields"), F.col("well_formed")
+    texts = [F.when(well_formed, field_text(fields[index])).alias(name) for index, name in enumerate(spec.columns)]
     return (
         lines.filter(is_data_line(F.col("line_no"), F.col("line_text")))
-        .withColumn("fields", computed_once(split_fields(F.col("line_text"), len(spec.fields))))
-        .select(
-            *STAGED_LINES.columns,
-            fields.isNotNull().alias("well_formed"),
-            *[field_text(fields[index]).alias(name) for index, name in enumerate(spec.columns)],
-        )
+        .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+        .withColumn("well_formed", is_well_formed(fields, len(spec.fields)))
+        .select(*STAGED_LINES.columns, well_formed, *texts)
     )
 
 

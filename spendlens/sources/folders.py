@@ -26,14 +26,19 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a small new file that appears whole or not at all."""
-        files, draft = (self / f"{name}.draft").resolve()
-        stream = files.create(draft)
+        draft = f"{name}.draft"
+        files, path = (self / draft).resolve()
+        stream = files.create(path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not files.rename(draft, (self / name).resolve()[1]):
-            raise OSError(f"could not write {name} in {self.uri}")
+        self.rename_note(draft, name)
+
+    def rename_note(self, name: str, new_name: str) -> None:
+        files, path = (self / name).resolve()
+        if not files.rename(path, (self / new_name).resolve()[1]):
+            raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
 
     def read_note(self, name: str) -> str:
         files, path = (self / name).resolve()

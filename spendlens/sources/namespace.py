@@ -21,7 +21,8 @@ from spendlens.plans.concurrency import run_together
 from spendlens.sources.folders import Folder
 from spendlens.sources.scratch import new_folder
 
-_SCHEMA_NOTE = "_schema.json"
+# A folder's schema note goes by the first name once its rows are written, and by the second once they count.
+_STAGED_NOTE, _COMMITTED_NOTE = "_staged.json", "_schema.json"
 _VERSION = re.compile(r"v\d+")
 _IDENTIFIER = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
@@ -53,7 +54,7 @@ class Namespace:
         self._current: dict[str, TableVersion] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(self.root.uri)}")
         for table in filter(_IDENTIFIER.fullmatch, self.root.names()):
-            if version := self._newest_complete(table):
+            if version := self._newest(table, _COMMITTED_NOTE):
                 self._register(table, version)
 
     @classmethod
@@ -83,12 +84,12 @@ class Namespace:
     def create(self, name: str, schema: T.StructType) -> None:
         """Create an empty typed table unless it exists."""
         if not self.has_table(name):
-            self.commit(name, TableVersion(self._next_folder(name), schema.toNullable()))
+            self.commit(name, _noted(self._next_folder(name), schema))
 
     def clear(self, name: str) -> None:
         """Give the table, if it exists, an empty next content."""
         if self.has_table(name):
-            self.commit(name, TableVersion(self._next_folder(name), self._current[name].schema))
+            self.commit(name, _noted(self._next_folder(name), self._current[name].schema))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if it is absent. Columns that ``rows`` lack are null.
@@ -115,11 +116,17 @@ class Namespace:
         """Write a table's next content without showing it to readers."""
         folder = self._next_folder(name)
         rows.write.parquet(folder.uri)
-        return TableVersion(folder, rows.schema.toNullable())
+        return _noted(folder, rows.schema)
+
+    def left_staged(self, name: str) -> TableVersion | None:
+        """Content that a stopped run staged in full but did not commit, unless a later commit has passed it."""
+        staged = self._newest(name, _STAGED_NOTE)
+        passed = staged and self.has_table(name) and staged.folder.uri < self.location(name)
+        return None if passed else staged
 
     def commit(self, name: str, version: TableVersion) -> None:
-        """Mark staged content complete and move the table's name to it."""
-        version.folder.write_note(_SCHEMA_NOTE, version.schema.json())
+        """Make staged content the table's own."""
+        version.folder.rename_note(_STAGED_NOTE, _COMMITTED_NOTE)
         self._register(name, version)
 
     def seed(self, name: str, rows: DataFrame) -> DataFrame:
@@ -147,11 +154,11 @@ class Namespace:
     def _next_folder(self, name: str) -> Folder:
         return self._folder(name, max(self._version_numbers(name), default=0) + 1)
 
-    def _newest_complete(self, name: str) -> TableVersion | None:
+    def _newest(self, name: str, note: str) -> TableVersion | None:
         for number in reversed(self._version_numbers(name)):
             folder = self._folder(name, number)
-            if folder.has(_SCHEMA_NOTE):
-                return TableVersion(folder, T.StructType.fromJson(json.loads(folder.read_note(_SCHEMA_NOTE))))
+            if folder.has(note):
+                return TableVersion(folder, T.StructType.fromJson(json.loads(folder.read_note(note))))
         return None
 
     def _register(self, name: str, version: TableVersion) -> None:
@@ -169,6 +176,12 @@ class Namespace:
         self._current[name] = version
 
 
+def _noted(folder: Folder, schema: T.StructType) -> TableVersion:
+    version = TableVersion(folder, schema.toNullable())
+    folder.write_note(_STAGED_NOTE, version.schema.json())
+    return version
+
+
 def _checked(identifier: str) -> str:
     if not _IDENTIFIER.fullmatch(identifier):
         raise ValueError(f"{identifier!r} must be a letter followed by letters, digits or underscores")

@@ -1,5 +1,6 @@
 """What every stream here shares: its checkpoint, its state store and a table that it can upsert into."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from types import MappingProxyType
 from typing import Any
@@ -23,6 +24,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 BATCHES_PER_COMPACTION = 100
 
@@ -35,17 +37,18 @@ def first_deliveries(feed: DataFrame, *cols: str) -> DataFrame:
 def start(namespace: Namespace, name: str, writer: DataStreamWriter, trigger: Trigger) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint, which lies with the tables that it writes."""
     conf = namespace.spark.conf
-    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
     checkpoint = namespace.root / "_checkpoints" / name
     writer = writer.queryName(f"{namespace.name}.{name}").option("checkpointLocation", checkpoint.uri)
     # A stream copies the session's settings as it starts, so the caller's session can have them back.
-    try:
-        for key in unset:
-            conf.set(key, _STATE_DEFAULTS[key])
-        return writer.trigger(**trigger).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+    with _settings_lock:
+        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, _STATE_DEFAULTS[key])
+            return writer.trigger(**trigger).start()
+        finally:
+            for key in unset:
+                conf.unset(key)
 
 
 def start_batches(
