@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs import analysis, audit, budget, clean, deliveries, end_to_end, load, publish, star
 from spendlens.operators import reports
+from spendlens.operators.cleaning import clean_values
 from spendlens.queries.catalog import all_queries
 from spendlens.schemas import AREAS, BUDGET, BUDGET_PATCHES, EXPENSE_FEED, EXPENSES_RAW, TableSpec
 from spendlens.sources.inputs import Inputs
@@ -97,7 +98,8 @@ def stream_job(namespace: Namespace, args: Arguments) -> DataFrame:
         return inputs.stream(EXPENSE_FEED)
 
     def books() -> tuple[DataFrame, DataFrame]:
-        return namespace.table(clean.LEDGER), _loaded(namespace, BUDGET)
+        # Not the cleaned table: it may hold appended deliveries, which the stream would count again.
+        return clean_values(_loaded(namespace, EXPENSES_RAW)), _loaded(namespace, BUDGET)
 
     match args.table:
         case ingest.UPLOADED_EXPENSES:

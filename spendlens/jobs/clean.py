@@ -3,17 +3,21 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import clean_expenses
 from spendlens.operators.duplicates import duplicate_keys, duplicate_rows
 from spendlens.operators.profiling import clean_profile
 from spendlens.operators.quality import cleaning_checks
 from spendlens.plans.concurrency import run_together
+from spendlens.plans.ordering import number_rows
+from spendlens.plans.shapes import stack
 from spendlens.sources.namespace import Namespace, TableVersion
 from spendlens.sources.scratch import scratch_scope
 
 LEDGER = "expenses"
 BACKUP = "expenses_backup"
+LAST_BATCH = "expenses_last_batch"
 CLEAN_PROFILE = "clean_profile"
 
 log = logging.getLogger(__name__)
@@ -24,11 +28,37 @@ class LedgerError(RuntimeError):
 
 
 def store_clean_ledger(namespace: Namespace, raw: DataFrame) -> DataFrame:
-    """Clean ``raw`` into the ledger table. Readers see the new rows only once they are verified."""
-    publish_ledger(namespace, stage_ledger(namespace, raw), raw.count())
+    """Clean ``raw`` into the ledger table. Readers see the new rows only once they are verified.
+
+    Deliveries that were appended to the earlier ledger stay, renumbered to follow the raw rows.
+    """
+    rows = raw.count()
+    with scratch_scope():
+        ledger = clean_expenses(raw)
+        if delivered := appended_deliveries(namespace):
+            renumbered = number_rows(delivered.withColumnRenamed("expense_uid", "was"), ["was"], "expense_uid", rows + 1)
+            ledger = stack(ledger, renumbered).select(delivered.columns)
+            rows += delivered.count()
+        staged = namespace.stage(LEDGER, ledger)
+    publish_ledger(namespace, staged, rows)
     return namespace.table(LEDGER)
 
 
+def is_up_to_date(namespace: Namespace, raw: DataFrame) -> bool:
+    """Whether the ledger has all of a raw table that only grows. Cleaning keeps every row, so sizes tell."""
+    if not namespace.has_table(LEDGER):
+        return False
+    delivered = appended_deliveries(namespace)
+    return namespace.table(LEDGER).count() - (delivered.count() if delivered else 0) == raw.count()
+
+
+def appended_deliveries(namespace: Namespace) -> DataFrame | None:
+    """The ledger rows that came from the feed; ``None`` if the ledger has never taken deliveries."""
+    if namespace.has_table(LEDGER) and "delivery_id" in namespace.table(LEDGER).columns:
+        return namespace.table(LEDGER).filter(F.isnotnull("delivery_id"))
+    return None
+
+
 def rebuild_ledger(namespace: Namespace, diagnose: bool = True) -> DataFrame:
     """Clean the ledger table under its own name, keeping a backup of the raw rows.
 
@@ -69,5 +99,6 @@ def publish_ledger(namespace: Namespace, staged: TableVersion, expected_rows: in
     profile = namespace.replace(CLEAN_PROFILE, clean_profile(staged.rows)).first()
     if not profile.total_rows == profile.distinct_keys == expected_rows:
         raise LedgerError(f"{expected_rows} raw rows gave {profile.total_rows} rows with {profile.distinct_keys} ids")
+    namespace.clear(LAST_BATCH)
     namespace.commit(LEDGER, staged)
     log.info("cleaned %d rows: %s", expected_rows, profile.asDict())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import total_or_zero
-from spendlens.jobs.clean import LEDGER, LedgerError
+from spendlens.jobs.clean import LAST_BATCH, LEDGER, LedgerError
 from spendlens.operators.cleaning import clean_values, type_values
 from spendlens.operators.periods import actuals_by_period
 from spendlens.plans.ordering import number_rows
@@ -15,7 +15,6 @@ from spendlens.schemas import AREA_QUARTER, CLEAN_COLUMNS, TOTAL
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import measure, scratch_scope
 
-LAST_BATCH = "expenses_last_batch"
 PERIOD_TOTALS = "period_totals"
 TOTALLED_DELIVERIES = "period_totals_deliveries"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spendlens.jobs.analysis import store_reconciliation
 from spendlens.jobs.audit import profile_raw_tables
-from spendlens.jobs.clean import LEDGER, store_clean_ledger
+from spendlens.jobs.clean import LEDGER, is_up_to_date, store_clean_ledger
 from spendlens.jobs.load import load_staged_files
 from spendlens.jobs.publish import MONTHLY_VIEW, QUARTERLY_VIEW, publish_report
 from spendlens.plans.concurrency import run_together
@@ -37,8 +37,7 @@ def files_to_variance(namespace: Namespace, staging_dir: str) -> DataFrame:
 
 
 def _clean_if_behind(namespace: Namespace, raw: DataFrame) -> None:
-    # The raw table only grows and cleaning keeps every row, so equal sizes mean there is nothing new.
-    if namespace.has_table(LEDGER) and namespace.table(LEDGER).count() == raw.count():
+    if is_up_to_date(namespace, raw):
         log.info("%s is up to date", LEDGER)
     else:
         store_clean_ledger(namespace, raw)

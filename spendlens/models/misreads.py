@@ -54,10 +54,11 @@ def misread_dates(expenses: DataFrame) -> DataFrame:
             F.expr(f"expense_id div {IDS_PER_BLOCK}").alias("block"),
         )
     )
-    certain = rows.filter(as_read.isNotNull() & ~F.col("ambiguous"))
+    dated = rows.filter(as_read.isNotNull())
+    certain = dated.filter(~F.col("ambiguous"))
     # A block of a single id is a placeholder, which says nothing about time.
     blocks = measure(
-        certain.groupBy("block")
+        dated.groupBy("block")
         .agg(
             F.percentile_approx(as_read, 0.5).alias("booked_about"),
             ((F.count("*") >= _MIN_BLOCK_DATES) & (F.min("expense_id") < F.max("expense_id"))).alias("telling"),

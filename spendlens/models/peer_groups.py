@@ -1,6 +1,6 @@
 """Group areas that spend on similar things, by k-means over each area's mix of expense types."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,7 @@ def area_peer_groups(expenses: DataFrame, areas: DataFrame, k: int = PEER_GROUPS
     counts = materialize(
         expenses.groupBy("area_id", "expense_type").count().join(catalog_ids(areas), "area_id", "left_semi")
     )
-    mixes = measure(_mix_vectors(counts))
-    points = mixes.frame.withColumn("features", array_to_vector("mix"))
-    grouped = _fit(points, k).transform(points) if mixes.row_count else points.withColumn("peer_group", F.lit(0))
-    members = measure(grouped.select("area_id", "row_count", "peer_group"))
+    members = measure(_assign_groups(materialize(_mix_vectors(counts)), k).select("area_id", "row_count", "peer_group"))
 
     shares = join_lookup(counts, members, ["area_id"]).withColumn("share", F.col("count") / F.col("row_count"))
     sizes = members.frame.groupBy("peer_group").agg(F.count("*").alias("area_count"))
@@ -59,13 +56,18 @@ def _mix_vectors(counts: DataFrame) -> DataFrame:
     )
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
+def _assign_groups(mixes: DataFrame, k: int) -> DataFrame:
     """Run k-means to convergence, starting afresh in the rare case that it leaves a group empty."""
+    # MLlib fails unless it finds k different starting centers. Each of its starting steps adds at least one.
+    k = min(k, mixes.select(F.xxhash64("mix")).distinct().count())
+    if k < 2:
+        return mixes.withColumn("peer_group", F.lit(0))
+    points = mixes.withColumn("features", array_to_vector("mix"))
     for seed in _SEEDS:
-        model = KMeans(k=k, maxIter=_MAX_STEPS, tol=1e-4, seed=seed, predictionCol="peer_group").fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        model = KMeans(k=k, initSteps=k, maxIter=_MAX_STEPS, seed=seed, predictionCol="peer_group").fit(points)
+        if all(model.summary.clusterSizes):
             break
-    return model
+    return model.transform(points)
 
 
 def _distances(shares: DataFrame, mean_mixes: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ def merge_revisions(budget: DataFrame, patches: DataFrame) -> DataFrame:
     winners = measure(_one_patch_per_month(patches, F.max_by).select(*BUDGET.columns, "patch_id"))
     budgeted = budget.select(*AREA_MONTH, F.lit("updated").alias("outcome")).distinct()
     revised = winners.frame.join(budgeted, AREA_MONTH, "left").fillna({"outcome": "inserted"})
-    kept = join_lookup(budget.select(BUDGET.columns), winners, AREA_MONTH, "left_anti")
-    return stack(kept.withColumn("outcome", F.lit("kept")), revised).select(*BUDGET.columns, "patch_id", "outcome")
+    unmerged = budget.drop("patch_id", "outcome")
+    kept = join_lookup(unmerged, winners, AREA_MONTH, "left_anti").withColumn("outcome", F.lit("kept"))
+    return stack(kept, revised).select(*unmerged.columns, "patch_id", "outcome")
 
 
 def approved_amounts(budget: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
             break
         links = ties.frame
 
-    components = forests.pop().toDF("node", "component")
-    for forest in reversed(forests):
-        roots = forest.groupBy("node").agg(F.min("root").alias("root"))
+    levels = [forest.groupBy("node").agg(F.min("root").alias("root")) for forest in forests]
+    components = levels.pop().toDF("node", "component")
+    for roots in reversed(levels):
         components = join_lookup(roots, components.toDF("root", "component"), ["root"]).select(
             "node", F.coalesce("component", "root").alias("component")
         )

@@ -76,7 +76,7 @@ def append_expense_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in _batches_with_repeat(data.expense_feed):
         deliveries.append_deliveries(namespace, batch)
     deliveries.verify_ledger_ids(namespace)
-    return namespace.table(clean.LEDGER).filter(F.isnotnull("delivery_id"))
+    return clean.appended_deliveries(namespace)
 
 
 def refresh_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:

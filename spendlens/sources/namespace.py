@@ -152,6 +152,8 @@ class Namespace:
         return self.root / _checked(name) / f"v{number:06d}"
 
     def _next_folder(self, name: str) -> Folder:
+        if not self.has_table(name) and self.spark.catalog.tableExists(self.qualified(name)):
+            raise ValueError(f"{self.qualified(name)} exists and is not a table of this namespace")
         return self._folder(name, max(self._version_numbers(name), default=0) + 1)
 
     def _newest(self, name: str, note: str) -> TableVersion | None:

@@ -8,16 +8,19 @@ from dataclasses import replace
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendlens import schemas
 from spendlens.schemas import TableSpec
+from spendlens.sources.namespace import Namespace
 from spendlens.sources.staging import UPLOAD_NAMES
 
 SPECS = {
@@ -137,3 +140,45 @@ def running_ahead(names: Iterable[str], compute: Callable[[str], object]) -> Ite
 def selected(request, test) -> list[str]:
     """The values of the ``name`` parameter with which this run will call a test."""
     return [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+
+def components_by_hand(links: Iterable[tuple]) -> list[set]:
+    """Connected components, by merging the sets that each link touches."""
+    components: list[set] = []
+    for link in map(set, links):
+        touched = [component for component in components if component & link]
+        components = [component for component in components if not component & link] + [link.union(*touched)]
+    return components
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable[..., bool] = lambda *args: True) -> Iterator[None]:
+    """Inside the block, a call of the method raises ``Stop`` instead of running if ``when`` holds for its arguments."""
+    original = getattr(owner, method)
+
+    def guarded(self, *args):
+        if when(*args):
+            raise Stop
+        return original(self, *args)
+
+    with mock.patch.object(owner, method, guarded):
+        yield
+
+
+@contextmanager
+def appending_half(table: str) -> Iterator[None]:
+    """Inside the block, an append to the table stores about half of its rows and raises ``Stop``."""
+    original = Namespace.append
+
+    def halved(self, name, rows):
+        if name != table:
+            return original(self, name, rows)
+        original(self, name, rows.filter(F.xxhash64(*rows.columns) % 2 == 0))
+        raise Stop
+
+    with mock.patch.object(Namespace, "append", halved):
+        yield
