@@ -15,7 +15,7 @@ from spendlens.schemas import AREAS, BUDGET, BUDGET_PATCHES, EXPENSE_FEED, EXPEN
 from spendlens.sources.inputs import Inputs
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.staging import find_uploads
-from spendlens.streaming import ingest, monitors, positions
+from spendlens.streaming import alerts, ingest, monitors, positions
 from spendlens.streaming.runtime import UNTIL_CAUGHT_UP
 
 STREAMS = (
@@ -23,7 +23,7 @@ STREAMS = (
     ingest.DELIVERED_EXPENSES,
     positions.LIVE_VARIANCE,
     positions.BUDGET_POSITION,
-    positions.BUDGET_ALERTS,
+    alerts.BUDGET_ALERTS,
     monitors.QUALITY_WINDOWS,
     monitors.LATE_POSTINGS,
     monitors.REUSED_IDS,
@@ -85,7 +85,7 @@ def dashboard_job(namespace: Namespace, args: Arguments) -> DataFrame:
     """Show one quarter of the published report, the most overspent area first."""
     # Without a lasting metastore, a new process knows the tables again but not the views.
     publish.publish_report(namespace, publish.QUARTERLY_VIEW)
-    dashboard = publish.Dashboard(namespace)
+    dashboard = publish.Dashboard(namespace.spark, namespace.qualified(publish.QUARTERLY_VIEW))
     return reports.sort_report(dashboard.rows(args.quarter or dashboard.default_quarter()), reports.OVERSPEND_ORDER)
 
 
@@ -111,8 +111,8 @@ def stream_job(namespace: Namespace, args: Arguments) -> DataFrame:
             stream = positions.quarterly_variance(namespace, feed(), *books(), _loaded(namespace, AREAS), trigger)
         case positions.BUDGET_POSITION:
             stream = positions.budget_position(namespace, feed(), inputs.stream(BUDGET_PATCHES), *books(), trigger)
-        case positions.BUDGET_ALERTS:
-            stream = positions.budget_alerts(namespace, feed(), *books(), trigger)
+        case alerts.BUDGET_ALERTS:
+            stream = alerts.budget_alerts(namespace, feed(), *books(), trigger)
         case monitors.QUALITY_WINDOWS:
             stream = monitors.quality_windows(namespace, feed(), trigger)
         case monitors.LATE_POSTINGS:

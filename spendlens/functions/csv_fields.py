@@ -30,17 +30,13 @@ def is_data_line(line_no: Column, line: Column) -> Column:
     return (line_no != 1) & line.rlike(r"[^ \t]")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as written, less their padding, followed by an empty end mark.
+def split_fields(line: Column, field_count: int) -> Column:
+    """The line's fields as written, less their padding; null unless it has sound quoting and exactly this many.
 
-    A field with broken quoting swallows the rest of the line, end mark included.
+    An empty field is appended as an end mark. Broken quoting swallows the rest of the line, mark included.
     """
-    return F.regexp_extract_all(F.concat(line, F.lit(",,")), F.lit(_FIELD), 1)
-
-
-def is_well_formed(fields: Column, field_count: int) -> Column:
-    """Whether ``split_fields`` found sound quoting and exactly this many fields."""
-    return (F.size(fields) == field_count + 1) & (F.get(fields, field_count) == "")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",,")), F.lit(_FIELD), 1)
+    return F.when((F.size(fields) == field_count + 1) & (F.get(fields, field_count) == ""), fields)
 
 
 def field_text(field: Column) -> Column:

@@ -5,24 +5,42 @@ No date formatter is involved, so session time zone and parser policy play no ro
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+class DateShape(NamedTuple):
+    """One way of writing a date."""
+
+    pattern: str
+    separator: str
+    max_length: int
+
+    def fits(self, text: Column) -> Column:
+        """Whether the whole text is written this way. The two cheap tests spare most other texts the pattern."""
+        return (F.octet_length(text) <= self.max_length) & text.contains(self.separator) & text.rlike(self.pattern)
+
+    def parts(self, text: Column) -> tuple[Column, Column, Column]:
+        """The three parts of a text that fits, in the order written."""
+        middle = F.substring_index(F.substring_index(text, self.separator, 2), self.separator, -1)
+        return F.substring_index(text, self.separator, 1), middle, F.substring_index(text, self.separator, -1)
+
+
 # English month abbreviations, and the Spanish ones that differ from them.
 ENGLISH_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 SPANISH_MONTHS = {"Ene": "Jan", "Abr": "Apr", "Ago": "Aug", "Dic": "Dec"}
 
 # The shapes that cleaning reads: 2024-03-05, 5/3/2024 (always day first) and 05/Abr/2024.
-LONG_FORMATS = {
-    "iso": r"^(?!0000)\d{4}-\d\d?-\d\d?\z",
-    "numeric": r"^\d\d?/\d\d?/(?!0000)\d{4}\z",
-    "named": r"^\d\d?/[A-Za-z]{3}/(?!0000)\d{4}\z",
-}
+ISO = DateShape(r"^(?!0000)\d{4}-\d\d?-\d\d?\z", "-", 10)
+NUMERIC = DateShape(r"^\d\d?/\d\d?/(?!0000)\d{4}\z", "/", 10)
+NAMED = DateShape(r"^\d\d?/[A-Za-z]{3}/(?!0000)\d{4}\z", "/", 11)
+LONG_FORMATS = {"iso": ISO, "numeric": NUMERIC, "named": NAMED}
 
 # The shapes that profiling reads: 1-Jun-24 and 7/3/24.
-_SHORT_NAMED = r"^\d\d?-[A-Za-z]{3}-\d\d\z"
-_SHORT_NUMERIC = r"^\d\d?/\d\d?/\d\d\z"
+SHORT_NAMED = DateShape(r"^\d\d?-[A-Za-z]{3}-\d\d\z", "-", 9)
+SHORT_NUMERIC = DateShape(r"^\d\d?/\d\d?/\d\d\z", "/", 8)
 
 _SECONDS_PER_DAY = 86_400
 
@@ -36,34 +54,35 @@ def english_months(text: Column, mapping: Mapping[str, str] = SPANISH_MONTHS) ->
 
 def to_date(text: Column, formats: Sequence[str] = tuple(LONG_FORMATS)) -> Column:
     """The day that the whole text names with a four-digit year; else null."""
-    day, month, year = _parts(text, "/")
+    day, month, year = NUMERIC.parts(text)
     spelling = {
         "iso": text,
         "numeric": F.concat_ws("-", year, month, day),
         "named": F.concat_ws("-", year, _month_number(english_months(month)), day),
     }
-    readings = [F.when(text.rlike(LONG_FORMATS[name]), spelling[name]) for name in formats]
+    readings = [F.when(LONG_FORMATS[name].fits(text), spelling[name]) for name in formats]
     return F.coalesce(*readings).try_cast("date")
 
 
 def format_name(text: Column) -> Column:
     """Which of ``LONG_FORMATS`` the text is shaped like, whether or not the day exists."""
-    return F.coalesce(*[F.when(text.rlike(shape), name) for name, shape in LONG_FORMATS.items()])
+    return F.coalesce(*[F.when(shape.fits(text), name) for name, shape in LONG_FORMATS.items()])
 
 
 def to_month_first_date(text: Column) -> Column:
     """The other reading of a numeric date: ``5/3/2024`` as the third of May."""
-    month, day, year = _parts(text, "/")
-    return F.when(text.rlike(LONG_FORMATS["numeric"]), F.concat_ws("-", year, month, day)).try_cast("date")
+    month, day, year = NUMERIC.parts(text)
+    return F.when(NUMERIC.fits(text), F.concat_ws("-", year, month, day)).try_cast("date")
 
 
 def to_short_date(text: Column, century_start: int = 1970) -> Column:
     """The day that the whole text names with a two-digit year, within 100 years of ``century_start``."""
-    day, month, short_year = _parts(F.replace(text, F.lit("-"), F.lit("/")), "/")
-    year = F.pmod(short_year.try_cast("int") - century_start, F.lit(100)) + century_start
+    year = F.pmod(F.substring(text, -2, 2).try_cast("int") - century_start, F.lit(100)) + century_start
+    named_day, month_name, _ = SHORT_NAMED.parts(text)
+    day, month, _ = SHORT_NUMERIC.parts(text)
     return (
-        F.when(text.rlike(_SHORT_NAMED), F.concat_ws("-", year, _month_number(month), day))
-        .when(text.rlike(_SHORT_NUMERIC), F.concat_ws("-", year, month, day))
+        F.when(SHORT_NAMED.fits(text), F.concat_ws("-", year, _month_number(month_name), named_day))
+        .when(SHORT_NUMERIC.fits(text), F.concat_ws("-", year, month, day))
         .try_cast("date")
     )
 
@@ -83,11 +102,6 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def _parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
-    middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
-    return F.substring_index(text, separator, 1), middle, F.substring_index(text, separator, -1)
-
-
 def _month_number(abbreviation: Column) -> Column:
     """1 to 12, or 0 for an unknown abbreviation, which no date accepts."""
     return F.find_in_set(F.upper(abbreviation), F.lit(ENGLISH_MONTHS))

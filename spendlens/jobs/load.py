@@ -17,9 +17,9 @@ from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.shapes import stack
 from spendlens.schemas import LOADED_TABLES, STAGED_LINES, TableSpec
-from spendlens.sources.csv_files import LINE_KEY, validate_lines
+from spendlens.sources.csv_files import LINE_KEY, accepted_rows, judge_lines, rejected_lines
 from spendlens.sources.namespace import Namespace
-from spendlens.sources.scratch import Measured, measure, scratch_scope
+from spendlens.sources.scratch import Measured, cached, measure, scratch_scope
 from spendlens.sources.staging import Uploads, find_uploads
 
 QUARANTINE_VIEW = "quarantine"
@@ -56,10 +56,9 @@ class FileLoader:
 
     def create_tables(self) -> None:
         """Create the table and its rejects, if absent, so that they can be read before any file arrives."""
-        no_lines = self.namespace.spark.createDataFrame([], STAGED_LINES.schema)
-        accepted, rejected = validate_lines(no_lines, self.spec)
-        self.namespace.create(self.table, self.prepare(accepted).schema)
-        self.namespace.create(self.rejects_table, rejected.schema)
+        judged = judge_lines(self.namespace.spark.createDataFrame([], STAGED_LINES.schema), self.spec)
+        self.namespace.create(self.table, self.prepare(accepted_rows(judged)).schema)
+        self.namespace.create(self.rejects_table, rejected_lines(judged, self.spec).schema)
 
     def pending_files(self, uploads: Uploads) -> Measured:
         """The names of the staged files that are not recorded as loaded."""
@@ -73,12 +72,10 @@ class FileLoader:
 
         ``maybe_stored`` names the files of which an interrupted run may have stored any part.
         """
-        accepted, rejected = validate_lines(lines, self.spec)
-        run_together(
-            self.namespace.spark,
-            partial(self._append_missing, self.table, self.prepare(accepted), maybe_stored),
-            partial(self._append_missing, self.rejects_table, rejected, maybe_stored),
-        )
+        # Splitting is most of the work, so both tables are written from one pass over the lines.
+        with cached(judge_lines(lines, self.spec)) as judged:
+            self._append_missing(self.table, self.prepare(accepted_rows(judged)), maybe_stored)
+            self._append_missing(self.rejects_table, rejected_lines(judged, self.spec), maybe_stored)
 
     def record_files(self, files: DataFrame) -> None:
         """Record files as loaded. This must come after their lines are stored."""

@@ -1,11 +1,12 @@
 """The published reports: catalog views over the stored tables, and what a dashboard reads from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs.clean import LEDGER
 from spendlens.operators import reports, variance
 from spendlens.schemas import AREAS, BUDGET
 from spendlens.sources.namespace import Namespace
+from spendlens.sources.scratch import materialize
 
 QUARTERLY_VIEW = "variance_by_quarter"
 MONTHLY_VIEW = "variance_by_month"
@@ -23,16 +24,22 @@ def publish_report(namespace: Namespace, view: str) -> None:
 class Dashboard:
     """The data behind a page with a quarter selector, a grid and a bar chart.
 
-    The quarter filter is part of the Spark plan, so only the chosen slice is ever computed.
+    The quarterly view named ``view`` is read once, into shared scratch space. Changing the quarter
+    then costs no pass over the ledger, and selector, grid and chart always agree with one another.
     """
 
-    def __init__(self, namespace: Namespace, view: str = QUARTERLY_VIEW):
-        self._namespace = namespace
+    def __init__(self, spark: SparkSession, view: str):
+        self._spark = spark
         self._view = view
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Read the view again, to show what has changed in its tables."""
+        self._report = materialize(self._spark.table(self._view))
 
     def quarters(self) -> list[int]:
         """The selector's choices, ascending: four at most."""
-        return [row.quarter for row in reports.available_quarters(self._report()).collect()]
+        return [row.quarter for row in reports.available_quarters(self._report).collect()]
 
     def default_quarter(self) -> int | None:
         """The first choice; ``None`` for an empty report."""
@@ -40,11 +47,8 @@ class Dashboard:
 
     def rows(self, quarter: int | None) -> DataFrame:
         """The grid: all report rows of the quarter."""
-        return reports.quarter_slice(self._report(), quarter)
+        return reports.quarter_slice(self._report, quarter)
 
     def series(self, quarter: int | None) -> DataFrame:
         """The chart: area name and variance in the quarter."""
-        return reports.variance_series(self._report(), quarter)
-
-    def _report(self) -> DataFrame:
-        return self._namespace.table(self._view)
+        return reports.variance_series(self._report, quarter)

@@ -1,10 +1,15 @@
 """Propose a type for unclassified expenses, by naive Bayes over vendor, cost center and amount.
 
+A label's weight for a row is its share among the vendor's expenses, times how much the cost center
+and the size of the amount each favour it. The heaviest label wins.
+
 The model is a table of label counts that is joined to the rows. It grows with the number of vendors
 and cost centers, so unlike a fitted coefficient matrix it never has to fit on one machine.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +17,9 @@ from pyspark.sql import functions as F
 from spendlens.functions.labels import is_blank
 from spendlens.operators.cleaning import parse_money
 from spendlens.plans.lookups import join_lookup
-from spendlens.plans.shapes import computed_once
 from spendlens.sources.scratch import Measured, measure
 
+# Labelled rows whose id is a multiple of this are kept out of training, to measure the model on.
 HOLDOUT_EVERY = 5
 
 # This many labels compete for every row. A rarer one competes where it is the vendor's commonest.
@@ -28,12 +33,12 @@ _SMOOTHING = {"trade": 5, "vendor": 100, "place": 20, "band": 50}
 class TypeModel:
     """``priors`` holds the common labels' shares, commonest first.
 
-    ``counts`` has a row per ``feature`` and ``value``: its training ``rows``, the ``votes`` for each
-    common label, and its ``favourite`` label, common or not.
+    ``evidence`` has a row per ``feature`` and ``value``, with one of its ``factors`` for each common
+    label, and the value's ``favourite`` label, common or not, with its ``favourite_share``.
     """
 
     priors: dict[str, float]
-    counts: Measured
+    evidence: Measured
 
 
 def classify_expenses(raw: DataFrame) -> DataFrame:
@@ -54,26 +59,28 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> TypeModel:
-    """Count the labels of raw expenses per feature value."""
-    label, count = F.col("expense_type"), F.col("count")
-    common = dict(labelled.groupBy(label).count().orderBy(count.desc(), label).take(COMMON_LABELS))
-    votes = F.array(*[F.sum(F.when(label == name, count).otherwise(0)) for name in common])
-    pairs = F.create_map(*[part for name, value in _features().items() for part in (F.lit(name), value)])
-    counts = (
-        parse_money(labelled)
-        .select(label, F.explode(pairs).alias("feature", "value"))
-        .filter(F.isnotnull("value"))
-        .groupBy("feature", "value", label)
-        .count()
-        .groupBy("feature", "value")
-        .agg(
-            F.sum(count).alias("rows"),
-            votes.cast("array<bigint>").alias("votes"),
-            F.min_by(label, F.struct(-count, label)).alias("favourite"),
-            F.max(count).alias("favourite_votes"),
-        )
+    """Learn from raw expenses that have a type."""
+    by_frequency = labelled.groupBy("expense_type").count().orderBy(F.desc("count"), "expense_type")
+    common = dict(by_frequency.take(COMMON_LABELS))
+    priors = {label: rows / sum(common.values()) for label, rows in common.items()}
+    overall = F.lit(list(priors.values())).cast("array<double>")
+    counts = measure(_label_counts(labelled, list(priors)))
+
+    # A vendor's shares lean on those of its trade; every other value's lean on the overall ones.
+    feature = F.col("feature")
+    trade_columns = [F.col("value").alias("trade"), _shares(overall).alias("trade_shares")]
+    trades = counts.narrowed(lambda rows: rows.filter(feature == "trade").select(trade_columns))
+    with_trade = counts.frame.withColumn("trade", F.when(feature == "vendor", _trade(F.col("value"))))
+    shares = _shares(F.coalesce("trade_shares", overall))
+    lifts = F.zip_with(shares, overall, lambda share, prior: share / prior)
+    evidence = join_lookup(with_trade, trades, ["trade"]).select(
+        "feature",
+        "value",
+        F.when(feature.isin("vendor", "trade"), shares).otherwise(lifts).alias("factors"),
+        "favourite",
+        "favourite_share",
     )
-    return TypeModel({name: rows / sum(common.values()) for name, rows in common.items()}, measure(counts))
+    return TypeModel(priors, measure(evidence))
 
 
 def predict(model: TypeModel, raw: DataFrame) -> DataFrame:
@@ -86,50 +93,78 @@ def predict(model: TypeModel, raw: DataFrame) -> DataFrame:
         return raw.withColumns(
             {"predicted_type": no_label, "confidence": F.lit(None).cast("double"), "baseline_type": no_label}
         )
-    rows = parse_money(raw)
-    for feature, value in _features().items():
-        rows = join_lookup(rows.withColumn("value", value), _evidence(model, feature), ["value"])
-
     labels, favourite = list(model.priors), F.col("_vendor.favourite")
-    favourite_share = F.col("_vendor.favourite_votes") / (F.col("_vendor.rows") + 1)
-    weights = F.array(
-        *[F.expr(_weight_sql(index, prior)) for index, prior in enumerate(model.priors.values())],
-        F.when(~favourite.isin(labels), favourite_share).otherwise(0.0),
-    )
     best_weight = F.array_max("weights")
     best = F.array_position("weights", best_weight).cast("int")
-    all_weight = sum(F.col("weights")[index] for index in range(len(labels) + 1))
-    return rows.withColumn("weights", computed_once(weights)).select(
+    all_weight = sum(F.get("weights", index) for index in range(len(labels) + 1))
+    return _with_weights(model, raw).select(
         *raw.columns,
-        F.elt(best, *map(F.lit, labels), favourite).alias("predicted_type"),
+        F.coalesce(F.try_element_at(F.lit(labels), best), favourite).alias("predicted_type"),
         (best_weight / all_weight).alias("confidence"),
         F.coalesce(favourite, F.lit(labels[0])).alias("baseline_type"),
     )
 
 
-def _features() -> dict[str, Column]:
+def _trade(vendor: Column) -> Column:
     """A vendor's first word tends to name its trade, which covers new vendors and misspelt ones."""
+    return F.lower(F.substring_index(F.trim(vendor), " ", 1))
+
+
+def _features() -> dict[str, Column]:
     cost_center = F.col("cost_center")
     return {
-        "trade": F.lower(F.substring_index(F.trim("vendor"), " ", 1)),
+        "trade": _trade(F.col("vendor")),
         "vendor": F.col("vendor"),
         "place": F.when(is_blank(cost_center), F.col("area_id")).otherwise(cost_center),
         "band": F.floor(2 * F.log1p(F.abs("amount"))).cast("string"),
     }
 
 
-def _evidence(model: TypeModel, feature: str) -> Measured:
-    figures = F.struct("rows", "votes", "favourite", "favourite_votes").alias(f"_{feature}")
-    return model.counts.narrowed(lambda counts: counts.filter(F.col("feature") == feature).select("value", figures))
+def _label_counts(labelled: DataFrame, common_labels: list[str]) -> DataFrame:
+    """Per feature and value: its ``rows``, the ``votes`` for each common label, and its favourite label."""
+    label, count, features = F.col("expense_type"), F.col("count"), _features()
+    votes = F.array(*[F.sum(F.when(label == name, count).otherwise(0)) for name in common_labels])
+    return (
+        parse_money(labelled)
+        .select(label, *[value.alias(name) for name, value in features.items()])
+        .unpivot(label, list(features), "feature", "value")
+        .filter(F.isnotnull("value"))
+        .groupBy("feature", "value", label)
+        .count()
+        .groupBy("feature", "value")
+        .agg(
+            F.sum(count).alias("rows"),
+            votes.cast("array<bigint>").alias("votes"),
+            F.min_by(label, F.struct(-count, label)).alias("favourite"),
+            (F.max(count) / (F.sum(count) + 1)).alias("favourite_share"),
+        )
+    )
+
 
+def _shares(broader: Column) -> Column:
+    """The common labels' shares in a row of ``_label_counts``, drawn towards the ``broader`` ones."""
+    strength = F.coalesce(*[F.when(F.col("feature") == name, rows) for name, rows in _SMOOTHING.items()])
+    return F.zip_with("votes", broader, lambda votes, share: (votes + strength * share) / (F.col("rows") + strength))
 
-def _weight_sql(index: int, prior: float) -> str:
-    """A common label's share for the vendor, times how much the cost center and the amount each favour it."""
 
-    def share(feature: str, broader: str) -> str:
-        votes, rows = f"coalesce(_{feature}.votes[{index}], 0)", f"coalesce(_{feature}.rows, 0)"
-        return f"(({votes} + {_SMOOTHING[feature]} * {broader}) / ({rows} + {_SMOOTHING[feature]}))"
+def _with_weights(model: TypeModel, raw: DataFrame) -> DataFrame:
+    """Add ``weights``: one per common label, and a last one for the vendor's favourite if that is a rare label."""
+    rows = parse_money(raw)
+    for feature, value in _features().items():
+        rows = join_lookup(rows.withColumn("value", value), _evidence_of(model, feature), ["value"])
+
+    # An unseen value favours no label.
+    neutral = F.lit([1.0] * len(model.priors))
+    factors = {
+        "_shares": F.coalesce("_vendor.factors", "_trade.factors", F.lit(list(model.priors.values()))),
+        "_place_lifts": F.coalesce("_place.factors", neutral),
+        "_band_lifts": F.coalesce("_band.factors", neutral),
+    }
+    common = [reduce(mul, [F.get(name, index) for name in factors]) for index in range(len(model.priors))]
+    rare = F.when(~F.col("_vendor.favourite").isin(list(model.priors)), F.col("_vendor.favourite_share"))
+    return rows.withColumns(factors).withColumn("weights", F.array(*common, rare.otherwise(0.0)))
+
 
-    overall = f"{prior!r}D"
-    by_vendor = share("vendor", share("trade", overall))
-    return f"{by_vendor} * {share('place', overall)} / {overall} * {share('band', overall)} / {overall}"
+def _evidence_of(model: TypeModel, feature: str) -> Measured:
+    figures = F.struct("factors", "favourite", "favourite_share").alias(f"_{feature}")
+    return model.evidence.narrowed(lambda rows: rows.filter(F.col("feature") == feature).select("value", figures))

@@ -9,11 +9,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import LONG_FORMATS, to_month_first_date
+from spendlens.functions.dates import NUMERIC, to_month_first_date
 from spendlens.functions.money import to_amount
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
-from spendlens.plans.shapes import computed_once, stack
+from spendlens.plans.shapes import stack, with_computed
 from spendlens.sources.scratch import materialize, measure
 
 MIN_CONFIDENCE = 0.5
@@ -44,7 +44,7 @@ def misread_dates(expenses: DataFrame) -> DataFrame:
     """
     as_read, swapped = F.col("expense_date"), F.col("swapped")
     rows = materialize(
-        expenses.withColumn("swapped", computed_once(to_month_first_date(F.col("date_raw")))).select(
+        with_computed(expenses, "swapped", to_month_first_date(F.col("date_raw"))).select(
             "expense_id",
             "area_id",
             "date_raw",
@@ -70,7 +70,7 @@ def misread_dates(expenses: DataFrame) -> DataFrame:
     rows_in_band = F.create_map(*[F.lit(part) for band in bands for part in band]).cast("map<int,bigint>")
     month_first, day_first = rows.agg(
         F.count_if(swapped.isNotNull() & as_read.isNull()),
-        F.count_if(swapped.isNull() & as_read.isNotNull() & F.col("date_raw").rlike(LONG_FORMATS["numeric"])),
+        F.count_if(swapped.isNull() & as_read.isNotNull() & NUMERIC.fits(F.col("date_raw"))),
     ).first()
 
     def log_rows_per_day(day: Column) -> Column:
@@ -117,13 +117,18 @@ def _log_size(amount: Column) -> Column:
 def _findings(
     suspects: DataFrame, col: str, as_read: Column, meant: Column, reason: Column, log_odds: Column
 ) -> DataFrame:
-    return suspects.select(
-        "expense_id",
-        "area_id",
-        F.lit(col).alias("column_name"),
-        F.col(col).alias("raw_value"),
-        as_read.cast("string").alias("read_as"),
-        meant.cast("string").alias("proposed_value"),
-        reason.alias("reason"),
-        computed_once(F.round(1 / (1 + F.exp(-log_odds)), 4)).alias("confidence"),
-    ).filter(F.col("confidence") > MIN_CONFIDENCE)
+    confidence = F.round(1 / (1 + F.exp(-log_odds)), 4)
+    return (
+        with_computed(suspects, "confidence", confidence)
+        .filter(F.col("confidence") > MIN_CONFIDENCE)
+        .select(
+            "expense_id",
+            "area_id",
+            F.lit(col).alias("column_name"),
+            F.col(col).alias("raw_value"),
+            as_read.cast("string").alias("read_as"),
+            meant.cast("string").alias("proposed_value"),
+            reason.alias("reason"),
+            "confidence",
+        )
+    )

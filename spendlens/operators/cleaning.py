@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 from spendlens.functions import dates, labels
 from spendlens.functions.money import to_amount
 from spendlens.plans.ordering import Order, number_rows
-from spendlens.plans.shapes import computed_once
+from spendlens.plans.shapes import with_computed
 from spendlens.schemas import CLEAN_COLUMNS, EXPENSES_RAW
 
 
 def parse_money(df: DataFrame, src: str = "amount_raw", dst: str = "amount", strip: str = "$,") -> DataFrame:
     """Add the two-decimal amount that a text names; null if it names none."""
-    return df.withColumn(dst, computed_once(to_amount(F.col(src), strip)))
+    return with_computed(df, dst, to_amount(F.col(src), strip))
 
 
 def parse_dates(
     df: DataFrame, src: str = "date_raw", dst: str = "expense_date", formats: Sequence[str] = tuple(dates.LONG_FORMATS)
 ) -> DataFrame:
     """Add the date that a text names with a four-digit year; null if it names none."""
-    return df.withColumn(dst, computed_once(dates.to_date(F.col(src), formats)))
+    return with_computed(df, dst, dates.to_date(F.col(src), formats))
 
 
 def parse_short_dates(
     df: DataFrame, src: str = "date_raw", dst: str = "short_date", century_start: int = 1970
 ) -> DataFrame:
     """Add the date that a text names with a two-digit year; null if it names none."""
-    return df.withColumn(dst, computed_once(dates.to_short_date(F.col(src), century_start)))
+    return with_computed(df, dst, dates.to_short_date(F.col(src), century_start))
 
 
 def translate_months(df: DataFrame, src: str, dst: str, mapping: Mapping[str, str] = dates.SPANISH_MONTHS) -> DataFrame:

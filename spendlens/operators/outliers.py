@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.periods import require_present
 from spendlens.plans.lookups import join_lookup
-from spendlens.plans.quantiles import exact_quantiles, value_counts
+from spendlens.plans.quantiles import exact_quantiles
 
 _QUARTILES = {"first_quartile": Decimal("0.25"), "third_quartile": Decimal("0.75")}
 _FENCE = "decimal(20,4)"
@@ -19,7 +19,7 @@ def amount_outliers(expenses: DataFrame, spreads: int = 3) -> DataFrame:
     amounts = require_present(expenses, ["amount"]).select("expense_id", *group, "amount")
     first, third = map(F.col, _QUARTILES)
     reach = (third - first) * spreads
-    fences = exact_quantiles(value_counts(amounts, group, "amount"), group, _QUARTILES).select(
+    fences = exact_quantiles(amounts, group, "amount", _QUARTILES).select(
         *group, (first - reach).cast(_FENCE).alias("lower_fence"), (third + reach).cast(_FENCE).alias("upper_fence")
     )
     fenced = join_lookup(amounts, fences, group, "inner")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from spendlens.functions.labels import value_shape
 from spendlens.functions.money import mean_amount, total
 from spendlens.operators.cleaning import type_values
-from spendlens.plans.quantiles import exact_quantiles, value_counts
+from spendlens.plans.quantiles import band_counts, exact_quantiles
 from spendlens.plans.shapes import side_by_side, stack_labelled
+from spendlens.sources.scratch import materialize
 
 # The columns whose cardinality an audit reports, per table.
 CATEGORY_COLUMNS = {
@@ -58,26 +59,34 @@ def column_profile(df: DataFrame, count_distinct: Sequence[str] = ()) -> DataFra
 def numeric_summary(df: DataFrame, col: str = "amount") -> DataFrame:
     """One row: range, mean, sample spread, exact median and negatives of the amounts.
 
-    The rows are read once, into counts per distinct amount; every figure comes from those counts.
+    The scan that locates the median also sums up each band of amounts, which gives all other figures.
     """
-    counts = value_counts(df, [], col)
-    amount_sum, amount_count = "sum(value * frequency)", "sum(frequency) FILTER (WHERE value IS NOT NULL)"
-    mean = mean_amount(amount_sum, amount_count)
-    # Distances from the rounded mean are small, so their squares lose nothing to cancellation.
-    distance = (F.col("value") - F.lit(counts.agg(mean).first()[0])).cast("double")
-    n, frequency = F.expr(amount_count), F.col("frequency")
-    squares = F.sum(frequency * distance**2) - F.try_divide(F.sum(frequency * distance) ** 2, n)
-    figures = counts.agg(
-        F.coalesce(F.sum(frequency), F.lit(0)).alias("total_rows"),
-        F.min("value").alias("min_amount"),
-        F.max("value").alias("max_amount"),
+    per_band = {
+        "amounts": F.count(col),
+        "amount_sum": F.sum(col),
+        "lowest": F.min(col),
+        "highest": F.max(col),
+        "band_variance": F.var_pop(col),
+    }
+    bands = materialize(band_counts(df, [], col, **per_band))
+    mean = mean_amount("sum(amount_sum)", "sum(amounts)")
+    figures = bands.agg(
+        F.coalesce(F.sum("band_rows"), F.lit(0)).alias("total_rows"),
+        F.min("lowest").alias("min_amount"),
+        F.max("highest").alias("max_amount"),
         mean.alias("avg_amount"),
-        F.round(F.sqrt(F.try_divide(squares, n - 1)), 2).alias("stddev_amount"),
-        F.coalesce(F.sum(F.when(F.col("value") < 0, frequency)), F.lit(0)).alias("negative_count"),
+        F.round(_pooled_deviation(bands.agg(mean).first()[0]), 2).alias("stddev_amount"),
+        F.coalesce(F.sum(F.when(F.col("highest") < 0, F.col("amounts"))), F.lit(0)).alias("negative_count"),
     )
-    median = exact_quantiles(counts, [], {"median": Decimal("0.5")})
+    median = exact_quantiles(df, [], col, {"median": Decimal("0.5")}, bands)
     return side_by_side(figures, median).select(
-        *figures.columns[:-1], F.col("median").cast("decimal(16,3)").alias("median_amount"), "negative_count"
+        "total_rows",
+        "min_amount",
+        "max_amount",
+        "avg_amount",
+        "stddev_amount",
+        F.col("median").cast("decimal(16,3)").alias("median_amount"),
+        "negative_count",
     )
 
 
@@ -141,3 +150,12 @@ def budget_total(budget: DataFrame) -> DataFrame:
 
 def _null_counts(cols: Sequence[str]) -> list[Column]:
     return [F.count_if(F.isnull(name)).alias(f"nulls_{name}") for name in cols]
+
+
+def _pooled_deviation(rounded_mean: Decimal | None) -> Column:
+    """The sample standard deviation of all amounts, from the spread within bands and that between them."""
+    # Distances from the rounded mean are small, so their squares lose nothing to cancellation.
+    excess = (F.col("amount_sum") - F.col("amounts") * F.lit(rounded_mean)).cast("double")
+    within = F.sum(F.col("amounts") * F.col("band_variance"))
+    between = F.sum(F.try_divide(excess**2, "amounts")) - F.try_divide(F.sum(excess) ** 2, F.sum("amounts"))
+    return F.sqrt(F.try_divide(within + between, F.sum("amounts") - 1))

@@ -10,7 +10,7 @@ from spendlens.operators.cleaning import type_values
 from spendlens.operators.duplicates import content_counts
 from spendlens.operators.integrity import catalog_ids
 from spendlens.operators.periods import actuals_by_period, against_budget, budget_by_period
-from spendlens.plans.shapes import computed_once, stack_labelled
+from spendlens.plans.shapes import stack_labelled, with_computed
 from spendlens.schemas import AREA_QUARTER
 
 _VARIANCE = (*AREA_QUARTER, "total_actual", "total_budget", "variance")
@@ -57,9 +57,8 @@ def variance_without_duplicates(raw: DataFrame, budget: DataFrame) -> DataFrame:
 def variance_with_recovered_dates(expenses: DataFrame, budget: DataFrame) -> DataFrame:
     """Variance including the expenses that cleaning leaves undated because their year has two digits."""
     recovered = F.col("recovered")
-    redated = expenses.withColumn("recovered", F.isnull("expense_date")).withColumn(
-        "expense_date", computed_once(F.coalesce("expense_date", to_short_date(F.col("date_raw"))))
-    )
+    either_date = F.coalesce("expense_date", to_short_date(F.col("date_raw")))
+    redated = with_computed(expenses.withColumn("recovered", F.isnull("expense_date")), "expense_date", either_date)
     actuals = actuals_by_period(
         redated,
         recovered_rows=F.count_if(recovered),

@@ -1,5 +1,7 @@
 """Unite the spellings of each vendor, so that typing slips do not split its totals."""
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from spendlens.sources.scratch import materialize
 # Shorter names that differ by one character are too often different vendors.
 MIN_FUZZY_LENGTH = 8
 
-# Never part of a plain form.
+# The wildcard is never part of a plain form. It stands for one of the fillers.
 _WILDCARD = "?"
+_CHARACTERS = ascii_lowercase + digits
+_FILLERS = ["", *_CHARACTERS]
 
 
 def vendor_name_clusters(expenses: DataFrame) -> DataFrame:
@@ -45,29 +49,26 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
 
     A form matches the patterns with a wildcard in place of one character, and those with a wildcard
     standing for nothing between two. Two forms share a pattern exactly when they are one edit apart.
-    A pattern has at most 37 forms: one per letter or digit, and the one without.
+    A pattern has at most 37 forms, one per filler, so a single bit mask records which of them occur.
     """
     plain, position, width = F.col("plain"), F.col("position"), F.col("width")
     # Forms are few but each yields many patterns, so Spark must not merge their small partitions.
     partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    patterns = (
+    filler_number = F.when(width == 0, 0).otherwise(F.instr(F.lit(_CHARACTERS), plain.substr(position, width)))
+    shared_patterns = (
         forms.repartition(partitions, plain)
         .distinct()
         .withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(plain) + 1 - width)))
-        .select(
-            F.overlay(plain, F.lit(_WILDCARD), position, width).alias("pattern"),
-            plain.substr(position, width).alias("filler"),
-        )
+        .withColumn("filler_number", filler_number)
+        .groupBy(F.overlay(plain, F.lit(_WILDCARD), position, width).alias("pattern"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, filler_number)")).alias("mask"))
+        .filter(F.bit_count("mask") > 1)
     )
-    # Nearly all patterns are unique, so collecting them before the shuffle as well would be wasted.
-    shared = patterns.repartition("pattern").groupBy("pattern").agg(F.collect_list("filler").alias("fillers"))
+    fillers = F.filter(F.lit(_FILLERS), lambda _, number: F.bit_get("mask", number) == 1)
+    matching_forms = F.transform(fillers, lambda filler: F.replace("pattern", F.lit(_WILDCARD), filler))
     return (
-        shared.filter(F.size("fillers") > 1)
-        .select("pattern", F.array_min("fillers").alias("first_filler"), F.explode("fillers").alias("filler"))
-        .filter(F.col("filler") != F.col("first_filler"))
-        .select(
-            F.replace("pattern", F.lit(_WILDCARD), "filler").alias("node"),
-            F.replace("pattern", F.lit(_WILDCARD), "first_filler").alias("other"),
-        )
+        shared_patterns.select(matching_forms.alias("forms"))
+        .select(F.explode("forms").alias("node"), F.col("forms")[0].alias("other"))
+        .filter(F.col("node") != F.col("other"))
     )

@@ -1,7 +1,11 @@
-"""Exact quantiles without gathering a group's values in one buffer, as ``percentile`` does.
+"""Exact quantiles of money in two scans, neither of which shuffles the rows.
 
-Equal values are counted before the shuffle and the distinct ones are cut into ordered slices. Slice
-totals tell which slice holds a wanted rank, and only that slice is sorted.
+``percentile`` gathers all of a group's values in one buffer. Here the first scan counts the amounts
+in narrow bands, which tells the band that holds a wanted rank. The second keeps only the rows of
+those bands and counts each amount in them.
+
+A band is the square root of the cents, rounded down. So the windows below are bounded by the size
+of the amounts, not by their number: up to a million there are 10,000 bands of at most 20,000 values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,49 +14,62 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.plans.lookups import join_null_safe
-from spendlens.plans.ordering import SLICE, sorted_slices
+from spendlens.plans.lookups import join_lookup
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Each group's distinct ``value``, null included, with its ``frequency``, stored in ordered slices."""
-    counts = df.groupBy(*keys, F.col(col).alias("value")).agg(F.count("*").alias("frequency"))
-    return sorted_slices(counts, [*keys, "value"])
+def band_counts(df: DataFrame, keys: Sequence[str], col: str, **measures: Column) -> DataFrame:
+    """``band_rows`` and any further named aggregates per group and ``band``. Null amounts have a null band."""
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    return df.groupBy(*keys, _band(col).alias("band")).agg(F.count("*").alias("band_rows"), *aggregates)
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Decimal]) -> DataFrame:
-    """One column per named quantile of ``value_counts``, interpolated linearly between neighbours."""
-    values = counts.filter(F.col("value").isNotNull())
-    group = Window.partitionBy(*keys)
-    slices = (
-        values.groupBy(*keys, SLICE)
-        .agg(F.sum("frequency").alias("size"))
-        .withColumns(
-            {
-                "slice_start": F.sum("size").over(group.orderBy(SLICE)) - F.col("size"),
-                "last_rank": F.sum("size").over(group) - 1,
-            }
-        )
-    )
-    # A quantile lies between two ranks. They are worked out per slice, so that values meet whole numbers only.
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], col: str, quantiles: Mapping[str, Decimal], bands: DataFrame | None = None
+) -> DataFrame:
+    """Per group that has an amount, one column per named quantile, interpolated linearly between neighbours.
+
+    A caller that already has the ``band_counts`` of these rows saves the first scan by passing them.
+    """
+    # A quantile lies between two ranks, counted from 0.
     positions = {name: F.col("last_rank") * F.lit(p) for name, p in quantiles.items()}
     ranks = {
         f"{name}_{side}": bound(position).cast("long")
         for name, position in positions.items()
         for side, bound in (("below", F.floor), ("above", F.ceil))
     }
-    wanted = slices.withColumns(ranks).filter(F.greatest(*[_covers("slice_start", "size", rank) for rank in ranks]))
-
-    so_far = Window.partitionBy(*keys, SLICE).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    holds = {rank: _covers("first_rank", "frequency", rank) for rank in ranks}
-    neighbours = (
-        join_null_safe(values, wanted, [*keys, SLICE])
-        .withColumn("first_rank", F.col("slice_start") + F.sum("frequency").over(so_far) - F.col("frequency"))
-        .filter(F.greatest(*holds.values()))
-        .groupBy(*keys, "last_rank")
-        .agg(*[F.max(F.when(held, F.col("value"))).alias(rank) for rank, held in holds.items()])
+    wanted = _bands_holding(band_counts(df, keys, col) if bands is None else bands, keys, ranks)
+
+    through_value = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    values = (
+        join_lookup(df.select(*keys, _band(col).alias("band"), col), wanted, [*keys, "band"], "inner")
+        .groupBy(*wanted.columns, F.col(col).alias("value"))
+        .count()
+        .withColumn("first_rank", F.col("band_start") + through_value - F.col("count"))
+    )
+    neighbours = [F.max(F.when(_covers("first_rank", "count", rank), F.col("value"))).alias(rank) for rank in ranks]
+    interpolated = [_interpolated(name, position) for name, position in positions.items()]
+    return values.groupBy(*keys, "last_rank").agg(*neighbours).select(*keys, *interpolated)
+
+
+def _band(col: str) -> Column:
+    cents = F.col(col).cast("double") * 100
+    return F.floor(F.signum(cents) * F.sqrt(F.abs(cents)))
+
+
+def _bands_holding(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    return (
+        bands.filter(F.isnotnull("band"))
+        .select(
+            *keys,
+            "band",
+            "band_rows",
+            (F.sum("band_rows").over(group.orderBy("band")) - F.col("band_rows")).alias("band_start"),
+            (F.sum("band_rows").over(group) - 1).alias("last_rank"),
+        )
+        .withColumns(dict(ranks))
+        .filter(F.greatest(*[_covers("band_start", "band_rows", rank) for rank in ranks]))
     )
-    return neighbours.select(*keys, *[_interpolated(name, position) for name, position in positions.items()])
 
 
 def _covers(start: str, size: str, rank: str) -> Column:

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(value: Column) -> Column:
-    """``value``, for ``withColumn``, in a form that later filters read instead of recomputing.
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value, which later filters then read instead of computing it again.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, so
     dropping undated rows would parse every date twice. It does not copy a generator's output, while
     filters on other columns still reach the scan.
     """
-    return F.explode(F.array(value))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from spendlens.jobs import analysis, star
 from spendlens.jobs.budget import patch_budget
 from spendlens.jobs.clean import LEDGER
 from spendlens.jobs.publish import MONTHLY_VIEW, QUARTERLY_VIEW, Dashboard, publish_report
-from spendlens.operators import reports
+from spendlens.operators import reports, variance
 from spendlens.queries.data import Data
 from spendlens.schemas import AREAS, BUDGET
 from spendlens.sources.namespace import Namespace
@@ -14,21 +14,26 @@ from spendlens.sources.namespace import Namespace
 
 def publish_variance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly view, read after its budget table was patched: it shows the new months unasked."""
-    data = Data(spark, data_dir)
-    namespace = _published(data, QUARTERLY_VIEW)
+    data, namespace = Data(spark, data_dir), Namespace.fresh(spark, "finance")
+    namespace.replace_all({LEDGER: data.expenses, BUDGET.name: data.budget, AREAS.name: data.areas})
+    publish_report(namespace, QUARTERLY_VIEW)
     patch_budget(namespace, data.budget_patches)
     return namespace.table(QUARTERLY_VIEW)
 
 
 def dashboard_quarter_slices(spark: SparkSession, data_dir: str, quarter: int | None = None) -> DataFrame:
-    """The dashboard's grid for a quarter, by default the first on offer, read from the published view."""
-    dashboard = Dashboard(_published(Data(spark, data_dir), QUARTERLY_VIEW))
+    """The dashboard's grid for a quarter, by default the first, from the session view ``variance_by_quarter``."""
+    data = Data(spark, data_dir)
+    variance.quarterly_variance(data.expenses, data.budget, data.areas).createOrReplaceTempView(QUARTERLY_VIEW)
+    dashboard = Dashboard(spark, QUARTERLY_VIEW)
     return dashboard.rows(dashboard.default_quarter() if quarter is None else quarter)
 
 
 def monthly_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly view: spending per area, month and expense type against the month's budget, with a status."""
-    return _published(Data(spark, data_dir), MONTHLY_VIEW).table(MONTHLY_VIEW)
+    """The session view ``variance_by_month``: spending per area, month and type against the month's budget."""
+    data = Data(spark, data_dir)
+    variance.monthly_variance(data.expenses, data.budget, data.areas).createOrReplaceTempView(MONTHLY_VIEW)
+    return spark.table(MONTHLY_VIEW)
 
 
 def preview_monthly_view(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -49,10 +54,3 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     data, namespace = Data(spark, data_dir), Namespace.fresh(spark, "star")
     star.build_star_schema(namespace, data.expenses, data.budget, data.areas)
     return star.spending_by_date(namespace)
-
-
-def _published(data: Data, view: str) -> Namespace:
-    namespace = Namespace.fresh(data.spark, "finance")
-    namespace.replace_all({LEDGER: data.expenses, BUDGET.name: data.budget, AREAS.name: data.areas})
-    publish_report(namespace, view)
-    return namespace

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.functions.csv_fields import field_text, is_data_line, is_well_formed, split_fields, typed_value
+from spendlens.functions.csv_fields import field_text, is_data_line, split_fields, typed_value
 from spendlens.plans.lookups import join_lookup
-from spendlens.plans.shapes import computed_once
+from spendlens.plans.shapes import with_computed
 from spendlens.schemas import STAGED_LINES, TableSpec
 from spendlens.sources.scratch import materialize
 
@@ -20,7 +20,8 @@ def read_csv(spark: SparkSession, path: str | list[str], spec: TableSpec) -> Dat
 
 def load_tolerant(spark: SparkSession, path: str | list[str], spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """The typed rows and the rejected lines of CSV files."""
-    return validate_lines(read_lines(spark, path), spec)
+    judged = judge_lines(read_lines(spark, path), spec)
+    return accepted_rows(judged), rejected_lines(judged, spec)
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -56,25 +57,35 @@ def source_file_name() -> Column:
 
 def split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Data lines with ``well_formed`` and one text column per field, all null for a malformed line."""
-    fields, well_formed = F.col("fields"), F.col("well_formed")
-    texts = [F.when(well_formed, field_text(fields[index])).alias(name) for index, name in enumerate(spec.columns)]
+    fields = F.col("fields")
+    data_lines = lines.filter(is_data_line(F.col("line_no"), F.col("line_text")))
+    as_written = F.struct(*[F.get(fields, index).alias(name) for index, name in enumerate(spec.columns)])
+    # Each field becomes a column before it is unquoted. Repeating the array access in every branch
+    # would make the generated method too long for the JVM to compile, and several times slower.
     return (
-        lines.filter(is_data_line(F.col("line_no"), F.col("line_text")))
-        .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-        .withColumn("well_formed", is_well_formed(fields, len(spec.fields)))
-        .select(*STAGED_LINES.columns, well_formed, *texts)
+        with_computed(data_lines, "fields", split_fields(F.col("line_text"), len(spec.fields)))
+        .select(*STAGED_LINES.columns, fields.isNotNull().alias("well_formed"), F.inline(F.array(as_written)))
+        .withColumns({name: field_text(F.col(name)) for name in spec.columns})
     )
 
 
-def validate_lines(lines: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Divide data lines into typed rows and rejects. Both keep their file name and line number."""
-    judged = split_lines(lines, spec).withColumn("reject_reason", computed_once(_reject_reason(spec)))
+def judge_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Data lines with their typed fields. One that breaks a rule has a ``reject_reason`` and keeps its text."""
     typed = [typed_value(F.col(field.name), field).alias(field.name) for field in spec.fields]
-    accepted = judged.filter(F.col("reject_reason").isNull()).select(*LINE_KEY, *typed)
-    rejected = judged.filter(F.col("reject_reason").isNotNull()).select(
-        F.lit(spec.name).alias("table_name"), *STAGED_LINES.columns, "reject_reason"
-    )
-    return accepted, rejected
+    rejected_text = F.when(F.isnotnull("reject_reason"), F.col("line_text"))
+    judged = with_computed(split_lines(lines, spec), "reject_reason", _reject_reason(spec))
+    return judged.select(*LINE_KEY, *typed, rejected_text.alias("line_text"), "reject_reason")
+
+
+def accepted_rows(judged: DataFrame) -> DataFrame:
+    """The typed rows among ``judge_lines``, each with its file name and line number."""
+    return judged.filter(F.isnull("reject_reason")).drop("line_text", "reject_reason")
+
+
+def rejected_lines(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rejects among ``judge_lines``, in the same layout for every table."""
+    rejects = judged.filter(F.isnotnull("reject_reason"))
+    return rejects.select(F.lit(spec.name).alias("table_name"), *STAGED_LINES.columns, "reject_reason")
 
 
 def _reject_reason(spec: TableSpec) -> Column:

@@ -65,6 +65,15 @@ def measure(df: DataFrame) -> Measured:
     return Measured(stored, counted["rows"], counted["bytes"] or 0)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of the block. Spark computes lost ones again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the folders that ``materialize`` makes inside the block, so that streams leave none behind."""
@@ -93,6 +102,11 @@ def _shared_root(spark: SparkSession) -> str:
 def _variable_bytes(schema: T.StructType) -> Iterator[Column]:
     for field in schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
-            yield F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, T.AtomicType):
-            yield F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+            size = F.octet_length(field.name)
+        elif isinstance(field.dataType, T.AtomicType):
+            continue
+        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.NumericType):
+            size = F.array_size(field.name) * _BYTES_PER_FIELD
+        else:
+            size = F.octet_length(F.to_json(field.name))
+        yield F.coalesce(size, F.lit(0))

@@ -9,7 +9,8 @@ from spendlens.schemas import EXPENSES_RAW
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import measure
 from spendlens.sources.staging import Uploads
-from spendlens.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, first_deliveries, start, start_batches
+from spendlens.streaming.feed import first_deliveries
+from spendlens.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start, start_batches
 
 DELIVERED_EXPENSES = "delivered_expenses"
 UPLOADED_EXPENSES = "uploaded_expenses"

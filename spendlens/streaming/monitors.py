@@ -12,14 +12,8 @@ from spendlens.operators.quality import defect_rules, rule_counts
 from spendlens.plans.lookups import join_lookup
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import measure
-from spendlens.streaming.runtime import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    UpsertTable,
-    first_deliveries,
-    start_batches,
-    start_upserts,
-)
+from spendlens.streaming.feed import first_deliveries, typed_deliveries
+from spendlens.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, UpsertTable, start_batches, start_upserts
 
 QUALITY_WINDOWS = "quality_windows"
 LATE_POSTINGS = "late_postings"
@@ -47,10 +41,10 @@ def quality_windows(
 
 def late_postings(namespace: Namespace, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the totals of expenses that were sent after their quarter had ended in ``LATE_POSTINGS``."""
-    deliveries = type_values(first_deliveries(feed, "sent_at", "area_id", "date_raw", "amount_raw"))
     day = F.col("expense_date")
     totals = (
-        deliveries.withColumn("days_late", F.datediff(utc_date(F.col("sent_at")), quarter_end(day)))
+        typed_deliveries(feed)
+        .withColumn("days_late", F.datediff(utc_date(F.col("sent_at")), quarter_end(day)))
         .filter(F.col("days_late") >= 1)
         .groupBy("area_id", F.year(day).alias("year"), F.quarter(day).alias("quarter"))
         .agg(

@@ -29,11 +29,6 @@ _settings_lock = threading.Lock()
 BATCHES_PER_COMPACTION = 100
 
 
-def first_deliveries(feed: DataFrame, *cols: str) -> DataFrame:
-    """Each delivery once, however late its repeat comes. Only ``cols`` go through the shuffle."""
-    return feed.select("delivery_id", *cols).dropDuplicates(["delivery_id"])
-
-
 def start(namespace: Namespace, name: str, writer: DataStreamWriter, trigger: Trigger) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint, which lies with the tables that it writes."""
     conf = namespace.spark.conf
@@ -77,27 +72,45 @@ class UpsertTable:
 
     A batch appends only the rows it changed to ``<name>_changes``, and ``name`` is a view of each
     key's latest row. A batch that is repeated after a stop appends equal rows, which changes nothing.
-    Rows that fail ``visible`` are hidden, which is how a batch withdraws a key.
+
+    The view leaves out the ``hidden`` columns, and the rows that fail ``visible``, which is how a
+    batch withdraws a key.
     """
 
     def __init__(
-        self, namespace: Namespace, name: str, schema: T.StructType, keys: Sequence[str], visible: str = "true"
+        self,
+        namespace: Namespace,
+        name: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        visible: str = "true",
+        hidden: Sequence[str] = (),
     ):
         self._namespace = namespace
         self._changes = f"{name}_changes"
+        self._keys = keys
         namespace.create(self._changes, T.StructType([*schema, T.StructField("batch_id", T.LongType())]))
-        self._latest = f"""
-            SELECT latest.* FROM (
-                SELECT max_by(struct(*), batch_id) AS latest
-                FROM {namespace.qualified(self._changes)}
-                GROUP BY {", ".join(keys)}
-            )"""
-        namespace.publish_view(name, f"SELECT {', '.join(schema.names)} FROM ({self._latest}) WHERE {visible}")
+        shown = ", ".join(column for column in schema.names if column not in hidden)
+        namespace.publish_view(name, f"SELECT {shown} FROM ({self._latest_sql()}) WHERE {visible}")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Now and then the rows that earlier batches superseded are dropped first."""
+        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+            self._namespace.replace(self._changes, self.before(batch_id))
         self._namespace.append(self._changes, rows.withColumn("batch_id", F.lit(batch_id)))
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self._namespace.replace(self._changes, self._namespace.spark.sql(self._latest))
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Every key's row as a batch finds it, also when that batch is being repeated."""
+        return self._namespace.spark.sql(self._latest_sql(f"batch_id < {batch_id}"))
+
+    def _latest_sql(self, condition: str = "true") -> str:
+        return f"""
+            SELECT latest.* FROM (
+                SELECT max_by(struct(*), batch_id) AS latest
+                FROM {self._namespace.qualified(self._changes)}
+                WHERE {condition}
+                GROUP BY {", ".join(self._keys)}
+            )"""
 
 
 def start_upserts(

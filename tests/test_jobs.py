@@ -149,12 +149,17 @@ def test_a_second_analysis_replaces_the_first(namespace, data, matches):
 def test_the_dashboard_slices_add_up_to_the_report(namespace, data, data_dir, matches):
     namespace.replace_all({clean.LEDGER: data.expenses, BUDGET.name: data.budget, AREAS.name: data.areas})
     publish.publish_report(namespace, publish.QUARTERLY_VIEW)
-    dashboard = publish.Dashboard(namespace)
+    dashboard = publish.Dashboard(namespace.spark, namespace.qualified(publish.QUARTERLY_VIEW))
     assert dashboard.quarters() == [1, 2, 3, 4]
     slices = [row for quarter in dashboard.quarters() for row in dashboard.rows(quarter).collect()]
     assert bag(slices) == bag(run_sql(data_dir, sql_for("quarterly_variance")))
     matches(dashboard.series(1), "variance_series")
 
+    namespace.replace(BUDGET.name, data.budget.filter("month_num > 6"))
+    assert dashboard.default_quarter() == 1
+    dashboard.refresh()
+    assert dashboard.quarters() == [3, 4]
+
 
 def test_dimensions_hold_each_key_once_and_the_budget_stays_monthly(spark, namespace, data):
     areas = frame(spark, AREAS, [area("A01", "Bare"), area("A01", "Whole", "North"), area("A02")])

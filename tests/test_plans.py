@@ -14,7 +14,7 @@ from spendlens.plans.components import connected_components
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import BROADCAST_LIMIT_SETTING, join_lookup
 from spendlens.plans.ordering import number_rows, running_max, running_sum
-from spendlens.plans.quantiles import exact_quantiles, value_counts
+from spendlens.plans.quantiles import exact_quantiles
 from spendlens.queries import budgets, variance
 from tests.support import bag, components_by_hand, frame
 
@@ -71,13 +71,15 @@ def test_quantiles_are_exact(spark):
     groups = {
         "spread": [chance.randint(-(10**6), 10**6) for _ in range(2002)],
         None: [7] * 500 + [chance.randint(0, 99) for _ in range(501)],
+        "one band": [10**12 + chance.randint(0, 9999) for _ in range(1002)],
+        "around zero": [chance.randint(-2, 2) for _ in range(6)],
         "single": [3],
         "pair": [1, 2],
     }
     rows = [(key, Decimal(value)) for key, values in groups.items() for value in values]
     df = frame(spark, "key string, amount decimal(15,2)", [*rows, ("pair", None), ("no values", None)])
     levels = {f"q{n}": Decimal(n) / 4 for n in range(5)}
-    found = exact_quantiles(value_counts(df, ["key"], "amount"), ["key"], levels)
+    found = exact_quantiles(df, ["key"], "amount", levels)
     assert bag(found) == bag((key, *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])) for key, values in groups.items())
 
 

@@ -11,7 +11,7 @@ from spendlens.queries.data import Data
 from spendlens.schemas import BUDGET_PATCHES, EXPENSE_FEED, EXPENSES_RAW
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.staging import find_uploads
-from spendlens.streaming import ingest, monitors, positions, runtime
+from spendlens.streaming import alerts, ingest, monitors, positions, runtime
 from tests.hostile import with_hostile_rows
 from tests.support import (
     add_file,
@@ -34,8 +34,8 @@ STREAMED_TABLES = ("expense_feed", "budget_patches", "csv_expenses")
 # Query: the table that its stream keeps, and how to start that stream.
 STREAMS = {
     "stream_budget_alerts": (
-        positions.BUDGET_ALERTS,
-        lambda namespace, data, feed: positions.budget_alerts(namespace, feed, data.expenses, data.budget),
+        alerts.BUDGET_ALERTS,
+        lambda namespace, data, feed: alerts.budget_alerts(namespace, feed, data.expenses, data.budget),
     ),
     "stream_load_expense_files": (
         ingest.UPLOADED_EXPENSES,
@@ -128,6 +128,7 @@ def test_a_late_delivery_cancels_or_moves_an_alert(namespace, tmp_path):
     assert alerts_after(delivery(1, "2024-01-20"), delivery(2, "2024-01-21", amount_raw="-500")) == [(1, 200)]
     assert alerts_after(delivery(3, "2024-01-19", amount_raw="-50")) == []
     assert alerts_after(delivery(4, "2024-01-18", amount_raw="51")) == [(4, 151)]
+    assert alerts_after(delivery(5, "2024-01-25", amount_raw="900")) == [(4, 151)]
 
 
 def test_csv_files_stream_in_once_despite_a_stop_inside_a_batch(spark, namespace, tmp_path):
@@ -155,6 +156,10 @@ def test_upserts_survive_repeats_and_compaction(spark, namespace):
     for _ in range(2):
         table.upsert(rows((None, 2), ("b", None)), runtime.BATCHES_PER_COMPACTION - 1)
     assert bag(namespace.table("t")) == bag([("a", 1), (None, 2)])
+    assert bag(table.before(1)) == bag([("a", 1, 0), ("b", 1, 0), (None, 1, 0)])
+
+    table.upsert(rows(), runtime.BATCHES_PER_COMPACTION)
+    assert bag(namespace.table("t")) == bag([("a", 1), (None, 2)])
     assert namespace.table("t_changes").count() == 3
 
 
