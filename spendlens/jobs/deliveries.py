@@ -9,6 +9,7 @@ from spendlens.functions.money import total_or_zero
 from spendlens.jobs.clean import LAST_BATCH, LEDGER, LedgerError
 from spendlens.operators.cleaning import clean_values, type_values
 from spendlens.operators.periods import actuals_by_period
+from spendlens.operators.profiling import id_summary
 from spendlens.plans.ordering import number_rows
 from spendlens.plans.shapes import stack
 from spendlens.schemas import AREA_QUARTER, CLEAN_COLUMNS, TOTAL
@@ -48,10 +49,7 @@ def append_deliveries(namespace: Namespace, batch: DataFrame) -> None:
 
 def verify_ledger_ids(namespace: Namespace) -> None:
     """Raise ``LedgerError`` unless the ledger's ids are exactly 1 to N."""
-    ids = namespace.table(LEDGER).agg(
-        F.count("*"), F.count_distinct("expense_uid"), F.min("expense_uid"), F.max("expense_uid")
-    )
-    rows, distinct, first, last = ids.first()
+    rows, distinct, first, last = id_summary(namespace.table(LEDGER)).first()
     if rows and (distinct, first, last) != (rows, 1, rows):
         raise LedgerError(f"{rows} rows carry {distinct} different ids from {first} to {last}")
 

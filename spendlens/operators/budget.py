@@ -13,7 +13,7 @@ from spendlens.operators.periods import actuals_by_period, budget_by_period, req
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.ordering import running_max, running_sum
 from spendlens.plans.shapes import side_by_side, stack
-from spendlens.schemas import AREA_MONTH, BUDGET, TOTAL
+from spendlens.schemas import AREA_MONTH, AREA_QUARTER, BUDGET, TOTAL
 from spendlens.sources.scratch import measure
 
 PATCH_ORDER = ("entered_at", "patch_id")
@@ -59,6 +59,22 @@ def budget_grid_faults(expenses: DataFrame, budget: DataFrame, areas: DataFrame)
     )
 
 
+def mixed_currency_budgets(budget: DataFrame) -> DataFrame:
+    """Area-quarters whose budget adds up different currencies, with the rows and amount in each.
+
+    Reports never convert money, so these are the totals that mean nothing. Case is ignored, and a row
+    without a currency is taken to agree with the others.
+    """
+    by_currency = budget_by_period(
+        require_present(budget, [*AREA_MONTH, "currency"]),
+        keys=["area_id", F.upper("currency").alias("currency")],
+        budget_rows=F.count("*"),
+    )
+    mixed = by_currency.groupBy(AREA_QUARTER).count().filter(F.col("count") > 1)
+    shown = [*AREA_QUARTER, "currency", "budget_rows", "total_budget"]
+    return by_currency.join(mixed, AREA_QUARTER, "left_semi").select(shown)
+
+
 def earliest_patches(patches: DataFrame) -> DataFrame:
     """The first patch entered for each area-month, as a budget row."""
     return _one_patch_per_month(patches, F.min_by).select(BUDGET.columns)

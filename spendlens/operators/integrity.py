@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.money import total_or_zero
 from spendlens.operators.periods import require_present
 from spendlens.plans.shapes import stack_labelled
 
@@ -63,3 +64,39 @@ def catalog_name_mismatches(expenses: DataFrame, budget: DataFrame, areas: DataF
     return mismatches.join(names, "stated_name", "left").select(
         "table_name", *stated, "row_count", F.isnotnull("in_use").alias("names_other_area")
     )
+
+
+def suggest_area_ids(expenses: DataFrame, areas: DataFrame) -> DataFrame:
+    """Spending under a null or unknown area id, per id and copied name, with the catalog area probably meant.
+
+    The ``basis`` is ``id`` if the id is one area's but for case and padding, else ``name`` if the
+    copied name is, else ``none``. An id or name that several areas share suggests nothing.
+    """
+    strays = (
+        expenses.groupBy("area_id", "area_label")
+        .agg(F.count("*").alias("row_count"), total_or_zero("amount").alias("total_amount"))
+        .join(catalog_ids(areas), "area_id", "left_anti")
+    )
+    return (
+        strays.join(_sole_areas(areas, "area_id", "by_id"), _tidied("area_id") == F.col("by_id_key"), "left")
+        .join(_sole_areas(areas, "area_name", "by_name"), _tidied("area_label") == F.col("by_name_key"), "left")
+        .select(
+            *strays.columns,
+            F.coalesce("by_id", "by_name").alias("suggested_area_id"),
+            F.when(F.isnotnull("by_id"), "id").when(F.isnotnull("by_name"), "name").otherwise("none").alias("basis"),
+        )
+    )
+
+
+def _tidied(col: str) -> Column:
+    return F.upper(F.trim(col))
+
+
+def _sole_areas(areas: DataFrame, col: str, dst: str) -> DataFrame:
+    """The tidied values of a catalog column that only one area has, as ``<dst>_key``, and that area's id."""
+    return (
+        areas.groupBy(_tidied(col).alias(f"{dst}_key"))
+        .agg(F.min("area_id").alias(dst), F.max("area_id").alias("last_area"))
+        .filter(F.col(dst) == F.col("last_area"))
+        .drop("last_area")
+    )

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import difference, or_zero, total, total_or_zero
-from spendlens.operators.periods import actuals_by_period, against_budget, in_year, require_present, twelve_months
-from spendlens.plans.shapes import stack
+from spendlens.operators.periods import (
+    actuals_by_period,
+    against_budget,
+    budget_by_period,
+    in_year,
+    require_present,
+    twelve_months,
+)
+from spendlens.plans.shapes import stack, stack_labelled
 from spendlens.schemas import AREA_MONTH, AREA_QUARTER, BUDGET_YEAR, TOTAL
 from spendlens.sources.scratch import materialize
 
@@ -52,6 +59,30 @@ def overspend_drivers(expenses: DataFrame, budget: DataFrame, k: int = 3) -> Dat
     )
 
 
+def variance_movement(expenses: DataFrame, budget: DataFrame) -> DataFrame:
+    """Why an area's variance moved since the quarter before: the ``change`` due to each type and to the budget.
+
+    More spending raises the variance and more budget lowers it; a quarter without either counts as zero.
+    An area-quarter's changes add up to the whole movement. Those of zero are left out.
+    """
+    spent = actuals_by_period(require_present(expenses, ["area_id"]), ["area_id", "expense_type"])
+    approved = budget_by_period(require_present(budget, ["area_id"]))
+    parts = {
+        "spending": spent.select(*AREA_QUARTER, "expense_type", F.col("total_actual").alias("part")),
+        "budget": approved.select(*AREA_QUARTER, (-F.col("total_budget")).alias("part")),
+    }
+    # A part counts for its own quarter and against the next, which also covers one that the next lacks.
+    both_quarters = F.expr("stack(2, quarter, part, quarter + 1, -part) AS (quarter, change)")
+    return (
+        stack_labelled(parts, "cause")
+        .select("area_id", "cause", "expense_type", both_quarters)
+        .filter(F.col("quarter").between(2, 4))
+        .groupBy(*AREA_QUARTER, "cause", "expense_type")
+        .agg(total("change").alias("change"))
+        .filter(F.col("change") != 0)
+    )
+
+
 def monthly_position(expenses: DataFrame, budget: DataFrame, year: int = BUDGET_YEAR) -> DataFrame:
     """``month_actual`` and ``month_budget`` for all twelve months of every budgeted area; 0 where there is none."""
     budget = require_present(budget, ["area_id"])

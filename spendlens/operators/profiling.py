@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.labels import value_shape
 from spendlens.functions.money import mean_amount, total
-from spendlens.operators.cleaning import type_values
+from spendlens.operators.cleaning import clean_values, type_values
 from spendlens.plans.quantiles import band_counts, exact_quantiles
 from spendlens.plans.shapes import side_by_side, stack_labelled
 from spendlens.sources.scratch import materialize
@@ -20,6 +20,15 @@ CATEGORY_COLUMNS = {
     "areas": (),
 }
 
+# The raw columns that cleaning works on, and the column in which each ends up.
+_CLEANED_FROM = {
+    "date_raw": "expense_date",
+    "amount_raw": "amount",
+    "cost_center": "cost_center",
+    "expense_type": "expense_type",
+    "approver": "approver",
+}
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One ``row_count`` per named table, also for an empty one."""
@@ -121,17 +130,71 @@ def value_shape_profile(raw: DataFrame) -> DataFrame:
 
 def clean_profile(expenses: DataFrame) -> DataFrame:
     """One row on the cleaned ledger: what is still null or negative, and whether its ids are unique."""
+    checked = ["amount", "expense_date", "cost_center", "expense_type"]
     figures = expenses.agg(
         F.count("*").alias("total_rows"),
-        *_null_counts(["amount", "expense_date", "cost_center", "expense_type"]),
+        *_null_counts(checked),
         F.count_if(F.col("amount") < 0).alias("negative_count"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         mean_amount("sum(amount)", "count(amount)").alias("avg_amount"),
     )
-    # Counted apart, or every id would drag the other figures' buffers through the shuffle.
-    keys = expenses.agg(F.count_distinct("expense_uid").alias("distinct_keys"))
-    return side_by_side(figures, keys).select(*figures.columns[:-3], "distinct_keys", *figures.columns[-3:])
+    return side_by_side(figures, id_summary(expenses)).select(
+        "total_rows",
+        *[f"nulls_{name}" for name in checked],
+        "negative_count",
+        F.col("distinct_ids").alias("distinct_keys"),
+        "min_amount",
+        "max_amount",
+        "avg_amount",
+    )
+
+
+def cleaning_effect(raw: DataFrame) -> DataFrame:
+    """For each column that cleaning fills or types: its nulls and its different values, before and after."""
+    before, after, rows = F.col("before"), F.col("after"), F.col("count")
+    pairs = [
+        F.struct(
+            F.lit(source).alias("column_name"),
+            F.col(f"was_{source}").alias("before"),
+            F.col(cleaned).cast("string").alias("after"),
+        )
+        for source, cleaned in _CLEANED_FROM.items()
+    ]
+    return (
+        clean_values(raw.withColumns({f"was_{source}": F.col(source) for source in _CLEANED_FROM}))
+        .select(F.inline(F.array(*pairs)))
+        # A raw value is always cleaned the same way, so this leaves one row for each.
+        .groupBy("column_name", before, after)
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum(F.when(before.isNull(), rows).otherwise(0)).alias("nulls_before"),
+            F.sum(F.when(after.isNull(), rows).otherwise(0)).alias("nulls_after"),
+            F.count(before).alias("distinct_before"),
+            F.count_distinct(after).alias("distinct_after"),
+        )
+    )
+
+
+def id_summary(df: DataFrame, col: str = "expense_uid") -> DataFrame:
+    """One row: the ``rows``, the exact number of ``distinct_ids``, and the ``first_id`` and ``last_id``.
+
+    Each run of 64 ids is folded into one bit mask before the shuffle, so checking a stored numbering
+    moves a small fraction of what ``count_distinct`` would.
+    """
+    runs = df.groupBy(F.shiftright(col, 6)).agg(
+        F.count("*").alias("rows"),
+        F.bit_or(F.expr(f"shiftleft(1L, CAST(`{col}` & 63 AS INT))")).alias("present"),
+        F.min(col).alias("first_id"),
+        F.max(col).alias("last_id"),
+    )
+    return runs.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.bit_count("present")), F.lit(0)).alias("distinct_ids"),
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
+    )
 
 
 def monthly_budget_coverage(budget: DataFrame) -> DataFrame:

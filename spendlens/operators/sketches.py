@@ -23,6 +23,9 @@ _QUANTILE_ACCURACY = 10_000
 # Vendor counts are off by less than 3.5 in this many rows.
 _VENDORS_TRACKED = 10_000
 
+# One task merges the summaries of all the others, so a scan is done in at most this many tasks.
+MAX_SCAN_TASKS = 8_192
+
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] = IDENTIFYING_COLUMNS) -> DataFrame:
     """Per column: its exact number of values and an estimate of how many differ."""
@@ -34,7 +37,7 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] = IDENTIFYING_COLU
         )
         for name in cols
     ]
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return df.coalesce(MAX_SCAN_TASKS).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def approx_amount_quantiles(expenses: DataFrame) -> DataFrame:
@@ -42,6 +45,7 @@ def approx_amount_quantiles(expenses: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("amount", list(AMOUNT_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         require_present(expenses, ["amount"])
+        .coalesce(MAX_SCAN_TASKS)
         .rollup("expense_type")
         .agg(F.count("*").alias("amount_count"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(AMOUNT_QUANTILES)})
@@ -57,6 +61,7 @@ def approx_frequent_vendors(expenses: DataFrame, min_share: float = 0.005) -> Da
     leaders = F.expr(f"approx_top_k(vendor, {math.ceil(1 / threshold)}, {_VENDORS_TRACKED})")
     return (
         require_present(expenses, ["vendor"])
+        .coalesce(MAX_SCAN_TASKS)
         .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
         .select(F.inline("leaders").alias("vendor", "approx_rows"), "total_rows")
         .filter(F.col("approx_rows") >= F.col("total_rows") * threshold)

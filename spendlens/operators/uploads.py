@@ -1,55 +1,58 @@
-"""Staged files that repeat one another, found without gathering any file in one task."""
+"""Staged files that repeat one another, found without gathering any file in one task.
 
-from pyspark.sql import DataFrame, Window
+A cheap checksum, which ignores the order of the lines, first rules out nearly all files in one scan.
+Only the lines of files that share theirs are put in order and given a cryptographic fingerprint.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.plans.lookups import join_lookup
+from spendlens.plans.ordering import running_sum
 from spendlens.sources.scratch import materialize
 
-_LINES_PER_BLOCK = 65_536
 _DIGEST_PARTS = 3
 _HEX_DIGITS_PER_PART = 15
 
 
 def repeated_uploads(lines: DataFrame) -> DataFrame:
     """Files whose lines after the header equal another file's, with the smallest name among the copies."""
-    files = materialize(_fingerprints(lines.filter(F.col("line_no") != 1)))
-    content = ["line_count", "fingerprint"]
-    repeated = (
-        files.groupBy(content)
+    content = lines.filter(F.col("line_no") != 1)
+    suspects = _alike(_checksums(content)).select("file_name")
+    return _alike(_fingerprints(join_lookup(content, suspects, ["file_name"], "left_semi")))
+
+
+def _alike(summaries: DataFrame) -> DataFrame:
+    """The files that share their ``line_count`` and ``summary`` with another."""
+    files, likeness = materialize(summaries), ["line_count", "summary"]
+    shared = (
+        files.groupBy(likeness)
         .agg(F.min("file_name").alias("original_file"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    return join_lookup(files, repeated, content, "inner").select("file_name", "original_file", "copies", "line_count")
+    return join_lookup(files, shared, likeness, "inner").select("file_name", "original_file", "copies", "line_count")
+
+
+def _checksums(lines: DataFrame) -> DataFrame:
+    checksum = F.bit_xor(F.xxhash64("line_text"))
+    return lines.groupBy("file_name").agg(F.count("*").alias("line_count"), checksum.alias("summary"))
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """Per file, the sum of 180 bits of each line's SHA-256, taken together with its place in the file.
 
     A sum can be added up in any order on any number of executors; hashing the place into each term
-    still makes it depend on the order of the lines.
+    still makes it depend on the order of the lines. Gaps in ``line_no`` make no difference.
     """
     digest = F.sha2(F.concat_ws(":", "place", "line_text"), 256)
     parts = [
         F.conv(F.substring("digest", 1 + index * _HEX_DIGITS_PER_PART, _HEX_DIGITS_PER_PART), 16, 10)
         for index in range(_DIGEST_PARTS)
     ]
+    fingerprint = F.concat_ws("-", *[F.sum(part.cast("decimal(28,0)")) for part in parts])
     return (
-        _with_place(lines)
+        running_sum(lines, ["file_name"], ["line_no"], F.lit(1), "place")
         .select("file_name", digest.alias("digest"))
         .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.concat_ws("-", *[F.sum(part.cast("decimal(28,0)")) for part in parts]).alias("fingerprint"),
-        )
+        .agg(F.count("*").alias("line_count"), fingerprint.alias("summary"))
     )
-
-
-def _with_place(lines: DataFrame) -> DataFrame:
-    """Rank lines within their file, block by block, so that gaps in ``line_no`` make no difference."""
-    block = ["file_name", "block"]
-    lines = lines.withColumn("block", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
-    before_block = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
-    offsets = lines.groupBy(block).count().select(*block, before_block.alias("lines_before"))
-    within_block = F.row_number().over(Window.partitionBy(block).orderBy("line_no"))
-    return lines.join(offsets, block).withColumn("place", F.col("lines_before") + within_block)

@@ -10,7 +10,8 @@ from spendlens.sources.scratch import Measured, materialize, measure
 BROADCAST_LIMIT_SETTING = "spark.spendlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_MAX_HOT_KEYS = 10_000
+# Hot keys are found by counting rows in this many hash buckets, which costs the same for any number of keys.
+_BUCKETS = 2**16
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,11 +37,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    """Spread the rows of each hot bucket over several salts, and repeat its lookup rows for each of them."""
+    # Both sides hash the keys in the same types, or an int and an equal bigint would part ways.
+    bucket = F.pmod(F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]), F.lit(_BUCKETS))
+    hot_buckets = F.broadcast(_hot_buckets(rows, bucket))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(frame, hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
+        with_salts = frame.join(hot_buckets, bucket == F.col("_bucket"), "left")
+        return with_salts.select(*frame.columns, salt.alias("_salt"))
 
     # The partition id parts even exact copies and, unlike a random number, is the same in a retried task.
     spread_rows = salted(rows, F.spark_partition_id() % salts)
@@ -48,16 +53,11 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_null_safe(spread_rows, repeated_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with more rows than half a shuffle partition should get, and how many salts each needs.
-
-    A key is hot above ``1 / shares`` of the rows, so fewer than ``_MAX_HOT_KEYS`` can be.
-    """
-    shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_HOT_KEYS)
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    rows_per_salt = max((counts.agg(F.sum("_rows")).first()[0] or 0) / shares, 1)
-    return materialize(
-        counts.filter(F.col("_rows") > rows_per_salt).select(
-            *keys, F.ceil(F.col("_rows") / rows_per_salt).cast("int").alias("_salts")
-        )
-    )
+def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets with more rows than half a shuffle partition should get, and how many salts each needs."""
+    # An ordinary bucket must stay well below one share, however many partitions there are.
+    shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BUCKETS // 2)
+    counts = materialize(rows.groupBy(bucket.alias("_bucket")).count())
+    rows_per_salt = max((counts.agg(F.sum("count")).first()[0] or 0) / shares, 1)
+    salts = F.ceil(F.col("count") / rows_per_salt).cast("int")
+    return counts.select("_bucket", salts.alias("_salts")).filter(F.col("_salts") > 1)

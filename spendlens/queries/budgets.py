@@ -32,6 +32,11 @@ def budget_grid_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.budget_grid_faults(data.expenses, data.budget, data.areas)
 
 
+def mixed_currency_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-quarters whose budget total adds up different currencies."""
+    return budget.mixed_currency_budgets(Data(spark, data_dir).budget)
+
+
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of patching: the budget as it would be with its gaps filled. Nothing is stored."""
     data = Data(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import cleaning, duplicates, integrity, quality, reconciliation
+from spendlens.operators import checklist, cleaning, duplicates, integrity, quality, reconciliation
 from spendlens.operators.periods import condense
 from spendlens.operators.variance import quarterly_variance
 from spendlens.plans.shapes import stack_labelled
@@ -12,6 +12,12 @@ from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import materialize
 
 
+def audit_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that must hold for the report to be trusted, each check with its number of failures."""
+    data = Data(spark, data_dir)
+    return checklist.audit_checklist(data.expenses_raw, data.budget, data.areas)
+
+
 def cleaning_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each fill changes and how many conversions fail, from one scan."""
     return quality.cleaning_checks(Data(spark, data_dir).expenses_raw)
@@ -68,6 +74,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(tests, "table_name")
 
 
+def suggest_area_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending that the report loses to a missing or unknown area id, with the area that was probably meant."""
+    data = Data(spark, data_dir)
+    return integrity.suggest_area_ids(data.amounts, data.areas)
+
+
 def areas_without_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog areas that have no expense at all."""
     data = Data(spark, data_dir)

@@ -68,6 +68,11 @@ def clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.clean_profile(cleaning.assign_row_ids(rows))
 
 
+def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and different values of each cleaned column, before and after cleaning."""
+    return profiling.cleaning_effect(Data(spark, data_dir).expenses_raw)
+
+
 def monthly_budget_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, how many areas have a budget and how much is approved."""
     return profiling.monthly_budget_coverage(Data(spark, data_dir).budget)

@@ -93,6 +93,12 @@ def overspend_drivers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return overspend.overspend_drivers(data.expenses, data.budget, k)
 
 
+def variance_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each area's variance moved from one quarter to the next: by expense type and by budget."""
+    data = Data(spark, data_dir)
+    return overspend.variance_movement(data.expenses, data.budget)
+
+
 def overspend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas that stay over budget for several months in a row."""
     data = Data(spark, data_dir)

@@ -1,4 +1,9 @@
-"""Paths on whichever file system Spark is set up for: local, HDFS or an object store."""
+"""Paths on whichever file system Spark is set up for: local, HDFS or an object store.
+
+PySpark has no file API of its own, so this module, and no other, reaches into the JVM for Hadoop's.
+"""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    def absolute(self) -> "Folder":
+        """The same folder under its full URI, which means the same on every machine."""
+        files, path = self.resolve()
+        return Folder(self.spark, files.makeQualified(path).toString())
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if the folder is missing."""
         files, path = self.resolve()
@@ -28,11 +38,8 @@ class Folder:
         """Write a small new file that appears whole or not at all."""
         draft = f"{name}.draft"
         files, path = (self / draft).resolve()
-        stream = files.create(path)
-        try:
+        with closing(files.create(path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename_note(draft, name)
 
     def rename_note(self, name: str, new_name: str) -> None:
@@ -42,11 +49,8 @@ class Folder:
 
     def read_note(self, name: str) -> str:
         files, path = (self / name).resolve()
-        stream = files.open(path)
-        try:
+        with closing(files.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def resolve(self):
         """Hadoop's ``FileSystem`` and ``Path`` for this folder."""

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import schemas
 from spendlens.schemas import TableSpec
+from spendlens.sources.folders import Folder
+from spendlens.sources.versions import TableFolder
 
 # Keeps a backlog from arriving as one micro-batch that has to succeed or fail as a whole.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
 class Inputs:
-    """The tables in one folder, each named ``<table>.parquet``."""
+    """The tables in one folder: each is named ``<table>.parquet``, or was stored there by a job."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -37,11 +39,23 @@ class Inputs:
         return self.read(schemas.EXPENSE_FEED)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
+        """The declared columns of a table."""
+        return self.spark.read.schema(spec.schema).parquet(self._path(spec.name))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, including those that are added later."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+        """The files of ``<table>.parquet`` as a stream, including those that are added later."""
+        reader = self.spark.readStream.schema(spec.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # A file stream refuses the path of a single file but follows a glob to a file or a folder.
-        glob = f"{self.folder}/{{{spec.name}.parquet}}"
-        return self.spark.readStream.schema(spec.schema).options(**limit).parquet(glob)
+        return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+
+    def _path(self, table: str) -> str:
+        folder = Folder(self.spark, self.folder)
+        if folder.has(f"{table}.parquet"):
+            return (folder / f"{table}.parquet").uri
+        if stored := TableFolder(folder / table).current():
+            return stored.folder.uri
+        raise FileNotFoundError(f"{self.folder} holds neither {table}.parquet nor a stored table {table}")

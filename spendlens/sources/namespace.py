@@ -1,17 +1,11 @@
-"""A database of Parquet tables that survives a stop at any point of a write.
+"""A catalog database of Parquet tables and views, for jobs that may be stopped at any point.
 
-Spark cannot overwrite a Parquet table with a query over itself, and a plain overwrite that stops
-halfway loses the table. So new content goes to a new folder, ``<location>/<table>/v000002``, a
-schema note marks that folder complete, and only then does the catalog name move to it.
-
-Earlier folders are never removed here; they stay readable until a retention rule clears them.
-A table has one writer at a time.
+Each table is an ordinary external table. Replacing it writes a new folder, as ``versions`` describes,
+and only then moves the catalog name there. A table has one writer at a time.
 """
 
-import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +14,11 @@ from pyspark.sql import types as T
 from spendlens.plans.concurrency import run_together
 from spendlens.sources.folders import Folder
 from spendlens.sources.scratch import new_folder
+from spendlens.sources.versions import TableFolder, TableVersion
 
-# A folder's schema note goes by the first name once its rows are written, and by the second once they count.
-_STAGED_NOTE, _COMMITTED_NOTE = "_staged.json", "_schema.json"
-_VERSION = re.compile(r"v\d+")
 _IDENTIFIER = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
 
-@dataclass(frozen=True)
-class TableVersion:
-    """One content of a table."""
-
-    folder: Folder
-    schema: T.StructType
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.uri)
-
-
 class Namespace:
     """Tables and views under one catalog database.
 
@@ -49,12 +29,11 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = _checked(name)
-        files, path = Folder(spark, location).resolve()
-        self.root = Folder(spark, files.makeQualified(path).toString())
+        self.root = Folder(spark, location).absolute()
         self._current: dict[str, TableVersion] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(self.root.uri)}")
         for table in filter(_IDENTIFIER.fullmatch, self.root.names()):
-            if version := self._newest(table, _COMMITTED_NOTE):
+            if version := TableFolder(self.root / table).current():
                 self._register(table, version)
 
     @classmethod
@@ -68,6 +47,7 @@ class Namespace:
         return Namespace(self.spark, self.name, self.root.uri)
 
     def qualified(self, name: str) -> str:
+        """The name by which SQL refers to a table or view of this namespace."""
         return f"`{self.name}`.`{_checked(name)}`"
 
     def has_table(self, name: str) -> bool:
@@ -84,12 +64,12 @@ class Namespace:
     def create(self, name: str, schema: T.StructType) -> None:
         """Create an empty typed table unless it exists."""
         if not self.has_table(name):
-            self.commit(name, _noted(self._next_folder(name), schema))
+            self.commit(name, self._own_folder(name).stage(schema))
 
     def clear(self, name: str) -> None:
         """Give the table, if it exists, an empty next content."""
         if self.has_table(name):
-            self.commit(name, _noted(self._next_folder(name), self._current[name].schema))
+            self.commit(name, self._own_folder(name).stage(self._current[name].schema))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if it is absent. Columns that ``rows`` lack are null.
@@ -114,19 +94,15 @@ class Namespace:
 
     def stage(self, name: str, rows: DataFrame) -> TableVersion:
         """Write a table's next content without showing it to readers."""
-        folder = self._next_folder(name)
-        rows.write.parquet(folder.uri)
-        return _noted(folder, rows.schema)
+        return self._own_folder(name).stage(rows.schema, rows)
 
     def left_staged(self, name: str) -> TableVersion | None:
-        """Content that a stopped run staged in full but did not commit, unless a later commit has passed it."""
-        staged = self._newest(name, _STAGED_NOTE)
-        passed = staged and self.has_table(name) and staged.folder.uri < self.location(name)
-        return None if passed else staged
+        """The next content, if a stopped run staged it in full but did not commit it."""
+        return self._own_folder(name).left_staged()
 
     def commit(self, name: str, version: TableVersion) -> None:
         """Make staged content the table's own."""
-        version.folder.rename_note(_STAGED_NOTE, _COMMITTED_NOTE)
+        version.commit()
         self._register(name, version)
 
     def seed(self, name: str, rows: DataFrame) -> DataFrame:
@@ -145,23 +121,10 @@ class Namespace:
         """Make this session see files that were added to the table since it last read it."""
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def _version_numbers(self, name: str) -> list[int]:
-        return sorted(int(entry[1:]) for entry in (self.root / name).names() if _VERSION.fullmatch(entry))
-
-    def _folder(self, name: str, number: int) -> Folder:
-        return self.root / _checked(name) / f"v{number:06d}"
-
-    def _next_folder(self, name: str) -> Folder:
+    def _own_folder(self, name: str) -> TableFolder:
         if not self.has_table(name) and self.spark.catalog.tableExists(self.qualified(name)):
             raise ValueError(f"{self.qualified(name)} exists and is not a table of this namespace")
-        return self._folder(name, max(self._version_numbers(name), default=0) + 1)
-
-    def _newest(self, name: str, note: str) -> TableVersion | None:
-        for number in reversed(self._version_numbers(name)):
-            folder = self._folder(name, number)
-            if folder.has(note):
-                return TableVersion(folder, T.StructType.fromJson(json.loads(folder.read_note(note))))
-        return None
+        return TableFolder(self.root / _checked(name))
 
     def _register(self, name: str, version: TableVersion) -> None:
         catalog, table, location = self.spark.catalog, self.qualified(name), _literal(version.folder.uri)
@@ -178,12 +141,6 @@ class Namespace:
         self._current[name] = version
 
 
-def _noted(folder: Folder, schema: T.StructType) -> TableVersion:
-    version = TableVersion(folder, schema.toNullable())
-    folder.write_note(_STAGED_NOTE, version.schema.json())
-    return version
-
-
 def _checked(identifier: str) -> str:
     if not _IDENTIFIER.fullmatch(identifier):
         raise ValueError(f"{identifier!r} must be a letter followed by letters, digits or underscores")
