@@ -5,158 +5,61 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from spendlens.jobs import analysis, audit, budget, clean, deliveries, end_to_end, load, publish, star
-from spendlens.operators import reports
-from spendlens.operators.cleaning import clean_values
+from spendlens import commands
+from spendlens.jobs.audit import AuditError
+from spendlens.jobs.clean import LedgerError
+from spendlens.operators.checklist import CHECKS
 from spendlens.queries.catalog import all_queries
-from spendlens.schemas import AREAS, BUDGET, BUDGET_PATCHES, EXPENSE_FEED, EXPENSES_RAW, TableSpec
-from spendlens.sources.inputs import Inputs
+from spendlens.session import job_session
+from spendlens.sources.csv_files import write_csv
 from spendlens.sources.namespace import Namespace
-from spendlens.sources.staging import find_uploads
-from spendlens.streaming import alerts, ingest, monitors, positions
-from spendlens.streaming.runtime import UNTIL_CAUGHT_UP
-
-STREAMS = (
-    ingest.UPLOADED_EXPENSES,
-    ingest.DELIVERED_EXPENSES,
-    positions.LIVE_VARIANCE,
-    positions.BUDGET_POSITION,
-    alerts.BUDGET_ALERTS,
-    monitors.QUALITY_WINDOWS,
-    monitors.LATE_POSTINGS,
-    monitors.REUSED_IDS,
-)
-
-Arguments = argparse.Namespace
-
-
-def run_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Load, profile, clean, publish and reconcile, starting from the staged files."""
-    return reports.sort_report(end_to_end.files_to_variance(namespace, args.data), reports.QUARTERLY_ORDER)
-
-
-def load_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Load the staged files that are not loaded yet."""
-    load.load_staged_files(namespace, args.data)
-    return load.load_summary(namespace)
-
-
-def profile_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Profile the loaded tables."""
-    return audit.profile_raw_tables(namespace, *[_loaded(namespace, spec) for spec in (EXPENSES_RAW, BUDGET, AREAS)])
-
-
-def clean_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Rebuild the cleaned ledger from the loaded one."""
-    clean.store_clean_ledger(namespace, _loaded(namespace, EXPENSES_RAW))
-    return namespace.table(clean.CLEAN_PROFILE)
-
-
-def analyze_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Fill the budget's gaps from the patches and store the spending reports."""
-    patches = Inputs(namespace.spark, args.data).budget_patches
-    analysis.run_variance_analysis(namespace, namespace.table(clean.LEDGER), _loaded(namespace, AREAS), patches)
-    return analysis.report_summary(namespace)
-
-
-def revise_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Make the latest patch of each area-month its budget."""
-    merged = budget.upsert_budget_revisions(namespace, Inputs(namespace.spark, args.data).budget_patches)
-    return merged.groupBy("outcome").count()
-
-
-def append_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Append the feed's new deliveries to the cleaned ledger."""
-    deliveries.append_deliveries(namespace, Inputs(namespace.spark, args.data).expense_feed)
-    deliveries.verify_ledger_ids(namespace)
-    return reports.sort_report(namespace.table(clean.LEDGER), ["-expense_uid"])
-
-
-def star_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Store the dimensional model."""
-    ledger = namespace.table(clean.LEDGER)
-    star.build_star_schema(namespace, ledger, _loaded(namespace, BUDGET), _loaded(namespace, AREAS))
-    return star.spending_by_date(namespace)
-
-
-def dashboard_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Show one quarter of the published report, the most overspent area first."""
-    # Without a lasting metastore, a new process knows the tables again but not the views.
-    publish.publish_report(namespace, publish.QUARTERLY_VIEW)
-    dashboard = publish.Dashboard(namespace.spark, namespace.qualified(publish.QUARTERLY_VIEW))
-    return reports.sort_report(dashboard.rows(args.quarter or dashboard.default_quarter()), reports.OVERSPEND_ORDER)
-
-
-def stream_job(namespace: Namespace, args: Arguments) -> DataFrame:
-    """Keep a table current from what arrives in the data folder."""
-    inputs = Inputs(namespace.spark, args.data)
-    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-
-    def feed() -> DataFrame:
-        return inputs.stream(EXPENSE_FEED)
-
-    def books() -> tuple[DataFrame, DataFrame]:
-        # Not the cleaned table: it may hold appended deliveries, which the stream would count again.
-        return clean_values(_loaded(namespace, EXPENSES_RAW)), _loaded(namespace, BUDGET)
-
-    match args.table:
-        case ingest.UPLOADED_EXPENSES:
-            uploads = find_uploads(namespace.spark, args.data, EXPENSES_RAW)
-            stream = ingest.load_expense_files(namespace, uploads, trigger)
-        case ingest.DELIVERED_EXPENSES:
-            stream = ingest.clean_deliveries(namespace, feed(), trigger)
-        case positions.LIVE_VARIANCE:
-            stream = positions.quarterly_variance(namespace, feed(), *books(), _loaded(namespace, AREAS), trigger)
-        case positions.BUDGET_POSITION:
-            stream = positions.budget_position(namespace, feed(), inputs.stream(BUDGET_PATCHES), *books(), trigger)
-        case alerts.BUDGET_ALERTS:
-            stream = alerts.budget_alerts(namespace, feed(), *books(), trigger)
-        case monitors.QUALITY_WINDOWS:
-            stream = monitors.quality_windows(namespace, feed(), trigger)
-        case monitors.LATE_POSTINGS:
-            stream = monitors.late_postings(namespace, feed(), trigger)
-        case _:
-            stream = monitors.reused_ids(namespace, feed(), _loaded(namespace, EXPENSES_RAW), trigger)
-    stream.awaitTermination()
-    return namespace.table(args.table)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Missing input and failed checks end it with a message and exit status 1."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendlens").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("spendlens").getOrCreate()
+    try:
+        _deliver(_result(args), args)
+    except (AuditError, LedgerError, FileNotFoundError) as error:
+        raise SystemExit(f"{args.command} failed:\n{error}") from error
+
+
+def _result(args: argparse.Namespace) -> DataFrame:
+    spark = job_session()
     if args.command == "query":
-        result = all_queries()[args.name](spark, args.data)
-    else:
-        result = args.job(Namespace(spark, args.namespace, args.location), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=40)
+        return all_queries()[args.name](spark, args.data)
+    return args.job(Namespace(spark, args.namespace, args.location), args)
 
 
-def _loaded(namespace: Namespace, spec: TableSpec) -> DataFrame:
-    return namespace.table(spec.name).select(spec.columns)
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if not args.output:
+        result.show(args.rows, truncate=40)
+    elif args.format == "csv":
+        write_csv(result, args.output)
+    else:
+        result.write.parquet(args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendlens", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
+    subcommands = parser.add_subparsers(dest="command", required=True)
+    subcommands.add_parser("list", help="List the ready-made queries.")
 
     def add_command(name: str, summary: str, reads_data: bool) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = subcommands.add_parser(name, help=summary, description=summary)
         if reads_data:
             command.add_argument("--data", required=True, help="folder with the staged files or input tables")
         command.add_argument("--rows", type=int, default=20, help="rows of the result to show (default: 20)")
-        command.add_argument("--output", help="write the whole result to this new folder as Parquet instead")
+        command.add_argument("--output", help="write the whole result to this new folder instead")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the output")
         return command
 
     def add_job(name: str, job: Callable, reads_data: bool = False) -> argparse.ArgumentParser:
@@ -168,16 +71,25 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add_command("query", "Run a ready-made query.", reads_data=True)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that 'list' shows")
-    add_job("run", run_job, reads_data=True)
-    add_job("load", load_job, reads_data=True)
-    add_job("profile", profile_job)
-    add_job("clean", clean_job)
-    add_job("analyze", analyze_job, reads_data=True)
-    add_job("revise", revise_job, reads_data=True)
-    add_job("append", append_job, reads_data=True)
-    add_job("star", star_job)
-    add_job("dashboard", dashboard_job).add_argument("--quarter", type=int, choices=range(1, 5))
-    stream = add_job("stream", stream_job, reads_data=True)
-    stream.add_argument("table", choices=STREAMS)
+
+    add_job("run", commands.run_all, reads_data=True)
+    add_job("load", commands.load_files, reads_data=True)
+    add_job("profile", commands.profile_tables)
+    check = add_job("check", commands.check_tables)
+    check.add_argument("--waive", nargs="+", default=[], choices=CHECKS, metavar="CHECK", help="any of: %(choices)s")
+    add_job("clean", commands.clean_ledger)
+    add_job("analyze", commands.analyze, reads_data=True)
+    add_job("revise", commands.revise_budget, reads_data=True)
+    add_job("append", commands.append_deliveries, reads_data=True)
+    add_job("totals", commands.refresh_totals, reads_data=True)
+    add_job("star", commands.build_star)
+
+    archive = add_job("archive", commands.archive_ledger)
+    archive.add_argument("--to", required=True, help="folder for the subfolders reportable and set_aside")
+    archive.add_argument("--month", type=int, choices=range(1, 13), help="rewrite this month of an existing archive")
+    dashboard = add_job("dashboard", commands.show_dashboard)
+    dashboard.add_argument("--quarter", type=int, choices=range(1, 5), help="default: the first that has rows")
+    stream = add_job("stream", commands.run_stream, reads_data=True)
+    stream.add_argument("table", choices=commands.STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute' (default: stop when caught up)")
     return parser

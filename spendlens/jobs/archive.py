@@ -1,24 +1,34 @@
-"""The ledger in folders by quarter and month, so that one period can be read or rewritten alone."""
+"""The ledger in folders by quarter and month, so that one period can be read or rewritten alone.
+
+The folders are plain partitioned Parquet, ``quarter=1/month_num=2``, which any engine can read.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.periods import require_present, with_period
 from spendlens.plans.concurrency import run_together
+from spendlens.sources.folders import Folder
 
 PERIOD = ("quarter", "month_num")
 
+# Readers skip a folder whose name starts with an underscore.
+REWRITES = "_rewrites"
+
 
 def write_by_period(expenses: DataFrame, reportable_dir: str, set_aside_dir: str) -> DataFrame:
     """Write rows with date and amount by period, and the others aside. Both folders must be new.
 
     Returns a scan of the first folder.
     """
-    reportable = _reportable(expenses)
+    # Rebalancing gives each month full-sized files, and a large month as many tasks as it needs.
+    reportable = _reportable(expenses).hint("rebalance", *PERIOD)
     set_aside = expenses.filter(F.isnull("expense_date") | F.isnull("amount"))
     run_together(
         expenses.sparkSession,
-        lambda: _by_period(reportable).parquet(reportable_dir),
+        lambda: reportable.write.partitionBy(*PERIOD).parquet(reportable_dir),
         lambda: set_aside.write.parquet(set_aside_dir),
     )
     return _scan(reportable, reportable_dir)
@@ -27,10 +37,21 @@ def write_by_period(expenses: DataFrame, reportable_dir: str, set_aside_dir: str
 def rewrite_month(expenses: DataFrame, reportable_dir: str, month: int) -> DataFrame:
     """Replace one month's rows with those that ``expenses`` has for it, touching no other month.
 
+    The new rows are written in full before they take the month's place. Unlike with a partition
+    overwrite, the old ones are kept, under ``REWRITES``, so neither a stop nor a wrong input loses them.
     Returns a scan of the whole folder.
     """
+    if month not in range(1, 13):
+        raise ValueError(f"month must be from 1 to 12, not {month!r}")
+    root = Folder(expenses.sparkSession, reportable_dir)
+    rewrite = root / REWRITES / f"month_{month}_{uuid.uuid4().hex}"
     rows = _reportable(expenses).filter(F.col("month_num") == month)
-    _by_period(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(reportable_dir)
+    rows.drop(*PERIOD).hint("rebalance").write.parquet((rewrite / "new").uri)
+
+    quarter_folder, month_name = root / f"quarter={(month + 2) // 3}", f"month_num={month}"
+    if quarter_folder.has(month_name):
+        (quarter_folder / month_name).move_to(rewrite / "replaced")
+    (rewrite / "new").move_to(quarter_folder / month_name)
     return _scan(rows, reportable_dir)
 
 
@@ -39,10 +60,5 @@ def _reportable(expenses: DataFrame) -> DataFrame:
     return with_period(rows, date_col="expense_date", grain="month")
 
 
-def _by_period(rows: DataFrame):
-    # Rebalancing gives each month full-sized files, and a large month as many tasks as it needs.
-    return rows.hint("rebalance", *PERIOD).write.partitionBy(*PERIOD)
-
-
 def _scan(written: DataFrame, folder: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(folder)

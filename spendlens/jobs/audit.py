@@ -1,8 +1,11 @@
 """Audit the loaded tables before cleaning, and store the findings beside them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from spendlens.operators import profiling
+from spendlens.operators.checklist import CHECKS, audit_checklist
 from spendlens.operators.cleaning import parse_money, parse_short_dates
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.shapes import stack_labelled
@@ -10,6 +13,11 @@ from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import scratch_scope
 
 COLUMN_PROFILE = "column_profile"
+CHECKLIST = "audit_checklist"
+
+
+class AuditError(RuntimeError):
+    """The tables fail checks that were not waived."""
 
 
 def profile_raw_tables(namespace: Namespace, raw: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
@@ -30,3 +38,17 @@ def profile_raw_tables(namespace: Namespace, raw: DataFrame, budget: DataFrame,
             lambda: namespace.replace("numeric_summary", profiling.numeric_summary(parse_money(raw))),
         )
     return namespace.table(COLUMN_PROFILE)
+
+
+def enforce_checklist(
+    namespace: Namespace, raw: DataFrame, budget: DataFrame, areas: DataFrame, waived: Collection[str] = ()
+) -> DataFrame:
+    """Store the checklist, and raise ``AuditError`` if a check fails that is not ``waived``.
+
+    A scheduler can put this before the jobs that publish, to hold back a report built on bad data.
+    """
+    checklist = namespace.replace(CHECKLIST, audit_checklist(raw, budget, areas))
+    failed = [check for check in checklist.collect() if not check.passed and check.check_name not in waived]
+    if failed:
+        raise AuditError("\n".join(f"{name}: {failures} x {CHECKS[name]}" for name, failures, _ in failed))
+    return checklist

@@ -36,7 +36,8 @@ def store_clean_ledger(namespace: Namespace, raw: DataFrame) -> DataFrame:
     with scratch_scope():
         ledger = clean_expenses(raw)
         if delivered := appended_deliveries(namespace):
-            renumbered = number_rows(delivered.withColumnRenamed("expense_uid", "was"), ["was"], "expense_uid", rows + 1)
+            earlier = delivered.withColumnRenamed("expense_uid", "earlier_uid")
+            renumbered = number_rows(earlier, ["earlier_uid"], "expense_uid", first=rows + 1)
             ledger = stack(ledger, renumbered).select(delivered.columns)
             rows += delivered.count()
         staged = namespace.stage(LEDGER, ledger)

@@ -96,7 +96,7 @@ def predict(model: TypeModel, raw: DataFrame) -> DataFrame:
     labels, favourite = list(model.priors), F.col("_vendor.favourite")
     best_weight = F.array_max("weights")
     best = F.array_position("weights", best_weight).cast("int")
-    all_weight = sum(F.get("weights", index) for index in range(len(labels) + 1))
+    all_weight = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
     return _with_weights(model, raw).select(
         *raw.columns,
         F.coalesce(F.try_element_at(F.lit(labels), best), favourite).alias("predicted_type"),

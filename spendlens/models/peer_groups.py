@@ -33,26 +33,26 @@ def area_peer_groups(expenses: DataFrame, areas: DataFrame, k: int = PEER_GROUPS
         .join(F.broadcast(sizes), "peer_group")
         .select("peer_group", "area_count", "expense_type", (F.col("share") / F.col("area_count")).alias("mean_share"))
     )
-    return _distances(join_lookup(shares, mean_mixes, ["peer_group", "expense_type"]), mean_mixes.frame), mean_mixes.frame
+    beside_means = join_lookup(shares, mean_mixes, ["peer_group", "expense_type"])
+    return _distances(beside_means, mean_mixes.frame), mean_mixes.frame
 
 
 def _mix_vectors(counts: DataFrame) -> DataFrame:
-    by_frequency = counts.groupBy("expense_type").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "expense_type")
-    axes = [row.expense_type for row in by_frequency.take(MAX_TYPE_AXES)]
+    """Per area: its ``row_count`` and its ``mix``, the share of those rows on each axis. Axis 0 is the shared one."""
+    by_type = counts.groupBy("expense_type").agg(F.sum("count").alias("rows"))
+    axes = [row.expense_type for row in by_type.orderBy(F.desc("rows"), "expense_type").take(MAX_TYPE_AXES)]
     axis = F.array_position(F.lit(axes).cast("array<string>"), F.col("expense_type")).cast("int")
+    rows_by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "rows")))
+    mix = F.transform(
+        F.sequence(F.lit(0), F.lit(len(axes))),
+        lambda index: F.coalesce(F.col("rows_by_axis")[index], F.lit(0)) / F.col("row_count"),
+    )
     return (
         counts.groupBy("area_id", axis.alias("axis"))
         .agg(F.sum("count").alias("rows"))
         .groupBy("area_id")
-        .agg(F.sum("rows").alias("row_count"), F.map_from_entries(F.collect_list(F.struct("axis", "rows"))).alias("rows"))
-        .select(
-            "area_id",
-            "row_count",
-            F.transform(
-                F.sequence(F.lit(0), F.lit(len(axes))),
-                lambda index: F.coalesce(F.col("rows")[index], F.lit(0)) / F.col("row_count"),
-            ).alias("mix"),
-        )
+        .agg(F.sum("rows").alias("row_count"), rows_by_axis.alias("rows_by_axis"))
+        .select("area_id", "row_count", mix.alias("mix"))
     )
 
 

@@ -13,7 +13,6 @@ from spendlens.functions.money import or_zero, total, total_or_zero
 from spendlens.operators.overspend import monthly_position
 from spendlens.operators.periods import actuals_by_period, budget_by_period, in_year, require_present, with_period
 from spendlens.plans.ordering import running_sum
-from spendlens.plans.shapes import stack
 from spendlens.schemas import AREA_QUARTER, BUDGET_YEAR
 from spendlens.sources.scratch import materialize
 
@@ -91,7 +90,7 @@ def predict_overspend_risk(expenses: DataFrame, budget: DataFrame, year: int = B
 def ranking_quality(risks: DataFrame) -> DataFrame:
     """The exact area under the ROC curve, for the model and for the share of budget already spent."""
     scores = {"model": F.col("risk"), "share_spent": (F.col("spent_so_far") / F.col("quarter_budget")).cast("double")}
-    rows = stack(*[risks.select(F.lit(name).alias("ranking"), score.alias("score"), "went_over") for name, score in scores.items()])
+    rows = risks.withColumns(scores).unpivot("went_over", list(scores), "ranking", "score")
     levels = rows.groupBy("ranking", "score").agg(
         F.count_if("went_over").alias("over"), F.count_if(~F.col("went_over")).cast("double").alias("within")
     )
@@ -113,8 +112,8 @@ def _outlooks(expenses: DataFrame, budget: DataFrame, year: int) -> DataFrame:
     spent = actuals_by_period(usable, squares=F.sum(F.col("amount").cast("double") ** 2))
     # Averaging the months that have an amount keeps a missing month from lowering its quarter.
     approved = budget_by_period(budget.filter(F.col("budget_amount") > 0), planned=3 * F.avg("budget_amount"))
-    figures = F.struct("quarter", "total_actual", "squares")
-    by_area = spent.groupBy("area_id").agg(F.map_from_entries(F.collect_list(F.struct("quarter", figures))).alias("spent"))
+    by_quarter = F.map_from_entries(F.collect_list(F.struct("quarter", F.struct("total_actual", "squares"))))
+    by_area = spent.groupBy("area_id").agg(by_quarter.alias("spent"))
     quarters = (
         by_area.withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(LAST_QUARTER))))
         .withColumn("spent", F.col("spent")[F.col("quarter")])
@@ -139,7 +138,8 @@ def _outlooks(expenses: DataFrame, budget: DataFrame, year: int) -> DataFrame:
 
 def _fitted_probability(examples: DataFrame, features: list[Column], outcome: Column) -> Column:
     """Fit a logistic regression and return it as a plain expression over the same columns."""
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), outcome.cast("int").alias("label"))
+    vector = array_to_vector(F.array(*features))
+    training = examples.select(vector.alias("features"), outcome.cast("int").alias("label"))
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
     log_odds = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients)) + model.intercept
     return 1 / (1 + F.exp(-log_odds))

@@ -13,6 +13,7 @@ import math
 import sys
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -102,51 +103,82 @@ def _cells(kept: DataFrame) -> DataFrame:
     )
 
 
-def _clip(table: pa.Table) -> pa.Table:
-    """Clip one type's cells as far as they allow. An empty ``focus`` in the result means it is final."""
-    cells = table.sort_by("lowest").to_pydict()
-    lowest, highest = cells["lowest"], cells["highest"]
-    middle = [(low + high) // 2 for low, high in zip(lowest, highest)]
-    squares = [int(high) * _HALF + int(low) for high, low in zip(cells["squares_high"], cells["squares_low"])]
-    running = [[0, *accumulate(map(int, column))] for column in (cells["count"], cells["sum"], squares)]
-
-    def moments(start: int, end: int) -> list[int]:
-        return [sums[end] - sums[start] for sums in running]
-
-    def splits_a_cell(cut: int) -> bool:
-        cell = bisect_right(highest, cut)
-        return cell < len(lowest) and lowest[cell] <= cut
-
-    focus: list[int] = []
-    certain = start, end = 0, len(lowest)
-    while len(focus) < _MAX_FOCUS_POINTS and moments(start, end)[0] > 1:
-        low, high = _cuts(*moments(start, end))
-        cuts = [cut for cut in (low - 1, high) if lowest[start] <= cut < highest[end - 1]]
-        if focus or any(map(splits_a_cell, cuts)):
-            focus += cuts
-        narrowed = bisect_left(middle, low, start, end), bisect_right(middle, high, start, end)
-        if narrowed == (start, end):
-            break
-        start, end = narrowed
-        if not focus:
-            certain = narrowed
+class _Moments(NamedTuple):
+    """How many amounts there are, their sum and the sum of their squares, in cents."""
+
+    size: int
+    total: int
+    square_sum: int
+
+    def cuts(self) -> tuple[int, int]:
+        """The lowest and highest whole cents within ``DEVIATIONS`` sample deviations of the mean."""
+        reach = math.isqrt(DEVIATIONS**2 * self.size * self._scatter() // (self.size - 1))
+        return -((reach - self.total) // self.size), (self.total + reach) // self.size
+
+    def mean(self) -> float:
+        return self.total / (self.size * 100)
+
+    def deviation(self) -> float | None:
+        return math.sqrt(self._scatter() / (self.size * (self.size - 1) * 100**2)) if self.size > 1 else None
+
+    def _scatter(self) -> int:
+        return self.size * self.square_sum - self.total**2
+
 
-    count, total, square_sum = moments(*certain)
-    variance = (count * square_sum - total**2) / (count * (count - 1) * 100**2) if count > 1 else None
+class _OrderedCells:
+    """One type's cells from lowest to highest. A run of them is given as a ``range`` of their places."""
+
+    def __init__(self, table: pa.Table):
+        cells = table.sort_by("lowest").to_pydict()
+        self.lowest, self.highest = cells["lowest"], cells["highest"]
+        self._middle = [(low + high) // 2 for low, high in zip(self.lowest, self.highest)]
+        squares = [int(high) * _HALF + int(low) for high, low in zip(cells["squares_high"], cells["squares_low"])]
+        self._running = [[0, *accumulate(map(int, column))] for column in (cells["count"], cells["sum"], squares)]
+
+    def moments(self, run: range) -> _Moments:
+        return _Moments(*[sums[run.stop] - sums[run.start] for sums in self._running])
+
+    def is_split_after(self, cents: int) -> bool:
+        """Whether one cell has amounts both up to ``cents`` and above."""
+        place = bisect_right(self.highest, cents)
+        return place < len(self.lowest) and self.lowest[place] <= cents
+
+    def within(self, run: range, low: int, high: int) -> range:
+        """The cells of the run whose middle lies from ``low`` to ``high``."""
+        middles, start, stop = self._middle, run.start, run.stop
+        return range(bisect_left(middles, low, start, stop), bisect_right(middles, high, start, stop))
+
+
+def _clip(table: pa.Table) -> pa.Table:
+    """One row of ``_PROGRESS`` for one type's cells. An empty ``focus`` means that it is final."""
+    cells, everything = _OrderedCells(table), range(table.num_rows)
+    kept, focus = _clip_cells(cells, everything)
+    moments = cells.moments(kept)
     progress = {
-        "expense_type": cells["expense_type"][0],
-        "amount_count": cells["amount_count"][0] or sum(cells["count"]),
-        "kept_count": count,
-        "avg_amount": total / (count * 100),
-        "stddev_amount": None if variance is None else math.sqrt(variance),
-        "lowest": lowest[certain[0]],
-        "highest": highest[certain[1] - 1],
+        "expense_type": table["expense_type"][0].as_py(),
+        "amount_count": table["amount_count"][0].as_py() or cells.moments(everything).size,
+        "kept_count": moments.size,
+        "avg_amount": moments.mean(),
+        "stddev_amount": moments.deviation(),
+        "lowest": cells.lowest[kept[0]],
+        "highest": cells.highest[kept[-1]],
         "focus": sorted(focus),
     }
     return pa.Table.from_pylist([progress], _PROGRESS)
 
 
-def _cuts(count: int, total: int, square_sum: int) -> tuple[int, int]:
-    """The lowest and highest whole cents within ``DEVIATIONS`` sample deviations of the mean."""
-    reach = math.isqrt(DEVIATIONS**2 * count * (count * square_sum - total**2) // (count - 1))
-    return -((reach - total) // count), (total + reach) // count
+def _clip_cells(cells: _OrderedCells, run: range) -> tuple[range, list[int]]:
+    """The cells left after the last step that was exact, and about where the later steps will cut."""
+    exact, later_cuts = run, []
+    while len(later_cuts) < _MAX_FOCUS_POINTS and cells.moments(run).size > 1:
+        low, high = cells.moments(run).cuts()
+        cuts = [cut for cut in (low - 1, high) if cells.lowest[run[0]] <= cut < cells.highest[run[-1]]]
+        if later_cuts or any(map(cells.is_split_after, cuts)):
+            later_cuts += cuts
+        narrowed = cells.within(run, low, high)
+        if narrowed == run:
+            break
+        run = narrowed
+        if not later_cuts:
+            exact = run
+    return exact, later_cuts

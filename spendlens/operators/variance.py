@@ -72,7 +72,7 @@ def quarterly_variance(expenses: DataFrame, budget: DataFrame, areas: DataFrame)
     Unbudgeted spending, unspent budgets and unknown areas drop out, and a repeated catalog row
     repeats its area. ``reconciliation`` measures what that loses or adds.
     """
-    return expenses.sparkSession.sql(QUARTERLY_VARIANCE, expenses=expenses, budget=budget, areas=areas)
+    return _report(QUARTERLY_VARIANCE, expenses, budget, areas)
 
 
 def monthly_variance(expenses: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def monthly_variance(expenses: DataFrame, budget: DataFrame, areas: DataFrame) -
     No budget exists per type, so each type faces the whole month's: do not sum ``total_budget`` or
     ``variance`` across types.
     """
-    return expenses.sparkSession.sql(MONTHLY_VARIANCE, expenses=expenses, budget=budget, areas=areas)
+    return _report(MONTHLY_VARIANCE, expenses, budget, areas)
 
 
 def company_variance(expenses: DataFrame, budget: DataFrame) -> DataFrame:
@@ -104,3 +104,9 @@ def spend_by_type(expenses: DataFrame, areas: DataFrame) -> DataFrame:
         .groupBy("area_name", "quarter", "expense_type")
         .agg(total(F.col("total_actual") * F.col("catalog_rows")).alias("total_actual"))
     )
+
+
+def _report(query: str, expenses: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
+    # Spark uncaches a DataFrame that is passed to ``sql``, so it gets projections and not the caller's own.
+    tables = {"expenses": expenses, "budget": budget, "areas": areas}
+    return expenses.sparkSession.sql(query, **{name: table.select("*") for name, table in tables.items()})

@@ -9,5 +9,6 @@ WITH counts AS (
         count(*) FILTER (uses > 1) AS repeated_id
     FROM (SELECT *, count(*) OVER (PARTITION BY expense_id) AS uses FROM {typed_ledger})
 )
-SELECT issue, row_count, (((row_count * 2000 + total_rows) // nullif(2 * total_rows, 0)) * 0.1)::DECIMAL(4, 1) AS pct_rows
+SELECT issue, row_count,
+    (((row_count * 2000 + total_rows) // nullif(2 * total_rows, 0)) * 0.1)::DECIMAL(4, 1) AS pct_rows
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME issue VALUE row_count)

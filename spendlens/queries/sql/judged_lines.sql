@@ -8,8 +8,8 @@ WITH lines AS (
         END AS widths,
         if(regexp_full_match(f[1], ' *[+-]?\d+ *'), TRY_CAST(f[1] AS BIGINT), NULL) AS expense_id,
         if(regexp_full_match(f[4], ' *[+-]?0*\d\d? *'), TRY_CAST(f[4] AS INT), NULL) AS month_num,
-        if(regexp_full_match(f[5], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'), TRY_CAST(f[5] AS DECIMAL(15, 2)), NULL)
-            AS budget_amount
+        if(regexp_full_match(f[5], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'),
+            TRY_CAST(f[5] AS DECIMAL(15, 2)), NULL) AS budget_amount
     FROM {staged_fields}
 )
 SELECT *,

@@ -1,5 +1,6 @@
 WITH keys AS (
-    SELECT 'expenses_raw' AS table_name, expense_id IS NULL AS incomplete, count(*) AS n FROM expenses_raw GROUP BY expense_id
+    SELECT 'expenses_raw' AS table_name, expense_id IS NULL AS incomplete, count(*) AS n
+    FROM expenses_raw GROUP BY expense_id
     UNION ALL SELECT 'areas', area_id IS NULL, count(*) FROM areas GROUP BY area_id
     UNION ALL SELECT 'budget', area_id IS NULL OR month_num IS NULL, count(*) FROM budget GROUP BY area_id, month_num
 )

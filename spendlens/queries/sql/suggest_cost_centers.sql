@@ -7,7 +7,10 @@ WITH known AS (
     SELECT area_id, cost_center AS of_area FROM known GROUP BY area_id, cost_center
     QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY count(*) DESC, cost_center) = 1
 ), by_catalog AS (
-    SELECT area_id, min(main_cost_center) AS of_catalog FROM areas WHERE regexp_matches(main_cost_center, '[^ ]') GROUP BY ALL
+    SELECT area_id, min(main_cost_center) AS of_catalog
+    FROM areas
+    WHERE regexp_matches(main_cost_center, '[^ ]')
+    GROUP BY ALL
 )
 SELECT expense_id, area_id, expense_type,
     coalesce(of_type, of_area, of_catalog, '9999-Desconocido') AS suggested_cost_center,

@@ -17,7 +17,9 @@ WITH texts AS (
         coalesce(
             TRY_CAST(part[2] AS INT),
             list_position(english, lower(part[2])),
-            if(shape = 'named', CASE part[2] WHEN 'Ene' THEN 1 WHEN 'Abr' THEN 4 WHEN 'Ago' THEN 8 WHEN 'Dic' THEN 12 END, NULL)
+            CASE WHEN shape = 'named' THEN
+                CASE part[2] WHEN 'Ene' THEN 1 WHEN 'Abr' THEN 4 WHEN 'Ago' THEN 8 WHEN 'Dic' THEN 12 END
+            END
         ) AS m,
         TRY_CAST(part[if(shape = 'iso', 3, 1)] AS INT) AS d
     FROM texts

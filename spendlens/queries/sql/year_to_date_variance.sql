@@ -4,7 +4,10 @@ WITH months AS (
     FROM (SELECT DISTINCT area_id, unnest(range(1, 13))::INT AS month_num FROM budget WHERE area_id IS NOT NULL)
     LEFT JOIN {month_budgets} USING (area_id, month_num)
     LEFT JOIN (
-        SELECT area_id, month_num, sum(amount) AS amount FROM {typed_ledger} WHERE year(expense_date) = 2024 GROUP BY ALL
+        SELECT area_id, month_num, sum(amount) AS amount
+        FROM {typed_ledger}
+        WHERE year(expense_date) = 2024
+        GROUP BY ALL
     ) USING (area_id, month_num)
 )
 SELECT *, (sum(month_actual) OVER so_far)::DECIMAL(25, 2) AS ytd_actual,

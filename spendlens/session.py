@@ -1,9 +1,12 @@
-"""A session for running the library on its own. Any other ``SparkSession`` works just as well."""
+"""Sessions for running the library on its own. Any other ``SparkSession`` works just as well."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+APP_NAME = "spendlens"
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with as many shuffle partitions as suit it."""
@@ -13,5 +16,14 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("spendlens")
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(APP_NAME)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The running session, else the one that ``spark-submit`` has set up, else a local one."""
+    if running := SparkSession.getActiveSession():
+        return running
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName(APP_NAME).getOrCreate()
+    return local_session(settings={"spark.driver.memory": "4g"})

@@ -24,6 +24,13 @@ def load_tolerant(spark: SparkSession, path: str | list[str], spec: TableSpec) -
     return accepted_rows(judged), rejected_lines(judged, spec)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files to a new folder, in the dialect that ``read_csv`` reads. Text keeps its padding."""
+    df.write.csv(
+        path, header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files as ``file_name, line_no, line_text``. File names must differ.
 

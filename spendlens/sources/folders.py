@@ -34,18 +34,22 @@ class Folder:
         files, path = (self / name).resolve()
         return files.exists(path)
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder, or note, to a path that is still free."""
+        files, path = self.resolve()
+        _, new_path = target.resolve()
+        if not files.exists(new_path.getParent()):
+            files.mkdirs(new_path.getParent())
+        if files.exists(new_path) or not files.rename(path, new_path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
+
     def write_note(self, name: str, text: str) -> None:
         """Write a small new file that appears whole or not at all."""
         draft = f"{name}.draft"
         files, path = (self / draft).resolve()
         with closing(files.create(path)) as stream:
             stream.write(text.encode())
-        self.rename_note(draft, name)
-
-    def rename_note(self, name: str, new_name: str) -> None:
-        files, path = (self / name).resolve()
-        if not files.rename(path, (self / new_name).resolve()[1]):
-            raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
+        (self / draft).move_to(self / name)
 
     def read_note(self, name: str) -> str:
         files, path = (self / name).resolve()

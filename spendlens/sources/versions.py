@@ -35,7 +35,7 @@ class TableVersion:
 
     def commit(self) -> None:
         """Make staged content count."""
-        self.folder.rename_note(_STAGED_NOTE, _COMMITTED_NOTE)
+        (self.folder / _STAGED_NOTE).move_to(self.folder / _COMMITTED_NOTE)
 
 
 class TableFolder:

@@ -25,6 +25,7 @@ def with_hostile_rows(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
             budget_row("Z1", 7, "-3"),
             budget_row("Z2", 1, "0"),
             budget_row("Z2", 5, "100"),
+            budget_row("Z2", 6, "0", currency="usd"),
             budget_row("Z3", 13, "5"),
             budget_row("Z3", -2, "5"),
             budget_row("Z3", None, "5"),
@@ -41,6 +42,9 @@ def with_hostile_rows(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
             expense(6, area_id=None, approver="Pendiente de Aprobación", cost_center=""),
             expense(7, area_id="", vendor="", expense_type="", date_raw="31-dec-69"),
             expense(8, vendor="\U0001f9fe", date_raw="1/1/70", area_label="Twin"),
+            expense(8, area_id=" z3", area_label="Twin"),
+            expense(8, area_id="Z7", area_label="twin "),
+            expense(8, area_id=None, area_label="EMPTY ID"),
             {"expense_id": 9},
             {"expense_id": 10},
             *[expense(0, date_raw="2024-03-05", approver=None, cost_center=None)] * half["expenses_raw"],
@@ -72,7 +76,9 @@ def with_hostile_rows(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
             {"file_name": "pair c.csv", "line_no": 5, "line_text": "x"},
             {"file_name": "pair c.csv", "line_no": 900_000, "line_text": "y"},
         ],
-        "csv_budget": file_lines("odd.csv", ",,,,,", "B01,,,+007, 1e2 ,", "B01,,,100,1,", 'B01,,,1,"1,0",', "B01,,,1.0,1,"),
+        "csv_budget": file_lines(
+            "odd.csv", ",,,,,", "B01,,,+007, 1e2 ,", "B01,,,100,1,", 'B01,,,1,"1,0",', "B01,,,1.0,1,"
+        ),
         "csv_areas": file_lines("odd.csv", "NULL,a,b,c,d,e", "B01,a,b,c,d," + "\U0001f9fe" * 5, "B01,a,b,c,d,toolong"),
     }
     return {name: rows + added[name] for name, rows in tables.items()}

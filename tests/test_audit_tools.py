@@ -43,7 +43,8 @@ def test_a_long_chain_of_shared_contents_is_one_case(spark, many_partitions):
 
 def test_vendor_clusters_equal_those_from_comparing_all_pairs(spark):
     def plain(name):
-        return re.sub("[^A-Za-z0-9]", "", name.translate(str.maketrans("áéíóúüñÁÉÍÓÚÜÑ", "aeiouun" * 2))).lower()
+        unaccented = name.translate(str.maketrans("áéíóúüñÁÉÍÓÚÜÑ", "aeiouun" * 2))
+        return re.sub("[^A-Za-z0-9]", "", unaccented).lower()
 
     def linked(one, other):
         short, long = sorted((plain(one), plain(other)), key=len)
@@ -64,7 +65,8 @@ def test_vendor_clusters_equal_those_from_comparing_all_pairs(spark):
         for name in cluster
     ]
     assert max(size for *_, size in expected) > 10
-    assert bag(vendor_name_clusters(frame(spark, "vendor string", [(name,) for name in [*names, None]]))) == bag(expected)
+    ledger = frame(spark, "vendor string", [(name,) for name in [*names, None]])
+    assert bag(vendor_name_clusters(ledger)) == bag(expected)
 
 
 def clip_by_hand(amounts: list[Decimal]) -> list[Decimal]:
@@ -131,7 +133,8 @@ def test_frequent_vendors_stand_out_from_more_than_can_be_tracked(spark):
         WHEN id % 300 = 4 THEN 'too rare' ELSE string(id) END AS vendor"""
     rows = spark.range(300_000).selectExpr(vendor).union(spark.range(50_000).selectExpr("NULL"))
     found = {row.vendor: row[1:] for row in sketches.approx_frequent_vendors(rows).collect()}
-    assert found == {name: (pytest.approx(count, abs=300), 300_000) for name, count in [("a third", 100_000), ("", 1500)]}
+    frequent = {"a third": 100_000, "": 1500}
+    assert found == {name: (pytest.approx(count, abs=300), 300_000) for name, count in frequent.items()}
 
 
 def test_monthly_sketches_count_a_vendor_once_per_period(spark):

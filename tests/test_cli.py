@@ -5,7 +5,7 @@ import pytest
 from spendlens.cli import main
 from spendlens.queries.catalog import all_queries
 from spendlens.queries.crosscheck import sql_for
-from tests.support import assert_same, delivery, file_lines, patch, run_sql, write_tables
+from tests.support import assert_same, bag, delivery, file_lines, patch, run_sql, write_tables
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -24,6 +24,20 @@ def test_a_query_writes_its_result_but_never_over_an_earlier_one(spark, data_roo
         main(command)
 
 
+def test_a_result_can_be_written_as_csv(spark, data_root, tmp_path):
+    data_dir, output = data_root / "sf0.001", str(tmp_path / "result")
+    main(["query", "company_variance", "--data", str(data_dir), "--output", output, "--format", "csv"])
+    expected = bag(run_sql(data_dir, sql_for("company_variance")))
+    assert bag(spark.read.csv(output, header=True)) == bag(map(str, row) for row in expected)
+
+
+def test_missing_input_ends_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="neither expenses_raw.parquet"):
+        main(["query", "null_counts", "--data", str(tmp_path)])
+    with pytest.raises(SystemExit, match="run 'load' first"):
+        main(["clean", "--location", str(tmp_path), "--namespace", f"test_{uuid.uuid4().hex}"])
+
+
 def test_jobs_build_on_one_another(spark, tmp_path, capsys):
     tables = {
         "csv_areas": file_lines("areas.csv", "A01,Assembly,,,Operations,"),
@@ -40,6 +54,9 @@ def test_jobs_build_on_one_another(spark, tmp_path, capsys):
         return capsys.readouterr().out.replace(" ", "")
 
     assert "|Assembly|Operations|1|1200.00|1000.00|200.00|20.00|" in shown("run", *data)
+    with pytest.raises(SystemExit, match="budget_complete: 11 x a month"):
+        shown("check")
+    assert "|budget_complete|11|false|" in shown("check", "--waive", "budget_complete")
     assert "|quarterly_variance|1|1200.00|1500.00|" in shown("analyze", *data)
     assert "|updated|1|" in shown("revise", *data)
     assert "|2|1|1|2024-01-15|" in shown("append", *data)
@@ -52,3 +69,11 @@ def test_jobs_build_on_one_another(spark, tmp_path, capsys):
     write_tables(tmp_path / "data", more)
     assert "|1|1500.00|2000.00|-500.00|-25.00|" in shown("run", *data)
     assert "|1|1500.00|2000.00|-500.00|-25.00|" in shown("stream", "live_variance", *data)
+    assert "|A01|1|1400.00|100.00|1500.00|1|false|" in shown("totals", *data)
+
+    archive = ["archive", "--to", str(tmp_path / "archive")]
+    assert "|1|1|2|\n|1|3|1|" in shown(*archive)
+    assert "|1|1|2|\n|1|3|1|" in shown(*archive, "--month", "1")
+
+    main(["query", "company_variance", "--data", str(tmp_path / "books")])
+    assert "|1|1400.00|2000.00|-600.00|No|" in capsys.readouterr().out.replace(" ", "")

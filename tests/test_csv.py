@@ -11,7 +11,8 @@ from spendlens.sources.csv_files import load_tolerant, read_csv, read_lines, spl
 from spendlens.sources.staging import find_uploads
 from tests.support import bag, file_lines, frame
 
-SPEC = TableSpec("sample", (Field("k", T.IntegerType(), required=True), Field("s", width=3), Field("v", T.IntegerType())))
+FIELDS = (Field("k", T.IntegerType(), required=True), Field("s", width=3), Field("v", T.IntegerType()))
+SPEC = TableSpec("sample", FIELDS)
 
 ACCEPTED = {
     "1, a ,1": (1, "a", 1),

@@ -185,3 +185,9 @@ def test_rewriting_a_month_touches_no_other(spark, tmp_path):
     assert bag(stored.select("expense_id", "month_num")) == bag([(5, 1), (2, 5)])
     assert set((reportable / "quarter=2" / "month_num=5").iterdir()) == may_files
     assert bag(spark.read.parquet(str(set_aside)).select("expense_id")) == bag([(3,), (4,)])
+    (replaced,) = reportable.glob(f"{archive.REWRITES}/*/replaced")
+    assert bag(spark.read.parquet(str(replaced)).select("expense_id")) == bag([(1,)])
+
+    archive.rewrite_month(ledger(expense(7, "2024-12-24")), str(reportable), month=12)
+    periods = spark.read.parquet(str(reportable)).select("expense_id", *archive.PERIOD)
+    assert bag(periods) == bag([(5, 1, 1), (2, 2, 5), (7, 4, 12)])

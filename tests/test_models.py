@@ -78,7 +78,8 @@ def test_risk_ranks_areas_as_well_as_the_share_spent_without_seeing_december(dat
 
     quality = dict(year_end.ranking_quality(risks).collect())
     assert quality["model"] == pytest.approx(area_under_roc(lambda row: row.risk))
-    assert quality["share_spent"] == pytest.approx(area_under_roc(lambda row: float(row.spent_so_far / row.quarter_budget)))
+    by_share_spent = area_under_roc(lambda row: float(row.spent_so_far / row.quarter_budget))
+    assert quality["share_spent"] == pytest.approx(by_share_spent)
     assert quality["model"] >= quality["share_spent"] - 0.03
     assert all(0 <= row.risk <= 1 for row in rows)
 

@@ -42,7 +42,8 @@ def test_row_numbers_follow_the_order_however_the_input_is_divided(spark):
     df, order = frame(spark, "key int, payload int", rows), [F.desc_nulls_last("key")]
     numbered = sorted(bag(number_rows(df, order, "n", first=10)).elements())
     assert [n for n, _, _ in numbered] == list(range(10, 3010))
-    assert [key for _, key, _ in numbered] == sorted((key for key, _ in rows), key=lambda key: 1 if key is None else -key)
+    descending = sorted((key for key, _ in rows), key=lambda key: 1 if key is None else -key)
+    assert [key for _, key, _ in numbered] == descending
     assert bag(row[1:] for row in numbered) == bag(rows)
     assert bag(number_rows(df.repartition(5), order, "n", first=10)) == bag(numbered)
 
@@ -94,7 +95,8 @@ def test_a_salted_lookup_loses_and_repeats_nothing(spark, no_broadcasts, how):
         "left_semi": [(key,) for key in keys if key in names],
         "left_anti": [(key,) for key in keys if key not in names],
     }
-    assert bag(join_lookup(rows, frame(spark, "key int, name string", names.items()), ["key"], how)) == bag(expected[how])
+    lookup = frame(spark, "key long, name string", names.items())
+    assert bag(join_lookup(rows, lookup, ["key"], how)) == bag(expected[how])
 
 
 def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, no_broadcasts):

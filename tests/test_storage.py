@@ -101,7 +101,8 @@ def test_measures_count_uncompressed_bytes(spark):
 
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"}), "x").uri.startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ from spendlens import schemas
 from spendlens.operators import budget as budgets
 from spendlens.operators import cleaning, duplicates, integrity, periods, profiling, quality, reports, variance
 from spendlens.operators.reconciliation import reconcile_totals, reconciliation_bridge
+from spendlens.sources.scratch import cached
 from tests.support import area, bag, budget_row, frame
 
 COLUMNS = ("expense_id", "date_raw", "area_id", "cost_center", "expense_type", "vendor", "amount_raw", "approver")
@@ -74,6 +75,13 @@ def test_quarterly_variance_in_presentation_order(quarterly):
     ]
 
 
+@pytest.mark.parametrize("report", [variance.quarterly_variance, variance.monthly_variance])
+def test_a_report_leaves_cached_inputs_cached(report, expenses, budget, areas):
+    with cached(expenses), cached(budget), cached(areas):
+        report(expenses, budget, areas)
+        assert all(table.storageLevel.useMemory for table in (expenses, budget, areas))
+
+
 def test_top_overspend_runs_into_rows_under_budget(quarterly):
     assert [row.variance for row in reports.top_overspend(quarterly).collect()] == [D("200.50"), 200, 80, -550]
 
