@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import dates, labels
 from spendlens.functions.money import to_amount
-from spendlens.plans.ordering import Order, number_rows
+from spendlens.plans.ordering import Order, number_along_key, number_rows
 from spendlens.plans.shapes import with_computed
 from spendlens.schemas import CLEAN_COLUMNS, EXPENSES_RAW
 
@@ -78,11 +78,13 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
 def assign_row_ids(expenses: DataFrame, order_by: Order | None = None, dst: str = "expense_uid") -> DataFrame:
     """Number the rows 1 to N, by default along original id and then date, undated rows last."""
-    return number_rows(expenses, order_by or ["expense_id", F.asc_nulls_last("expense_date")], dst)
+    if order_by:
+        return number_rows(expenses, order_by, dst)
+    return number_along_key(expenses, "expense_id", [F.asc_nulls_last("expense_date")], dst)
 
 
 def clean_expenses(raw: DataFrame) -> DataFrame:
     """The cleaned ledger: ``expense_uid`` followed by ``CLEAN_COLUMNS``."""
-    # Numbering reads its input twice, to sample and to sort, so only the date is parsed before it.
+    # Only the date is needed for numbering; the other values stay narrow until after its shuffle.
     numbered = raw.select(EXPENSES_RAW.columns).transform(parse_dates).transform(assign_row_ids)
     return numbered.transform(parse_money).transform(fill_labels).select("expense_uid", *CLEAN_COLUMNS)

@@ -62,7 +62,6 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
         join_lookup(rows, shared_contents, CONTENT, "inner")
         .select(F.col("expense_id").alias("node"), "other")
         .filter(F.col("node") != F.col("other"))
-        .distinct()
     )
     members = measure(connected_components(links).withColumnRenamed("node", "expense_id"))
     clusters = (

@@ -107,6 +107,6 @@ def spend_by_type(expenses: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def _report(query: str, expenses: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
-    # Spark uncaches a DataFrame that is passed to ``sql``, so it gets projections and not the caller's own.
+    # Spark uncaches a DataFrame that is passed to ``sql``, so it gets an equal one with a different plan.
     tables = {"expenses": expenses, "budget": budget, "areas": areas}
-    return expenses.sparkSession.sql(query, **{name: table.select("*") for name, table in tables.items()})
+    return expenses.sparkSession.sql(query, **{name: table.where("true") for name, table in tables.items()})

@@ -9,6 +9,7 @@ from spendlens.functions.labels import plain_form
 from spendlens.operators.periods import require_present
 from spendlens.plans.components import connected_components
 from spendlens.plans.lookups import join_lookup
+from spendlens.plans.shapes import shuffle_partitions
 from spendlens.sources.scratch import materialize
 
 # Shorter names that differ by one character are too often different vendors.
@@ -53,7 +54,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     """
     plain, position, width = F.col("plain"), F.col("position"), F.col("width")
     # Forms are few but each yields many patterns, so Spark must not merge their small partitions.
-    partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(forms)
     filler_number = F.when(width == 0, 0).otherwise(F.instr(F.lit(_CHARACTERS), plain.substr(position, width)))
     shared_patterns = (
         forms.repartition(partitions, plain)

@@ -1,9 +1,12 @@
 """Connected components by repeated contraction.
 
-In each pass Spark brings the links of a node together, and every task collapses the links it holds,
-a bounded batch at a time, to one root per local component. A node that got different roots in
-different batches ties those roots together, and these ties are the next, smaller graph. Roots are
-chosen by a hash that changes with each pass, so even one long chain needs only O(log n) passes.
+In each pass every task collapses the links it holds, a bounded batch at a time, to one root per
+local component. A node that got different roots in different batches ties those roots together, and
+these ties are the next, smaller graph. Roots are chosen by a hash that changes with each pass, so
+even one long chain needs only O(log n) passes.
+
+The first pass deals the links out evenly, which shrinks a hub to one link per batch wherever it is.
+Later passes bring the links of a node together, which shrinks chains faster.
 """
 
 import sys
@@ -26,32 +29,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATCH) -> DataFrame:
     """``node, component`` for every node of ``links(node, other)``. A component is named after any one member."""
-    forests = []
-    while True:
-        forests.append(_local_roots(links, len(forests), links_per_batch))
-        # A node has one row per batch that saw it, so even a hub stays small here.
-        first_root = F.min("root").over(Window.partitionBy("node"))
-        tied_roots = forests[-1].select(F.col("root").alias("tied"), first_root.alias("other"))
-        ties = measure(tied_roots.filter("tied != other").distinct().toDF("node", "other"))
-        if ties.row_count == 0:
-            break
-        links = ties.frame
-
-    levels = [forest.groupBy("node").agg(F.min("root").alias("root")) for forest in forests]
-    components = levels.pop().toDF("node", "component")
-    for roots in reversed(levels):
+    forests = [_local_roots(links.distinct(), 0, links_per_batch)]
+    while (ties := measure(_ties(forests[-1]))).row_count:
+        forests.append(_local_roots(_neighbourhoods(ties.frame), len(forests), links_per_batch))
+
+    # The last forest has no ties, so its roots are final. Each earlier one looks its roots up in the next.
+    components = forests.pop().distinct().toDF("node", "component")
+    for forest in reversed(forests):
+        roots = forest.groupBy("node").agg(F.min("root").alias("root"))
         components = join_lookup(roots, components.toDF("root", "component"), ["root"]).select(
             "node", F.coalesce("component", "root").alias("component")
         )
     return components
 
 
+def _ties(forest: DataFrame) -> DataFrame:
+    # A node has one row per batch that saw it, so even a hub stays small here.
+    first_root = F.min("root").over(Window.partitionBy("node"))
+    tied_roots = forest.select(F.col("root").alias("tied"), first_root.alias("other"))
+    return tied_roots.filter(F.col("tied") != F.col("other")).distinct().toDF("node", "other")
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    # Rebalancing splits an oversized partition; its pieces are tied together again in the next pass.
+    return both_ways.hint("rebalance", "node").sortWithinPartitions("node")
+
+
 def _local_roots(links: DataFrame, seed: int, links_per_batch: int) -> DataFrame:
     node_type = links.schema["node"].dataType.simpleString()
-    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    # Rebalancing splits the partition of a hub; its pieces are tied together again in the next pass.
-    neighbourhoods = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
-    ranked = neighbourhoods.select("node", "other", F.xxhash64("node", F.lit(seed)), F.xxhash64("other", F.lit(seed)))
+    ranked = links.select("node", "other", F.xxhash64("node", F.lit(seed)), F.xxhash64("other", F.lit(seed)))
     return materialize(
         ranked.mapInArrow(lambda batches: _contract(batches, links_per_batch), f"node {node_type}, root {node_type}")
     )
@@ -74,15 +81,21 @@ def _roots_of(links: pa.Table) -> pa.RecordBatch:
     node, other, node_rank, other_rank = links.columns
     ends = pa.concat_arrays(node.chunks + other.chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
+
+    # Number the nodes from 0 in order of rank, so that the best-ranked one is simply the smallest.
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = pa.concat_arrays(node_rank.chunks + other_rank.chunks).to_numpy()
     by_rank = np.argsort(ranks)
+    nodes = ends.dictionary.take(by_rank)
     left, right = np.argsort(by_rank)[codes].reshape(2, -1)
+    return pa.record_batch([nodes, nodes.take(_smallest_reachable(left, right, len(nodes)))], names=["node", "root"])
 
-    root = np.arange(len(by_rank))
+
+def _smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """Hang the larger root of every link under the smaller and flatten the trees, until no link spans two."""
+    root = np.arange(node_count)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
+    return root

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.plans.shapes import shuffle_partitions
 from spendlens.sources.scratch import Measured, materialize, measure
 
 BROADCAST_LIMIT_SETTING = "spark.spendlens.broadcastLimitBytes"
@@ -56,7 +57,7 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
     """The buckets with more rows than half a shuffle partition should get, and how many salts each needs."""
     # An ordinary bucket must stay well below one share, however many partitions there are.
-    shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BUCKETS // 2)
+    shares = min(2 * shuffle_partitions(rows), _BUCKETS // 2)
     counts = materialize(rows.groupBy(bucket.alias("_bucket")).count())
     rows_per_salt = max((counts.agg(F.sum("count")).first()[0] or 0) / shares, 1)
     salts = F.ceil(F.col("count") / rows_per_salt).cast("int")

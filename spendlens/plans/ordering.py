@@ -6,16 +6,23 @@ result over to the next.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate, pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.plans.lookups import join_null_safe
+from spendlens.plans.shapes import shuffle_partitions
 from spendlens.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# A slice with more than this many times an even share of the rows is too much for one task.
+_CROWDED = 1.5
+
 Order = Sequence[Column | str]
 
 
@@ -47,8 +54,35 @@ def number_rows(df: DataFrame, order: Order, dst: str, first: int = 1) -> DataFr
     for slice_number, first_position, size in slices:
         shifts[slice_number] = next_number - first_position
         next_number += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(SLICE)]
-    return placed.select((F.col("_position") + shift).alias(dst), *df.columns)
+    return placed.select((F.col("_position") + _of_slice(shifts)).alias(dst), *df.columns)
+
+
+def number_along_key(df: DataFrame, key: str, then: Order, dst: str) -> DataFrame:
+    """``number_rows`` along a numeric column and ``then`` others, without storing the rows in between.
+
+    Two scans of ``key`` alone fix the slices and their sizes, so ``df`` must give the same rows each
+    time. Only a slice that a frequent key crowds is left to ``number_rows``, which can divide it.
+    """
+    partitions = shuffle_partitions(df)
+    cuts = _even_cuts(df, key, partitions)
+    sliced = _with_key_slice(df, key, cuts)
+    counted = dict(sliced.groupBy(SLICE).count().collect())
+    sizes = [counted.get(number, 0) for number in range(len(cuts) + 1)]
+    crowded = [number for number, size in enumerate(sizes) if size > _CROWDED * sum(sizes) / partitions]
+    is_crowded = F.col(SLICE).isin(crowded)
+
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(key, *then, F.xxhash64(*df.columns)))
+    numbered = (
+        sliced.filter(~is_crowded)
+        .repartitionById(len(sizes), F.col(SLICE))
+        .withColumn(dst, _of_slice(accumulate(sizes, initial=0)) + in_slice)
+    )
+    if crowded:
+        other_rows = accumulate(0 if number in crowded else size for number, size in enumerate(sizes))
+        among_crowded = number_rows(sliced.filter(is_crowded).drop(SLICE), [key, *then], dst)
+        rest = _with_key_slice(among_crowded, key, cuts).withColumn(dst, F.col(dst) + _of_slice(other_rows))
+        numbered = numbered.unionByName(rest)
+    return numbered.select(dst, *df.columns)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Order, value: Column, dst: str) -> DataFrame:
@@ -82,3 +116,23 @@ def _running_parts(
     )
     own = sliced.withColumn("_own", aggregate(value).over(so_far))
     return join_null_safe(own, F.broadcast(carried), [*keys, SLICE], "left")
+
+
+def _even_cuts(df: DataFrame, key: str, parts: int) -> list[float]:
+    """Keys that cut the rows into about ``parts`` equal slices. One that spans several gets a slice of its own."""
+    quantiles = df.approxQuantile(key, [part / parts for part in range(parts)], 0.1 / parts)
+    after_frequent = [math.nextafter(cut, math.inf) for cut, following in pairwise(quantiles) if cut == following]
+    return sorted({*quantiles[1:], *after_frequent})
+
+
+def _with_key_slice(df: DataFrame, key: str, cuts: list[float]) -> DataFrame:
+    """Add ``SLICE``: how many of the cuts the key has reached. A null key reaches none."""
+    if not cuts:
+        return df.withColumn(SLICE, F.lit(0))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol=SLICE, handleInvalid="keep")
+    return bucketizer.transform(df).withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0)))
+
+
+def _of_slice(values: Iterable[int]) -> Column:
+    """The value for the row's slice. JSON brings thousands of them into the plan as a single literal."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")[F.col(SLICE)]

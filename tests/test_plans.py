@@ -5,21 +5,32 @@ import re
 from collections import defaultdict
 from decimal import Decimal
 from itertools import accumulate, pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.models.expense_types import classify_expenses
+from spendlens.operators.profiling import id_summary
+from spendlens.plans import components
 from spendlens.plans.components import connected_components
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import BROADCAST_LIMIT_SETTING, join_lookup
-from spendlens.plans.ordering import number_rows, running_max, running_sum
+from spendlens.plans.ordering import number_along_key, number_rows, running_max, running_sum
 from spendlens.plans.quantiles import exact_quantiles
 from spendlens.queries import budgets, variance
+from spendlens.queries.data import Data
+from spendlens.schemas import EXPENSES_RAW
+from spendlens.sources.csv_files import judge_lines
+from spendlens.sources.staging import find_uploads
 from tests.support import bag, components_by_hand, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
+# The JVM only interprets a method of more bytes than this.
+JIT_METHOD_LIMIT = 8000
+
 
 @pytest.fixture
 def no_broadcasts(configure):
@@ -48,6 +59,22 @@ def test_row_numbers_follow_the_order_however_the_input_is_divided(spark):
     assert bag(number_rows(df.repartition(5), order, "n", first=10)) == bag(numbered)
 
 
+@pytest.mark.parametrize("frequent", [[], [500], [None, -7, 400, 2**63 - 1]], ids=["none", "one", "several"])
+def test_numbering_along_a_key_equals_plain_numbering_whichever_keys_are_frequent(spark, frequent):
+    chance = random.Random(14)
+    rows = [(chance.choice([*frequent, chance.randrange(1000)]), chance.randrange(3), n % 40) for n in range(3000)]
+    df = frame(spark, "key long, second int, payload int", [*rows, (None, 0, 0), (2**63 - 2, 0, 0)])
+    expected = number_rows(df, ["key", F.desc("second")], "n")
+    assert bag(number_along_key(df, "key", [F.desc("second")], "n")) == bag(expected)
+
+
+def test_numbering_along_an_even_key_shuffles_once_and_stores_nothing(spark, capsys):
+    numbered = number_along_key(spark.range(16_000), "id", [], "n")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(numbered, capsys))) == 1
+    assert numbered.inputFiles() == []
+    assert largest_share(numbered, F.spark_partition_id()) < 0.2
+
+
 def test_exact_copies_are_numbered_by_several_tasks(spark):
     copies = spark.range(0, 16_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
     assert largest_share(number_rows(copies, ["key"], "n"), F.input_file_name()) < 0.25
@@ -124,6 +151,20 @@ def test_components_of_chains_hubs_and_cycles_across_many_batches(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_by_hand(links)))
 
 
+def test_the_links_of_a_hub_are_contracted_by_all_tasks(spark):
+    star = spark.range(1, 8001).selectExpr("id AS node", "0L AS other")
+    with mock.patch.object(components, "materialize", wraps=components.materialize) as stored:
+        assert connected_components(star).groupBy("component").count().first()["count"] == 8001
+    (first_forest,) = stored.call_args_list[0].args
+    assert largest_share(first_forest, F.spark_partition_id()) < 0.2
+
+
+def test_ids_are_counted_exactly_by_their_bit_masks(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 63, 64, 2**63 - 1, None, *range(100, 300), 150]
+    summary = id_summary(frame(spark, "expense_uid long", [(uid,) for uid in ids]))
+    assert summary.first() == (len(ids), len(set(ids)) - 1, -(2**63), 2**63 - 1)
+
+
 def test_a_failing_step_is_raised_after_the_others_finish(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
@@ -141,3 +182,19 @@ def test_the_quarterly_report_reads_three_ledger_columns_and_parses_each_date_on
 def test_a_budget_lookup_reaches_the_scan(spark, data_root, capsys):
     plan = plan_of(budgets.lookup_budget_month(spark, str(data_root / "sf0.001"), "A02", 3), capsys)
     assert "EqualTo(area_id,A02), EqualTo(month_num,3)" in plan
+
+
+@pytest.mark.parametrize(
+    "per_row_work",
+    [
+        lambda data: data.expenses,
+        lambda data: judge_lines(find_uploads(data.spark, data.folder, EXPENSES_RAW).lines(), EXPENSES_RAW),
+        lambda data: classify_expenses(data.expenses_raw),
+    ],
+    ids=["cleaning", "loading", "classifying"],
+)
+def test_generated_code_is_small_enough_to_be_compiled(spark, data_root, configure, capsys, per_row_work):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    per_row_work(Data(spark, str(data_root / "sf0.001"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes) < JIT_METHOD_LIMIT

@@ -12,6 +12,7 @@ from spendlens.schemas import BUDGET_PATCHES, EXPENSE_FEED, EXPENSES_RAW
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.staging import find_uploads
 from spendlens.streaming import alerts, ingest, monitors, positions, runtime
+from spendlens.streaming.feed import thin_repeats
 from tests.hostile import with_hostile_rows
 from tests.support import (
     add_file,
@@ -131,6 +132,38 @@ def test_a_late_delivery_cancels_or_moves_an_alert(namespace, tmp_path):
     assert alerts_after(delivery(5, "2024-01-25", amount_raw="900")) == [(4, 151)]
 
 
+def test_alerts_stay_right_while_batches_come_roughly_in_order(namespace, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "BATCHES_PER_COMPACTION", 2)
+    chance = random.Random(13)
+    budget = [budget_row(f"A{n}", 1, 40 * n) for n in range(30)]
+    data_dir = write_tables(tmp_path / "data", {"budget": budget})
+    for batch in range(4):
+        arrivals = [
+            delivery(
+                1000 * batch + n,
+                f"2024-01-{chance.randint(1, 8) + 5 * batch:02d}",
+                area_id=f"A{chance.randrange(30)}",
+                amount_raw=str(chance.randint(-150, 250)),
+            )
+            for n in range(100)
+        ]
+        add_file(data_dir, "expense_feed", arrivals)
+
+    data = Data(namespace.spark, str(data_dir))
+    feed = data.stream(EXPENSE_FEED, files_per_batch=1)
+    alerts.budget_alerts(namespace, feed, data.expenses, data.budget).awaitTermination()
+    expected = run_sql(data_dir, sql_for("stream_budget_alerts"))
+    assert 5 < expected.num_rows < 25
+    assert_same(namespace.table(alerts.BUDGET_ALERTS).toArrow(), expected)
+
+
+def test_a_flood_of_repeats_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(0, 30_000, numPartitions=3).selectExpr("if(id % 3 = 0, id, 0) AS delivery_id")
+    copies = bag(thin_repeats(flood))
+    assert len(copies) == 10_000
+    assert max(copies.values()) == 3
+
+
 def test_csv_files_stream_in_once_despite_a_stop_inside_a_batch(spark, namespace, tmp_path):
     folder = tmp_path / "staging" / "csv_expenses"
     folder.mkdir(parents=True)
