@@ -11,7 +11,7 @@ from spendlens import commands
 from spendlens.jobs.audit import AuditError
 from spendlens.jobs.clean import LedgerError
 from spendlens.operators.checklist import CHECKS
-from spendlens.queries.catalog import all_queries
+from spendlens.queries.catalog import all_queries, as_markdown
 from spendlens.session import job_session
 from spendlens.sources.csv_files import write_csv
 from spendlens.sources.namespace import Namespace
@@ -21,8 +21,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Missing input and failed checks end it with a message and exit status 1."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        plain = "\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in all_queries().items())
+        print(as_markdown() if args.markdown else plain)
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendlens").setLevel(logging.INFO)
@@ -51,7 +51,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendlens", description=__doc__)
     subcommands = parser.add_subparsers(dest="command", required=True)
-    subcommands.add_parser("list", help="List the ready-made queries.")
+    listing = subcommands.add_parser("list", help="List the ready-made queries.")
+    listing.add_argument("--markdown", action="store_true", help="as a page with one section per topic")
 
     def add_command(name: str, summary: str, reads_data: bool) -> argparse.ArgumentParser:
         command = subcommands.add_parser(name, help=summary, description=summary)

@@ -1,6 +1,7 @@
 """Text labels: when one counts as missing, what stands in for it, and how spellings compare."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 from string import ascii_letters, digits
 
 from pyspark.sql import Column
@@ -42,4 +43,8 @@ def plain_form(name: Column) -> Column:
 
 def loose_form(name: Column) -> Column:
     """A name without case, accents, spaces or punctuation. Keeps other scripts, and is cheap enough for every row."""
-    return F.translate(F.lower(name), _ACCENTED + _DECORATION, _UNACCENTED)
+    # ``replace`` works on the bytes as they are; ``translate`` would decode every character.
+    loose = F.lower(name)
+    for character, bare in zip_longest(_ACCENTED + _DECORATION, _UNACCENTED, fillvalue=""):
+        loose = F.replace(loose, F.lit(character), F.lit(bare))
+    return loose

@@ -47,6 +47,11 @@ def total_or_zero(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
+def count_sum(count: Column | str) -> Column:
+    """Sum of counts; like a count, it is zero for no rows."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
 def difference(minuend: str, subtrahend: str) -> Column:
     """One total less another; null if either is."""
     return (F.col(minuend) - F.col(subtrahend)).cast(TOTAL)

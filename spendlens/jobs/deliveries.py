@@ -14,7 +14,7 @@ from spendlens.plans.ordering import number_rows
 from spendlens.plans.shapes import stack
 from spendlens.schemas import AREA_QUARTER, CLEAN_COLUMNS, TOTAL
 from spendlens.sources.namespace import Namespace
-from spendlens.sources.scratch import measure, scratch_scope
+from spendlens.sources.scratch import scratch_scope
 
 PERIOD_TOTALS = "period_totals"
 TOTALLED_DELIVERIES = "period_totals_deliveries"
@@ -40,11 +40,11 @@ def append_deliveries(namespace: Namespace, batch: DataFrame) -> None:
         open_ledger(namespace, namespace.table(LEDGER))
     stored_rows = _complete_last_batch(namespace)
     with scratch_scope():
-        fresh = measure(_unseen(batch, namespace.table(LEDGER)))
-        if fresh.row_count:
-            numbered = number_rows(fresh.frame, ["sent_at", "delivery_id"], "expense_uid", first=stored_rows + 1)
+        unseen = _unseen(batch, namespace.table(LEDGER))
+        numbered = number_rows(unseen, ["sent_at", "delivery_id"], "expense_uid", first=stored_rows + 1)
+        if new_rows := numbered.count():
             namespace.append(LEDGER, namespace.replace(LAST_BATCH, clean_values(numbered).select(*_LEDGER_COLUMNS)))
-    log.info("appended %d deliveries to %d rows", fresh.row_count, stored_rows)
+    log.info("appended %d deliveries to %d rows", new_rows, stored_rows)
 
 
 def verify_ledger_ids(namespace: Namespace) -> None:

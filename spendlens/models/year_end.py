@@ -18,6 +18,9 @@ from spendlens.sources.scratch import materialize
 
 LAST_QUARTER = 4
 
+# One unusual quarter moves an area's pace at most this share away from its median quarter.
+_MAX_PULL_OF_A_BURST = 0.25
+
 # A budget counts as evidence only within this many standard errors of what the area itself spends.
 _PLAN_TOLERANCE = 2.0
 
@@ -105,35 +108,46 @@ def ranking_quality(risks: DataFrame) -> DataFrame:
 def _outlooks(expenses: DataFrame, budget: DataFrame, year: int) -> DataFrame:
     """Per area and quarter with earlier spending: its ``actual`` and two estimates that use earlier quarters only.
 
-    ``pace`` is the mean earlier quarter, scaled as the budget is. ``plan`` is the budget, pulled to
+    ``pace`` is the usual earlier quarter, scaled as the budget is. ``plan`` is the budget, pulled to
     where the area's own spending makes it plausible.
     """
+    in_order = Window.partitionBy("area_id").orderBy("quarter")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    median = F.percentile("actual", 0.5).over(earlier)
+    usual = _near(F.avg("actual").over(earlier), median, _MAX_PULL_OF_A_BURST * F.abs(median))
+
+    planned = F.col("planned").cast("double")
+    season = F.coalesce(planned / F.avg(planned).over(earlier), F.lit(1.0))
+    believed_season = _clamp(season, F.lit(1 / _MAX_SEASONAL_FACTOR), F.lit(_MAX_SEASONAL_FACTOR))
+    estimates = {
+        "previous_actual": F.lag("actual").over(in_order),
+        "pace": usual * believed_season,
+        "standard_error": F.sqrt(F.sum("squares").over(earlier)) / (F.col("quarter") - 1),
+    }
+    plan = _near(F.coalesce(planned, "pace"), F.col("pace"), _PLAN_TOLERANCE * F.col("standard_error"))
+    return (
+        _area_quarters(expenses, budget, year)
+        .withColumns(estimates)
+        .filter(F.isnotnull("standard_error"))
+        .select(*AREA_QUARTER, "actual", "previous_actual", "pace", plan.alias("plan"))
+    )
+
+
+def _area_quarters(expenses: DataFrame, budget: DataFrame, year: int) -> DataFrame:
+    """All four quarters of each area that spent: the ``actual``, its amounts' ``squares`` and what was ``planned``."""
     usable = require_present(in_year(expenses, year), ["area_id", "amount"])
     spent = actuals_by_period(usable, squares=F.sum(F.col("amount").cast("double") ** 2))
+    by_quarter = F.map_from_entries(F.collect_list(F.struct("quarter", F.struct("total_actual", "squares"))))
     # Averaging the months that have an amount keeps a missing month from lowering its quarter.
     approved = budget_by_period(budget.filter(F.col("budget_amount") > 0), planned=3 * F.avg("budget_amount"))
-    by_quarter = F.map_from_entries(F.collect_list(F.struct("quarter", F.struct("total_actual", "squares"))))
-    by_area = spent.groupBy("area_id").agg(by_quarter.alias("spent"))
-    quarters = (
-        by_area.withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(LAST_QUARTER))))
-        .withColumn("spent", F.col("spent")[F.col("quarter")])
+    return (
+        spent.groupBy("area_id")
+        .agg(by_quarter.alias("by_quarter"))
+        .withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(LAST_QUARTER))))
+        .withColumn("spent", F.col("by_quarter")[F.col("quarter")])
         .select(*AREA_QUARTER, or_zero("spent.total_actual").alias("actual"), "spent.squares")
         .join(approved, AREA_QUARTER, "left")
     )
-    in_order = Window.partitionBy("area_id").orderBy("quarter")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    planned = F.col("planned").cast("double")
-    season = F.coalesce(planned / F.avg(planned).over(earlier), F.lit(1.0))
-    pace = F.avg("actual").over(earlier) * _clamp(season, F.lit(1 / _MAX_SEASONAL_FACTOR), F.lit(_MAX_SEASONAL_FACTOR))
-    tolerance = _PLAN_TOLERANCE * F.sqrt(F.sum("squares").over(earlier)) / (F.col("quarter") - 1)
-    return quarters.select(
-        *AREA_QUARTER,
-        "actual",
-        F.lag("actual").over(in_order).alias("previous_actual"),
-        pace.alias("pace"),
-        _clamp(F.coalesce(planned, pace), pace - tolerance, pace + tolerance).alias("plan"),
-        tolerance.alias("tolerance"),
-    ).filter(F.isnotnull("tolerance"))
 
 
 def _fitted_probability(examples: DataFrame, features: list[Column], outcome: Column) -> Column:
@@ -147,3 +161,7 @@ def _fitted_probability(examples: DataFrame, features: list[Column], outcome: Co
 
 def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
     return F.least(F.greatest(value, lowest), highest)
+
+
+def _near(value: Column, anchor: Column, reach: Column) -> Column:
+    return _clamp(value, anchor - reach, anchor + reach)

@@ -1,8 +1,9 @@
 """What must hold before the variance report can be trusted, as one table of passed and failed checks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.money import count_sum
 from spendlens.operators.cleaning import type_values
 from spendlens.operators.duplicates import duplicate_keys, duplicate_rows
 from spendlens.operators.integrity import orphan_keys
@@ -55,7 +56,7 @@ def _budget_checks(budget: DataFrame, areas: DataFrame) -> list[DataFrame]:
     return [
         _surplus(duplicate_keys(areas, AREAS.key), "area_ids_unique"),
         _surplus(duplicate_keys(require_present(budget, AREA_MONTH), AREA_MONTH), "budget_months_unique"),
-        orphan_keys(budget, areas).agg(_sum(F.col("row_count"), "budget_areas_known")),
+        orphan_keys(budget, areas).agg(count_sum("row_count").alias("budget_areas_known")),
         missing_months.agg(F.count("*").alias("budget_complete")),
         budget.agg(F.greatest(F.count_distinct("currency") - 1, F.lit(0)).alias("one_currency")),
     ]
@@ -64,14 +65,10 @@ def _budget_checks(budget: DataFrame, areas: DataFrame) -> list[DataFrame]:
 def _report_checks(raw: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
     bucket, rows = F.col("bucket"), F.col("row_count")
     return reconciliation_bridge(type_values(raw), budget, areas).agg(
-        _sum(F.when(bucket.isin("no_area", "unknown_area", "no_budget"), rows), "report_loses_nothing"),
-        _sum(F.when(bucket == "catalog_repeats", rows), "report_repeats_nothing"),
+        count_sum(F.when(bucket.isin("no_area", "unknown_area", "no_budget"), rows)).alias("report_loses_nothing"),
+        count_sum(F.when(bucket == "catalog_repeats", rows)).alias("report_repeats_nothing"),
     )
 
 
 def _surplus(repeats: DataFrame, check: str) -> DataFrame:
-    return repeats.agg(_sum(F.col("row_count") - 1, check))
-
-
-def _sum(failures: Column, check: str) -> Column:
-    return F.coalesce(F.sum(failures), F.lit(0)).alias(check)
+    return repeats.agg(count_sum(F.col("row_count") - 1).alias(check))

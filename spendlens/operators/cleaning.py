@@ -83,8 +83,13 @@ def assign_row_ids(expenses: DataFrame, order_by: Order | None = None, dst: str
     return number_along_key(expenses, "expense_id", [F.asc_nulls_last("expense_date")], dst)
 
 
+def date_and_number(raw: DataFrame) -> DataFrame:
+    """Add ``expense_date`` to raw rows and ``assign_row_ids``."""
+    # Unlike ``parse_dates``, a plain column is pruned from the scans that need only the id.
+    return assign_row_ids(raw.withColumn("expense_date", dates.to_date(F.col("date_raw"))))
+
+
 def clean_expenses(raw: DataFrame) -> DataFrame:
     """The cleaned ledger: ``expense_uid`` followed by ``CLEAN_COLUMNS``."""
-    # Only the date is needed for numbering; the other values stay narrow until after its shuffle.
-    numbered = raw.select(EXPENSES_RAW.columns).transform(parse_dates).transform(assign_row_ids)
+    numbered = date_and_number(raw.select(EXPENSES_RAW.columns))
     return numbered.transform(parse_money).transform(fill_labels).select("expense_uid", *CLEAN_COLUMNS)

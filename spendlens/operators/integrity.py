@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import total_or_zero
+from spendlens.functions.money import count_sum, total_or_zero
 from spendlens.operators.periods import require_present
 from spendlens.plans.shapes import stack_labelled
 
@@ -23,8 +23,8 @@ def key_uniqueness(df: DataFrame, key: Sequence[str]) -> DataFrame:
         df.groupBy(*key)
         .agg(F.count("*").alias("rows"))
         .agg(
-            F.coalesce(F.sum(rows), F.lit(0)).alias("total_rows"),
-            F.coalesce(F.sum(F.when(incomplete, rows)), F.lit(0)).alias("null_key_rows"),
+            count_sum(rows).alias("total_rows"),
+            count_sum(F.when(incomplete, rows)).alias("null_key_rows"),
             F.count_if(~incomplete).alias("distinct_keys"),
             F.count_if(~incomplete & (rows > 1)).alias("repeated_keys"),
         )

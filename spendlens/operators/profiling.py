@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.labels import value_shape
-from spendlens.functions.money import mean_amount, total
-from spendlens.operators.cleaning import clean_values, type_values
+from spendlens.functions.money import count_sum, mean_amount, total
+from spendlens.operators.cleaning import fill_labels, parse_dates, parse_money, type_values
 from spendlens.plans.quantiles import band_counts, exact_quantiles
 from spendlens.plans.shapes import side_by_side, stack_labelled
 from spendlens.sources.scratch import materialize
@@ -20,15 +20,6 @@ CATEGORY_COLUMNS = {
     "areas": (),
 }
 
-# The raw columns that cleaning works on, and the column in which each ends up.
-_CLEANED_FROM = {
-    "date_raw": "expense_date",
-    "amount_raw": "amount",
-    "cost_center": "cost_center",
-    "expense_type": "expense_type",
-    "approver": "approver",
-}
-
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One ``row_count`` per named table, also for an empty one."""
@@ -80,12 +71,12 @@ def numeric_summary(df: DataFrame, col: str = "amount") -> DataFrame:
     bands = materialize(band_counts(df, [], col, **per_band))
     mean = mean_amount("sum(amount_sum)", "sum(amounts)")
     figures = bands.agg(
-        F.coalesce(F.sum("band_rows"), F.lit(0)).alias("total_rows"),
+        count_sum("band_rows").alias("total_rows"),
         F.min("lowest").alias("min_amount"),
         F.max("highest").alias("max_amount"),
         mean.alias("avg_amount"),
         F.round(_pooled_deviation(bands.agg(mean).first()[0]), 2).alias("stddev_amount"),
-        F.coalesce(F.sum(F.when(F.col("highest") < 0, F.col("amounts"))), F.lit(0)).alias("negative_count"),
+        count_sum(F.when(F.col("highest") < 0, F.col("amounts"))).alias("negative_count"),
     )
     median = exact_quantiles(df, [], col, {"median": Decimal("0.5")}, bands)
     return side_by_side(figures, median).select(
@@ -129,71 +120,44 @@ def value_shape_profile(raw: DataFrame) -> DataFrame:
 
 
 def clean_profile(expenses: DataFrame) -> DataFrame:
-    """One row on the cleaned ledger: what is still null or negative, and whether its ids are unique."""
+    """One row on the cleaned ledger, from one scan: what is still null or negative, and whether its ids are unique."""
     checked = ["amount", "expense_date", "cost_center", "expense_type"]
-    figures = expenses.agg(
-        F.count("*").alias("total_rows"),
+    runs = _id_runs(
+        expenses,
         *_null_counts(checked),
         F.count_if(F.col("amount") < 0).alias("negative_count"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        mean_amount("sum(amount)", "count(amount)").alias("avg_amount"),
+        F.sum("amount").alias("amount_sum"),
     )
-    return side_by_side(figures, id_summary(expenses)).select(
-        "total_rows",
-        *[f"nulls_{name}" for name in checked],
-        "negative_count",
-        F.col("distinct_ids").alias("distinct_keys"),
-        "min_amount",
-        "max_amount",
-        "avg_amount",
+    counts = ["total_rows", *[f"nulls_{name}" for name in checked], "negative_count", "distinct_keys"]
+    return runs.agg(
+        *[count_sum(name).alias(name) for name in counts],
+        F.min("min_amount").alias("min_amount"),
+        F.max("max_amount").alias("max_amount"),
+        mean_amount("sum(amount_sum)", "sum(total_rows - nulls_amount)").alias("avg_amount"),
     )
 
 
 def cleaning_effect(raw: DataFrame) -> DataFrame:
     """For each column that cleaning fills or types: its nulls and its different values, before and after."""
-    before, after, rows = F.col("before"), F.col("after"), F.col("count")
-    pairs = [
-        F.struct(
-            F.lit(source).alias("column_name"),
-            F.col(f"was_{source}").alias("before"),
-            F.col(cleaned).cast("string").alias("after"),
-        )
-        for source, cleaned in _CLEANED_FROM.items()
-    ]
-    return (
-        clean_values(raw.withColumns({f"was_{source}": F.col(source) for source in _CLEANED_FROM}))
-        .select(F.inline(F.array(*pairs)))
-        # A raw value is always cleaned the same way, so this leaves one row for each.
-        .groupBy("column_name", before, after)
-        .count()
-        .groupBy("column_name")
-        .agg(
-            F.sum(F.when(before.isNull(), rows).otherwise(0)).alias("nulls_before"),
-            F.sum(F.when(after.isNull(), rows).otherwise(0)).alias("nulls_after"),
-            F.count(before).alias("distinct_before"),
-            F.count_distinct(after).alias("distinct_after"),
-        )
-    )
-
+    cleaned = {
+        "date_raw": parse_dates(raw.withColumn("before", F.col("date_raw")), "before", "after"),
+        "amount_raw": parse_money(raw.withColumn("before", F.col("amount_raw")), "before", "after"),
+    }
+    for label in ("cost_center", "expense_type", "approver"):
+        cleaned[label] = fill_labels(raw.withColumn("before", F.col(label))).withColumn("after", F.col(label))
+    return stack_labelled({name: _before_and_after(rows) for name, rows in cleaned.items()}, "column_name")
 
-def id_summary(df: DataFrame, col: str = "expense_uid") -> DataFrame:
-    """One row: the ``rows``, the exact number of ``distinct_ids``, and the ``first_id`` and ``last_id``.
 
-    Each run of 64 ids is folded into one bit mask before the shuffle, so checking a stored numbering
-    moves a small fraction of what ``count_distinct`` would.
-    """
-    runs = df.groupBy(F.shiftright(col, 6)).agg(
-        F.count("*").alias("rows"),
-        F.bit_or(F.expr(f"shiftleft(1L, CAST(`{col}` & 63 AS INT))")).alias("present"),
-        F.min(col).alias("first_id"),
-        F.max(col).alias("last_id"),
-    )
+def id_summary(expenses: DataFrame) -> DataFrame:
+    """One row: the ledger's rows, the exact number of different ``expense_uid`` values, and the first and last."""
+    runs = _id_runs(expenses, F.min("expense_uid").alias("first_uid"), F.max("expense_uid").alias("last_uid"))
     return runs.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.bit_count("present")), F.lit(0)).alias("distinct_ids"),
-        F.min("first_id").alias("first_id"),
-        F.max("last_id").alias("last_id"),
+        count_sum("total_rows").alias("total_rows"),
+        count_sum("distinct_keys").alias("distinct_keys"),
+        F.min("first_uid").alias("first_uid"),
+        F.max("last_uid").alias("last_uid"),
     )
 
 
@@ -215,6 +179,28 @@ def _null_counts(cols: Sequence[str]) -> list[Column]:
     return [F.count_if(F.isnull(name)).alias(f"nulls_{name}") for name in cols]
 
 
+def _before_and_after(rows: DataFrame) -> DataFrame:
+    # A raw value is always cleaned the same way, so this leaves one row for each.
+    values = rows.groupBy("before", "after").count()
+    return values.agg(
+        *[count_sum(F.when(F.isnull(side), F.col("count"))).alias(f"nulls_{side}") for side in ("before", "after")],
+        F.count("before").alias("distinct_before"),
+        F.count_distinct("after").alias("distinct_after"),
+    )
+
+
+def _id_runs(expenses: DataFrame, *aggregates: Column) -> DataFrame:
+    """``total_rows``, ``distinct_keys`` and further aggregates for each run of 64 values of ``expense_uid``.
+
+    A run's ids are folded into one bit mask before the shuffle, so checking a numbering moves a small
+    fraction of the rows that ``count_distinct`` would.
+    """
+    present = F.bit_or(F.expr("shiftleft(1L, CAST(expense_uid & 63 AS INT))"))
+    return expenses.groupBy(F.shiftright("expense_uid", 6)).agg(
+        F.count("*").alias("total_rows"), F.bit_count(present).alias("distinct_keys"), *aggregates
+    )
+
+
 def _pooled_deviation(rounded_mean: Decimal | None) -> Column:
     """The sample standard deviation of all amounts, from the spread within bands and that between them."""
     # Distances from the rounded mean are small, so their squares lose nothing to cancellation.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import labels
 from spendlens.functions.dates import to_date, to_short_date
-from spendlens.functions.money import percent_of
+from spendlens.functions.money import count_sum, percent_of
 from spendlens.operators.cleaning import fill_blank, type_values
 from spendlens.operators.duplicates import duplicate_keys
 from spendlens.operators.integrity import catalog_ids
@@ -96,7 +96,7 @@ def issue_rates(raw: DataFrame, rules: Mapping[str, Column] | None = None) -> Da
     rules = rules or audit_rules()
     counts = side_by_side(
         raw.agg(F.count("*").alias("total_rows"), *rule_counts(rules)),
-        duplicate_keys(raw).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("repeated_id")),
+        duplicate_keys(raw).agg(count_sum("row_count").alias("repeated_id")),
     )
     issues = counts.unpivot("total_rows", [*rules, "repeated_id"], "issue", "row_count")
     return issues.select("issue", "row_count", percent_of("row_count", "total_rows").alias("pct_rows"))

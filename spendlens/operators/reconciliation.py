@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import or_zero, total, total_or_zero
+from spendlens.functions.money import count_sum, or_zero, total, total_or_zero
 from spendlens.operators.integrity import catalog_ids
 from spendlens.operators.periods import budget_by_period, require_present, with_period
 from spendlens.plans.shapes import side_by_side
@@ -50,6 +50,6 @@ def _bucket(name: str, fate: str, times: Column) -> Column:
     weight = F.when(F.col("fate") == fate, times)
     return F.struct(
         F.lit(name).alias("bucket"),
-        F.coalesce(F.sum(F.col("rows") * weight), F.lit(0)).alias("row_count"),
+        count_sum(F.col("rows") * weight).alias("row_count"),
         total_or_zero(F.col("amount") * weight).alias("total_amount"),
     )

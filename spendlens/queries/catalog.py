@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +24,21 @@ TOPICS = (loading, profiling, cleaning, checks, budgets, variance, publishing, r
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the topic modules, in the order in which they are written."""
+    return {name: query for topic in TOPICS for name, query in _queries_of(topic).items()}
+
+
+def as_markdown() -> str:
+    """A page that lists every query with its purpose, topic by topic."""
+    lines = ["# Ready-made queries", "", "Run one with `python -m spendlens query NAME --data FOLDER`."]
+    for topic in TOPICS:
+        lines += ["", f"## `{topic.__name__}`", "", inspect.getdoc(topic), ""]
+        lines += [f"- `{name}`: {inspect.getdoc(query)}" for name, query in _queries_of(topic).items()]
+    return "\n".join(lines)
+
+
+def _queries_of(topic: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: member
-        for topic in TOPICS
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
     }

@@ -57,7 +57,7 @@ def standardize_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger numbered without gaps along original id and date, to replace a key that repeats."""
-    return cleaning.assign_row_ids(cleaning.parse_dates(_raw_dates(spark, data_dir)).drop("date_raw"))
+    return cleaning.date_and_number(_raw_dates(spark, data_dir)).drop("date_raw")
 
 
 def require_present(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,9 @@ def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's profile after cleaning: what was fixed and what remains."""
-    rows = Data(spark, data_dir).expenses.select("expense_id", "expense_date", "amount", "cost_center", "expense_type")
-    return profiling.clean_profile(cleaning.assign_row_ids(rows))
+    raw = Data(spark, data_dir).expenses_raw
+    numbered = cleaning.date_and_number(raw.drop("area_id", "area_label", "vendor"))
+    return profiling.clean_profile(numbered.transform(cleaning.parse_money).transform(cleaning.fill_labels))
 
 
 def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert "None" not in listed.values()
 
 
+def test_the_documented_list_of_queries_is_current(capsys):
+    main(["list", "--markdown"])
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+
+
 def test_a_query_writes_its_result_but_never_over_an_earlier_one(spark, data_root, tmp_path):
     data_dir, output = data_root / "sf0.001", str(tmp_path / "result")
     command = ["query", "company_variance", "--data", str(data_dir), "--output", output]

@@ -68,6 +68,13 @@ def test_the_forecast_beats_repeating_the_third_quarter_without_seeing_the_fourt
     assert bag(other_future.select("area_id", "forecast")) == bag(forecasts.select("area_id", "forecast"))
 
 
+def test_a_burst_in_one_quarter_is_not_expected_to_repeat(spark):
+    steady = [expense(month, f"2024-{month}-15") for month in range(1, 13)]
+    expenses = clean_values(frame(spark, EXPENSES_RAW, steady + [expense()] * 500))
+    (outlook,) = year_end.forecast_fourth_quarter(expenses, frame(spark, BUDGET, [])).collect()
+    assert outlook.forecast == pytest.approx(300, rel=0.3)
+
+
 def test_risk_ranks_areas_as_well_as_the_share_spent_without_seeing_december(data):
     risks = year_end.predict_overspend_risk(data.expenses, data.budget)
     rows = risks.collect()
