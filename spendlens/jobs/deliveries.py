@@ -96,7 +96,11 @@ def period_totals(namespace: Namespace) -> DataFrame:
 
 
 def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    return batch.distinct().join(stored.select("delivery_id"), "delivery_id", "left_anti")
+    """Each delivery of the batch that is not stored yet, once."""
+    # Ids rise with time, so the batch's range of them lets Parquet skip most of what is stored.
+    lowest, highest = batch.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    nearby = stored.select("delivery_id").filter(F.col("delivery_id").between(F.lit(lowest), F.lit(highest)))
+    return batch.distinct().join(nearby, "delivery_id", "left_anti")
 
 
 def _complete_last_batch(namespace: Namespace) -> int:

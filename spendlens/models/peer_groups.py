@@ -1,21 +1,30 @@
-"""Group areas that spend on similar things, by k-means over each area's mix of expense types."""
+"""Group areas that spend on similar things, by k-means over each area's mix of expense types.
+
+MLlib finds the groups on vectors of bounded length. Every area is then measured against every group's
+mean over all types, by joins, and areas move to a nearer group until next to none would.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendlens.operators.integrity import catalog_ids
 from spendlens.plans.lookups import join_lookup
-from spendlens.sources.scratch import materialize, measure
+from spendlens.sources.scratch import Measured, materialize, measure
 
 PEER_GROUPS = 6
 
-# The commonest types get an axis each and the rest share one, which bounds the size of the centers.
+# For MLlib this many of the commonest types get an axis each. Rarer ones are hashed onto the same axes.
 MAX_TYPE_AXES = 256
 
+# The groups are settled once no more than this share of the areas is nearer to another group's mean.
+_SETTLED_SHARE = 0.005
+_ROUNDING_NOISE = 1e-7
+
 _MAX_STEPS = 300
 _SEEDS = range(5)
+_MEMBER = ["area_id", "row_count", "peer_group"]
 
 
 def area_peer_groups(expenses: DataFrame, areas: DataFrame, k: int = PEER_GROUPS) -> tuple[DataFrame, DataFrame]:
@@ -23,28 +32,26 @@ def area_peer_groups(expenses: DataFrame, areas: DataFrame, k: int = PEER_GROUPS
     counts = materialize(
         expenses.groupBy("area_id", "expense_type").count().join(catalog_ids(areas), "area_id", "left_semi")
     )
-    members = measure(_assign_groups(materialize(_mix_vectors(counts)), k).select("area_id", "row_count", "peer_group"))
-
-    shares = join_lookup(counts, members, ["area_id"]).withColumn("share", F.col("count") / F.col("row_count"))
-    sizes = members.frame.groupBy("peer_group").agg(F.count("*").alias("area_count"))
-    mean_mixes = measure(
-        shares.groupBy("peer_group", "expense_type")
-        .agg(F.sum("share").alias("share"))
-        .join(F.broadcast(sizes), "peer_group")
-        .select("peer_group", "area_count", "expense_type", (F.col("share") / F.col("area_count")).alias("mean_share"))
-    )
-    beside_means = join_lookup(shares, mean_mixes, ["peer_group", "expense_type"])
-    return _distances(beside_means, mean_mixes.frame), mean_mixes.frame
+    members = measure(_first_groups(materialize(_mix_vectors(counts)), k).select(_MEMBER))
+    while True:
+        shares = join_lookup(counts, members, ["area_id"]).withColumn("share", F.col("count") / F.col("row_count"))
+        mean_mixes = materialize(_mean_mixes(shares, members))
+        placed = measure(_with_distances(shares, mean_mixes))
+        movers = placed.frame.filter(F.col("nearest_group") != F.col("peer_group")).count()
+        if movers <= _SETTLED_SHARE * placed.row_count:
+            return placed.frame.drop("nearest_group"), mean_mixes
+        members = placed.narrowed(lambda rows: rows.withColumn("peer_group", F.col("nearest_group")).select(_MEMBER))
 
 
 def _mix_vectors(counts: DataFrame) -> DataFrame:
-    """Per area: its ``row_count`` and its ``mix``, the share of those rows on each axis. Axis 0 is the shared one."""
+    """Per area: its ``row_count`` and its ``mix``, the share of those rows on each axis."""
     by_type = counts.groupBy("expense_type").agg(F.sum("count").alias("rows"))
     axes = [row.expense_type for row in by_type.orderBy(F.desc("rows"), "expense_type").take(MAX_TYPE_AXES)]
-    axis = F.array_position(F.lit(axes).cast("array<string>"), F.col("expense_type")).cast("int")
+    own_axis = F.nullif(F.array_position(F.lit(axes).cast("array<string>"), F.col("expense_type")), F.lit(0)) - 1
+    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("expense_type"), F.lit(MAX_TYPE_AXES))).cast("int")
     rows_by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "rows")))
     mix = F.transform(
-        F.sequence(F.lit(0), F.lit(len(axes))),
+        F.sequence(F.lit(0), F.lit(len(axes) - 1)),
         lambda index: F.coalesce(F.col("rows_by_axis")[index], F.lit(0)) / F.col("row_count"),
     )
     return (
@@ -56,7 +63,7 @@ def _mix_vectors(counts: DataFrame) -> DataFrame:
     )
 
 
-def _assign_groups(mixes: DataFrame, k: int) -> DataFrame:
+def _first_groups(mixes: DataFrame, k: int) -> DataFrame:
     """Run k-means to convergence, starting afresh in the rare case that it leaves a group empty."""
     # MLlib fails unless it finds k different starting centers. Each of its starting steps adds at least one.
     k = min(k, mixes.select(F.xxhash64("mix")).distinct().count())
@@ -70,22 +77,44 @@ def _assign_groups(mixes: DataFrame, k: int) -> DataFrame:
     return model.transform(points)
 
 
-def _distances(shares: DataFrame, mean_mixes: DataFrame) -> DataFrame:
-    """Euclidean distance over all types. A type that the area never uses adds its squared mean share."""
-    squared_mean = F.col("mean_share") ** 2
-    whole_group = mean_mixes.groupBy("peer_group").agg(
-        F.count("*").alias("group_types"), F.sum(squared_mean).alias("group_squares")
+def _mean_mixes(shares: DataFrame, members: Measured) -> DataFrame:
+    """Per group and type: the group's ``area_count`` and the type's ``mean_share``, each area counting alike."""
+    one_row_per_group = members.frame.groupBy("peer_group").agg(F.count("*").alias("area_count"))
+    return (
+        shares.groupBy("peer_group", "expense_type")
+        .agg(F.sum("share").alias("share"))
+        .join(F.broadcast(one_row_per_group), "peer_group")
+        .select("peer_group", "area_count", "expense_type", (F.col("share") / F.col("area_count")).alias("mean_share"))
+    )
+
+
+def _with_distances(shares: DataFrame, mean_mixes: DataFrame) -> DataFrame:
+    """Per area: the ``distance`` to its own group's mean mix, and the ``nearest_group``."""
+    extents = mean_mixes.groupBy("peer_group").agg(
+        F.count("*").alias("types"), F.sum(F.col("mean_share") ** 2).alias("squares")
     )
-    unused = F.when(F.col("types") < F.col("group_types"), F.col("group_squares") - F.col("squares"))
+    by_group = F.map_from_entries(F.collect_list(F.struct("peer_group", "mean_share")))
+    type_means = mean_mixes.groupBy("expense_type").agg(by_group.alias("mean_shares"))
+
+    to_each_group = [part for group in extents.collect() for part in (F.lit(group.peer_group), _distance_to(group))]
+    distances = F.col("distances")
+    own, least = distances[F.col("peer_group")], F.array_min(F.map_values(distances))
+    nearest = F.array_min(F.map_keys(F.map_filter(distances, lambda _, distance: distance == least)))
     return (
-        shares.groupBy("area_id", "row_count", "peer_group")
-        .agg(
-            F.count("*").alias("types"),
-            F.sum(squared_mean).alias("squares"),
-            F.sum((F.col("share") - F.col("mean_share")) ** 2).alias("used"),
-        )
-        .join(F.broadcast(whole_group), "peer_group")
+        join_lookup(shares, type_means, ["expense_type"])
+        .groupBy(_MEMBER)
+        .agg(F.create_map(*to_each_group).cast("map<int,double>").alias("distances"))
         .select(
-            "area_id", "row_count", "peer_group", F.sqrt(F.col("used") + F.greatest(unused, F.lit(0))).alias("distance")
+            *_MEMBER,
+            own.alias("distance"),
+            F.when(own - least > _ROUNDING_NOISE, nearest).otherwise(F.col("peer_group")).alias("nearest_group"),
         )
     )
+
+
+def _distance_to(group: Row) -> Column:
+    """Euclidean distance over all types. One that the group uses but the area does not adds its squared mean share."""
+    mean_share = F.col("mean_shares")[group.peer_group]
+    used = F.sum((F.col("share") - F.coalesce(mean_share, F.lit(0.0))) ** 2)
+    unused = group.squares - F.coalesce(F.sum(mean_share**2), F.lit(0.0))
+    return F.sqrt(used + F.when(F.count(mean_share) < group.types, F.greatest(unused, F.lit(0.0))).otherwise(0.0))

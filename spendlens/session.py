@@ -15,6 +15,9 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # On small data a job is mostly planning. These let its many short steps reuse compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName(APP_NAME)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -128,6 +128,13 @@ def test_quantile_estimates_are_amounts_near_the_wanted_rank(data, amounts_by_ty
             assert first <= last and first - slack <= p * len(amounts) <= last + slack
 
 
+def test_quantile_estimates_of_tiny_negative_and_missing_amounts(spark):
+    rows = [("one", Decimal("-0.01")), ("none", None), *[("", Decimal(7))] * 9, ("", Decimal("9999999999999.99"))]
+    found = sketches.approx_amount_quantiles(frame(spark, "expense_type string, amount decimal(15,2)", rows))
+    upper = (7, 7, Decimal("9999999999999.99"))
+    assert bag(found) == bag([("one", 1, *[Decimal("-0.01")] * 3), ("", 10, *upper), (None, 11, *upper)])
+
+
 def test_frequent_vendors_stand_out_from_more_than_can_be_tracked(spark):
     vendor = """CASE WHEN id % 3 = 0 THEN 'a third' WHEN id % 300 IN (1, 2) AND id < 225000 THEN ''
         WHEN id % 300 = 4 THEN 'too rare' ELSE string(id) END AS vendor"""

@@ -101,7 +101,9 @@ def test_year_end_models_cope_with_a_single_expense(spark):
     assert year_end.predict_overspend_risk(expenses, budget).collect() == [("A01", 50, 0, False, 0.0)]
 
 
-def test_areas_lie_nearest_to_the_mean_of_their_own_peer_group(data):
+@pytest.mark.parametrize("axes", [peer_groups.MAX_TYPE_AXES, 8], ids=["an axis per type", "more types than axes"])
+def test_areas_lie_nearest_to_the_mean_of_their_own_peer_group(data, monkeypatch, axes):
+    monkeypatch.setattr(peer_groups, "MAX_TYPE_AXES", axes)
     expenses = fill_labels(data.expenses_raw)
     members, mean_mixes = peer_groups.area_peer_groups(expenses, data.areas)
     members = members.toArrow().to_pandas().set_index("area_id")
