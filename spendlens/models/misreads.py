@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import NUMERIC, to_month_first_date
 from spendlens.functions.money import to_amount
+from spendlens.operators.cleaning import fill_labels, parse_dates, parse_money
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.shapes import stack, with_computed
@@ -30,9 +31,13 @@ _PRIOR_ODDS = {"decimal_comma": 1000.0, "thousands_point": 0.02}
 _MIN_LOG_SPREAD = 0.25
 
 
-def detect_misread_values(expenses: DataFrame) -> DataFrame:
+def detect_misread_values(raw: DataFrame) -> DataFrame:
     """One row per probably misread date or amount: its text, both readings, the reason and a confidence."""
-    findings = run_together(expenses.sparkSession, lambda: misread_dates(expenses), lambda: misread_amounts(expenses))
+    findings = run_together(
+        raw.sparkSession,
+        lambda: misread_dates(parse_dates(raw)),
+        lambda: misread_amounts(fill_labels(parse_money(raw))),
+    )
     return stack(*findings)
 
 
@@ -55,29 +60,10 @@ def misread_dates(expenses: DataFrame) -> DataFrame:
         )
     )
     dated = rows.filter(as_read.isNotNull())
-    certain = dated.filter(~F.col("ambiguous"))
-    # A block of a single id is a placeholder, which says nothing about time.
-    blocks = measure(
-        dated.groupBy("block")
-        .agg(
-            F.percentile_approx(as_read, 0.5).alias("booked_about"),
-            ((F.count("*") >= _MIN_BLOCK_DATES) & (F.min("expense_id") < F.max("expense_id"))).alias("telling"),
-        )
-        .filter("telling")
-    )
-    # Lags come in doubling bands, so there are fewer than fifty for any two dates.
-    bands = join_lookup(certain, blocks, ["block"], "inner").groupBy(_lag_band(as_read)).count().collect()
-    rows_in_band = F.create_map(*[F.lit(part) for band in bands for part in band]).cast("map<int,bigint>")
-    month_first, day_first = rows.agg(
-        F.count_if(swapped.isNotNull() & as_read.isNull()),
-        F.count_if(swapped.isNull() & as_read.isNotNull() & NUMERIC.fits(F.col("date_raw"))),
-    ).first()
-
-    def log_rows_per_day(day: Column) -> Column:
-        band = _lag_band(day)
-        return F.log1p(F.coalesce(rows_in_band[band], F.lit(0))) - F.greatest(F.abs(band) - 1, F.lit(0)) * math.log(2)
+    blocks = measure(_booking_days(dated))
+    rows_by_lag = _rows_by_lag(join_lookup(dated.filter(~F.col("ambiguous")), blocks, ["block"], "inner"))
 
-    log_odds = math.log((month_first + 1) / (day_first + 2)) + log_rows_per_day(swapped) - log_rows_per_day(as_read)
+    log_odds = _month_first_log_odds(rows) + _log_density(swapped, rows_by_lag) - _log_density(as_read, rows_by_lag)
     suspects = join_lookup(rows.filter("ambiguous"), blocks, ["block"], "inner")
     return _findings(suspects, "date_raw", as_read, swapped, F.lit("month_first"), log_odds)
 
@@ -104,6 +90,37 @@ def misread_amounts(expenses: DataFrame) -> DataFrame:
     return _findings(suspects, "amount_raw", as_read, meant, F.col("reason"), prior + log_fit(meant) - log_fit(as_read))
 
 
+def _booking_days(dated: DataFrame) -> DataFrame:
+    """The median date of each block of ids, as ``booked_about``."""
+    # A block of a single id is a placeholder, which says nothing about time.
+    telling = (F.count("*") >= _MIN_BLOCK_DATES) & (F.min("expense_id") < F.max("expense_id"))
+    median = F.percentile_approx("expense_date", 0.5)
+    return dated.groupBy("block").agg(median.alias("booked_about"), telling.alias("telling")).filter("telling")
+
+
+def _rows_by_lag(certain: DataFrame) -> Column:
+    """A map from ``_lag_band`` to its number of rows. The bands double, so there are fewer than fifty."""
+    bands = certain.groupBy(_lag_band(F.col("expense_date"))).count().collect()
+    return F.create_map(*[F.lit(part) for band in bands for part in band]).cast("map<int,bigint>")
+
+
+def _month_first_log_odds(rows: DataFrame) -> float:
+    """How much more often numeric dates are written month first than day first, among those that show which."""
+    reads_day_first = F.isnotnull("expense_date") & NUMERIC.fits(F.col("date_raw"))
+    reads_month_first = F.isnotnull("swapped")
+    month_first, day_first = rows.agg(
+        F.count_if(reads_month_first & ~reads_day_first), F.count_if(reads_day_first & ~reads_month_first)
+    ).first()
+    return math.log((month_first + 1) / (day_first + 2))
+
+
+def _log_density(day: Column, rows_by_lag: Column) -> Column:
+    """The log of how many unambiguous rows per day lie as far from their neighbours as ``day`` does."""
+    band = _lag_band(day)
+    log_days_in_band = F.greatest(F.abs(band) - 1, F.lit(0)) * math.log(2)
+    return F.log1p(F.coalesce(rows_by_lag[band], F.lit(0))) - log_days_in_band
+
+
 def _lag_band(day: Column) -> Column:
     """0 for the block's own day, then 1, 2-3, 4-7 and so on days away; negative for earlier."""
     lag = F.datediff(day, "booked_about")

@@ -23,6 +23,9 @@ SLICE = "_slice"
 # A slice with more than this many times an even share of the rows is too much for one task.
 _CROWDED = 1.5
 
+# Beyond one task per core, slices share a task until it has about this many rows.
+_MIN_ROWS_PER_TASK = 100_000
+
 Order = Sequence[Column | str]
 
 
@@ -71,10 +74,11 @@ def number_along_key(df: DataFrame, key: str, then: Order, dst: str) -> DataFram
     crowded = [number for number, size in enumerate(sizes) if size > _CROWDED * sum(sizes) / partitions]
     is_crowded = F.col(SLICE).isin(crowded)
 
+    tasks = min(len(sizes), max(df.sparkSession.sparkContext.defaultParallelism, sum(sizes) // _MIN_ROWS_PER_TASK))
     in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(key, *then, F.xxhash64(*df.columns)))
     numbered = (
         sliced.filter(~is_crowded)
-        .repartitionById(len(sizes), F.col(SLICE))
+        .repartitionById(tasks, F.col(SLICE))
         .withColumn(dst, _of_slice(accumulate(sizes, initial=0)) + in_slice)
     )
     if crowded:

@@ -46,7 +46,7 @@ def score_unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_misread_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-first dates and decimal commas that convert without error but wrongly, with the intended value."""
-    return misreads.detect_misread_values(Data(spark, data_dir).expenses)
+    return misreads.detect_misread_values(Data(spark, data_dir).expenses_raw)
 
 
 def predict_expense_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = local_session(settings=settings)
+    session = local_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

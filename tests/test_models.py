@@ -174,7 +174,7 @@ def test_planted_misreadings_are_found_and_corrected(spark):
     rows += [expense(-1, amount_raw="2.950"), expense(-2, amount_raw="950.125"), {"expense_id": -3}]
     meant[-1, "amount_raw"] = "2950.00"
 
-    findings = misreads.detect_misread_values(clean_values(frame(spark, EXPENSES_RAW, rows))).collect()
+    findings = misreads.detect_misread_values(frame(spark, EXPENSES_RAW, rows)).collect()
     found = {(row.expense_id, row.column_name): row.proposed_value for row in findings}
     right = found.items() & meant.items()
     assert len(right) >= 0.95 * len(found) and len(right) >= 0.9 * len(meant)

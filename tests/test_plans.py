@@ -75,6 +75,13 @@ def test_numbering_along_an_even_key_shuffles_once_and_stores_nothing(spark, cap
     assert largest_share(numbered, F.spark_partition_id()) < 0.2
 
 
+def test_few_rows_are_not_numbered_by_hundreds_of_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    numbered = number_along_key(spark.range(5000), "id", [], "n")
+    assert bag(numbered) == bag((key + 1, key) for key in range(5000))
+    assert len(bag(numbered.select(F.spark_partition_id()))) <= spark.sparkContext.defaultParallelism
+
+
 def test_exact_copies_are_numbered_by_several_tasks(spark):
     copies = spark.range(0, 16_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
     assert largest_share(number_rows(copies, ["key"], "n"), F.input_file_name()) < 0.25

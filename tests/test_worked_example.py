@@ -8,9 +8,11 @@ import pytest
 from spendlens import schemas
 from spendlens.operators import budget as budgets
 from spendlens.operators import cleaning, duplicates, integrity, periods, profiling, quality, reports, variance
+from spendlens.operators.checklist import CHECKS, audit_checklist
+from spendlens.operators.overspend import variance_movement
 from spendlens.operators.reconciliation import reconcile_totals, reconciliation_bridge
 from spendlens.sources.scratch import cached
-from tests.support import area, bag, budget_row, frame
+from tests.support import area, bag, budget_row, expense, frame
 
 COLUMNS = ("expense_id", "date_raw", "area_id", "cost_center", "expense_type", "vendor", "amount_raw", "approver")
 
@@ -138,6 +140,59 @@ def test_checks(raw, budget, areas):
     assert budgets.budget_completeness(budget, areas).first() == (8, 36, 4300)
 
 
+def test_the_checklist_counts_each_kind_of_failure(raw, budget, areas):
+    checklist = audit_checklist(raw, budget, areas).collect()
+    assert [check.check_name for check in checklist] == list(CHECKS)
+    assert {check.check_name: check.failures for check in checklist if not check.passed} == {
+        "amounts_convert": 1,
+        "dates_convert": 3,
+        "no_negative_amounts": 1,
+        "no_repeated_expenses": 1,
+        "expense_ids_unique": 1,
+        "budget_complete": 28,
+        "report_loses_nothing": 2,
+    }
+
+
+def test_cleaning_trades_missing_labels_for_placeholders_and_bad_text_for_nulls(raw):
+    assert {row.column_name: row[1:] for row in profiling.cleaning_effect(raw).collect()} == {
+        "date_raw": (0, 3, 12, 9),
+        "amount_raw": (1, 2, 11, 10),
+        "cost_center": (1, 0, 4, 4),
+        "expense_type": (1, 0, 2, 3),
+        "approver": (1, 0, 4, 4),
+    }
+
+
+def test_the_movement_leads_from_one_quarters_variance_to_the_next(expenses, budget):
+    second_quarter = variance_movement(expenses, budget).filter("area_id = 'A01' AND quarter = 2").collect()
+    changes = {(row.cause, row.expense_type): row.change for row in second_quarter}
+    assert changes == {
+        ("spending", "Travel"): D("-2500.50"),
+        ("spending", "Sin Clasificar"): -700,
+        ("spending", "Parts"): -50,
+        ("budget", None): 2500,
+    }
+    assert D("200.50") + sum(changes.values()) == -550
+
+
+def test_a_stray_area_is_recognised_by_its_id_or_else_by_a_name_of_its_own(spark, areas):
+    strays = [("a01 ", "Legal"), (None, "LOGÍSTICA"), ("A77", "Legal"), ("A78", None), ("A01", "Legal")]
+    ledger = frame(spark, schemas.EXPENSES_RAW, [expense(area_id=key, area_label=name) for key, name in strays])
+    catalog = areas.union(frame(spark, schemas.AREAS, [area("A04", "Legal"), area("A02", "Logística")]))
+    found = integrity.suggest_area_ids(cleaning.parse_money(ledger), catalog)
+    assert bag(found.select("area_id", "suggested_area_id", "basis")) == bag(
+        [("a01 ", "A01", "id"), (None, "A02", "name"), ("A77", None, "none"), ("A78", None, "none")]
+    )
+
+
+def test_only_another_currency_makes_a_quarter_mixed(spark, budget):
+    rows = [budget_row("A01", 5, 9, currency="mxn"), budget_row("A01", 6, 9, currency=None)]
+    added = frame(spark, schemas.BUDGET, [*rows, budget_row("A02", 8, 20, currency="USD")])
+    mixed = budgets.mixed_currency_budgets(budget.union(added))
+    assert bag(mixed) == bag([("A02", 3, "MXN", 2, 600), ("A02", 3, "USD", 1, 20)])
+
+
 def test_a_missing_month_is_added_once_if_a_key_is_given(spark, budget):
     august = frame(spark, schemas.BUDGET, [budget_row("A02", 8, 250)])
 
