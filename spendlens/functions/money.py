@@ -4,6 +4,8 @@ Text goes straight to decimal. A detour through double would read ``12d`` as 12
 depend on how rows are partitioned.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,13 +62,15 @@ def difference(minuend: str, subtrahend: str) -> Column:
 def rounded_ratio_sql(numerator: str, denominator: str, places: int) -> str:
     """SQL for a ratio rounded half away from zero; null for a zero denominator.
 
-    Decimal division rounds its own last digit, so rounding the quotient again can be off by one.
-    Taking the remainder off first makes the division exact, one digit beyond ``places``.
+    Decimal division rounds its own last digit, which can lift a quotient just short of a half onto
+    it. Multiplying back is exact, and shows whether the result went one step too far.
     """
-    shift = 10 ** (places + 1)
-    scaled = f"(CAST({numerator} AS DECIMAL(28, 2)) * {shift}BD)"
-    divisor = f"nullif(CAST({denominator} AS DECIMAL(25, 2)), 0)"
-    return f"round(({scaled} - {scaled} % {divisor}) / {divisor} / {shift}BD, {places})"
+    top = f"CAST({numerator} AS DECIMAL(28, 2))"
+    bottom = f"nullif(CAST({denominator} AS DECIMAL(25, 2)), 0)"
+    step = Decimal(1).scaleb(-places)
+    rounded = f"round({top} / {bottom}, {places})"
+    too_far = f"abs({rounded} * {bottom}) - abs({top}) > abs({bottom}) * {step / 2}BD"
+    return f"({rounded} - CASE WHEN {too_far} THEN if({rounded} < 0, -{step}BD, {step}BD) ELSE 0 END)"
 
 
 def percent_of(part: str, whole: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.plans.ordering import number_rows
 
-QUARTERLY_ORDER = ("area_name", "quarter")
+QUARTERLY_ORDER = ("area_name", "quarter", "division", "total_actual", "total_budget")
 OVERSPEND_ORDER = ("-variance", "area_name", "quarter", "total_actual", "total_budget")
 SPEND_BY_TYPE_ORDER = ("area_name", "quarter", "-total_actual", "expense_type")
 MONTHLY_ORDER = ("month_num", "variance", "area_name", "division", "month_name", "expense_type", "total_budget")

@@ -23,20 +23,14 @@ SLICE = "_slice"
 # A slice with more than this many times an even share of the rows is too much for one task.
 _CROWDED = 1.5
 
+_SAMPLES_PER_SLICE = 500
+
 # Beyond one task per core, slices share a task until it has about this many rows.
 _MIN_ROWS_PER_TASK = 100_000
 
 Order = Sequence[Column | str]
 
 
-def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
-    """The rows with a ``SLICE`` number that never falls along ``order``.
-
-    Slice borders come from a sample, so the result is stored to give every reader the same ones.
-    """
-    return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def number_rows(df: DataFrame, order: Order, dst: str, first: int = 1) -> DataFrame:
     """Number all rows along ``order`` without gaps, in a new leading column.
 
@@ -108,7 +102,8 @@ def _running_parts(
 
     ``order`` must tell the rows of a group apart, since a slice cannot end between tied rows.
     """
-    sliced = sorted_slices(df, [*keys, *order])
+    # Slice borders come from a sample, so the slices are stored to give both readers the same ones.
+    sliced = materialize(df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Only a slice's first group can have begun earlier, so this is at most one row per slice.
@@ -124,7 +119,9 @@ def _running_parts(
 
 def _even_cuts(df: DataFrame, key: str, parts: int) -> list[float]:
     """Keys that cut the rows into about ``parts`` equal slices. One that spans several gets a slice of its own."""
-    quantiles = df.approxQuantile(key, [part / parts for part in range(parts)], 0.1 / parts)
+    # The cuts decide only the balance, never a number, so a sample of fixed size is enough.
+    sample = df.select(key).sample(min(parts * _SAMPLES_PER_SLICE / max(df.count(), 1), 1.0), seed=0)
+    quantiles = sample.approxQuantile(key, [part / parts for part in range(parts)], 0.05 / parts)
     after_frequent = [math.nextafter(cut, math.inf) for cut, following in pairwise(quantiles) if cut == following]
     return sorted({*quantiles[1:], *after_frequent})
 

@@ -23,11 +23,21 @@ def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sort_report(quarterly_variance(spark, data_dir), reports.QUARTERLY_ORDER)
 
 
+def preview_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The first page of the quarterly report in presentation order."""
+    return reports.preview_rows(quarterly_variance(spark, data_dir), rows, reports.QUARTERLY_ORDER)
+
+
 def available_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters that the quarterly report has rows for."""
     return reports.available_quarters(quarterly_variance(spark, data_dir))
 
 
+def quarter_slice(spark: SparkSession, data_dir: str, quarter: int = 4) -> DataFrame:
+    """The report rows of one quarter. Expenses of other quarters are dropped before they are totalled."""
+    return reports.quarter_slice(quarterly_variance(spark, data_dir), quarter)
+
+
 def variance_series(spark: SparkSession, data_dir: str, quarter: int = 1) -> DataFrame:
     """The bars of one quarter's chart: area name and variance."""
     return reports.variance_series(quarterly_variance(spark, data_dir), quarter)

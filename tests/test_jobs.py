@@ -146,6 +146,15 @@ def test_a_second_analysis_replaces_the_first(namespace, data, matches):
     matches(namespace.table("areas_without_spend"), "areas_without_spend")
 
 
+def test_the_monthly_view_follows_its_stored_tables(namespace, data, matches):
+    namespace.replace_all({clean.LEDGER: data.expenses, AREAS.name: data.areas})
+    namespace.create(BUDGET.name, BUDGET.schema)
+    publish.publish_report(namespace, publish.MONTHLY_VIEW)
+    assert namespace.table(publish.MONTHLY_VIEW).isEmpty()
+    namespace.append(BUDGET.name, data.budget)
+    matches(namespace.table(publish.MONTHLY_VIEW), "monthly_variance")
+
+
 def test_the_dashboard_slices_add_up_to_the_report(namespace, data, data_dir, matches):
     namespace.replace_all({clean.LEDGER: data.expenses, BUDGET.name: data.budget, AREAS.name: data.areas})
     publish.publish_report(namespace, publish.QUARTERLY_VIEW)

@@ -123,6 +123,7 @@ def test_forms_of_a_name(spark):
 
 def test_ratios_are_rounded_once(spark):
     pairs = [("1", "8"), ("-1", "8"), ("1", "-8"), ("2", "3"), ("49999999999.99", "10000000000000"), ("1e22", "0.01")]
+    pairs += [("-49999999999.99", "1e13"), ("149999999999.99", "-1e13"), ("50000000000.01", "1e13"), ("0", "5")]
     rows = [(Decimal(top), Decimal(bottom)) for top, bottom in pairs]
 
     def rounded(top, bottom):

@@ -186,6 +186,11 @@ def test_the_quarterly_report_reads_three_ledger_columns_and_parses_each_date_on
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_quarter_is_picked_before_the_ledger_is_totalled(spark, data_root, capsys):
+    plan = plan_of(variance.quarter_slice(spark, str(data_root / "sf0.001"), quarter=3), capsys)
+    assert re.search(r"Condition : .*quarter\(expense_date#\d+\) = 3", plan)
+
+
 def test_a_budget_lookup_reaches_the_scan(spark, data_root, capsys):
     plan = plan_of(budgets.lookup_budget_month(spark, str(data_root / "sf0.001"), "A02", 3), capsys)
     assert "EqualTo(area_id,A02), EqualTo(month_num,3)" in plan
