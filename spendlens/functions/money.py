@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spendlens.schemas import MONEY, TOTAL
 
-_MANTISSA = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_PLAIN_NUMBER = _MANTISSA + r"\s*+\z"
-_SCIENTIFIC_NUMBER = _MANTISSA + r"[eE]([+-]?+\d++)\s*+\z"
+# The cast checks how a number is built, but would also take control codes and the digits of other scripts.
+# Java matches a class of single characters faster than one made of ranges.
+_PLAIN_NUMBER = r"^[0123456789.+\- \t\n\x0B\f\r]*\z"
+_SCIENTIFIC_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)[eE]([+-]?+\d++)\s*+\z"
 
 
 def to_decimal(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spendlens.operators.cleaning import clean_values, fill_labels, parse_money
+from spendlens.schemas import EXPENSES_RAW
 from spendlens.sources.inputs import Inputs
 
 
@@ -18,3 +19,8 @@ class Data(Inputs):
     def amounts(self) -> DataFrame:
         """Amounts typed and labels filled, for queries that need no date."""
         return fill_labels(parse_money(self.expenses_raw))
+
+    @property
+    def spread_expenses(self) -> DataFrame:
+        """``expenses`` on all cores even if it is one small file, for queries that store every row."""
+        return clean_values(self.spread(EXPENSES_RAW, self.expenses_raw))

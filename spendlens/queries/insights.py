@@ -41,7 +41,7 @@ def suggest_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All expenses ranked for audit by how unusual their area, vendor, type, approver, date and amount are together."""
-    return unusual.score_unusual_expenses(Data(spark, data_dir).expenses)
+    return unusual.score_unusual_expenses(Data(spark, data_dir).spread_expenses)
 
 
 def detect_misread_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from spendlens.sources.namespace import Namespace
 def publish_variance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly view, read after its budget table was patched: it shows the new months unasked."""
     data, namespace = Data(spark, data_dir), Namespace.fresh(spark, "finance")
-    namespace.replace_all({LEDGER: data.expenses, BUDGET.name: data.budget, AREAS.name: data.areas})
+    namespace.replace_all({LEDGER: data.spread_expenses, BUDGET.name: data.budget, AREAS.name: data.areas})
     publish_report(namespace, QUARTERLY_VIEW)
     patch_budget(namespace, data.budget_patches)
     return namespace.table(QUARTERLY_VIEW)

@@ -34,6 +34,12 @@ class Folder:
         files, path = (self / name).resolve()
         return files.exists(path)
 
+    def extent(self) -> tuple[int, int]:
+        """How many files it holds, at any depth, and their bytes."""
+        files, path = self.resolve()
+        summary = files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder, or note, to a path that is still free."""
         files, path = self.resolve()

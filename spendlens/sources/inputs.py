@@ -10,6 +10,9 @@ from spendlens.sources.versions import TableFolder
 # Keeps a backlog from arriving as one micro-batch that has to succeed or fail as a whole.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+_ROW_GROUP_BYTES = 64 * 2**20
+_MIN_BYTES_PER_TASK = 256 * 2**10
+
 
 class Inputs:
     """The tables in one folder: each is named ``<table>.parquet``, or was stored there by a job."""
@@ -52,6 +55,18 @@ class Inputs:
         # A file stream refuses the path of a single file but follows a glob to a file or a folder.
         return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
 
+    def spread(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Deal a table's ``rows`` out over the cores if its files would leave most of them idle.
+
+        A small file is often a single row group, which one task has to read. Before work that costs
+        far more per row than a shuffle, dealing it out pays. A large table is never shuffled here.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        file_count, byte_count = Folder(self.spark, self._path(spec.name)).extent()
+        reading_tasks = max(file_count, byte_count // _ROW_GROUP_BYTES, 1)
+        useful_tasks = min(cores, byte_count // _MIN_BYTES_PER_TASK)
+        return rows.repartition(useful_tasks) if useful_tasks > 2 * reading_tasks else rows
+
     def _path(self, table: str) -> str:
         folder = Folder(self.spark, self.folder)
         if folder.has(f"{table}.parquet"):

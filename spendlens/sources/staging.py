@@ -62,13 +62,14 @@ class LineTable:
         return self._lines.select("file_name").distinct()
 
     def lines(self, files: Measured | None = None) -> DataFrame:
-        return join_lookup(self._lines, files, ["file_name"], "left_semi") if files else self._lines
+        wanted = join_lookup(self._lines, files, ["file_name"], "left_semi") if files else self._lines
+        return self._inputs.spread(self._spec, wanted)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         return self._inputs.stream(self._spec, files_per_batch)
 
     def arrived_lines(self, batch: DataFrame) -> DataFrame:
-        return batch
+        return self._inputs.spread(self._spec, batch)
 
 
 class CsvFolder:

@@ -5,8 +5,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import types as T
 
 from spendlens.plans.concurrency import run_together
+from spendlens.schemas import Field, TableSpec
+from spendlens.sources.inputs import Inputs
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import materialize, measure, new_folder, scratch_scope
 from tests.support import bag, frame
@@ -82,6 +85,18 @@ def test_names_cannot_leave_the_namespace(spark, namespace):
         namespace.replace("../elsewhere", spark.range(1))
 
 
+@pytest.mark.parametrize(("rows", "files", "shuffled"), [(200_000, 1, True), (200_000, 4, False), (100, 1, False)])
+def test_only_a_sizeable_table_in_too_few_files_is_spread(spark, tmp_path, rows, files, shuffled):
+    spec = TableSpec("numbers", (Field("id", T.LongType()),))
+    spark.range(0, rows, numPartitions=files).selectExpr("xxhash64(id) AS id").write.parquet(
+        str(tmp_path / "numbers.parquet")
+    )
+    inputs = Inputs(spark, str(tmp_path))
+    table = inputs.read(spec)
+    spread = inputs.spread(spec, table)
+    assert (spread is not table, spread.count()) == (shuffled, rows)
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     def folder_of(df) -> Path:
         return Path(urlparse(df.inputFiles()[0]).path).parent
