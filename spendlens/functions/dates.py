@@ -65,8 +65,10 @@ def to_date(text: Column, formats: Sequence[str] = tuple(LONG_FORMATS)) -> Colum
 
 
 def format_name(text: Column) -> Column:
-    """Which of ``LONG_FORMATS`` the text is shaped like, whether or not the day exists."""
-    return F.coalesce(*[F.when(shape.fits(text), name) for name, shape in LONG_FORMATS.items()])
+    """Which of ``LONG_FORMATS`` a text is written in, given that ``to_date`` reads it."""
+    _, month, _ = NUMERIC.parts(text)
+    # Digits sort before letters.
+    return F.when(text.contains(ISO.separator), "iso").when(month < "A", "numeric").otherwise("named")
 
 
 def to_month_first_date(text: Column) -> Column:

@@ -11,7 +11,10 @@ from spendlens.sources.versions import TableFolder
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 _ROW_GROUP_BYTES = 64 * 2**20
+
+# Spreading any further would only make tiny tasks and tiny files.
 _MIN_BYTES_PER_TASK = 256 * 2**10
+_MAX_FAN_OUT = 8
 
 
 class Inputs:
@@ -59,12 +62,12 @@ class Inputs:
         """Deal a table's ``rows`` out over the cores if its files would leave most of them idle.
 
         A small file is often a single row group, which one task has to read. Before work that costs
-        far more per row than a shuffle, dealing it out pays. A large table is never shuffled here.
+        far more per row than a shuffle, dealing it out pays. Other tables are left as they are.
         """
         cores = self.spark.sparkContext.defaultParallelism
         file_count, byte_count = Folder(self.spark, self._path(spec.name)).extent()
         reading_tasks = max(file_count, byte_count // _ROW_GROUP_BYTES, 1)
-        useful_tasks = min(cores, byte_count // _MIN_BYTES_PER_TASK)
+        useful_tasks = min(cores, byte_count // _MIN_BYTES_PER_TASK, reading_tasks * _MAX_FAN_OUT)
         return rows.repartition(useful_tasks) if useful_tasks > 2 * reading_tasks else rows
 
     def _path(self, table: str) -> str:
