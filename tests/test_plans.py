@@ -2,6 +2,7 @@
 
 import random
 import re
+import statistics
 from collections import defaultdict
 from decimal import Decimal
 from itertools import accumulate, pairwise
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.models.expense_types import classify_expenses
-from spendlens.operators.profiling import id_summary
+from spendlens.operators.profiling import id_summary, numeric_summary
 from spendlens.plans import components
 from spendlens.plans.components import connected_components
 from spendlens.plans.concurrency import run_together
@@ -118,6 +119,20 @@ def test_quantiles_are_exact(spark):
     assert bag(found) == bag((key, *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])) for key, values in groups.items())
 
 
+@pytest.mark.parametrize(
+    "cents",
+    [[5], [777] * 9, [-1, 0, 1, 2], [10**14 + step * 731 for step in range(50)], [-(10**12), 3, 10**12]],
+    ids=["single", "equal", "around zero", "huge and close", "far apart"],
+)
+def test_the_summary_pooled_from_bands_equals_that_of_the_amounts(spark, cents):
+    amounts = [Decimal(value) / 100 for value in cents]
+    rows = frame(spark, "amount decimal(15,2)", [(amount,) for amount in [*amounts, None]])
+    summary = numeric_summary(rows).first()
+    assert summary.stddev_amount == (float(round(statistics.stdev(amounts), 2)) if amounts[1:] else None)
+    assert summary.median_amount == statistics.median(amounts)
+    assert (summary.total_rows, summary.negative_count) == (len(cents) + 1, sum(value < 0 for value in cents))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_loses_and_repeats_nothing(spark, no_broadcasts, how):
     keys = [1] * 300 + [None] * 300 + [2] * 300 + list(range(10, 60))
