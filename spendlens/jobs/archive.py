@@ -17,14 +17,15 @@ PERIOD = ("quarter", "month_num")
 # Readers skip a folder whose name starts with an underscore.
 REWRITES = "_rewrites"
 
+_SALTS_PER_MONTH = 8
+
 
 def write_by_period(expenses: DataFrame, reportable_dir: str, set_aside_dir: str) -> DataFrame:
     """Write rows with date and amount by period, and the others aside. Both folders must be new.
 
     Returns a scan of the first folder.
     """
-    # Rebalancing gives each month full-sized files, and a large month as many tasks as it needs.
-    reportable = _reportable(expenses).hint("rebalance", *PERIOD)
+    reportable = _gathered_by_month(_reportable(expenses))
     set_aside = expenses.filter(F.isnull("expense_date") | F.isnull("amount"))
     run_together(
         expenses.sparkSession,
@@ -60,5 +61,11 @@ def _reportable(expenses: DataFrame) -> DataFrame:
     return with_period(rows, date_col="expense_date", grain="month")
 
 
+def _gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Give each month a few full files. The salt divides a busy month, and rebalancing splits what is still large."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS_PER_MONTH)
+    return salted.hint("rebalance", *PERIOD, "_salt").drop("_salt")
+
+
 def _scan(written: DataFrame, folder: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(folder)

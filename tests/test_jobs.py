@@ -200,3 +200,11 @@ def test_rewriting_a_month_touches_no_other(spark, tmp_path):
     archive.rewrite_month(ledger(expense(7, "2024-12-24")), str(reportable), month=12)
     periods = spark.read.parquet(str(reportable)).select("expense_id", *archive.PERIOD)
     assert bag(periods) == bag([(5, 1, 1), (2, 2, 5), (7, 4, 12)])
+
+
+def test_a_busy_month_is_written_by_several_tasks(spark, tmp_path, many_partitions):
+    march = spark.range(0, 8000, numPartitions=8).selectExpr("date '2024-03-05' AS expense_date", "1.00 AS amount")
+    stored = archive.write_by_period(march, str(tmp_path / "reportable"), str(tmp_path / "set_aside"))
+    rows_per_file = bag(stored.select(F.input_file_name())).values()
+    assert sum(rows_per_file) == 8000
+    assert max(rows_per_file) <= 4000
