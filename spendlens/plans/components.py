@@ -88,10 +88,10 @@ def _roots_of(links: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
     left, right = np.argsort(by_rank)[codes].reshape(2, -1)
-    return pa.record_batch([nodes, nodes.take(_smallest_reachable(left, right, len(nodes)))], names=["node", "root"])
+    return pa.record_batch([nodes, nodes.take(smallest_reachable(left, right, len(nodes)))], names=["node", "root"])
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
     """Hang the larger root of every link under the smaller and flatten the trees, until no link spans two."""
     root = np.arange(node_count)
     while (root[left] != root[right]).any():

@@ -16,7 +16,7 @@ _BUCKETS = 2**16
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a lookup with at most one row per key. A null key matches a null key.
+    """Join ``rows`` to a lookup with one row, or a few, per key. A null key matches a null key.
 
     The lookup is stored and measured first. Within the broadcast limit ``rows`` are not shuffled at
     all; beyond it the frequent keys are salted. ``how`` is left, inner, left_semi or left_anti.
@@ -24,12 +24,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the salted rows of the lookup")
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if measured.byte_count <= limit:
+    if fits_broadcast(measured):
         return join_null_safe(rows, F.broadcast(measured.frame), keys, how)
     return _join_salted(rows, measured.frame, keys, how)
 
 
+def fits_broadcast(measured: Measured) -> bool:
+    limit = measured.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return measured.byte_count <= int(limit)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which nulls match each other. The key columns are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -5,7 +5,6 @@ slices of about equal size, each slice is worked on by itself, and one summary p
 result over to the next.
 """
 
-import json
 import math
 from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate, pairwise
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.plans.lookups import join_null_safe
-from spendlens.plans.shapes import shuffle_partitions
+from spendlens.plans.shapes import constant, content_hash, shuffle_partitions
 from spendlens.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -38,7 +37,7 @@ def number_rows(df: DataFrame, order: Order, dst: str, first: int = 1) -> DataFr
     is divided. That hash, and the source partition for exact copies, also spread a frequent key
     over several slices.
     """
-    tie_breakers = {"_content": F.xxhash64(*df.columns), "_source": F.spark_partition_id()}
+    tie_breakers = {"_content": content_hash(df), "_source": F.spark_partition_id()}
     placed = materialize(
         df.withColumns(tie_breakers)
         .repartitionByRange(*order, *tie_breakers)
@@ -69,7 +68,7 @@ def number_along_key(df: DataFrame, key: str, then: Order, dst: str) -> DataFram
     is_crowded = F.col(SLICE).isin(crowded)
 
     tasks = min(len(sizes), max(df.sparkSession.sparkContext.defaultParallelism, sum(sizes) // _MIN_ROWS_PER_TASK))
-    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(key, *then, F.xxhash64(*df.columns)))
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(key, *then, content_hash(df)))
     numbered = (
         sliced.filter(~is_crowded)
         .repartitionById(tasks, F.col(SLICE))
@@ -135,5 +134,5 @@ def _with_key_slice(df: DataFrame, key: str, cuts: list[float]) -> DataFrame:
 
 
 def _of_slice(values: Iterable[int]) -> Column:
-    """The value for the row's slice. JSON brings thousands of them into the plan as a single literal."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")[F.col(SLICE)]
+    """The value for the row's slice."""
+    return constant(list(values), "array<bigint>")[F.col(SLICE)]

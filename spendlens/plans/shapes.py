@@ -1,5 +1,6 @@
 """Small reshaping helpers shared by the operators."""
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 
@@ -17,6 +18,16 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def content_hash(df: DataFrame) -> Column:
+    """A hash of the whole row, but for maps and variants, which Spark does not hash."""
+    return F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind])
+
+
+def constant(value: object, sql_type: str) -> Column:
+    """A nested value of any size. JSON brings it into the plan as a single literal."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """Into how many parts the session divides a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
