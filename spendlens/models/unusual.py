@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.labels import AWAITING_APPROVAL, PENDING_MARKS, UNCLASSIFIED, loose_form
 from spendlens.operators.periods import require_present
 from spendlens.plans.concurrency import run_together
-from spendlens.plans.lookups import join_lookup
+from spendlens.plans.lookups import join_lookup, join_lookups
 from spendlens.plans.ordering import number_rows
 from spendlens.sources.scratch import Measured, materialize, measure
 
@@ -38,8 +38,7 @@ def score_unusual_expenses(expenses: DataFrame) -> DataFrame:
     """Every expense with its ``audit_rank``, its ``score`` in bits and the aspect that adds most to it."""
     rows = materialize(_with_keys(expenses.select(*SHOWN_COLUMNS)))
     tables = run_together(rows.sparkSession, *[partial(_surprises, rows, aspect) for aspect in ASPECTS])
-    for keys, table in zip(ASPECTS.values(), tables):
-        rows = join_lookup(rows, table, keys)
+    rows = join_lookups(rows, list(zip(tables, ASPECTS.values())))
     most_bits = F.greatest(*ASPECTS)
     scored = rows.select(
         *SHOWN_COLUMNS,

@@ -21,12 +21,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     The lookup is stored and measured first. Within the broadcast limit ``rows`` are not shuffled at
     all; beyond it the frequent keys are salted. ``how`` is left, inner, left_semi or left_anti.
     """
+    return join_lookups(rows, [(lookup if isinstance(lookup, Measured) else measure(lookup), keys)], how)
+
+
+def join_lookups(rows: DataFrame, lookups: Sequence[tuple[Measured, Sequence[str]]], how: str = "left") -> DataFrame:
+    """``join_lookup`` for several lookups, each with its keys among the columns of ``rows``.
+
+    The frequent keys of all large lookups are found in one scan before any join, so each join runs once.
+    """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the salted rows of the lookup")
-    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if fits_broadcast(measured):
-        return join_null_safe(rows, F.broadcast(measured.frame), keys, how)
-    return _join_salted(rows, measured.frame, keys, how)
+    if large := [(lookup, keys) for lookup, keys in lookups if not fits_broadcast(lookup)]:
+        buckets = [_bucket(rows, keys) for _, keys in large]
+        for (lookup, keys), bucket, hot in zip(large, buckets, _hot_buckets(rows, buckets)):
+            rows = _join_salted(rows, lookup.frame, keys, how, bucket, hot)
+    # The small ones come last, so that their columns go through no shuffle.
+    for lookup, keys in lookups:
+        if fits_broadcast(lookup):
+            rows = join_null_safe(rows, F.broadcast(lookup.frame), keys, how)
+    return rows
 
 
 def fits_broadcast(measured: Measured) -> bool:
@@ -41,15 +54,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread the rows of each hot bucket over several salts, and repeat its lookup rows for each of them."""
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
     # Both sides hash the keys in the same types, or an int and an equal bigint would part ways.
-    bucket = F.pmod(F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]), F.lit(_BUCKETS))
-    hot_buckets = F.broadcast(_hot_buckets(rows, bucket))
+    return F.pmod(F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]), F.lit(_BUCKETS))
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, bucket: Column, hot_buckets: DataFrame
+) -> DataFrame:
+    """Spread the rows of each hot bucket over several salts, and repeat its lookup rows for each of them."""
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        with_salts = frame.join(hot_buckets, bucket == F.col("_bucket"), "left")
+        with_salts = frame.join(F.broadcast(hot_buckets), bucket == F.col("_bucket"), "left")
         return with_salts.select(*frame.columns, salt.alias("_salt"))
 
     # The partition id parts even exact copies and, unlike a random number, is the same in a retried task.
@@ -58,11 +75,12 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_null_safe(spread_rows, repeated_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
-    """The buckets with more rows than half a shuffle partition should get, and how many salts each needs."""
+def _hot_buckets(rows: DataFrame, buckets: Sequence[Column]) -> list[DataFrame]:
+    """For each way of bucketing: those with more rows than half a shuffle partition should get, and their salts."""
     # An ordinary bucket must stay well below one share, however many partitions there are.
     shares = min(2 * shuffle_partitions(rows), _BUCKETS // 2)
-    counts = materialize(rows.groupBy(bucket.alias("_bucket")).count())
-    rows_per_salt = max((counts.agg(F.sum("count")).first()[0] or 0) / shares, 1)
-    salts = F.ceil(F.col("count") / rows_per_salt).cast("int")
-    return counts.select("_bucket", salts.alias("_salts")).filter(F.col("_salts") > 1)
+    placed = rows.select(F.posexplode(F.array(*buckets)).alias("way", "_bucket"))
+    counts = materialize(placed.groupBy("way", "_bucket").count())
+    rows_per_salt = max((counts.agg(F.sum("count")).first()[0] or 0) / len(buckets) / shares, 1)
+    hot = counts.withColumn("_salts", F.ceil(F.col("count") / rows_per_salt).cast("int")).filter(F.col("_salts") > 1)
+    return [hot.filter(F.col("way") == way).select("_bucket", "_salts") for way in range(len(buckets))]

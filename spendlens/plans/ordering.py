@@ -53,14 +53,15 @@ def number_rows(df: DataFrame, order: Order, dst: str, first: int = 1) -> DataFr
     return placed.select((F.col("_position") + _of_slice(shifts)).alias(dst), *df.columns)
 
 
-def number_along_key(df: DataFrame, key: str, then: Order, dst: str) -> DataFrame:
+def number_along_key(df: DataFrame, key: str, then: Order, dst: str, row_count: int | None = None) -> DataFrame:
     """``number_rows`` along a numeric column and ``then`` others, without storing the rows in between.
 
     Two scans of ``key`` alone fix the slices and their sizes, so ``df`` must give the same rows each
     time. Only a slice that a frequent key crowds is left to ``number_rows``, which can divide it.
+    A caller that knows the ``row_count``, even roughly, saves a third scan.
     """
     partitions = shuffle_partitions(df)
-    cuts = _even_cuts(df, key, partitions)
+    cuts = _even_cuts(df, key, partitions, df.count() if row_count is None else row_count)
     sliced = _with_key_slice(df, key, cuts)
     counted = dict(sliced.groupBy(SLICE).count().collect())
     sizes = [counted.get(number, 0) for number in range(len(cuts) + 1)]
@@ -116,10 +117,10 @@ def _running_parts(
     return join_null_safe(own, F.broadcast(carried), [*keys, SLICE], "left")
 
 
-def _even_cuts(df: DataFrame, key: str, parts: int) -> list[float]:
+def _even_cuts(df: DataFrame, key: str, parts: int, row_count: int) -> list[float]:
     """Keys that cut the rows into about ``parts`` equal slices. One that spans several gets a slice of its own."""
     # The cuts decide only the balance, never a number, so a sample of fixed size is enough.
-    sample = df.select(key).sample(min(parts * _SAMPLES_PER_SLICE / max(df.count(), 1), 1.0), seed=0)
+    sample = df.select(key).sample(min(parts * _SAMPLES_PER_SLICE / max(row_count, 1), 1.0), seed=0)
     quantiles = sample.approxQuantile(key, [part / parts for part in range(parts)], 0.05 / parts)
     after_frequent = [math.nextafter(cut, math.inf) for cut, following in pairwise(quantiles) if cut == following]
     return sorted({*quantiles[1:], *after_frequent})

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from spendlens.plans.lookups import BROADCAST_LIMIT_SETTING
 from spendlens.session import local_session
 from spendlens.sources.namespace import Namespace
 
@@ -54,3 +55,9 @@ def configure(spark):
 def many_partitions(configure):
     """Keep even a few rows in eight partitions, so that they cross the borders that large data would."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Join as if every lookup were too large to broadcast."""
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})

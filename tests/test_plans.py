@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from spendlens.models.expense_types import classify_expenses
 from spendlens.operators.profiling import id_summary, numeric_summary
-from spendlens.plans import components
+from spendlens.plans import components, lookups
 from spendlens.plans.components import connected_components
 from spendlens.plans.concurrency import run_together
-from spendlens.plans.lookups import BROADCAST_LIMIT_SETTING, join_lookup
+from spendlens.plans.lookups import BROADCAST_LIMIT_SETTING, join_lookup, join_lookups
 from spendlens.plans.ordering import number_along_key, number_rows, running_max, running_sum
 from spendlens.plans.quantiles import exact_quantiles
 from spendlens.queries import budgets, variance
 from spendlens.queries.data import Data
 from spendlens.schemas import EXPENSES_RAW
 from spendlens.sources.csv_files import judge_lines
+from spendlens.sources.scratch import measure
 from spendlens.sources.staging import find_uploads
 from tests.support import bag, components_by_hand, frame
 
@@ -33,11 +34,6 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 JIT_METHOD_LIMIT = 8000
 
 
-@pytest.fixture
-def no_broadcasts(configure):
-    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-
-
 def plan_of(df, capsys) -> str:
     df.explain("formatted")
     return capsys.readouterr().out
@@ -159,6 +155,21 @@ def test_a_small_lookup_leaves_the_rows_unshuffled(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_chained_lookups_join_once_each_and_a_tiny_one_is_still_broadcast(spark, configure, capsys):
+    configure({BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3000).selectExpr("id % 3 AS tiny", "if(id % 3 = 0, 0, id) AS hot", "id AS even")
+    sizes = {"tiny": 3, "hot": 3000, "even": 3000}
+    tables = [
+        (measure(spark.range(n).selectExpr(f"id AS {key}", f"-id AS of_{key}")), [key]) for key, n in sizes.items()
+    ]
+    with mock.patch.object(lookups, "materialize", wraps=lookups.materialize) as stored:
+        joined = join_lookups(rows, tables)
+    (counted,) = [call.args[0] for call in stored.call_args_list]
+    assert "Join" not in plan_of(counted, capsys)
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(joined, capsys))) == 2
+    assert bag(joined.selectExpr(*[f"-of_{key}" for key in sizes])) == bag(rows)
+
+
 def test_components_of_chains_hubs_and_cycles_across_many_batches(spark):
     chance = random.Random(6)
     links = [
