@@ -10,7 +10,7 @@ from spendlens.operators.periods import require_present
 from spendlens.plans.components import connected_components
 from spendlens.plans.lookups import join_lookup
 from spendlens.schemas import EXPENSES_RAW
-from spendlens.sources.scratch import measure
+from spendlens.sources.scratch import materialize, measure
 
 # What a raw expense says, apart from its id.
 CONTENT = tuple(name for name in EXPENSES_RAW.columns if name not in EXPENSES_RAW.key)
@@ -50,27 +50,29 @@ def near_duplicate_payments(expenses: DataFrame, within_days: int = 7) -> DataFr
 
 def duplicate_clusters(raw: DataFrame) -> DataFrame:
     """Review cases: expense ids tied together, directly or through others, by rows of equal content."""
-    rows = fill_blank(raw)
+    # The ledger is read once. From here on a digest stands for its eight columns of text.
+    digest = F.unhex(F.sha2(F.to_json(F.array(*CONTENT)), 256))
+    rows = materialize(fill_blank(raw).groupBy(digest.alias("content"), "expense_id").count())
     shared_contents = (
-        rows.groupBy(*CONTENT)
+        rows.groupBy("content")
         .agg(F.min("expense_id").alias("other"), F.max("expense_id").alias("last_id"))
         .filter(F.col("other") != F.col("last_id"))
         .drop("last_id")
     )
     # Linking each id to the smallest one of its content connects a group with one link per member.
     links = (
-        join_lookup(rows, shared_contents, CONTENT, "inner")
+        join_lookup(rows, shared_contents, ["content"], "inner")
         .select(F.col("expense_id").alias("node"), "other")
         .filter(F.col("node") != F.col("other"))
     )
     members = measure(connected_components(links).withColumnRenamed("node", "expense_id"))
     clusters = (
-        join_lookup(raw.select("expense_id"), members, ["expense_id"], "inner")
+        join_lookup(rows.drop("content"), members, ["expense_id"], "inner")
         .groupBy("component")
         .agg(
             F.min("expense_id").alias("cluster_id"),
             F.count_distinct("expense_id").alias("id_count"),
-            F.count("*").alias("row_count"),
+            F.sum("count").alias("row_count"),
         )
     )
     return join_lookup(members.frame, clusters, ["component"]).drop("component")
