@@ -1,44 +1,47 @@
 """Propose a type for unclassified expenses, by naive Bayes over vendor, cost center and amount.
 
 A label's weight for a row is its share among the vendor's expenses, times how much the cost center
-and the size of the amount each favour it. The heaviest label wins.
+and the size of the amount each favour it. Every training label competes, and the heaviest wins.
 
-The model is a table of label counts that is joined to the rows. It grows with the number of vendors
-and cost centers, so unlike a fitted coefficient matrix it never has to fit on one machine.
+The model is one sparse table of label counts per feature, joined to the rows. It grows with the
+number of vendors and cost centers, so unlike a coefficient matrix it never has to fit on one machine.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import mul
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.labels import is_blank
 from spendlens.operators.cleaning import parse_money
-from spendlens.plans.lookups import join_lookup
-from spendlens.sources.scratch import Measured, measure
+from spendlens.plans.concurrency import run_together
+from spendlens.plans.lookups import join_lookups
+from spendlens.plans.shapes import constant
+from spendlens.sources.scratch import Measured, materialize, measure
 
 # Labelled rows whose id is a multiple of this are kept out of training, to measure the model on.
 HOLDOUT_EVERY = 5
 
-# This many labels compete for every row. A rarer one competes where it is the vendor's commonest.
-COMMON_LABELS = 16
+# How many rows' worth of its trade's shares may be mixed into a vendor's own counts. None stands for
+# the plain rule of the vendor's commonest label. A fifth of the training rows decides among them.
+VENDOR_SMOOTHINGS = (100.0, 10.0, 1.0, 0.01, None)
 
-# How many rows' worth of the broader estimate is mixed into each feature value's own counts.
-_SMOOTHING = {"trade": 5, "vendor": 100, "place": 20, "band": 50}
+# How many rows' worth of the overall shares is mixed into the counts of any other feature's value.
+_SMOOTHING = {"trade": 5, "place": 20, "band": 50}
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    """``priors`` holds the common labels' shares, commonest first.
+    """``priors`` holds every label's share, commonest first, and ``evidence`` a table for each feature.
 
-    ``evidence`` has a row per ``feature`` and ``value``, with one of its ``factors`` for each common
-    label, and the value's ``favourite`` label, common or not, with its ``favourite_share``.
+    Such a table has, per value, its training ``rows``, its ``favourite`` label and a map with a
+    figure for just the labels seen with it: a count for a vendor, else a factor above 1.
     """
 
     priors: dict[str, float]
-    evidence: Measured
+    evidence: dict[str, Measured]
+    vendor_smoothing: float | None = None
 
 
 def classify_expenses(raw: DataFrame) -> DataFrame:
@@ -59,28 +62,15 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> TypeModel:
-    """Learn from raw expenses that have a type."""
-    by_frequency = labelled.groupBy("expense_type").count().orderBy(F.desc("count"), "expense_type")
-    common = dict(by_frequency.take(COMMON_LABELS))
-    priors = {label: rows / sum(common.values()) for label, rows in common.items()}
-    overall = F.lit(list(priors.values())).cast("array<double>")
-    counts = measure(_label_counts(labelled, list(priors)))
-
-    # A vendor's shares lean on those of its trade; every other value's lean on the overall ones.
-    feature = F.col("feature")
-    trade_columns = [F.col("value").alias("trade"), _shares(overall).alias("trade_shares")]
-    trades = counts.narrowed(lambda rows: rows.filter(feature == "trade").select(trade_columns))
-    with_trade = counts.frame.withColumn("trade", F.when(feature == "vendor", _trade(F.col("value"))))
-    shares = _shares(F.coalesce("trade_shares", overall))
-    lifts = F.zip_with(shares, overall, lambda share, prior: share / prior)
-    evidence = join_lookup(with_trade, trades, ["trade"]).select(
-        "feature",
-        "value",
-        F.when(feature.isin("vendor", "trade"), shares).otherwise(lifts).alias("factors"),
-        "favourite",
-        "favourite_share",
+    """Learn from raw expenses that have a type, with the vendor smoothing that does best on some of them."""
+    validates = F.pmod(F.xxhash64("expense_id"), F.lit(5)) == 0
+    counts = materialize(_label_counts(labelled, validates))
+    model, smoothing = run_together(
+        labelled.sparkSession,
+        lambda: _model_of(counts, "all_rows"),
+        lambda: _best_smoothing(_model_of(counts, "trial_rows"), labelled.filter(validates)),
     )
-    return TypeModel(priors, measure(evidence))
+    return replace(model, vendor_smoothing=smoothing)
 
 
 def predict(model: TypeModel, raw: DataFrame) -> DataFrame:
@@ -93,78 +83,97 @@ def predict(model: TypeModel, raw: DataFrame) -> DataFrame:
         return raw.withColumns(
             {"predicted_type": no_label, "confidence": F.lit(None).cast("double"), "baseline_type": no_label}
         )
-    labels, favourite = list(model.priors), F.col("_vendor.favourite")
-    best_weight = F.array_max("weights")
-    best = F.array_position("weights", best_weight).cast("int")
-    all_weight = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return _with_weights(model, raw).select(
+    guessed = _with_weights(model, raw).withColumn("_guess", _guess(model, model.vendor_smoothing))
+    return guessed.select(
         *raw.columns,
-        F.coalesce(F.try_element_at(F.lit(labels), best), favourite).alias("predicted_type"),
-        (best_weight / all_weight).alias("confidence"),
-        F.coalesce(favourite, F.lit(labels[0])).alias("baseline_type"),
+        F.col("_guess.label").alias("predicted_type"),
+        F.col("_guess.confidence").alias("confidence"),
+        _guess(model, None)["label"].alias("baseline_type"),
     )
 
 
-def _trade(vendor: Column) -> Column:
-    """A vendor's first word tends to name its trade, which covers new vendors and misspelt ones."""
-    return F.lower(F.substring_index(F.trim(vendor), " ", 1))
-
-
 def _features() -> dict[str, Column]:
     cost_center = F.col("cost_center")
     return {
-        "trade": _trade(F.col("vendor")),
+        # A vendor's first word may name its trade, which covers new vendors and misspelt ones.
+        "trade": F.lower(F.substring_index(F.trim("vendor"), " ", 1)),
         "vendor": F.col("vendor"),
         "place": F.when(is_blank(cost_center), F.col("area_id")).otherwise(cost_center),
         "band": F.floor(2 * F.log1p(F.abs("amount"))).cast("string"),
     }
 
 
-def _label_counts(labelled: DataFrame, common_labels: list[str]) -> DataFrame:
-    """Per feature and value: its ``rows``, the ``votes`` for each common label, and its favourite label."""
-    label, count, features = F.col("expense_type"), F.col("count"), _features()
-    votes = F.array(*[F.sum(F.when(label == name, count).otherwise(0)) for name in common_labels])
+def _label_counts(labelled: DataFrame, validates: Column) -> DataFrame:
+    """Per feature, value and label: ``all_rows``, and the ``trial_rows`` among them that do not validate."""
+    features = _features()
     return (
         parse_money(labelled)
-        .select(label, *[value.alias(name) for name, value in features.items()])
-        .unpivot(label, list(features), "feature", "value")
-        .filter(F.isnotnull("value"))
-        .groupBy("feature", "value", label)
-        .count()
-        .groupBy("feature", "value")
-        .agg(
-            F.sum(count).alias("rows"),
-            votes.cast("array<bigint>").alias("votes"),
-            F.min_by(label, F.struct(-count, label)).alias("favourite"),
-            (F.max(count) / (F.sum(count) + 1)).alias("favourite_share"),
-        )
+        .withColumns({"label": F.col("expense_type"), "validates": validates, **features})
+        .unpivot(["label", "validates"], list(features), "feature", "value")
+        .groupBy("feature", "value", "label")
+        .agg(F.count("*").alias("all_rows"), F.count_if(~F.col("validates")).alias("trial_rows"))
     )
 
 
-def _shares(broader: Column) -> Column:
-    """The common labels' shares in a row of ``_label_counts``, drawn towards the ``broader`` ones."""
-    strength = F.coalesce(*[F.when(F.col("feature") == name, rows) for name, rows in _SMOOTHING.items()])
-    return F.zip_with("votes", broader, lambda votes, share: (votes + strength * share) / (F.col("rows") + strength))
+def _model_of(counts: DataFrame, counted: str) -> TypeModel:
+    counts = counts.withColumnRenamed(counted, "count").filter(F.col("count") > 0)
+    by_label = counts.filter(F.col("feature") == "band").groupBy("label").sum("count").collect()
+    all_rows = sum(rows for _, rows in by_label)
+    priors = {label: rows / all_rows for label, rows in sorted(by_label, key=lambda row: (-row[1], row[0]))}
+    tables = run_together(counts.sparkSession, *[partial(_evidence, counts, name, priors) for name in _features()])
+    return TypeModel(priors, dict(zip(_features(), tables)))
 
 
-def _with_weights(model: TypeModel, raw: DataFrame) -> DataFrame:
-    """Add ``weights``: one per common label, and a last one for the vendor's favourite if that is a rare label."""
-    rows = parse_money(raw)
-    for feature, value in _features().items():
-        rows = join_lookup(rows.withColumn("value", value), _evidence_of(model, feature), ["value"])
-
-    # An unseen value favours no label.
-    neutral = F.lit([1.0] * len(model.priors))
-    factors = {
-        "_shares": F.coalesce("_vendor.factors", "_trade.factors", F.lit(list(model.priors.values()))),
-        "_place_lifts": F.coalesce("_place.factors", neutral),
-        "_band_lifts": F.coalesce("_band.factors", neutral),
-    }
-    common = [reduce(mul, [F.get(name, index) for name in factors]) for index in range(len(model.priors))]
-    rare = F.when(~F.col("_vendor.favourite").isin(list(model.priors)), F.col("_vendor.favourite_share"))
-    return rows.withColumns(factors).withColumn("weights", F.array(*common, rare.otherwise(0.0)))
+def _evidence(counts: DataFrame, feature: str, priors: dict[str, float]) -> Measured:
+    label, count = F.col("label"), F.col("count")
+    figure = count if feature == "vendor" else 1 + count / (_SMOOTHING[feature] * _by_label(priors)[label])
+    evidence = F.struct(
+        F.sum(count).alias("rows"),
+        F.min_by(label, F.struct(-count, label)).alias("favourite"),
+        F.map_from_entries(F.collect_list(F.struct(label, figure))).alias("figures"),
+    )
+    known = counts.filter((F.col("feature") == feature) & F.isnotnull("value"))
+    return measure(known.groupBy(F.col("value").alias(f"_{feature}_value")).agg(evidence.alias(f"_{feature}")))
+
 
+def _best_smoothing(trial: TypeModel, validation: DataFrame) -> float | None:
+    if not trial.priors:
+        return None
+    hits = [F.count_if(_guess(trial, option)["label"] == F.col("expense_type")) for option in VENDOR_SMOOTHINGS]
+    scores = list(_with_weights(trial, validation).agg(*hits).first())
+    return VENDOR_SMOOTHINGS[scores.index(max(scores))]
 
-def _evidence_of(model: TypeModel, feature: str) -> Measured:
-    figures = F.struct("factors", "favourite", "favourite_share").alias(f"_{feature}")
-    return model.evidence.narrowed(lambda rows: rows.filter(F.col("feature") == feature).select("value", figures))
+
+def _with_weights(model: TypeModel, raw: DataFrame) -> DataFrame:
+    """Add ``_weights``: per label, the weight of the vendor's ``own`` rows and of one ``smoothing`` row."""
+    rows = parse_money(raw).withColumns({f"_{name}_value": value for name, value in _features().items()})
+    rows = join_lookups(rows, [(table, [f"_{name}_value"]) for name, table in model.evidence.items()])
+
+    def weights(label: Column, prior: Column) -> Column:
+        def figure(feature: str, unseen: int) -> Column:
+            return F.coalesce(F.try_element_at(f"_{feature}.figures", label), F.lit(unseen))
+
+        context = figure("place", 1) * figure("band", 1)
+        trade_rows = F.coalesce("_trade.rows", F.lit(0))
+        trade_share = prior * figure("trade", 1) * _SMOOTHING["trade"] / (trade_rows + _SMOOTHING["trade"])
+        own, smoothing = figure("vendor", 0) * context, trade_share * context
+        return F.struct(label.alias("label"), own.alias("own"), smoothing.alias("smoothing"))
+
+    return rows.withColumn("_weights", F.map_values(F.transform_values(_by_label(model.priors), weights)))
+
+
+def _guess(model: TypeModel, vendor_smoothing: float | None) -> Column:
+    """The ``label`` and ``confidence`` for a row of ``_with_weights``."""
+    if vendor_smoothing is None:
+        commonest, share = next(iter(model.priors.items()))
+        label = F.coalesce("_vendor.favourite", F.lit(commonest))
+        confidence = F.coalesce(F.try_element_at("_vendor.figures", label) / (F.col("_vendor.rows") + 1), F.lit(share))
+    else:
+        weights = F.transform("_weights", lambda weight: weight["own"] + vendor_smoothing * weight["smoothing"])
+        label = F.try_element_at("_weights.label", F.array_position(weights, F.array_max(weights)).cast("int"))
+        confidence = F.array_max(weights) / F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return F.struct(label.alias("label"), confidence.alias("confidence"))
+
+
+def _by_label(priors: dict[str, float]) -> Column:
+    return constant(priors, "map<string, double>")

@@ -6,7 +6,7 @@ against how well each reading fits the row's context.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import NUMERIC, to_month_first_date
@@ -14,14 +14,17 @@ from spendlens.functions.money import to_amount
 from spendlens.operators.cleaning import fill_labels, parse_dates, parse_money
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
+from spendlens.plans.ordering import number_along_key
 from spendlens.plans.shapes import stack, with_computed
-from spendlens.sources.scratch import materialize, measure
+from spendlens.sources.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
 
-# Ids rise with booking time, so this many consecutive ids were booked at about the same time.
-IDS_PER_BLOCK = 128
-_MIN_BLOCK_DATES = 5
+# Ids rise with booking time, so this many consecutive rows along them were booked at about the same time.
+ROWS_PER_BLOCK = 128
+
+# An id on more rows of a block than this is a placeholder, which says nothing about time.
+_MAX_ROWS_PER_ID = 8
 
 # 1.234,56 and 742,8 are hardly ever meant as read. 1.234 usually is: three decimals do occur.
 _DECIMAL_COMMA = r"^[\s$+-]*+(?:\d{1,3}(?:\.\d{3})++|\d++),\d\d?[\s$]*+\z"
@@ -45,7 +48,8 @@ def misread_dates(expenses: DataFrame) -> DataFrame:
     """Numeric dates that fit the dates of neighbouring ids far better when read month first.
 
     Unambiguous dates show how far an expense usually lies from its neighbours. Texts that are a date
-    only one way, such as 1/15/2024, show how often people write the month first.
+    only one way, such as 1/15/2024, show how often people write the month first. Only the order of
+    the ids matters, and a row with a placeholder id is judged against the whole ledger instead.
     """
     as_read, swapped = F.col("expense_date"), F.col("swapped")
     rows = materialize(
@@ -56,16 +60,19 @@ def misread_dates(expenses: DataFrame) -> DataFrame:
             as_read,
             swapped,
             F.coalesce(as_read != swapped, F.lit(False)).alias("ambiguous"),
-            F.expr(f"expense_id div {IDS_PER_BLOCK}").alias("block"),
         )
     )
-    dated = rows.filter(as_read.isNotNull())
-    blocks = measure(_booking_days(dated))
-    rows_by_lag = _rows_by_lag(join_lookup(dated.filter(~F.col("ambiguous")), blocks, ["block"], "inner"))
+    dated = materialize(_with_booking_day(rows.filter(as_read.isNotNull())))
+    booking_day = F.col("booked_about")
+    ledger_day = F.date_from_unix_date(F.lit(dated.agg(F.percentile_approx(F.unix_date(as_read), 0.5)).first()[0]))
+
+    def log_fit_ratio(usual_day: Column) -> Column:
+        rows_by_lag = _rows_by_lag(dated.filter(~F.col("ambiguous") & usual_day.isNotNull()), usual_day)
+        return _log_density(swapped, usual_day, rows_by_lag) - _log_density(as_read, usual_day, rows_by_lag)
 
-    log_odds = _month_first_log_odds(rows) + _log_density(swapped, rows_by_lag) - _log_density(as_read, rows_by_lag)
-    suspects = join_lookup(rows.filter("ambiguous"), blocks, ["block"], "inner")
-    return _findings(suspects, "date_raw", as_read, swapped, F.lit("month_first"), log_odds)
+    log_fit = F.when(booking_day.isNotNull(), log_fit_ratio(booking_day)).otherwise(log_fit_ratio(ledger_day))
+    log_odds = _month_first_log_odds(rows) + log_fit
+    return _findings(dated.filter("ambiguous"), "date_raw", as_read, swapped, F.lit("month_first"), log_odds)
 
 
 def misread_amounts(expenses: DataFrame) -> DataFrame:
@@ -90,17 +97,26 @@ def misread_amounts(expenses: DataFrame) -> DataFrame:
     return _findings(suspects, "amount_raw", as_read, meant, F.col("reason"), prior + log_fit(meant) - log_fit(as_read))
 
 
-def _booking_days(dated: DataFrame) -> DataFrame:
-    """The median date of each block of ids, as ``booked_about``."""
-    # A block of a single id is a placeholder, which says nothing about time.
-    telling = (F.count("*") >= _MIN_BLOCK_DATES) & (F.min("expense_id") < F.max("expense_id"))
-    median = F.percentile_approx("expense_date", 0.5)
-    return dated.groupBy("block").agg(median.alias("booked_about"), telling.alias("telling")).filter("telling")
+def _with_booking_day(dated: DataFrame) -> DataFrame:
+    """Add ``booked_about``: the median date of the row's block of neighbours by id; null for a placeholder id."""
+    row_count = dated.count()
+    ranked = number_along_key(dated, "expense_id", ["date_raw", "area_id"], "rank", row_count)
+    # The last block takes the remainder too, so that none is short of dates.
+    block = F.least(F.expr(f"(rank - 1) div {ROWS_PER_BLOCK}"), F.lit(row_count // ROWS_PER_BLOCK - 1))
+    tells_time = F.count("*").over(Window.partitionBy("block", "expense_id")) <= _MAX_ROWS_PER_ID
+    median = F.percentile_approx(F.when(F.col("tells_time"), F.col("expense_date")), 0.5)
+    return (
+        ranked.withColumn("block", block)
+        .repartition("block")
+        .withColumn("tells_time", tells_time)
+        .withColumn("booked_about", F.when(F.col("tells_time"), median.over(Window.partitionBy("block"))))
+        .select(*dated.columns, "booked_about")
+    )
 
 
-def _rows_by_lag(certain: DataFrame) -> Column:
+def _rows_by_lag(certain: DataFrame, usual_day: Column) -> Column:
     """A map from ``_lag_band`` to its number of rows. The bands double, so there are fewer than fifty."""
-    bands = certain.groupBy(_lag_band(F.col("expense_date"))).count().collect()
+    bands = certain.groupBy(_lag_band(F.col("expense_date"), usual_day)).count().collect()
     return F.create_map(*[F.lit(part) for band in bands for part in band]).cast("map<int,bigint>")
 
 
@@ -114,16 +130,16 @@ def _month_first_log_odds(rows: DataFrame) -> float:
     return math.log((month_first + 1) / (day_first + 2))
 
 
-def _log_density(day: Column, rows_by_lag: Column) -> Column:
-    """The log of how many unambiguous rows per day lie as far from their neighbours as ``day`` does."""
-    band = _lag_band(day)
+def _log_density(day: Column, usual_day: Column, rows_by_lag: Column) -> Column:
+    """The log of how many unambiguous rows per day lie as far from the usual day as ``day`` does."""
+    band = _lag_band(day, usual_day)
     log_days_in_band = F.greatest(F.abs(band) - 1, F.lit(0)) * math.log(2)
     return F.log1p(F.coalesce(rows_by_lag[band], F.lit(0))) - log_days_in_band
 
 
-def _lag_band(day: Column) -> Column:
-    """0 for the block's own day, then 1, 2-3, 4-7 and so on days away; negative for earlier."""
-    lag = F.datediff(day, "booked_about")
+def _lag_band(day: Column, usual_day: Column) -> Column:
+    """0 for the usual day itself, then 1, 2-3, 4-7 and so on days away; negative for earlier."""
+    lag = F.datediff(day, usual_day)
     return (F.signum(lag) * F.ceil(F.log2(1 + F.abs(lag)))).cast("int")
 
 

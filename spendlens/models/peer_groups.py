@@ -1,80 +1,87 @@
 """Group areas that spend on similar things, by k-means over each area's mix of expense types.
 
-MLlib finds the groups on vectors of bounded length. Every area is then measured against every group's
-mean over all types, by joins, and areas move to a nearer group until next to none would.
+MLlib finds the groups on sparse vectors with an axis for every type, and the tightest of several
+starts is kept. Every area is then measured against every group's exact mean, by joins, and areas
+move to a nearer group until next to none would.
 """
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlens.operators.integrity import catalog_ids
+from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
+from spendlens.plans.ordering import number_rows
 from spendlens.sources.scratch import Measured, materialize, measure
 
 PEER_GROUPS = 6
-
-# For MLlib this many of the commonest types get an axis each. Rarer ones are hashed onto the same axes.
-MAX_TYPE_AXES = 256
+STARTS = 8
 
 # The groups are settled once no more than this share of the areas is nearer to another group's mean.
 _SETTLED_SHARE = 0.005
 _ROUNDING_NOISE = 1e-7
 
 _MAX_STEPS = 300
-_SEEDS = range(5)
-_MEMBER = ["area_id", "row_count", "peer_group"]
+_MEMBER = ["area_id", "row_count", "mix_hash", "peer_group"]
 
 
 def area_peer_groups(expenses: DataFrame, areas: DataFrame, k: int = PEER_GROUPS) -> tuple[DataFrame, DataFrame]:
-    """Each spending catalog area with its group and its distance to the group's mean mix, and those mixes."""
+    """Each spending catalog area with its group and its distance to the group's mean mix, and those mixes.
+
+    All ``k`` groups are used if there are that many different mixes.
+    """
     counts = materialize(
         expenses.groupBy("area_id", "expense_type").count().join(catalog_ids(areas), "area_id", "left_semi")
     )
-    members = measure(_first_groups(materialize(_mix_vectors(counts)), k).select(_MEMBER))
+    mixes = materialize(_mix_vectors(counts))
+    k = min(k, mixes.select("mix_hash").distinct().count())
+    members = measure(_first_groups(mixes, k).select(_MEMBER))
     while True:
         shares = join_lookup(counts, members, ["area_id"]).withColumn("share", F.col("count") / F.col("row_count"))
         mean_mixes = materialize(_mean_mixes(shares, members))
         placed = measure(_with_distances(shares, mean_mixes))
-        movers = placed.frame.filter(F.col("nearest_group") != F.col("peer_group")).count()
-        if movers <= _SETTLED_SHARE * placed.row_count:
-            return placed.frame.drop("nearest_group"), mean_mixes
-        members = placed.narrowed(lambda rows: rows.withColumn("peer_group", F.col("nearest_group")).select(_MEMBER))
+        group, nearest = F.col("peer_group"), F.col("nearest_group")
+        movers, used, worst_fit = placed.frame.agg(
+            F.count_if(nearest != group), F.collect_set(group), F.max_by("mix_hash", "distance")
+        ).first()
+        if unused := set(range(k)) - set(used):
+            next_group = F.when(F.col("mix_hash") == worst_fit, min(unused)).otherwise(group)
+        elif movers > _SETTLED_SHARE * placed.row_count:
+            next_group = nearest
+        else:
+            return placed.frame.drop("mix_hash", "nearest_group"), mean_mixes
+        members = placed.narrowed(lambda rows: rows.withColumn("peer_group", next_group).select(_MEMBER))
 
 
 def _mix_vectors(counts: DataFrame) -> DataFrame:
-    """Per area: its ``row_count`` and its ``mix``, the share of those rows on each axis."""
-    by_type = counts.groupBy("expense_type").agg(F.sum("count").alias("rows"))
-    axes = [row.expense_type for row in by_type.orderBy(F.desc("rows"), "expense_type").take(MAX_TYPE_AXES)]
-    own_axis = F.nullif(F.array_position(F.lit(axes).cast("array<string>"), F.col("expense_type")), F.lit(0)) - 1
-    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("expense_type"), F.lit(MAX_TYPE_AXES))).cast("int")
-    rows_by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "rows")))
-    mix = F.transform(
-        F.sequence(F.lit(0), F.lit(len(axes) - 1)),
-        lambda index: F.coalesce(F.col("rows_by_axis")[index], F.lit(0)) / F.col("row_count"),
-    )
+    """Per area: its ``row_count``, the share of each type in those rows as ``features``, and their ``mix_hash``."""
+    axes = measure(number_rows(counts.select("expense_type").distinct(), ["expense_type"], "axis", first=0))
+    shares = F.transform("used.count", lambda rows: rows / F.col("row_count"))
+    # SQL has no constructor for a sparse vector, but can read one from the JSON of its fields.
+    fields = {"type": F.lit(0), "size": F.lit(axes.row_count), "indices": F.col("used.axis"), "values": shares}
+    as_json = F.to_json(F.array(F.struct(*[value.alias(name) for name, value in fields.items()])))
+    vector = F.from_json(as_json, T.ArrayType(VectorUDT()))[0]
     return (
-        counts.groupBy("area_id", axis.alias("axis"))
-        .agg(F.sum("count").alias("rows"))
+        join_lookup(counts, axes, ["expense_type"])
         .groupBy("area_id")
-        .agg(F.sum("rows").alias("row_count"), rows_by_axis.alias("rows_by_axis"))
-        .select("area_id", "row_count", mix.alias("mix"))
+        .agg(F.sum("count").alias("row_count"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("used"))
+        .select("area_id", "row_count", vector.alias("features"), F.xxhash64(as_json).alias("mix_hash"))
     )
 
 
 def _first_groups(mixes: DataFrame, k: int) -> DataFrame:
-    """Run k-means to convergence, starting afresh in the rare case that it leaves a group empty."""
-    # MLlib fails unless it finds k different starting centers. Each of its starting steps adds at least one.
-    k = min(k, mixes.select(F.xxhash64("mix")).distinct().count())
+    """Run k-means to convergence from several starts side by side, and keep the least squared distances."""
     if k < 2:
         return mixes.withColumn("peer_group", F.lit(0))
-    points = mixes.withColumn("features", array_to_vector("mix"))
-    for seed in _SEEDS:
-        model = KMeans(k=k, initSteps=k, maxIter=_MAX_STEPS, seed=seed, predictionCol="peer_group").fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points)
+    # MLlib fails unless it finds k different starting centers. Each of its starting steps adds at least one.
+    starts = [KMeans(k=k, initSteps=k, maxIter=_MAX_STEPS, seed=n, predictionCol="peer_group") for n in range(STARTS)]
+    models = run_together(mixes.sparkSession, *[partial(start.fit, mixes) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(mixes)
 
 
 def _mean_mixes(shares: DataFrame, members: Measured) -> DataFrame:

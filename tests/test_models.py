@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.models import expense_types, misreads, peer_groups, unusual, year_end
 from spendlens.operators.cleaning import clean_values, fill_labels
+from spendlens.operators.duplicates import duplicate_clusters
 from spendlens.queries.data import Data
 from spendlens.schemas import AREAS, BUDGET, EXPENSES_RAW
 from tests.support import area, bag, budget_row, expense, frame
@@ -52,6 +53,41 @@ def test_rare_types_are_predicted_for_the_vendors_that_use_them(spark):
     assert predictions.filter("row_role = 'unlabelled'").first().predicted_type.startswith("T")
 
 
+def ledger_of(spark, rows: int, **columns: str):
+    """A made-up ledger whose columns are constant, but for the given SQL over ``id``."""
+    values = {name: F.lit(value) for name, value in expense().items()} | {"expense_id": F.col("id")}
+    return spark.range(rows).withColumns(values | {name: F.expr(sql) for name, sql in columns.items()}).drop("id")
+
+
+def test_every_one_of_many_types_can_win_on_its_cost_center(spark):
+    ledger = ledger_of(
+        spark, 8000, vendor="string(NULL)", cost_center="'C' || id div 10 % 40", expense_type="'T' || id div 10 % 40"
+    )
+    assert expense_types.holdout_accuracy(expense_types.classify_expenses(ledger)).first().accuracy == 1
+
+
+def test_small_vendors_are_believed_when_their_first_word_says_nothing(spark):
+    kind = "'T' || if(id div 10 % 10 < 6, 0, id div 10 % 10)"
+    ledger = ledger_of(spark, 30_000, vendor="'Grupo ' || id div 10", expense_type=kind)
+    assert expense_types.holdout_accuracy(expense_types.classify_expenses(ledger)).first() == (6000, 1.0, 1.0)
+
+
+@pytest.mark.parametrize(
+    "result_of",
+    [
+        lambda data: expense_types.classify_expenses(data.expenses_raw),
+        lambda data: unusual.score_unusual_expenses(data.expenses),
+        lambda data: duplicate_clusters(data.expenses_raw),
+    ],
+    ids=["types", "audit scores", "clusters"],
+)
+def test_results_are_the_same_when_no_lookup_can_be_broadcast(request, spark, data_root, result_of):
+    small = Data(spark, str(data_root / "sf0.001"))
+    broadcast = bag(result_of(small))
+    request.getfixturevalue("no_broadcasts")
+    assert bag(result_of(small)) == broadcast
+
+
 def test_the_forecast_beats_repeating_the_third_quarter_without_seeing_the_fourth(data):
     forecasts = year_end.forecast_fourth_quarter(data.expenses, data.budget)
     error = year_end.forecast_error(forecasts).first()
@@ -101,9 +137,7 @@ def test_year_end_models_cope_with_a_single_expense(spark):
     assert year_end.predict_overspend_risk(expenses, budget).collect() == [("A01", 50, 0, False, 0.0)]
 
 
-@pytest.mark.parametrize("axes", [peer_groups.MAX_TYPE_AXES, 8], ids=["an axis per type", "more types than axes"])
-def test_areas_lie_nearest_to_the_mean_of_their_own_peer_group(data, monkeypatch, axes):
-    monkeypatch.setattr(peer_groups, "MAX_TYPE_AXES", axes)
+def test_areas_lie_nearest_to_the_mean_of_their_own_peer_group(data):
     expenses = fill_labels(data.expenses_raw)
     members, mean_mixes = peer_groups.area_peer_groups(expenses, data.areas)
     members = members.toArrow().to_pandas().set_index("area_id")
@@ -121,6 +155,17 @@ def test_areas_lie_nearest_to_the_mean_of_their_own_peer_group(data, monkeypatch
         assert (size, share) == ((members.peer_group == group).sum(), pytest.approx(means.at[group, expense_type]))
 
 
+@pytest.mark.parametrize("poor_start", [False, True], ids=["k-means", "all in one group"])
+def test_six_planted_groups_over_600_types_are_recovered(spark, monkeypatch, poor_start):
+    if poor_start:
+        monkeypatch.setattr(peer_groups, "_first_groups", lambda mixes, k: mixes.withColumn("peer_group", F.lit(0)))
+    ledger = ledger_of(spark, 30_000, area_id="string(id % 300)", expense_type="id % 6 || '-' || pmod(hash(id), 100)")
+    members, _ = peer_groups.area_peer_groups(ledger, ledger.select("area_id").distinct())
+    groups = bag(members.select("peer_group", F.col("area_id").cast("int") % 6))
+    assert {group for group, _ in groups} == set(range(6))
+    assert poor_start or list(groups.values()) == [50] * 6
+
+
 def test_equal_mixes_share_a_group_even_with_fewer_mixes_than_groups(spark):
     spending = {"A": "xy", "B": "xxyy", "C": "z"}
     rows = [expense(area_id=area_id, expense_type=kind) for area_id, kinds in spending.items() for kind in kinds]
@@ -179,3 +224,19 @@ def test_planted_misreadings_are_found_and_corrected(spark):
     right = found.items() & meant.items()
     assert len(right) >= 0.95 * len(found) and len(right) >= 0.9 * len(meant)
     assert all(column == "date_raw" for (_, column), _ in found.items() ^ meant.items())
+
+
+def test_misreadings_depend_on_the_order_of_the_ids_but_not_their_spacing(data):
+    def spaced(rows):
+        return rows.withColumn("expense_id", F.col("expense_id") * 100)
+
+    findings = misreads.detect_misread_values(data.expenses_raw)
+    assert findings.filter("reason = 'month_first'").count() > 20
+    assert bag(misreads.detect_misread_values(spaced(data.expenses_raw))) == bag(spaced(findings))
+
+
+def test_a_placeholder_id_is_judged_against_the_whole_ledger(spark):
+    march = [expense(1 + n, f"2024-03-{1 + n // 50:02d}") for n in range(1500)]
+    unnumbered = [expense(0, date_raw) for date_raw in ["3/11/2024", "11/3/2024", "3/25/2024", *["25/3/2024"] * 200]]
+    findings = misreads.detect_misread_values(frame(spark, EXPENSES_RAW, march + unnumbered))
+    assert bag(findings.select("raw_value", "proposed_value")) == bag([("3/11/2024", "2024-03-11")])
