@@ -4,23 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import count_sum
-from spendlens.operators.cleaning import type_values
+from spendlens.operators.cleaning import parse_dates, parse_money
 from spendlens.operators.duplicates import duplicate_keys, duplicate_rows
 from spendlens.operators.integrity import orphan_keys
 from spendlens.operators.periods import require_present, twelve_months
 from spendlens.operators.quality import defect_rules, rule_counts
 from spendlens.operators.reconciliation import reconciliation_bridge
 from spendlens.plans.shapes import side_by_side
-from spendlens.schemas import AREA_MONTH, AREAS
+from spendlens.schemas import AREA_MONTH, AREAS, MONEY
 
 # Each check, and what counts as one failure of it.
 CHECKS = {
+    "amounts_present": "an expense without any amount text",
     "amounts_convert": "an amount text that gives no amount",
     "dates_convert": "an expense without a readable date",
     "no_negative_amounts": "an amount below zero",
     "no_repeated_expenses": "a further row with the content of another",
     "expense_ids_unique": "a further row with the id of another",
     "area_ids_unique": "a further catalog row of an area",
+    "budget_keys_present": "a budget row without an area or without a month",
+    "budget_months_valid": "a budget row whose month is not 1 to 12",
+    "budget_amounts_present": "a budget row without an amount",
     "budget_months_unique": "a further budget row of an area and month",
     "budget_areas_known": "a budget row of an area that the catalog lacks",
     "budget_complete": "a month that a catalog area has no budget row for",
@@ -39,12 +43,12 @@ def audit_checklist(raw: DataFrame, budget: DataFrame, areas: DataFrame) -> Data
 def _ledger_checks(raw: DataFrame) -> list[DataFrame]:
     defects = defect_rules()
     rules = {
+        "amounts_present": F.isnull("amount_raw"),
         "amounts_convert": defects["failed_count"],
-        "dates_convert": defects["unparsed_count"],
         "no_negative_amounts": defects["negative_count"],
     }
     return [
-        type_values(raw).agg(*rule_counts(rules)),
+        parse_money(raw).agg(*rule_counts(rules)),
         _surplus(duplicate_rows(raw), "no_repeated_expenses"),
         _surplus(duplicate_keys(raw), "expense_ids_unique"),
     ]
@@ -53,18 +57,27 @@ def _ledger_checks(raw: DataFrame) -> list[DataFrame]:
 def _budget_checks(budget: DataFrame, areas: DataFrame) -> list[DataFrame]:
     expected_months = twelve_months(areas.select("area_id").distinct())
     missing_months = expected_months.join(budget.select(AREA_MONTH).distinct(), AREA_MONTH, "left_anti")
+    rules = {
+        "budget_keys_present": F.isnull("area_id") | F.isnull("month_num"),
+        "budget_months_valid": ~F.col("month_num").between(1, 12),
+        "budget_amounts_present": F.isnull("budget_amount"),
+    }
+    further_currencies = F.greatest(F.count_distinct(F.upper("currency")) - 1, F.lit(0))
     return [
         _surplus(duplicate_keys(areas, AREAS.key), "area_ids_unique"),
         _surplus(duplicate_keys(require_present(budget, AREA_MONTH), AREA_MONTH), "budget_months_unique"),
         orphan_keys(budget, areas).agg(count_sum("row_count").alias("budget_areas_known")),
         missing_months.agg(F.count("*").alias("budget_complete")),
-        budget.agg(F.greatest(F.count_distinct("currency") - 1, F.lit(0)).alias("one_currency")),
+        budget.agg(*rule_counts(rules), further_currencies.alias("one_currency")),
     ]
 
 
 def _report_checks(raw: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
     bucket, rows = F.col("bucket"), F.col("row_count")
-    return reconciliation_bridge(type_values(raw), budget, areas).agg(
+    # Only rows are counted here, so the amounts need no second parse.
+    dated = parse_dates(raw).withColumn("amount", F.lit(None).cast(MONEY))
+    return reconciliation_bridge(dated, budget, areas).agg(
+        count_sum(F.when(bucket == "undated", rows)).alias("dates_convert"),
         count_sum(F.when(bucket.isin("no_area", "unknown_area", "no_budget"), rows)).alias("report_loses_nothing"),
         count_sum(F.when(bucket == "catalog_repeats", rows)).alias("report_repeats_nothing"),
     )

@@ -154,6 +154,22 @@ def test_the_checklist_counts_each_kind_of_failure(raw, budget, areas):
     }
 
 
+def test_the_checklist_fails_on_missing_values_but_not_on_a_lower_case_currency(spark):
+    year = [budget_row("A01", month, None) for month in range(1, 13)]
+    strays = [budget_row("A01", 13, 5, currency="mxn"), budget_row(None, 1, 5), budget_row("A01", None, 5)]
+    checklist = audit_checklist(
+        frame(spark, schemas.EXPENSES_RAW, [expense(amount_raw=None)]),
+        frame(spark, schemas.BUDGET, year + strays),
+        frame(spark, schemas.AREAS, [area("A01")]),
+    )
+    assert {check.check_name: check.failures for check in checklist.collect() if not check.passed} == {
+        "amounts_present": 1,
+        "budget_amounts_present": 12,
+        "budget_months_valid": 1,
+        "budget_keys_present": 2,
+    }
+
+
 def test_cleaning_trades_missing_labels_for_placeholders_and_bad_text_for_nulls(raw):
     assert {row.column_name: row[1:] for row in profiling.cleaning_effect(raw).collect()} == {
         "date_raw": (0, 3, 12, 9),
