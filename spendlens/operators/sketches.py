@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from spendlens.functions.money import count_sum
 from spendlens.operators.periods import require_present, with_period
-from spendlens.schemas import AREA_MONTH
+from spendlens.schemas import AREA_MONTH, MONEY
 
 IDENTIFYING_COLUMNS = ("expense_id", "area_id", "expense_type", "vendor", "approver")
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -17,39 +18,47 @@ AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _LEDGER_SKETCH_BITS = 14
 _MONTH_SKETCH_BITS = 13
 
-# Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# The size of a KLL quantile sketch. It is exact up to this many amounts; beyond, ranks are off by about 0.02%.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 # Vendor counts are off by less than 3.5 in this many rows.
 _VENDORS_TRACKED = 10_000
 
-# One task merges the summaries of all the others, so a scan is done in at most this many tasks.
-MAX_SCAN_TASKS = 8_192
+# The summaries of a scan's tasks are merged in this many groups first, so that no one task merges them all.
+_MERGE_GROUPS = 256
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] = IDENTIFYING_COLUMNS) -> DataFrame:
     """Per column: its exact number of values and an estimate of how many differ."""
+    summaries = [
+        F.struct(F.count(name).alias("rows"), _sketch(name, _LEDGER_SKETCH_BITS).alias("sketch")).alias(name)
+        for name in cols
+    ]
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_count"),
-            F.theta_sketch_estimate(_sketch(name, _LEDGER_SKETCH_BITS)).alias("approx_distinct"),
+            count_sum(f"{name}.rows").alias("non_null_count"),
+            F.theta_sketch_estimate(F.theta_union_agg(f"{name}.sketch", _LEDGER_SKETCH_BITS)).alias("approx_distinct"),
         )
         for name in cols
     ]
-    return df.coalesce(MAX_SCAN_TASKS).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return _in_merge_groups(df).agg(*summaries).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def approx_amount_quantiles(expenses: DataFrame) -> DataFrame:
     """Median and upper quantiles of the amounts per expense type and, under a null type, overall."""
-    estimates = F.percentile_approx("amount", list(AMOUNT_QUANTILES.values()), _QUANTILE_ACCURACY)
+    cents = (F.col("amount") * 100).cast("long")
+
+    def quantile(rank: float) -> Column:
+        return (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(15,0)") / 100).cast(MONEY)
+
     return (
-        require_present(expenses, ["amount"])
-        .coalesce(MAX_SCAN_TASKS)
+        _in_merge_groups(require_present(expenses, ["amount"]), "expense_type")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .rollup("expense_type")
-        .agg(F.count("*").alias("amount_count"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(AMOUNT_QUANTILES)})
-        .drop("estimates")
+        .agg(F.sum("rows").alias("amount_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+        .withColumns({name: quantile(rank) for name, rank in AMOUNT_QUANTILES.items()})
+        .drop("sketch")
     )
 
 
@@ -58,11 +67,14 @@ def approx_frequent_vendors(expenses: DataFrame, min_share: float = 0.005) -> Da
     threshold = min_share - 3.5 / _VENDORS_TRACKED
     if threshold * _VENDORS_TRACKED < 1:
         raise ValueError(f"a share of {min_share} is within the error of the estimate")
-    leaders = F.expr(f"approx_top_k(vendor, {math.ceil(1 / threshold)}, {_VENDORS_TRACKED})")
+    merged = f"approx_top_k_combine(sketch, {_VENDORS_TRACKED})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / threshold)})")
     return (
-        require_present(expenses, ["vendor"])
-        .coalesce(MAX_SCAN_TASKS)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        _in_merge_groups(require_present(expenses, ["vendor"]))
+        .agg(F.expr(f"approx_top_k_accumulate(vendor, {_VENDORS_TRACKED}) AS sketch"), F.count("*").alias("rows"))
+        # Grouping by a constant gives no row, rather than an unreadable empty sketch, when there is no vendor.
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
         .select(F.inline("leaders").alias("vendor", "approx_rows"), "total_rows")
         .filter(F.col("approx_rows") >= F.col("total_rows") * threshold)
     )
@@ -88,6 +100,10 @@ def vendor_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _in_merge_groups(df: DataFrame, *keys: str) -> GroupedData:
+    return df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group", *keys)
+
+
 def _sketch(col: str, bits: int) -> Column:
     # Values are hashed first because the sketch would skip empty text, which is a value here.
     return F.theta_sketch_agg(F.when(F.isnotnull(col), F.xxhash64(col)), bits)

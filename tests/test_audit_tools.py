@@ -135,6 +135,16 @@ def test_quantile_estimates_of_tiny_negative_and_missing_amounts(spark):
     assert bag(found) == bag([("one", 1, *[Decimal("-0.01")] * 3), ("", 10, *upper), (None, 11, *upper)])
 
 
+def test_summaries_of_many_tasks_merge_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGE_GROUPS", 3)
+    rows = spark.range(0, 1_000_000, numPartitions=12).selectExpr(
+        "'T' AS expense_type", "CAST(id AS DECIMAL(15, 2)) AS amount", "string(least(id % 100000, 50000)) AS vendor"
+    )
+    for row in sketches.approx_amount_quantiles(rows).collect():
+        assert [float(value) for value in row[1:]] == pytest.approx([1e6, 5e5, 9e5, 9.9e5], abs=500)
+    assert sketches.approx_frequent_vendors(rows).collect() == [("50000", pytest.approx(5e5, abs=1000), 10**6)]
+
+
 def test_frequent_vendors_stand_out_from_more_than_can_be_tracked(spark):
     vendor = """CASE WHEN id % 3 = 0 THEN 'a third' WHEN id % 300 IN (1, 2) AND id < 225000 THEN ''
         WHEN id % 300 = 4 THEN 'too rare' ELSE string(id) END AS vendor"""
