@@ -2,10 +2,10 @@
 
 Deliveries count in the order in which they were sent, not that in which they arrive, so a late one
 can move or cancel an alert. Holding a month's deliveries in one state entry would not survive a busy
-area. They go to a journal table instead, and each area-month keeps only its total and its alert.
+area. They go to a journal instead, and each area-month keeps only its total and its alert.
 
-A batch changes nothing that was sent before its earliest delivery. So it replays the journal from
-there on only, and its cost follows how late deliveries come, not how long the stream has run.
+The journal has a folder for each month and bucket of areas, and a batch opens only those it touches.
+It changes nothing that was sent before its earliest delivery, so it replays them from there on only.
 """
 
 from pyspark.sql import DataFrame
@@ -16,17 +16,23 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlens.functions.money import or_zero, total
 from spendlens.operators.budget import approved_amounts
 from spendlens.operators.periods import actuals_by_period
+from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.ordering import running_sum
 from spendlens.plans.shapes import stack
 from spendlens.schemas import AREA_MONTH, TOTAL
+from spendlens.sources.folders import Folder
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import Measured, cached, measure
 from spendlens.streaming.feed import monthly_deliveries
 from spendlens.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, UpsertTable, start_batches
 
 BUDGET_ALERTS = "budget_alerts"
-JOURNAL = f"{BUDGET_ALERTS}_deliveries"
+JOURNAL = f"_{BUDGET_ALERTS}_journal"
+
+# Part of the journal's layout, so it cannot change once a stream has run.
+_AREA_BUCKETS = 8
+_JOURNAL_FOLDER = ["month_num", "area_bucket"]
 
 _MONTH = [*AREA_MONTH, "month_budget", "month_total"]
 _ALERT_COLUMNS = """area_id string, month_num int, month_budget decimal(25,2), month_total decimal(25,2),
@@ -51,12 +57,16 @@ def budget_alerts(
         hidden=["month_total"],
     )
 
+    journal = namespace.root / JOURNAL
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            namespace.append(JOURNAL, arrived)
-            months = measure(_touched_months(arrived, within_budget, alerts.before(batch_id)))
+        with cached(batch.withColumn("area_bucket", F.pmod(F.hash("area_id"), F.lit(_AREA_BUCKETS)))) as arrived:
+            _, added = run_together(
+                namespace.spark, lambda: _append_to(journal, arrived), lambda: measure(_added_by_month(arrived))
+            )
+        months = measure(_touched_months(added.frame, within_budget, alerts.before(batch_id, added)))
         if months.row_count:
-            alerts.upsert(_first_crossings(months, namespace.table(JOURNAL)), batch_id)
+            alerts.upsert(_first_crossings(months, _journal_of(months.frame, journal, arrived.schema)), batch_id)
 
     # Parquet can skip old journal files by a whole number, but not by Spark's default timestamp.
     deliveries = monthly_deliveries(feed).withColumn("sent_micros", F.unix_micros("sent_at")).drop("sent_at")
@@ -72,15 +82,31 @@ def _months_within_budget(expenses: DataFrame, budget: DataFrame) -> DataFrame:
     )
 
 
-def _touched_months(arrived: DataFrame, within_budget: DataFrame, earlier: DataFrame) -> DataFrame:
+def _append_to(journal: Folder, arrived: DataFrame) -> None:
+    arrived.hint("rebalance", *_JOURNAL_FOLDER).write.mode("append").partitionBy(_JOURNAL_FOLDER).parquet(journal.uri)
+
+
+def _journal_of(months: DataFrame, journal: Folder, schema: T.StructType) -> DataFrame:
+    """The journal's folders that hold these area-months. The others are not even listed."""
+    touched = months.select(_JOURNAL_FOLDER).distinct().collect()
+    folders = [f"{journal.uri}/month_num={month}/area_bucket={bucket}" for month, bucket in touched]
+    return journal.spark.read.schema(schema).option("basePath", journal.uri).parquet(*folders)
+
+
+def _added_by_month(arrived: DataFrame) -> DataFrame:
+    by_month = arrived.groupBy("area_id", *_JOURNAL_FOLDER)
+    return by_month.agg(total("amount").alias("added"), F.min("sent_micros").alias("since"))
+
+
+def _touched_months(added: DataFrame, within_budget: DataFrame, earlier: DataFrame) -> DataFrame:
     """A batch's area-months: the new total, ``since`` when to replay, and an older alert that is still ``standing``."""
-    added = arrived.groupBy(AREA_MONTH).agg(total("amount").alias("added"), F.min("sent_micros").alias("since"))
     alert = F.struct("sent_at", "delivery_id", "running_total")
     return (
         within_budget.join(added, AREA_MONTH)
         .join(earlier.drop("month_budget"), AREA_MONTH, "left")
         .withColumn("month_total", (F.coalesce("month_total", "opening") + F.col("added")).cast(TOTAL))
-        .select(*_MONTH, "since", F.when(F.unix_micros("sent_at") < F.col("since"), alert).alias("standing"))
+        .withColumn("standing", F.when(F.unix_micros("sent_at") < F.col("since"), alert))
+        .select(*_MONTH, "area_bucket", "since", "standing")
     )
 
 

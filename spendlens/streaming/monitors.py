@@ -2,27 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.dates import quarter_end, utc_date
-from spendlens.functions.money import total_or_zero
+from spendlens.functions.money import count_sum, total_or_zero
 from spendlens.operators.cleaning import type_values
 from spendlens.operators.quality import defect_rules, rule_counts
-from spendlens.plans.lookups import join_lookup
+from spendlens.plans.shapes import stack
 from spendlens.sources.namespace import Namespace
-from spendlens.sources.scratch import measure
 from spendlens.streaming.feed import first_deliveries, typed_deliveries
-from spendlens.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, UpsertTable, start_batches, start_upserts
+from spendlens.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, opening_stream, start_upserts
 
 QUALITY_WINDOWS = "quality_windows"
 LATE_POSTINGS = "late_postings"
 REUSED_IDS = "reused_ids"
 
-_REUSED_ID_COLUMNS = (
-    "expense_id bigint, deliveries bigint, ledger_rows bigint, first_sent_at timestamp, last_sent_at timestamp"
-)
-
 
 def quality_windows(
     namespace: Namespace, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP, days: int = 7
@@ -59,24 +53,20 @@ def late_postings(namespace: Namespace, feed: DataFrame, trigger: Trigger = UNTI
 def reused_ids(
     namespace: Namespace, feed: DataFrame, ledger: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the arriving expense ids that the ledger or another delivery also uses in ``REUSED_IDS``."""
-    uses = (
-        first_deliveries(feed, "expense_id", "sent_at")
+    """Keep the arriving expense ids that the ledger or another delivery also uses in ``REUSED_IDS``.
+
+    The ledger's ids are counted into the stream's state when it first runs. Later batches touch only their own ids.
+    """
+    in_ledger = opening_stream(namespace, f"{REUSED_IDS}_opening", ledger.groupBy("expense_id").count())
+    reused = (
+        stack(in_ledger, first_deliveries(feed, "expense_id", "sent_at"))
         .groupBy("expense_id")
         .agg(
-            F.count("*").alias("deliveries"),
+            F.count("delivery_id").alias("deliveries"),
+            count_sum("count").alias("ledger_rows"),
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
         )
+        .filter((F.col("deliveries") > 0) & (F.col("deliveries") + F.col("ledger_rows") > 1))
     )
-    table = UpsertTable(namespace, REUSED_IDS, T.StructType.fromDDL(_REUSED_ID_COLUMNS), ["expense_id"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        changed = measure(batch)
-        # The ledger is narrowed to this batch's ids before counting, so it is scanned but not shuffled.
-        in_ledger = join_lookup(ledger.select("expense_id"), changed, ["expense_id"], "left_semi")
-        counted = changed.frame.join(in_ledger.groupBy("expense_id").count(), "expense_id", "left")
-        counted = counted.fillna({"count": 0}).withColumnRenamed("count", "ledger_rows")
-        table.upsert(counted.filter(F.col("deliveries") + F.col("ledger_rows") > 1), batch_id)
-
-    return start_batches(namespace, REUSED_IDS, uses, update, trigger)
+    return start_upserts(namespace, REUSED_IDS, reused, ["expense_id"], trigger)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spendlens.plans.lookups import join_lookup
 from spendlens.sources.namespace import Namespace
-from spendlens.sources.scratch import scratch_scope
+from spendlens.sources.scratch import Measured, scratch_scope
 
 # Keyword arguments of ``DataStreamWriter.trigger``, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
@@ -91,7 +92,8 @@ class UpsertTable:
         self._keys = keys
         namespace.create(self._changes, T.StructType([*schema, T.StructField("batch_id", T.LongType())]))
         shown = ", ".join(column for column in schema.names if column not in hidden)
-        namespace.publish_view(name, f"SELECT {shown} FROM ({self._latest_sql()}) WHERE {visible}")
+        latest = self._latest_sql(namespace.qualified(self._changes))
+        namespace.publish_view(name, f"SELECT {shown} FROM ({latest}) WHERE {visible}")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. Now and then the rows that earlier batches superseded are dropped first."""
@@ -99,17 +101,17 @@ class UpsertTable:
             self._namespace.replace(self._changes, self.before(batch_id))
         self._namespace.append(self._changes, rows.withColumn("batch_id", F.lit(batch_id)))
 
-    def before(self, batch_id: int) -> DataFrame:
-        """Every key's row as a batch finds it, also when that batch is being repeated."""
-        return self._namespace.spark.sql(self._latest_sql(f"batch_id < {batch_id}"))
+    def before(self, batch_id: int, keys: Measured | None = None) -> DataFrame:
+        """The row of every key, or of the given ones, as a batch finds it, also when that batch is being repeated."""
+        changes = self._namespace.table(self._changes).filter(F.col("batch_id") < batch_id)
+        if keys:
+            changes = join_lookup(changes, keys, self._keys, "left_semi")
+        return self._namespace.spark.sql(self._latest_sql("{changes}"), changes=changes)
 
-    def _latest_sql(self, condition: str = "true") -> str:
+    def _latest_sql(self, changes: str) -> str:
         return f"""
             SELECT latest.* FROM (
-                SELECT max_by(struct(*), batch_id) AS latest
-                FROM {self._namespace.qualified(self._changes)}
-                WHERE {condition}
-                GROUP BY {", ".join(self._keys)}
+                SELECT max_by(struct(*), batch_id) AS latest FROM {changes} GROUP BY {", ".join(self._keys)}
             )"""
 
 

@@ -157,6 +157,35 @@ def test_alerts_stay_right_while_batches_come_roughly_in_order(namespace, tmp_pa
     assert_same(namespace.table(alerts.BUDGET_ALERTS).toArrow(), expected)
 
 
+def spoil(folder: Path) -> None:
+    """Overwrite the Parquet files below a folder with made-up garbage, so that reading one fails."""
+    files = [path for path in folder.rglob("*.parquet") if path.is_file()]
+    assert files
+    for path in files:
+        path.write_bytes(b"garbage")
+
+
+def test_a_later_batch_of_alerts_opens_no_other_months_journal(namespace, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {"budget": [budget_row("A01", month, 150) for month in (1, 2)]})
+    add_file(data_dir, "expense_feed", [delivery(1, "2024-03-01"), delivery(2, "2024-03-01", date_raw="2024-02-01")])
+    catch_up("stream_budget_alerts", namespace, data_dir)
+    spoil(tmp_path / "namespace" / alerts.JOURNAL / "month_num=2")
+    add_file(data_dir, "expense_feed", [delivery(3, "2024-01-01")])
+    raised = catch_up("stream_budget_alerts", namespace, data_dir)
+    assert bag(raised.select("month_num", "delivery_id")) == bag([(1, 1)])
+
+
+def test_a_later_batch_of_ids_does_not_read_the_ledger_again(namespace, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {"expenses_raw": [expense(7), expense(8), expense(8), expense(9)]})
+    add_file(data_dir, "expense_feed", [delivery(1, "2024-03-01", expense_id=7)])
+    catch_up("stream_reused_ids", namespace, data_dir)
+    spoil(data_dir / "expenses_raw.parquet")
+    spoil(tmp_path / "namespace" / f"{monitors.REUSED_IDS}_opening")
+    add_file(data_dir, "expense_feed", [delivery(2, "2024-03-02", expense_id=8)])
+    reused = catch_up("stream_reused_ids", namespace, data_dir).select("expense_id", "deliveries", "ledger_rows")
+    assert bag(reused) == bag([(7, 1, 1), (8, 1, 2)])
+
+
 def test_a_flood_of_repeats_is_thinned_before_the_shuffle(spark):
     flood = spark.range(0, 30_000, numPartitions=3).selectExpr("if(id % 3 = 0, id, 0) AS delivery_id")
     copies = bag(thin_repeats(flood))
