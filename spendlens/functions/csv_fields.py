@@ -1,12 +1,14 @@
-"""The CSV dialect of staged files, as expressions over one line of text.
+"""A declared CSV format, as expressions over one line of text.
 
-Commas separate fields and padding around a field is dropped. A field that starts with a double
-quote runs to its closing quote, and a doubled quote inside it is one quote.
+The delimiter separates fields, and spaces and tabs around a field are dropped. A field that starts
+with the quote character runs to its closing quote, and a doubled quote inside it is one quote.
 
 Spark's CSV reader silently repairs an open quote or text after a closing quote, and judges a record
 only on the columns that a query reads. An audit has to see such lines, so they are matched here.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,39 +16,56 @@ from pyspark.sql import types as T
 from spendlens.functions.money import to_decimal
 from spendlens.schemas import Field
 
-# Field values that mean null, quoted or not.
-NULL_TOKENS = ("NULL", "null", "")
 
-# No group here can backtrack, so matching needs no stack however long the line is.
-_PADDING = r"[ \t]*+"
-_QUOTED = r'(?:"[^"]*+")++'
-_BROKEN_REST = r'".*'
-_BARE = r"[^,]*[^, \t]|"
-_FIELD = f"(?s){_PADDING}({_QUOTED}|{_BROKEN_REST}|{_BARE}){_PADDING},"
+@dataclass(frozen=True)
+class CsvFormat:
+    """How files are written. ``null_tokens`` are the field values that mean null, quoted or not."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    header_lines: int = 1
+    null_tokens: tuple[str, ...] = ("NULL", "null", "")
+
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or len(self.quote) != 1 or self.quote in f"{self.delimiter} \t":
+            raise ValueError("delimiter and quote must be two different characters, and the quote not a blank")
+        if self.header_lines < 0:
+            raise ValueError("the number of header lines cannot be negative")
 
+    def is_data_line(self, line_no: Column, line: Column) -> Column:
+        """Neither a header nor a line of padding only. A line without a number is no header."""
+        return ~line_no.between(1, self.header_lines).eqNullSafe(True) & line.rlike(f"[^{self._padding}]")
 
-def is_data_line(line_no: Column, line: Column) -> Column:
-    """Neither the header nor a line of padding only."""
-    return (line_no != 1) & line.rlike(r"[^ \t]")
+    def split_fields(self, line: Column, field_count: int) -> Column:
+        """The line's fields as written, less their padding; null unless it has sound quoting and exactly this many.
 
+        An empty field is appended as an end mark. Broken quoting swallows the rest of the line, mark included.
+        """
+        delimiter, quote, padding = _escaped(self.delimiter), _escaped(self.quote), self._padding
+        # No group here can backtrack, so matching needs no stack however long the line is.
+        quoted, broken_rest = f"(?:{quote}[^{quote}]*+{quote})++", f"{quote}.*"
+        bare = f"[^{delimiter}]*[^{delimiter}{padding}]|"
+        pattern = f"(?s)[{padding}]*+({quoted}|{broken_rest}|{bare})[{padding}]*+{delimiter}"
+        fields = F.regexp_extract_all(F.concat(line, F.lit(2 * self.delimiter)), F.lit(pattern), 1)
+        return F.when((F.size(fields) == field_count + 1) & (F.get(fields, field_count) == ""), fields)
 
-def split_fields(line: Column, field_count: int) -> Column:
-    """The line's fields as written, less their padding; null unless it has sound quoting and exactly this many.
+    def field_text(self, field: Column) -> Column:
+        """The value of one element of ``split_fields``: quotes taken off, null tokens as null."""
+        quote = self.quote
+        quoted_tokens = [quote + token.replace(quote, 2 * quote) + quote for token in self.null_tokens]
+        inside_quotes = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(2 * quote), F.lit(quote))
+        return (
+            F.when(field.isin(*self.null_tokens, *quoted_tokens), None)
+            .when(field.startswith(quote), inside_quotes)
+            .otherwise(field)
+        )
 
-    An empty field is appended as an end mark. Broken quoting swallows the rest of the line, mark included.
-    """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",,")), F.lit(_FIELD), 1)
-    return F.when((F.size(fields) == field_count + 1) & (F.get(fields, field_count) == ""), fields)
+    @property
+    def _padding(self) -> str:
+        return _escaped(" \t".replace(self.delimiter, ""))
 
 
-def field_text(field: Column) -> Column:
-    """The value of one element of ``split_fields``: quotes taken off, null tokens as null."""
-    inside_quotes = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin(*NULL_TOKENS, *[f'"{token}"' for token in NULL_TOKENS]), None)
-        .when(field.startswith('"'), inside_quotes)
-        .otherwise(field)
-    )
+STANDARD_CSV = CsvFormat()
 
 
 def typed_value(text: Column, field: Field) -> Column:
@@ -59,3 +78,8 @@ def typed_value(text: Column, field: Field) -> Column:
         digits = rf"0*\d{{1,{field.width}}}" if field.width else r"\d++"
         return F.when(text.rlike(rf"^ *+[+-]?{digits} *+\z"), text.try_cast(field.data_type))
     raise TypeError(f"CSV column {field.name} cannot be read as {field.data_type.simpleString()}")
+
+
+def _escaped(characters: str) -> str:
+    """The characters as they stand for themselves in a pattern, inside brackets or not."""
+    return "".join(rf"\x{{{ord(character):x}}}" for character in characters)

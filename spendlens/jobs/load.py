@@ -12,15 +12,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.csv_fields import STANDARD_CSV, CsvFormat
 from spendlens.operators.profiling import row_counts
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.shapes import stack
 from spendlens.schemas import LOADED_TABLES, STAGED_LINES, TableSpec
 from spendlens.sources.csv_files import LINE_KEY, accepted_rows, judge_lines, rejected_lines
+from spendlens.sources.folders import Folder
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import Measured, cached, measure, scratch_scope
-from spendlens.sources.staging import Uploads, find_uploads
+from spendlens.sources.staging import CsvFolder, Uploads, find_uploads
 
 QUARANTINE_VIEW = "quarantine"
 
@@ -36,10 +38,12 @@ class FileLoader:
         spec: TableSpec,
         table: str | None = None,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        csv_format: CsvFormat = STANDARD_CSV,
     ):
         self.namespace = namespace
         self.spec = spec
         self.prepare = prepare
+        self.csv_format = csv_format
         self.table = table or spec.name
         self.rejects_table = f"{self.table}_rejects"
         self.files_table = f"{self.table}_files"
@@ -49,8 +53,10 @@ class FileLoader:
         with scratch_scope():
             files = self.pending_files(uploads)
             if files.row_count or not self.namespace.has_table(self.files_table):
-                self.store_lines(uploads.lines(files), files)
-                self.record_files(files.frame)
+                for batch in uploads.batches(files):
+                    with scratch_scope():
+                        self.store_lines(uploads.lines(batch), batch)
+                    self.record_files(batch.frame)
         log.info("loaded %d files into %s", files.row_count, self.table)
         return files.row_count
 
@@ -73,7 +79,7 @@ class FileLoader:
         ``maybe_stored`` names the files of which an interrupted run may have stored any part.
         """
         # Splitting is most of the work, so both tables are written from one pass over the lines.
-        with cached(judge_lines(lines, self.spec)) as judged:
+        with cached(judge_lines(lines, self.spec, self.csv_format)) as judged:
             self._append_missing(self.table, self.prepare(accepted_rows(judged)), maybe_stored)
             self._append_missing(self.rejects_table, rejected_lines(judged, self.spec), maybe_stored)
 
@@ -96,13 +102,34 @@ class FileLoader:
 
     def _append_missing(self, table: str, rows: DataFrame, maybe_stored: Measured | None) -> None:
         if maybe_stored and self.namespace.has_table(table):
-            stored = join_lookup(self.namespace.table(table).select(LINE_KEY), maybe_stored, ["file_name"], "left_semi")
-            # Usually nothing is left over, and then the new rows need no shuffle.
-            if not stored.isEmpty():
-                rows = rows.join(stored, LINE_KEY, "left_anti")
+            rows = missing_lines(rows, self.namespace.table(table), maybe_stored)
         self.namespace.append(table, rows)
 
 
+def missing_lines(rows: DataFrame, table: DataFrame, files: Measured) -> DataFrame:
+    """Those ``rows`` of the named files that an interrupted run has not already left in the table."""
+    stored = join_lookup(table.select(LINE_KEY), files, ["file_name"], "left_semi")
+    # Usually nothing is left over, and then the new rows need no shuffle.
+    return rows if stored.isEmpty() else rows.join(stored, LINE_KEY, "left_anti")
+
+
+def load_folder(
+    namespace: Namespace, folder: str, spec: TableSpec, csv_format: CsvFormat = STANDARD_CSV, table: str | None = None
+) -> DataFrame:
+    """Load the new CSV files of one folder, written in a declared format, and account for every entry in it.
+
+    The report, also stored as ``<table>_report``, gives each entry's rows and rejects and its
+    ``status``: loaded, empty, or the reason for which it was skipped.
+    """
+    uploads = CsvFolder(Folder(namespace.spark, folder))
+    loader = FileLoader(namespace, spec, table, csv_format=csv_format)
+    listing = uploads.listing()
+    loader.load(uploads)
+    status = F.coalesce("skip_reason", F.when(F.col("bytes") == 0, "empty"), F.lit("loaded"))
+    report = listing.select("file_name", status.alias("status")).join(loader.file_report(), "file_name", "left")
+    return namespace.replace(f"{loader.table}_report", report.fillna({"rows_loaded": 0, "rows_rejected": 0}))
+
+
 def load_staged_files(namespace: Namespace, staging_dir: str, specs: Sequence[TableSpec] = LOADED_TABLES) -> None:
     """Load the new files of a staging folder, and publish all rejected lines as one ``quarantine`` view."""
     spark = namespace.spark

@@ -1,10 +1,14 @@
 """Tolerant CSV reading: every data line ends up as a typed row or as a reject with a reason."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.functions.csv_fields import field_text, is_data_line, split_fields, typed_value
+from spendlens.functions.csv_fields import STANDARD_CSV, CsvFormat, typed_value
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.shapes import with_computed
 from spendlens.schemas import STAGED_LINES, TableSpec
@@ -13,20 +17,42 @@ from spendlens.sources.scratch import materialize
 LINE_KEY = list(STAGED_LINES.key)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], spec: TableSpec) -> DataFrame:
-    """The text fields of every data line of CSV files."""
-    return split_lines(read_lines(spark, path), spec).drop("line_text")
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    spec: TableSpec,
+    csv_format: CsvFormat = STANDARD_CSV,
+    numbered: bool = False,
+) -> DataFrame:
+    """The text fields of every data line of CSV files. Adding ``line_no`` costs a scratch copy of the lines."""
+    lines = read_lines(spark, path) if numbered else _read_unnumbered(spark, path)
+    return split_lines(lines, spec, csv_format).drop("line_text", *([] if numbered else ["line_no"]))
 
 
-def load_tolerant(spark: SparkSession, path: str | list[str], spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """The typed rows and the rejected lines of CSV files."""
-    judged = judge_lines(read_lines(spark, path), spec)
-    return accepted_rows(judged), rejected_lines(judged, spec)
+def load_tolerant(
+    spark: SparkSession,
+    path: str | list[str],
+    spec: TableSpec,
+    csv_format: CsvFormat = STANDARD_CSV,
+    numbered: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows and the rejected lines of CSV files. Adding ``line_no`` costs a scratch copy of the lines."""
+    judged = judge_lines(read_lines(spark, path) if numbered else _read_unnumbered(spark, path), spec, csv_format)
+    hidden = [] if numbered else ["line_no"]
+    return accepted_rows(judged).drop(*hidden), rejected_lines(judged, spec).drop(*hidden)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files to a new folder, in the dialect that ``read_csv`` reads. Text keeps its padding."""
-    df.write.csv(
+    """Write CSV files to a new folder, in ``STANDARD_CSV``. Text keeps its padding.
+
+    A record is one line, so a value with a line break fails the write rather than the later load.
+    """
+
+    def one_line(name: str) -> Column:
+        refusal = F.raise_error(f"a value of {name} holds a line break, which a CSV line cannot")
+        return F.when(F.col(name).rlike(r"[\r\n]"), refusal).otherwise(F.col(name))
+
+    df.withColumns({name: one_line(name) for name, kind in df.dtypes if kind == "string"}).write.csv(
         path, header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -62,25 +88,25 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def split_lines(lines: DataFrame, spec: TableSpec, csv_format: CsvFormat = STANDARD_CSV) -> DataFrame:
     """Data lines with ``well_formed`` and one text column per field, all null for a malformed line."""
     fields = F.col("fields")
-    data_lines = lines.filter(is_data_line(F.col("line_no"), F.col("line_text")))
+    data_lines = lines.filter(csv_format.is_data_line(F.col("line_no"), F.col("line_text")))
     as_written = F.struct(*[F.get(fields, index).alias(name) for index, name in enumerate(spec.columns)])
     # Each field becomes a column before it is unquoted. Repeating the array access in every branch
     # would make the generated method too long for the JVM to compile, and several times slower.
     return (
-        with_computed(data_lines, "fields", split_fields(F.col("line_text"), len(spec.fields)))
+        with_computed(data_lines, "fields", csv_format.split_fields(F.col("line_text"), len(spec.fields)))
         .select(*STAGED_LINES.columns, fields.isNotNull().alias("well_formed"), F.inline(F.array(as_written)))
-        .withColumns({name: field_text(F.col(name)) for name in spec.columns})
+        .withColumns({name: csv_format.field_text(F.col(name)) for name in spec.columns})
     )
 
 
-def judge_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def judge_lines(lines: DataFrame, spec: TableSpec, csv_format: CsvFormat = STANDARD_CSV) -> DataFrame:
     """Data lines with their typed fields. One that breaks a rule has a ``reject_reason`` and keeps its text."""
     typed = [typed_value(F.col(field.name), field).alias(field.name) for field in spec.fields]
     rejected_text = F.when(F.isnotnull("reject_reason"), F.col("line_text"))
-    judged = with_computed(split_lines(lines, spec), "reject_reason", _reject_reason(spec))
+    judged = with_computed(split_lines(lines, spec, csv_format), "reject_reason", _reject_reason(spec))
     return judged.select(*LINE_KEY, *typed, rejected_text.alias("line_text"), "reject_reason")
 
 
@@ -95,6 +121,29 @@ def rejected_lines(judged: DataFrame, spec: TableSpec) -> DataFrame:
     return rejects.select(F.lit(spec.name).alias("table_name"), *STAGED_LINES.columns, "reject_reason")
 
 
+def _read_unnumbered(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``read_lines`` in one pass, with ``line_no`` only in a file's first split. That is where its headers are."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_file, last_number = None, 0
+        for batch in filter(len, batches):
+            files, rows = batch["file"].to_numpy(), np.arange(len(batch))
+            opens_file = np.r_[files[0] != last_file, files[1:] != files[:-1]]
+            numbers = rows + 1 - np.maximum.accumulate(np.where(opens_file, rows, -last_number))
+            last_file, last_number = files[-1], numbers[-1]
+            line_no = pa.array(numbers, mask=batch["split_start"].to_numpy() > 0)
+            yield pa.record_batch([batch["file_name"], line_no, batch["value"]], names=line_columns)
+
+    line_columns = STAGED_LINES.columns
+    lines = spark.read.text(path).select(
+        source_file_name().alias("file_name"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        "value",
+    )
+    return lines.mapInArrow(number, STAGED_LINES.schema)
+
+
 def _reject_reason(spec: TableSpec) -> Column:
     """The first rule that a split line breaks; null if it breaks none."""
     missing, bad_number, too_long = F.lit(False), F.lit(False), F.lit(False)

@@ -3,6 +3,7 @@
 PySpark has no file API of its own, so this module, and no other, reaches into the JVM for Hadoop's.
 """
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -30,10 +31,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
-    def has(self, name: str) -> bool:
-        files, path = (self / name).resolve()
+    def entries(self) -> Iterator[tuple[str, int | None]]:
+        """The name and bytes of each entry, as the file system pages through them. A subfolder has no size."""
+        files, path = self.resolve()
+        listing = files.listStatusIterator(path)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().getName(), None if status.isDirectory() else status.getLen()
+
+    def exists(self) -> bool:
+        files, path = self.resolve()
         return files.exists(path)
 
+    def has(self, name: str) -> bool:
+        return (self / name).exists()
+
     def extent(self) -> tuple[int, int]:
         """How many files it holds, at any depth, and their bytes."""
         files, path = self.resolve()

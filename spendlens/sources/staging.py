@@ -4,11 +4,16 @@ A table's uploads are either CSV files in a subfolder, ``csv_expenses/``, or a P
 one row per line of each file, ``csv_expenses.parquet``. Loaders treat both alike.
 """
 
+import logging
+import math
 import re
+from collections.abc import Iterator
 from dataclasses import replace
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.plans.lookups import join_lookup
 from spendlens.schemas import STAGED_LINES, TableSpec
@@ -22,12 +27,17 @@ UPLOAD_NAMES = {"areas": "csv_areas", "expenses_raw": "csv_expenses", "budget":
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _MAX_FILES_PER_BATCH = 10_000
 
+log = logging.getLogger(__name__)
+
 
 class Uploads(Protocol):
     """The staged files of one table."""
 
     def file_names(self) -> DataFrame:
-        """One ``file_name`` per file."""
+        """One ``file_name`` per file that can be loaded."""
+
+    def batches(self, files: Measured) -> Iterator[Measured]:
+        """The named files, in as many parts as should be read one after another."""
 
     def lines(self, files: Measured | None = None) -> DataFrame:
         """``file_name, line_no, line_text`` of all files, or of the named ones."""
@@ -61,6 +71,9 @@ class LineTable:
     def file_names(self) -> DataFrame:
         return self._lines.select("file_name").distinct()
 
+    def batches(self, files: Measured) -> Iterator[Measured]:
+        yield files
+
     def lines(self, files: Measured | None = None) -> DataFrame:
         wanted = join_lookup(self._lines, files, ["file_name"], "left_semi") if files else self._lines
         return self._inputs.spread(self._spec, wanted)
@@ -77,10 +90,26 @@ class CsvFolder:
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
+        self._folder = folder
         self._uri = folder.uri
 
+    def listing(self) -> DataFrame:
+        """Every entry's ``file_name`` and ``bytes``, and its ``skip_reason`` if it cannot be loaded."""
+        columns = pa.schema({"file_name": pa.string(), "bytes": pa.int64(), "skip_reason": pa.string()})
+        entries = ((name, size, _skip_reason(name, size)) for name, size in self._folder.entries())
+        return self._spark.createDataFrame(pa.Table.from_struct_array(pa.array(entries, pa.struct(columns))))
+
     def file_names(self) -> DataFrame:
-        return self._spark.read.format("binaryFile").load(self._uri).select(source_file_name().alias("file_name"))
+        listing = self.listing()
+        skipped, example = listing.filter(F.isnotnull("skip_reason")).agg(F.count("*"), F.min("file_name")).first()
+        if skipped:
+            log.warning("%s holds %d entries that cannot be loaded, such as %s", self._uri, skipped, example)
+        return listing.filter(F.isnull("skip_reason")).select("file_name")
+
+    def batches(self, files: Measured) -> Iterator[Measured]:
+        count = math.ceil(files.row_count / _MAX_FILES_PER_BATCH) or 1
+        for batch in range(count):
+            yield replace(files, frame=files.frame.filter(F.pmod(F.xxhash64("file_name"), F.lit(count)) == batch))
 
     def lines(self, files: Measured | None = None) -> DataFrame:
         return self.arrived_lines(files.frame) if files else read_lines(self._spark, self._uri)
@@ -91,8 +120,15 @@ class CsvFolder:
         return files.select(source_file_name().alias("file_name"))
 
     def arrived_lines(self, batch: DataFrame) -> DataFrame:
-        # Spark plans any file scan from a list of paths, so collecting the names adds nothing to hold.
+        # Loads and streams alike bring a batch of a bounded number of names.
         names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.file_name) for row in batch.collect()]
         if not names:
             return self._spark.createDataFrame([], STAGED_LINES.schema)
         return read_lines(self._spark, [f"{self._uri}/{name}" for name in names])
+
+
+def _skip_reason(name: str, size: int | None) -> str | None:
+    if size is None:
+        return "subfolder"
+    # Spark's readers pass over the first two kinds of names, and Hadoop's paths cannot express the third.
+    return "unreadable_name" if name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name else None

@@ -2,12 +2,16 @@
 
 import gzip
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import types as T
 
+from spendlens.functions.csv_fields import CsvFormat
+from spendlens.jobs.load import load_folder
 from spendlens.schemas import EXPENSES_RAW, STAGED_LINES, Field, TableSpec
-from spendlens.sources.csv_files import load_tolerant, read_csv, read_lines, split_lines
+from spendlens.sources import csv_files, staging
+from spendlens.sources.csv_files import load_tolerant, read_csv, read_lines, split_lines, write_csv
 from spendlens.sources.staging import find_uploads
 from tests.support import bag, file_lines, frame
 
@@ -73,6 +77,63 @@ def test_random_lines_split_as_by_hand(spark):
     assert bag(found) == bag(map(expected, lines))
 
 
+@pytest.mark.parametrize(("delimiter", "quote"), [(";", "'"), ("|", "^"), ("]", "\\")])
+def test_another_delimiter_and_quote_split_by_the_same_rules(spark, delimiter, quote):
+    chance, exchange = random.Random(3), str.maketrans(f',"{delimiter}{quote}', f'{delimiter}{quote},"')
+    pieces = ['"', '""', ",", ",", " ", "a", "N/A", delimiter, quote]
+    lines = {"," + "".join(chance.choices(pieces, k=chance.randint(1, 8))) for _ in range(3000)}
+
+    def expected(line):
+        values = split_by_hand(line)
+        if not values or len(values) != 3:
+            return line.translate(exchange), False, None, None, None
+        return line.translate(exchange), True, *[None if v in (None, "N/A") else v.translate(exchange) for v in values]
+
+    staged = frame(spark, STAGED_LINES, file_lines("f", "second header", *[line.translate(exchange) for line in lines]))
+    found = split_lines(staged, SPEC, CsvFormat(delimiter, quote, 2, ("", "N/A"))).drop("file_name", "line_no")
+    assert bag(found) == bag(map(expected, lines))
+
+
+def test_tabs_can_delimit_a_file_without_a_header(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("1\t\t 2\n")
+    accepted, _ = load_tolerant(spark, str(tmp_path), SPEC, CsvFormat("\t", header_lines=0), numbered=True)
+    assert bag(accepted) == bag([("a.tsv", 1, 1, None, 2)])
+
+
+def test_headers_are_skipped_without_numbering_in_packed_and_split_files(spark, tmp_path, configure):
+    sizes = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    configure({**sizes, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    for count in (0, 1, 2, 5, 900):
+        (tmp_path / f"{count}.csv").write_text("\nk,s,v\n" + "".join(f"{n},a,1\n" for n in range(count)))
+    with mock.patch.object(csv_files, "materialize", side_effect=AssertionError("copied to scratch")):
+        found = read_csv(spark, str(tmp_path), SPEC, CsvFormat(header_lines=2)).select("file_name", "k")
+    assert bag(found) == bag((f"{count}.csv", str(n)) for count in (1, 2, 5, 900) for n in range(count))
+
+
+def test_a_folder_is_loaded_in_batches_and_every_entry_is_reported(namespace, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "_MAX_FILES_PER_BATCH", 2)
+    folder = tmp_path / "export"
+    (folder / "old").mkdir(parents=True)
+    for name, text in {"a.csv": "h\n1;a;1\nbad\n", "b.csv": "h\n2;b;2", "_c.csv": "h\n3;c;3", "empty.csv": ""}.items():
+        (folder / name).write_text(text)
+    for _ in range(2):
+        assert bag(load_folder(namespace, str(folder), SPEC, CsvFormat(";"))) == bag(
+            [
+                ("a.csv", "loaded", 1, 1, 3),
+                ("b.csv", "loaded", 1, 0, None),
+                ("empty.csv", "empty", 0, 0, None),
+                ("_c.csv", "unreadable_name", 0, 0, None),
+                ("old", "subfolder", 0, 0, None),
+            ]
+        )
+    assert bag(namespace.table(SPEC.name).select(SPEC.columns)) == bag([(1, "a", 1), (2, "b", 2)])
+
+
+def test_a_value_with_a_line_break_is_refused_when_writing(spark, tmp_path):
+    with pytest.raises(Exception, match="a value of s holds a line break"):
+        write_csv(frame(spark, "s string", [("two\nlines",)]), str(tmp_path / "out"))
+
+
 def test_very_long_fields_are_read_whole(spark):
     quoted, bare = 'x,"' * 200_000, "y " * 200_000 + "z"
     line = '1,"' + quoted.replace('"', '""') + '",' + bare + " " * 100_000
