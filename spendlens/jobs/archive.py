@@ -5,7 +5,7 @@ The folders are plain partitioned Parquet, ``quarter=1/month_num=2``, which any
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators.periods import require_present, with_period
@@ -45,17 +45,37 @@ def rewrite_month(expenses: DataFrame, reportable_dir: str, month: int) -> DataF
     if month not in range(1, 13):
         raise ValueError(f"month must be from 1 to 12, not {month!r}")
     root = Folder(expenses.sparkSession, reportable_dir)
+    _finish_swaps(root)
     rewrite = root / REWRITES / f"month_{month}_{uuid.uuid4().hex}"
     rows = _reportable(expenses).filter(F.col("month_num") == month)
     rows.drop(*PERIOD).hint("rebalance").write.parquet((rewrite / "new").uri)
 
-    quarter_folder, month_name = root / f"quarter={(month + 2) // 3}", f"month_num={month}"
-    if quarter_folder.has(month_name):
-        (quarter_folder / month_name).move_to(rewrite / "replaced")
-    (rewrite / "new").move_to(quarter_folder / month_name)
+    if _month_folder(root, month).exists():
+        _month_folder(root, month).move_to(rewrite / "replaced")
+    (rewrite / "new").move_to(_month_folder(root, month))
     return _scan(rows, reportable_dir)
 
 
+def read_archive(spark: SparkSession, reportable_dir: str) -> DataFrame:
+    """All reportable rows. A month that a stopped rewrite left between its two renames is put in place first."""
+    _finish_swaps(Folder(spark, reportable_dir))
+    return spark.read.parquet(reportable_dir)
+
+
+def _finish_swaps(root: Folder) -> None:
+    for name in (root / REWRITES).names():
+        rewrite = root / REWRITES / name
+        # The old rows move aside only once the new ones are complete.
+        if rewrite.has("replaced") and rewrite.has("new"):
+            target = _month_folder(root, int(name.split("_")[1]))
+            if not target.exists():
+                (rewrite / "new").move_to(target)
+
+
+def _month_folder(root: Folder, month: int) -> Folder:
+    return root / f"quarter={(month + 2) // 3}" / f"month_num={month}"
+
+
 def _reportable(expenses: DataFrame) -> DataFrame:
     rows = with_period(require_present(expenses, ["expense_date", "amount"]), date_col="expense_date")
     return with_period(rows, date_col="expense_date", grain="month")

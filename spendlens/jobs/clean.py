@@ -5,19 +5,23 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.cleaning import clean_expenses
+from spendlens.jobs.load import missing_lines
+from spendlens.operators.cleaning import clean_expenses, clean_values
 from spendlens.operators.duplicates import duplicate_keys, duplicate_rows
 from spendlens.operators.profiling import clean_profile
 from spendlens.operators.quality import cleaning_checks
 from spendlens.plans.concurrency import run_together
-from spendlens.plans.ordering import number_rows
+from spendlens.plans.lookups import join_lookup
+from spendlens.plans.ordering import Order, number_rows
 from spendlens.plans.shapes import stack
+from spendlens.sources.csv_files import LINE_KEY
 from spendlens.sources.namespace import Namespace, TableVersion
-from spendlens.sources.scratch import scratch_scope
+from spendlens.sources.scratch import measure, scratch_scope
 
 LEDGER = "expenses"
 BACKUP = "expenses_backup"
 LAST_BATCH = "expenses_last_batch"
+CLEANED_FILES = "expenses_cleaned_files"
 CLEAN_PROFILE = "clean_profile"
 
 log = logging.getLogger(__name__)
@@ -28,29 +32,86 @@ class LedgerError(RuntimeError):
 
 
 def store_clean_ledger(namespace: Namespace, raw: DataFrame) -> DataFrame:
-    """Clean ``raw`` into the ledger table. Readers see the new rows only once they are verified.
+    """Clean all of ``raw`` into the ledger table. Readers see the new rows only once they are verified.
 
-    Deliveries that were appended to the earlier ledger stay, renumbered to follow the raw rows.
+    Rows keep their file name and line number, if they have them. Deliveries that were appended to the
+    earlier ledger stay, renumbered to follow the raw rows.
     """
     rows = raw.count()
     with scratch_scope():
-        ledger = clean_expenses(raw)
+        ledger = with_delivery_ids(clean_expenses(raw, [name for name in raw.columns if name in LINE_KEY], rows))
         if delivered := appended_deliveries(namespace):
             earlier = delivered.withColumnRenamed("expense_uid", "earlier_uid")
             renumbered = number_rows(earlier, ["earlier_uid"], "expense_uid", first=rows + 1)
-            ledger = stack(ledger, renumbered).select(delivered.columns)
+            ledger = stack(ledger, renumbered).select(ledger.columns)
             rows += delivered.count()
         staged = namespace.stage(LEDGER, ledger)
     publish_ledger(namespace, staged, rows)
     return namespace.table(LEDGER)
 
 
-def is_up_to_date(namespace: Namespace, raw: DataFrame) -> bool:
-    """Whether the ledger has all of a raw table that only grows. Cleaning keeps every row, so sizes tell."""
-    if not namespace.has_table(LEDGER):
-        return False
-    delivered = appended_deliveries(namespace)
-    return namespace.table(LEDGER).count() - (delivered.count() if delivered else 0) == raw.count()
+def with_delivery_ids(cleaned: DataFrame) -> DataFrame:
+    """A cleaned ledger with an empty ``delivery_id`` column, so that deliveries can be appended to it."""
+    others = [name for name in cleaned.columns if name != "expense_uid"]
+    return cleaned.select("expense_uid", F.lit(None).cast("long").alias("delivery_id"), *others)
+
+
+def clean_new_files(namespace: Namespace, raw_table: str, loaded_files: DataFrame) -> None:
+    """Bring the ledger up to date with a raw table, cleaning only the files that it lacks.
+
+    Their rows continue the ids, so stored rows never change. The ledger is built afresh only the
+    first time, and after the raw table was replaced.
+    """
+    raw, raw_version = namespace.table(raw_table), namespace.location(raw_table)
+    files = loaded_files.select("file_name", F.lit(raw_version).alias("raw_version"))
+    namespace.create(CLEANED_FILES, files.schema)
+    cleaned = namespace.table(CLEANED_FILES).filter(F.col("raw_version") == raw_version)
+    if cleaned.isEmpty():
+        store_clean_ledger(namespace, raw)
+        namespace.replace(CLEANED_FILES, files)
+        return
+
+    with scratch_scope():
+        pending = measure(files.join(cleaned, "file_name", "left_anti"))
+        if not pending.row_count:
+            log.info("%s is up to date", LEDGER)
+            return
+        stored_rows = complete_last_batch(namespace)
+        # The range of the names lets Parquet skip most of what is stored.
+        nearby = F.col("file_name").between(*pending.frame.agg(F.min("file_name"), F.max("file_name")).first())
+        new_rows = join_lookup(raw.filter(nearby), pending, ["file_name"], "left_semi")
+        rows = clean_values(missing_lines(new_rows, namespace.table(LEDGER).filter(nearby), pending))
+        append_batch(namespace, number_rows(rows, file_order(), "expense_uid", first=stored_rows + 1))
+        namespace.append(CLEANED_FILES, pending.frame)
+
+
+def file_order() -> Order:
+    """The order in which the cleaned rows of staged files are numbered."""
+    return ["expense_id", F.asc_nulls_last("expense_date"), *LINE_KEY]
+
+
+def append_batch(namespace: Namespace, numbered: DataFrame) -> None:
+    """Append rows that continue the ids from ``complete_last_batch``.
+
+    They are stored on their own first. If the append stops halfway, the next job completes it from
+    there, so the ids never keep a gap.
+    """
+    namespace.append(LEDGER, namespace.replace(LAST_BATCH, numbered))
+
+
+def complete_last_batch(namespace: Namespace) -> int:
+    """Append whatever part of the last numbered batch is missing. Returns the ledger's row count."""
+    ledger = namespace.table(LEDGER)
+    stored_rows = ledger.count()
+    if not namespace.has_table(LAST_BATCH):
+        return stored_rows
+    last_batch = namespace.table(LAST_BATCH)
+    first_uid, last_uid = last_batch.agg(F.min("expense_uid"), F.max("expense_uid")).first()
+    if last_uid is None or stored_rows >= last_uid:
+        return stored_rows
+    landed = ledger.filter(F.col("expense_uid") >= first_uid)
+    namespace.append(LEDGER, last_batch.join(landed, "expense_uid", "left_anti"))
+    return last_uid
 
 
 def appended_deliveries(namespace: Namespace) -> DataFrame | None:
@@ -75,8 +136,9 @@ def rebuild_ledger(namespace: Namespace, diagnose: bool = True) -> DataFrame:
 
     def cleaned_rows() -> TableVersion:
         left_over = namespace.left_staged(LEDGER)
-        usable = left_over and "expense_uid" in left_over.schema.names and left_over.rows.count() == raw_rows
-        return left_over if usable else stage_ledger(namespace, raw)
+        if left_over and left_over.folder.has(_source_note(namespace)):
+            return left_over
+        return stage_rebuilt_ledger(namespace, raw_rows)
 
     checks = (cleaning_checks, duplicate_rows, duplicate_keys) if diagnose else ()
     staged, *_ = run_together(
@@ -89,10 +151,18 @@ def rebuild_ledger(namespace: Namespace, diagnose: bool = True) -> DataFrame:
     return namespace.table(LEDGER)
 
 
-def stage_ledger(namespace: Namespace, raw: DataFrame) -> TableVersion:
+def stage_ledger(namespace: Namespace, raw: DataFrame, row_count: int | None = None) -> TableVersion:
     """Write the cleaned rows as the ledger's next content, without showing them to readers."""
     with scratch_scope():
-        return namespace.stage(LEDGER, clean_expenses(raw))
+        return namespace.stage(LEDGER, clean_expenses(raw, row_count=row_count))
+
+
+def stage_rebuilt_ledger(namespace: Namespace, row_count: int | None = None) -> TableVersion:
+    """``stage_ledger`` from the table's own rows, with a note of their state so that a restart can trust it."""
+    note = _source_note(namespace)
+    staged = stage_ledger(namespace, namespace.table(LEDGER), row_count)
+    staged.folder.write_note(note, "")
+    return staged
 
 
 def publish_ledger(namespace: Namespace, staged: TableVersion, expected_rows: int) -> None:
@@ -103,3 +173,7 @@ def publish_ledger(namespace: Namespace, staged: TableVersion, expected_rows: in
     namespace.clear(LAST_BATCH)
     namespace.commit(LEDGER, staged)
     log.info("cleaned %d rows: %s", expected_rows, profile.asDict())
+
+
+def _source_note(namespace: Namespace) -> str:
+    return f"_cleaned_from_{namespace.stamp(LEDGER)}"

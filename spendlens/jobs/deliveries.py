@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import total_or_zero
-from spendlens.jobs.clean import LAST_BATCH, LEDGER, LedgerError
+from spendlens.jobs.clean import LAST_BATCH, LEDGER, LedgerError, append_batch, complete_last_batch, with_delivery_ids
 from spendlens.operators.cleaning import clean_values, type_values
 from spendlens.operators.periods import actuals_by_period
 from spendlens.operators.profiling import id_summary
@@ -27,23 +27,19 @@ log = logging.getLogger(__name__)
 def open_ledger(namespace: Namespace, cleaned: DataFrame) -> None:
     """Store a cleaned ledger with a ``delivery_id`` column, null for the rows it starts with."""
     namespace.clear(LAST_BATCH)
-    namespace.replace(LEDGER, cleaned.withColumn("delivery_id", F.lit(None).cast("long")).select(*_LEDGER_COLUMNS))
+    namespace.replace(LEDGER, with_delivery_ids(cleaned))
 
 
 def append_deliveries(namespace: Namespace, batch: DataFrame) -> None:
-    """Clean the deliveries that the ledger lacks and append them, continuing its ids in order of sending.
-
-    The numbered rows are stored on their own before they are appended. If the append stops halfway,
-    the next call completes it from there, so the ids never keep a gap.
-    """
+    """Clean the deliveries that the ledger lacks and append them, continuing its ids in order of sending."""
     if "delivery_id" not in namespace.table(LEDGER).columns:
         open_ledger(namespace, namespace.table(LEDGER))
-    stored_rows = _complete_last_batch(namespace)
+    stored_rows = complete_last_batch(namespace)
     with scratch_scope():
         unseen = _unseen(batch, namespace.table(LEDGER))
         numbered = number_rows(unseen, ["sent_at", "delivery_id"], "expense_uid", first=stored_rows + 1)
         if new_rows := numbered.count():
-            namespace.append(LEDGER, namespace.replace(LAST_BATCH, clean_values(numbered).select(*_LEDGER_COLUMNS)))
+            append_batch(namespace, clean_values(numbered).select(*_LEDGER_COLUMNS))
     log.info("appended %d deliveries to %d rows", new_rows, stored_rows)
 
 
@@ -103,21 +99,6 @@ def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.distinct().join(nearby, "delivery_id", "left_anti")
 
 
-def _complete_last_batch(namespace: Namespace) -> int:
-    """Append whatever part of the last numbered batch is missing. Returns the ledger's row count."""
-    ledger = namespace.table(LEDGER)
-    stored_rows = ledger.count()
-    if not namespace.has_table(LAST_BATCH):
-        return stored_rows
-    last_batch = namespace.table(LAST_BATCH)
-    first_uid, last_uid = last_batch.agg(F.min("expense_uid"), F.max("expense_uid")).first()
-    if last_uid is None or stored_rows >= last_uid:
-        return stored_rows
-    landed = ledger.filter(F.col("expense_uid") >= first_uid)
-    namespace.append(LEDGER, last_batch.join(landed, "expense_uid", "left_anti"))
-    return last_uid
-
-
 def _combine_totals(parts: DataFrame) -> DataFrame:
     opening, added = total_or_zero("opening_total"), total_or_zero("added_total")
     return parts.groupBy(AREA_QUARTER).agg(

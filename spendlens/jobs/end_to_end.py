@@ -1,43 +1,39 @@
 """From a staging folder to the published variance reports in one restartable run."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
-from spendlens.jobs.analysis import store_reconciliation
-from spendlens.jobs.audit import profile_raw_tables
-from spendlens.jobs.clean import LEDGER, is_up_to_date, store_clean_ledger
-from spendlens.jobs.load import load_staged_files
+from spendlens.jobs.analysis import RECONCILIATION, store_reconciliation
+from spendlens.jobs.audit import COLUMN_PROFILE, profile_raw_tables
+from spendlens.jobs.clean import LEDGER, clean_new_files
+from spendlens.jobs.load import FileLoader, load_staged_files
 from spendlens.jobs.publish import MONTHLY_VIEW, QUARTERLY_VIEW, publish_report
 from spendlens.plans.concurrency import run_together
 from spendlens.schemas import AREAS, BUDGET, EXPENSES_RAW
 from spendlens.sources.namespace import Namespace
 
-log = logging.getLogger(__name__)
-
 
 def files_to_variance(namespace: Namespace, staging_dir: str) -> DataFrame:
     """Load, profile, clean, publish and reconcile. Returns the quarterly view.
 
-    Loading skips what is stored and every later stage replaces its own output, so after a stop, or
-    when more files have arrived, the job is just run again.
+    After a stop, or when more files have arrived, the job is just run again. Only new files are
+    loaded and cleaned, and the profile and the control totals are renewed only if their tables changed.
     """
     load_staged_files(namespace, staging_dir)
-    raw, budget, areas = (namespace.table(spec.name).select(spec.columns) for spec in (EXPENSES_RAW, BUDGET, AREAS))
+    specs = (EXPENSES_RAW, BUDGET, AREAS)
+    loaded_files = namespace.table(FileLoader(namespace, EXPENSES_RAW).files_table)
+
+    def profile() -> None:
+        profile_raw_tables(namespace, *[namespace.table(spec.name).select(spec.columns) for spec in specs])
+
+    def reconcile() -> None:
+        store_reconciliation(namespace, namespace.table(LEDGER), namespace.table(QUARTERLY_VIEW))
+
     run_together(
         namespace.spark,
-        lambda: profile_raw_tables(namespace, raw, budget, areas),
-        lambda: _clean_if_behind(namespace, raw),
+        lambda: namespace.run_if_changed(COLUMN_PROFILE, [spec.name for spec in specs], profile),
+        lambda: clean_new_files(namespace, EXPENSES_RAW.name, loaded_files),
     )
     for view in (QUARTERLY_VIEW, MONTHLY_VIEW):
         publish_report(namespace, view)
-    report = namespace.table(QUARTERLY_VIEW)
-    store_reconciliation(namespace, namespace.table(LEDGER), report)
-    return report
-
-
-def _clean_if_behind(namespace: Namespace, raw: DataFrame) -> None:
-    if is_up_to_date(namespace, raw):
-        log.info("%s is up to date", LEDGER)
-    else:
-        store_clean_ledger(namespace, raw)
+    namespace.run_if_changed(RECONCILIATION, [LEDGER, BUDGET.name, AREAS.name], reconcile)
+    return namespace.table(QUARTERLY_VIEW)

@@ -76,20 +76,25 @@ def clean_values(raw: DataFrame) -> DataFrame:
     return raw.transform(type_values).transform(fill_labels).select(*extra, *CLEAN_COLUMNS)
 
 
-def assign_row_ids(expenses: DataFrame, order_by: Order | None = None, dst: str = "expense_uid") -> DataFrame:
+def assign_row_ids(
+    expenses: DataFrame, order_by: Order | None = None, dst: str = "expense_uid", row_count: int | None = None
+) -> DataFrame:
     """Number the rows 1 to N, by default along original id and then date, undated rows last."""
     if order_by:
         return number_rows(expenses, order_by, dst)
-    return number_along_key(expenses, "expense_id", [F.asc_nulls_last("expense_date")], dst)
+    return number_along_key(expenses, "expense_id", [F.asc_nulls_last("expense_date")], dst, row_count)
 
 
-def date_and_number(raw: DataFrame) -> DataFrame:
+def date_and_number(raw: DataFrame, row_count: int | None = None) -> DataFrame:
     """Add ``expense_date`` to raw rows and ``assign_row_ids``."""
     # Unlike ``parse_dates``, a plain column is pruned from the scans that need only the id.
-    return assign_row_ids(raw.withColumn("expense_date", dates.to_date(F.col("date_raw"))))
+    return assign_row_ids(raw.withColumn("expense_date", dates.to_date(F.col("date_raw"))), row_count=row_count)
+
 
+def clean_expenses(raw: DataFrame, keep: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
+    """The cleaned ledger: ``expense_uid``, ``CLEAN_COLUMNS`` and any others to ``keep``.
 
-def clean_expenses(raw: DataFrame) -> DataFrame:
-    """The cleaned ledger: ``expense_uid`` followed by ``CLEAN_COLUMNS``."""
-    numbered = date_and_number(raw.select(EXPENSES_RAW.columns))
-    return numbered.transform(parse_money).transform(fill_labels).select("expense_uid", *CLEAN_COLUMNS)
+    Giving the ``row_count`` saves a scan.
+    """
+    numbered = date_and_number(raw.select(*keep, *EXPENSES_RAW.columns), row_count)
+    return numbered.transform(parse_money).transform(fill_labels).select("expense_uid", *CLEAN_COLUMNS, *keep)

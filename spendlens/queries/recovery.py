@@ -41,11 +41,11 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_and_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ledger's rebuild just before the switch, run it again, and measure the backup and the result."""
     namespace = Namespace.fresh(spark, "clean")
-    raw = namespace.replace(clean.LEDGER, Data(spark, data_dir).expenses_raw)
+    namespace.replace(clean.LEDGER, Data(spark, data_dir).expenses_raw)
     run_together(
         spark,
         lambda: namespace.snapshot(clean.LEDGER, clean.BACKUP),
-        lambda: clean.stage_ledger(namespace, raw),
+        lambda: clean.stage_rebuilt_ledger(namespace),
     )
 
     restarted = namespace.reopened()

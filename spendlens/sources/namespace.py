@@ -4,8 +4,9 @@ Each table is an ordinary external table. Replacing it writes a new folder, as `
 and only then moves the catalog name there. A table has one writer at a time.
 """
 
+import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,22 @@ class Namespace:
         """The folder that holds the table's current rows."""
         return self._current[name].folder.uri
 
+    def stamp(self, *names: str) -> str:
+        """A digest that changes whenever one of the tables is replaced or appended to. No row is read."""
+        state = [(self.location(name), self._current[name].folder.extent()) for name in names]
+        return hashlib.sha256(repr(state).encode()).hexdigest()
+
+    def run_if_changed(self, step: str, inputs: Sequence[str], action: Callable[[], object]) -> None:
+        """Run a step unless it has been completed on its input tables just as they are now."""
+        done, note = self.root / "_steps", f"{step}_{self.stamp(*inputs)}"
+        if not done.has(note):
+            action()
+            done.write_note(note, "")
+
+    def superseded_folders(self) -> list[tuple[str, str]]:
+        """Each table's name with every folder that holds an earlier content, which no new reader will open."""
+        return [(name, old.uri) for name in sorted(self._current) for old in TableFolder(self.root / name).superseded()]
+
     def table(self, name: str) -> DataFrame:
         """Every column of a table or view, as of now."""
         return self.spark.table(self.qualified(name))

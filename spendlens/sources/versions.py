@@ -10,6 +10,7 @@ Earlier folders are never removed here; they stay readable until a retention rul
 import json
 import re
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -29,6 +30,10 @@ class TableVersion:
     folder: Folder
     schema: T.StructType
 
+    @property
+    def number(self) -> int:
+        return int(self.folder.uri.rpartition("/v")[2])
+
     @property
     def rows(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.uri)
@@ -60,6 +65,10 @@ class TableFolder:
                 return _read_version(folder, _STAGED_NOTE)
         return None
 
+    def superseded(self) -> list[Folder]:
+        """The folders that are older than the current content's."""
+        return list(dropwhile(lambda folder: not folder.has(_COMMITTED_NOTE), self._newest_first()))[1:]
+
     def stage(self, schema: T.StructType, rows: DataFrame | None = None) -> TableVersion:
         """Write the next content, which is empty without ``rows``, but do not commit it."""
         folder = self._numbered(max(self._numbers(), default=0) + 1)

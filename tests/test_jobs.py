@@ -14,6 +14,7 @@ from spendlens.operators.cleaning import clean_expenses, clean_values
 from spendlens.queries.crosscheck import sql_for
 from spendlens.queries.data import Data
 from spendlens.schemas import AREAS, BUDGET, EXPENSES_RAW
+from spendlens.sources.folders import Folder
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.staging import UPLOAD_NAMES, find_uploads
 from tests.support import Stop, appending_half, area, assert_same, bag, expense, frame, read_tables, run_sql, stopping
@@ -96,6 +97,12 @@ def test_a_rebuild_keeps_the_raw_rows_until_it_is_complete(namespace, data, matc
         matches(restarted.table(name), name)
 
 
+def test_a_rebuild_does_not_adopt_rows_that_were_staged_from_something_else(spark, namespace):
+    namespace.replace(clean.LEDGER, frame(spark, EXPENSES_RAW, [expense(1)]))
+    clean.stage_ledger(namespace, frame(spark, EXPENSES_RAW, [expense(2)]))
+    assert bag(clean.rebuild_ledger(namespace, diagnose=False).select("expense_id")) == bag([(1,)])
+
+
 def test_a_ledger_that_lost_rows_is_not_published(namespace, data):
     staged = clean.stage_ledger(namespace, data.expenses_raw.filter("expense_id > 0"))
     with pytest.raises(clean.LedgerError):
@@ -155,6 +162,16 @@ def test_the_monthly_view_follows_its_stored_tables(namespace, data, matches):
     matches(namespace.table(publish.MONTHLY_VIEW), "monthly_variance")
 
 
+def test_another_session_reads_each_namespaces_own_views(spark, namespace, data, matches):
+    other = Namespace.fresh(spark, "other")
+    for books, budget in ((namespace, data.budget), (other, data.budget.filter("month_num = 12"))):
+        books.replace_all({clean.LEDGER: data.expenses, BUDGET.name: budget, AREAS.name: data.areas})
+        publish.publish_report(books, publish.QUARTERLY_VIEW)
+    reader = spark.newSession()
+    matches(reader.table(namespace.qualified(publish.QUARTERLY_VIEW)), "quarterly_variance")
+    assert publish.Dashboard(reader, other.qualified(publish.QUARTERLY_VIEW)).quarters() == [4]
+
+
 def test_the_dashboard_slices_add_up_to_the_report(namespace, data, data_dir, matches):
     namespace.replace_all({clean.LEDGER: data.expenses, BUDGET.name: data.budget, AREAS.name: data.areas})
     publish.publish_report(namespace, publish.QUARTERLY_VIEW)
@@ -202,6 +219,15 @@ def test_rewriting_a_month_touches_no_other(spark, tmp_path):
     assert bag(periods) == bag([(5, 1, 1), (2, 2, 5), (7, 4, 12)])
 
 
+def test_a_month_that_a_stop_left_between_its_renames_comes_back(spark, tmp_path):
+    old, new = (clean_values(frame(spark, EXPENSES_RAW, [expense(n), expense(9, "2024-05-01")])) for n in (1, 2))
+    reportable = str(tmp_path / "reportable")
+    archive.write_by_period(old, reportable, str(tmp_path / "set_aside"))
+    with stopping(Folder, "move_to", lambda target: target.uri.endswith("month_num=1")), pytest.raises(Stop):
+        archive.rewrite_month(new, reportable, month=1)
+    assert bag(archive.read_archive(spark, reportable).select("expense_id", "month_num")) == bag([(2, 1), (9, 5)])
+
+
 def test_a_busy_month_is_written_by_several_tasks(spark, tmp_path, many_partitions):
     march = spark.range(0, 8000, numPartitions=8).selectExpr("date '2024-03-05' AS expense_date", "1.00 AS amount")
     stored = archive.write_by_period(march, str(tmp_path / "reportable"), str(tmp_path / "set_aside"))
