@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from spendlens import commands
+from spendlens.functions.csv_fields import STANDARD_CSV
 from spendlens.jobs.audit import AuditError
-from spendlens.jobs.clean import LedgerError
+from spendlens.jobs.clean import LEDGER, LedgerError
 from spendlens.operators.checklist import CHECKS
 from spendlens.queries.catalog import all_queries, as_markdown
 from spendlens.session import job_session
@@ -75,15 +76,25 @@ def _parser() -> argparse.ArgumentParser:
 
     add_job("run", commands.run_all, reads_data=True)
     add_job("load", commands.load_files, reads_data=True)
+    folder = add_job("import", commands.import_folder, reads_data=True)
+    folder.add_argument("table", choices=commands.IMPORTABLE)
+    folder.add_argument("--delimiter", default=STANDARD_CSV.delimiter)
+    folder.add_argument("--quote", default=STANDARD_CSV.quote)
+    folder.add_argument("--header-lines", type=int, default=STANDARD_CSV.header_lines)
+    folder.add_argument("--null", nargs="+", default=[], metavar="TOKEN", help="further values that mean null")
+    add_job("sync", commands.sync_files, reads_data=True)
     add_job("profile", commands.profile_tables)
     check = add_job("check", commands.check_tables)
     check.add_argument("--waive", nargs="+", default=[], choices=CHECKS, metavar="CHECK", help="any of: %(choices)s")
     add_job("clean", commands.clean_ledger)
+    release = add_job("release", commands.release_ledger)
+    release.add_argument("--ledger", default=LEDGER, help="the table to release (default: %(default)s)")
     add_job("analyze", commands.analyze, reads_data=True)
     add_job("revise", commands.revise_budget, reads_data=True)
     add_job("append", commands.append_deliveries, reads_data=True)
     add_job("totals", commands.refresh_totals, reads_data=True)
     add_job("star", commands.build_star)
+    add_job("superseded", commands.list_superseded)
 
     archive = add_job("archive", commands.archive_ledger)
     archive.add_argument("--to", required=True, help="folder for the subfolders reportable and set_aside")

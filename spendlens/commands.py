@@ -5,16 +5,33 @@ from argparse import Namespace as Arguments
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.jobs import analysis, archive, audit, budget, clean, deliveries, end_to_end, load, publish, star
+from spendlens.functions.csv_fields import STANDARD_CSV, CsvFormat
+from spendlens.jobs import (
+    analysis,
+    archive,
+    audit,
+    budget,
+    clean,
+    deliveries,
+    end_to_end,
+    load,
+    publish,
+    release,
+    star,
+    sync,
+)
 from spendlens.operators import reports
 from spendlens.operators.cleaning import clean_values
 from spendlens.schemas import AREAS, BUDGET, BUDGET_PATCHES, EXPENSE_FEED, EXPENSES_RAW, TableSpec
+from spendlens.sources.csv_files import LINE_KEY
 from spendlens.sources.inputs import Inputs
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.staging import find_uploads
 from spendlens.streaming import alerts, ingest, monitors, positions
 from spendlens.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
+IMPORTABLE = {spec.name: spec for spec in (EXPENSES_RAW, BUDGET, AREAS)}
+
 STREAMS = (
     ingest.UPLOADED_EXPENSES,
     ingest.DELIVERED_EXPENSES,
@@ -38,6 +55,31 @@ def load_files(namespace: Namespace, args: Arguments) -> DataFrame:
     return load.load_summary(namespace)
 
 
+def import_folder(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Load one folder of CSV files in a declared format, and report on every file in it."""
+    null_tokens = (*STANDARD_CSV.null_tokens, *args.null)
+    csv_format = CsvFormat(args.delimiter, args.quote, args.header_lines, null_tokens)
+    return load.load_folder(namespace, args.data, IMPORTABLE[args.table], csv_format).orderBy("file_name")
+
+
+def sync_files(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Keep a cleaned ledger in step with staged expense files that are added, corrected or withdrawn."""
+    sync.sync_staged_files(namespace, args.data)
+    return reports.sort_report(namespace.table(sync.RUNS), ["-run_no"])
+
+
+def release_ledger(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Release the cleaned ledger to readers if it is complete, or exit with an error and keep the last release."""
+    if failed := release.release_ledger(namespace, namespace.table(args.ledger), args.ledger):
+        raise clean.LedgerError("\n".join(f"{check}: {rows} rows" for check, rows in failed.items()))
+    return reports.sort_report(release.check_history(namespace), ["-submission", "check_name"])
+
+
+def list_superseded(namespace: Namespace, args: Arguments) -> DataFrame:
+    """List the folders of earlier table contents, which can be removed once no query still reads them."""
+    return namespace.spark.createDataFrame(namespace.superseded_folders(), "table_name string, folder string")
+
+
 def profile_tables(namespace: Namespace, args: Arguments) -> DataFrame:
     """Profile the loaded tables."""
     return audit.profile_raw_tables(namespace, *_loaded_tables(namespace))
@@ -50,7 +92,7 @@ def check_tables(namespace: Namespace, args: Arguments) -> DataFrame:
 
 def clean_ledger(namespace: Namespace, args: Arguments) -> DataFrame:
     """Rebuild the cleaned ledger from the loaded one."""
-    clean.store_clean_ledger(namespace, _loaded(namespace, EXPENSES_RAW))
+    clean.store_clean_ledger(namespace, _loaded(namespace, EXPENSES_RAW, *LINE_KEY))
     return namespace.table(clean.CLEAN_PROFILE)
 
 
@@ -140,10 +182,10 @@ def _start_stream(namespace: Namespace, table: str, inputs: Inputs, trigger: Tri
     raise ValueError(f"no stream keeps a table named {table}")
 
 
-def _loaded(namespace: Namespace, spec: TableSpec) -> DataFrame:
+def _loaded(namespace: Namespace, spec: TableSpec, *also: str) -> DataFrame:
     if not namespace.has_table(spec.name):
         raise FileNotFoundError(f"{namespace.root.uri} holds no table {spec.name}; run 'load' first")
-    return namespace.table(spec.name).select(spec.columns)
+    return namespace.table(spec.name).select(*also, *spec.columns)
 
 
 def _loaded_tables(namespace: Namespace) -> list[DataFrame]:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.money import total
 from spendlens.plans.ordering import number_rows
 
 QUARTERLY_ORDER = ("area_name", "quarter", "division", "total_actual", "total_budget")
@@ -51,5 +52,14 @@ def variance_series(quarterly: DataFrame, quarter: int | None) -> DataFrame:
     return quarter_slice(quarterly, quarter).select("area_name", "variance")
 
 
+def period_summary(report: DataFrame, period: str) -> DataFrame:
+    """Per value of a variance report's ``period`` column: its rows, those over budget, and their spending."""
+    return report.groupBy(F.col(period).alias("period")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("variance") > 0).alias("over_budget_rows"),
+        total("total_actual").alias("total_actual"),
+    )
+
+
 def _sort_keys(order_by: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order_by]

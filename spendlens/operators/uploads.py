@@ -19,7 +19,14 @@ def repeated_uploads(lines: DataFrame) -> DataFrame:
     """Files whose lines after the header equal another file's, with the smallest name among the copies."""
     content = lines.filter(F.col("line_no") != 1)
     suspects = _alike(_checksums(content)).select("file_name")
-    return _alike(_fingerprints(join_lookup(content, suspects, ["file_name"], "left_semi")))
+    suspect_lines = join_lookup(content, suspects, ["file_name"], "left_semi")
+    # Counting the places anew makes gaps in ``line_no`` no difference.
+    return _alike(_fingerprints(running_sum(suspect_lines, ["file_name"], ["line_no"], F.lit(1), "place")))
+
+
+def file_versions(lines: DataFrame) -> DataFrame:
+    """Per file, a ``version`` that changes with any difference in its text, the header's included."""
+    return _fingerprints(lines.withColumn("place", F.col("line_no"))).selectExpr("file_name", "summary AS version")
 
 
 def _alike(summaries: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     """Per file, the sum of 180 bits of each line's SHA-256, taken together with its place in the file.
 
     A sum can be added up in any order on any number of executors; hashing the place into each term
-    still makes it depend on the order of the lines. Gaps in ``line_no`` make no difference.
+    still makes it depend on the order of the lines.
     """
     digest = F.sha2(F.concat_ws(":", "place", "line_text"), 256)
     parts = [
@@ -51,8 +58,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     ]
     fingerprint = F.concat_ws("-", *[F.sum(part.cast("decimal(28,0)")) for part in parts])
     return (
-        running_sum(lines, ["file_name"], ["line_no"], F.lit(1), "place")
-        .select("file_name", digest.alias("digest"))
+        lines.select("file_name", digest.alias("digest"))
         .groupBy("file_name")
         .agg(F.count("*").alias("line_count"), fingerprint.alias("summary"))
     )

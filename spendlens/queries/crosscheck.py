@@ -12,5 +12,9 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """One self-contained statement. In a file, ``{other}`` stands for the statement of ``other.sql``."""
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return with_statements((files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_statements(text: str) -> str:
+    """SQL with each ``{name}`` replaced by that statement."""
     return _PLACEHOLDER.sub(lambda other: f"({sql_for(other[1])})", text)

@@ -1,12 +1,15 @@
 """Queries that store reports, publish views and read them back by name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendlens.jobs import analysis, star
+from spendlens.jobs import analysis, release, star
 from spendlens.jobs.budget import patch_budget
 from spendlens.jobs.clean import LEDGER
 from spendlens.jobs.publish import MONTHLY_VIEW, QUARTERLY_VIEW, Dashboard, publish_report
-from spendlens.operators import reports, variance
+from spendlens.operators import reports
+from spendlens.operators.cleaning import clean_expenses
+from spendlens.plans.shapes import stack, stack_labelled
 from spendlens.queries.data import Data
 from spendlens.schemas import AREAS, BUDGET
 from spendlens.sources.namespace import Namespace
@@ -22,18 +25,36 @@ def publish_variance_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_quarter_slices(spark: SparkSession, data_dir: str, quarter: int | None = None) -> DataFrame:
-    """The dashboard's grid for a quarter, by default the first, from the session view ``variance_by_quarter``."""
-    data = Data(spark, data_dir)
-    variance.quarterly_variance(data.expenses, data.budget, data.areas).createOrReplaceTempView(QUARTERLY_VIEW)
-    dashboard = Dashboard(spark, QUARTERLY_VIEW)
+    """The dashboard's grid for a quarter, by default the first, from the published quarterly view."""
+    dashboard = Dashboard(spark, _published(spark, data_dir, QUARTERLY_VIEW).qualified(QUARTERLY_VIEW))
     return dashboard.rows(dashboard.default_quarter() if quarter is None else quarter)
 
 
 def monthly_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session view ``variance_by_month``: spending per area, month and type against the month's budget."""
-    data = Data(spark, data_dir)
-    variance.monthly_variance(data.expenses, data.budget, data.areas).createOrReplaceTempView(MONTHLY_VIEW)
-    return spark.table(MONTHLY_VIEW)
+    """The published monthly view: spending per area, month and type against the month's budget."""
+    return _published(spark, data_dir, MONTHLY_VIEW).table(MONTHLY_VIEW)
+
+
+def serve_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period of both published views, as another session that knows only their names reads them."""
+    namespace = _published(spark, data_dir, QUARTERLY_VIEW, MONTHLY_VIEW)
+    reader = spark.newSession()
+    dashboard = Dashboard(reader, namespace.qualified(QUARTERLY_VIEW))
+    grids = stack(*[dashboard.rows(quarter) for quarter in dashboard.quarters() or [None]])
+    periods = {
+        "quarterly_variance": reports.period_summary(grids, "quarter"),
+        "monthly_variance": reports.period_summary(reader.table(namespace.qualified(MONTHLY_VIEW)), "month_num"),
+    }
+    return stack_labelled(periods, "view_name")
+
+
+def release_cleaned_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release checks of the ledger without its undated, unreadable and negative rows, and then of all of it."""
+    namespace = Namespace.fresh(spark, "release")
+    whole = namespace.replace(LEDGER, clean_expenses(Data(spark, data_dir).expenses_raw))
+    release.release_ledger(namespace, whole.filter(F.isnotnull("expense_date") & (F.col("amount") >= 0)), "screened")
+    release.release_ledger(namespace, whole, "whole")
+    return release.check_history(namespace).drop("submission")
 
 
 def preview_monthly_view(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -54,3 +75,13 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     data, namespace = Data(spark, data_dir), Namespace.fresh(spark, "star")
     star.build_star_schema(namespace, data.expenses, data.budget, data.areas)
     return star.spending_by_date(namespace)
+
+
+def _published(spark: SparkSession, data_dir: str, *views: str) -> Namespace:
+    """A namespace of its own with the views, over stored tables. The ledger has just the columns that they read."""
+    data, namespace = Data(spark, data_dir), Namespace.fresh(spark, "finance")
+    ledger = data.spread_expenses.select("area_id", "expense_date", "expense_type", "amount")
+    namespace.replace_all({LEDGER: ledger, BUDGET.name: data.budget, AREAS.name: data.areas})
+    for view in views:
+        publish_report(namespace, view)
+    return namespace

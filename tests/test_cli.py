@@ -83,3 +83,25 @@ def test_jobs_build_on_one_another(spark, tmp_path, capsys):
 
     main(["query", "company_variance", "--data", str(tmp_path / "books")])
     assert "|1|1400.00|2000.00|-600.00|No|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_an_export_is_imported_and_released_only_while_it_is_complete(spark, tmp_path, capsys):
+    folder = tmp_path / "staging" / "csv_expenses"
+    folder.mkdir(parents=True)
+    books = ["--location", str(tmp_path / "books"), "--namespace", f"test_{uuid.uuid4().hex}"]
+
+    def shown(*command: str) -> str:
+        main([*command, *books])
+        return capsys.readouterr().out.replace(" ", "")
+
+    (folder / "a.csv").write_text("1;5/1/2024;A01;;;;'a;b';$1,200.00;-\n")
+    declared = ["--delimiter", ";", "--quote", "'", "--header-lines", "0", "--null", "-"]
+    assert "|a.csv|loaded|1|0|" in shown("import", "expenses_raw", "--data", str(folder), *declared)
+    shown("clean")
+    assert "|expenses|null_amount|0|true|1|" in shown("release")
+
+    (folder / "a.csv").write_text("header\n1,5/1/2024,A01,,,,,,\n")
+    assert "|1|1|" in shown("sync", "--data", str(folder.parent))
+    with pytest.raises(SystemExit, match="null_amount: 1 rows"):
+        shown("release", "--ledger", "synced_expenses")
+    assert "|synced_expenses_files|" in shown("superseded")
