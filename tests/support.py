@@ -99,11 +99,13 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(SPECS[table], rows), target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
-def run_sql(folder: Path, sql: str) -> pa.Table:
+def run_sql(folder: Path, sql: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
         for name in SPECS:
             path = folder / f"{name}.parquet"
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for name, table in more_tables.items():
+            database.register(name, table)
         return database.sql(sql).to_arrow_table()
 
 
