@@ -22,9 +22,11 @@ class Rows:
 
     def restore(self, frame: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
         """The table's own columns out of ``frame``, then ``results``. A result replaces a column of its name."""
-        pending = {name.lower(): result.alias(name) for name, result in (results or {}).items()}
-        own = [pending.pop(name.lower(), F.col(given).alias(name)) for name, given in zip(self._names, self._given)]
-        return frame.select(*own, *pending.values())
+        pending = {name.lower(): (name, result) for name, result in (results or {}).items()}
+        own = [pending.pop(name.lower(), (name, F.col(given))) for name, given in zip(self._names, self._given)]
+        names, values = zip(*own, *pending.values())
+        # Named only afterwards, since within one ``select`` a result could bind to a column just given back.
+        return frame.select(*values).toDF(*names)
 
 
 def named(*names: str) -> dict[str, Column]:
