@@ -21,7 +21,8 @@ def prose(words: int, seed: int, letters: str = "abcdefghijklmnop") -> str:
 def documents(spark, rows, *more_columns: str) -> DataFrame:
     """``doc_id``, ``text`` and any further string columns, over three partitions."""
     schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", *more_columns], pa.string())})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).repartition(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).repartition(3)
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:

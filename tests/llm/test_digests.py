@@ -37,7 +37,13 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
 
 def test_the_difference_is_symmetric_and_bounded(spark):
     zeros = "00" * 67
-    pairs = [(zeros, zeros), (zeros, "010000" + "1b" + "00" * 63), (zeros, "ff" + "00" * 66), (zeros, "ff" * 67), (zeros, None)]
+    pairs = [
+        (zeros, zeros),
+        (zeros, "010000" + "1b" + "00" * 63),
+        (zeros, "ff" + "00" * 66),
+        (zeros, "ff" * 67),
+        (zeros, None),
+    ]
     scores = spark.createDataFrame(pairs, "a string, b string").select(difference("a", "b"), difference("b", "a"))
     assert [tuple(row) for row in scores.collect()] == [(n, n) for n in (0, 6 + 1 + 2 + 6, 96, MAX_DIFFERENCE, None)]
 

@@ -27,7 +27,9 @@ def dictionaries(spark):
 
 
 def verdicts(docs, dictionaries, **options) -> dict:
-    return {row.doc_id: (row.best_lang, row.language) for row in identify_languages(docs, dictionaries, **options).collect()}
+    return {
+        row.doc_id: (row.best_lang, row.language) for row in identify_languages(docs, dictionaries, **options).collect()
+    }
 
 
 def test_the_whole_text_decides(spark, dictionaries):

@@ -14,7 +14,11 @@ def outcome(docs, **options) -> Counter:
 
 
 def test_a_line_in_three_documents_stays_only_in_the_last(spark):
-    rows = [(1, f"one\n{FOOTER}\n\n{FOOTER}"), (2, f" \t{FOOTER.replace('All', 'ALL')}\r"), (3, f"{FOOTER}\nx\n{FOOTER}")]
+    rows = [
+        (1, f"one\n{FOOTER}\n\n{FOOTER}"),
+        (2, f" \t{FOOTER.replace('All', 'ALL')}\r"),
+        (3, f"{FOOTER}\nx\n{FOOTER}"),
+    ]
     assert outcome(documents(spark, rows)) == Counter([(1, "one\n", 4, 2), (2, "", 1, 1), (*rows[2], 3, 0)])
 
 

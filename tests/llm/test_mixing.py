@@ -25,7 +25,17 @@ def even_mixture(total_tokens: int, **options) -> Mixture:
 
 
 def test_weights_multiply_down_the_tree(spark):
-    docs = corpus(spark, [("web/en/a", 900), ("web/en/b", 8100), ("web/de/a", 900), ("law/en/c", 900), ("law/de/c", 900), ("ads/en/d", 9)])
+    docs = corpus(
+        spark,
+        [
+            ("web/en/a", 900),
+            ("web/en/b", 8100),
+            ("web/de/a", 900),
+            ("law/en/c", 900),
+            ("law/de/c", 900),
+            ("ads/en/d", 9),
+        ],
+    )
     levels = {
         "domain": Level("domain", {"web": 3, "law": 1}, default=0),
         "lang": Level("lang", {"en": 2, "law/en": 1}),

@@ -25,7 +25,12 @@ def store(spark, folder, rows, labels) -> str:
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts = {n: article(n) + " zorquz" * (n < 30) for n in range(120)}
-    texts |= {200: article(200, 100_000), 201: article(200, 100_000) + " again", 202: texts[50], 203: f"{article(203)} {ITEM}"}
+    texts |= {
+        200: article(200, 100_000),
+        201: article(200, 100_000) + " again",
+        202: texts[50],
+        203: f"{article(203)} {ITEM}",
+    }
     rows = [(n, text, ("en", "de")[n % 2], f"src{n % 5}") for n, text in texts.items()] + ODD_ROWS
     folder = store(spark, tmp_path, rows, [(n, int(n < 30)) for n in range(5, 110)])
 

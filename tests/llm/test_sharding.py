@@ -67,7 +67,8 @@ def test_odd_rows_a_very_long_text_and_clashing_columns(spark):
 def test_written_shards_read_back(spark, tmp_path):
     sharded = assign_shards(documents(spark, [(n, str(n)) for n in range(100)]), ShardTree.regular(3))
     write_shards(sharded, str(tmp_path / "shards"))
-    assert sorted(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns).collect()) == sorted(sharded.collect())
+    stored = spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)
+    assert sorted(stored.collect()) == sorted(sharded.collect())
 
 
 @pytest.mark.parametrize("weights", [{}, {("a", "a", 0): 0}, {("a", "a", 0): -1}, {("a", "a", 0): 1, ("b", "a", 0): 1}])

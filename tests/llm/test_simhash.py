@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import queries
 from spendlens.llm.recipe import read_table
-from spendlens.llm.simhash import cheapest_segments, drop_near_duplicates, fingerprint, hamming_links, near_duplicate_groups
+from spendlens.llm.simhash import (
+    cheapest_segments,
+    drop_near_duplicates,
+    fingerprint,
+    hamming_links,
+    near_duplicate_groups,
+)
 from tests.llm.corpus import ODD_ROWS, assert_untouched, documents, prose, with_clashing_columns
 
 
@@ -28,7 +34,11 @@ def least_reachable(nodes, links) -> dict:
 
 
 def near_pairs(prints: dict, max_distance: int) -> list:
-    return [(a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
+    return [
+        (a, b)
+        for a in prints
+        for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance
+    ]
 
 
 def test_fingerprints_match_a_plain_loop(spark):
@@ -48,7 +58,9 @@ def test_links_connect_what_all_pairs_would(spark, many_partitions, max_distance
     signed = np.unique(np.array(values, np.uint64).view(np.int64)).tolist()
     prints = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
     links = hamming_links(prints, max_distance, segments, block_size=8).collect()
-    assert least_reachable(signed, links) == least_reachable(signed, near_pairs(dict(zip(signed, signed)), max_distance))
+    assert least_reachable(signed, links) == least_reachable(
+        signed, near_pairs(dict(zip(signed, signed)), max_distance)
+    )
 
 
 def test_larger_corpora_get_longer_segments():
@@ -61,7 +73,19 @@ def test_one_row_of_each_group_stays(spark, large_plan):
     docs = with_clashing_columns(documents(spark, rows + [(n, other) for n in range(10, 60)]))
     groups = Counter((row.doc_id, row.component_id) for row in near_duplicate_groups(docs).collect())
     assert groups == Counter(
-        [(901, 901), (902, 901), (903, 901), (None, None), (904, 904), (904, 904), (None, 5), (5, 5), (5, 5), (7, 5), (7, 7)]
+        [
+            (901, 901),
+            (902, 901),
+            (903, 901),
+            (None, None),
+            (904, 904),
+            (904, 904),
+            (None, 5),
+            (5, 5),
+            (5, 5),
+            (7, 5),
+            (7, 7),
+        ]
         + [(n, 3) for n in (3, *range(10, 60))]
     )
     kept = drop_near_duplicates(docs).collect()

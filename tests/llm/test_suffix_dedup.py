@@ -53,13 +53,15 @@ def test_many_small_buckets_match_brute_force(spark, monkeypatch, length, bucket
         return source[start : start + draw.randint(100, 220)] + "".join(draw.choices("ab\0é", k=draw.randint(0, 60)))
 
     rows = [(doc_id, "".join(patch() for _ in range(draw.randint(0, 4)))) for doc_id in range(40)]
-    assert outcome(drop_repeated_strings(documents(spark, rows), length, bucket_bytes).collect()) == plain_dedup(rows, length)
+    cleaned = drop_repeated_strings(documents(spark, rows), length, bucket_bytes)
+    assert outcome(cleaned.collect()) == plain_dedup(rows, length)
 
 
 def test_a_passage_in_every_document_is_split_over_buckets(spark, large_plan):
     passage = prose(60, 0)
     rows = [(n, f"{prose(n % 20, n)}{passage}{prose(n % 7, -n - 1000)}") for n in range(1, 300)]
-    assert outcome(drop_repeated_strings(documents(spark, rows), bucket_bytes=50_000).collect()) == plain_dedup(rows, 200)
+    cleaned = drop_repeated_strings(documents(spark, rows), bucket_bytes=50_000)
+    assert outcome(cleaned.collect()) == plain_dedup(rows, 200)
 
 
 def test_odd_rows_exact_lengths_periodic_and_very_long_texts(spark):
@@ -83,7 +85,13 @@ def test_the_report_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
     expected = [
-        (doc_id, len(texts[doc_id].encode()), sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len(texts[doc_id].encode()),
+            sum(end - start for start, end in spans),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc_id, spans, kept in plain_dedup(texts.items(), 200)
     ]
     assert sorted(map(tuple, queries.substring_dedup(spark, folder).collect())) == sorted(expected)
