@@ -2,18 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendlens.jobs.load import missing_lines
 from spendlens.operators.cleaning import clean_expenses, clean_values
 from spendlens.operators.duplicates import duplicate_keys, duplicate_rows
 from spendlens.operators.profiling import clean_profile
-from spendlens.operators.quality import cleaning_checks
+from spendlens.operators.quality import cleaning_checks, observe_cleaning_checks
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.ordering import Order, number_rows
-from spendlens.plans.shapes import stack
+from spendlens.plans.shapes import one_row, stack
 from spendlens.sources.csv_files import LINE_KEY
 from spendlens.sources.namespace import Namespace, TableVersion
 from spendlens.sources.scratch import measure, scratch_scope
@@ -140,11 +140,11 @@ def rebuild_ledger(namespace: Namespace, diagnose: bool = True) -> DataFrame:
             return left_over
         return stage_rebuilt_ledger(namespace, raw_rows)
 
-    checks = (cleaning_checks, duplicate_rows, duplicate_keys) if diagnose else ()
+    checks = (duplicate_rows, duplicate_keys) if diagnose else ()
     staged, *_ = run_together(
         namespace.spark,
         cleaned_rows,
-        lambda: namespace.snapshot(LEDGER, BACKUP),
+        lambda: _back_up_and_count_defects(namespace, raw) if diagnose else namespace.snapshot(LEDGER, BACKUP),
         lambda: namespace.replace_all({check.__name__: check(raw) for check in checks}),
     )
     publish_ledger(namespace, staged, raw_rows)
@@ -175,5 +175,15 @@ def publish_ledger(namespace: Namespace, staged: TableVersion, expected_rows: in
     log.info("cleaned %d rows: %s", expected_rows, profile.asDict())
 
 
+def _back_up_and_count_defects(namespace: Namespace, raw: DataFrame) -> None:
+    if namespace.has_table(BACKUP):
+        counts = cleaning_checks(raw)
+    else:
+        defects = Observation()
+        namespace.replace(BACKUP, observe_cleaning_checks(raw, defects))
+        counts = one_row(namespace.spark, **{name: F.lit(rows).cast("long") for name, rows in defects.get.items()})
+    namespace.replace(cleaning_checks.__name__, counts)
+
+
 def _source_note(namespace: Namespace) -> str:
     return f"_cleaned_from_{namespace.stamp(LEDGER)}"

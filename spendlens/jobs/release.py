@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.duplicates import duplicate_keys
 from spendlens.operators.profiling import clean_profile
 from spendlens.plans.lookups import join_lookup
-from spendlens.plans.shapes import constant
+from spendlens.plans.shapes import constant, one_row
 from spendlens.schemas import CLEAN_COLUMNS
 from spendlens.sources.namespace import Namespace
 from spendlens.sources.scratch import scratch_scope
@@ -42,8 +42,8 @@ def release_ledger(namespace: Namespace, ledger: DataFrame, candidate: str, tabl
         namespace.commit(table, staged)
 
     released_rows = namespace.table(table).count() if namespace.has_table(table) else 0
-    results = namespace.spark.range(1, numPartitions=1).select(
-        *[value.alias(name) for name, value in submission.items()],
+    results = one_row(namespace.spark, **submission).select(
+        "*",
         F.explode(constant(counts, "map<string, bigint>")).alias("check_name", "failed_rows"),
         F.lit(not failed).alias("released"),
         F.lit(released_rows).cast("long").alias("released_rows"),

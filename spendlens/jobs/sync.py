@@ -17,7 +17,7 @@ from spendlens.operators.uploads import file_versions
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.ordering import number_rows
-from spendlens.plans.shapes import stack
+from spendlens.plans.shapes import one_row, stack
 from spendlens.schemas import EXPENSES_RAW
 from spendlens.sources.csv_files import accepted_rows, judge_lines, rejected_lines
 from spendlens.sources.namespace import Namespace
@@ -61,7 +61,7 @@ def sync_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
         if changed.row_count or not namespace.has_table(SYNCED) or not namespace.has_table(REJECTS):
             _exchange_files(namespace, lines, changed, run_no, last_uid or 0)
     run = {"run_no": F.lit(run_no), "changed_files": F.lit(changed.row_count), "finished_at": F.current_timestamp()}
-    namespace.append(RUNS, namespace.spark.range(1, numPartitions=1).withColumns(run).drop("id"))
+    namespace.append(RUNS, one_row(namespace.spark, **run))
     log.info("run %d exchanged the rows of %d files", run_no, changed.row_count)
     return namespace.table(SYNCED)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendlens.functions import labels
@@ -66,8 +66,12 @@ def negative_amounts(df: DataFrame, col: str = "amount") -> DataFrame:
 
 def cleaning_checks(raw: DataFrame) -> DataFrame:
     """One row: every defect's count, and the cost centers still missing after their fill."""
-    rows = fill_blank(type_values(raw).withColumn("filled", F.col("cost_center")), "filled")
-    return rows.agg(*rule_counts({**defect_rules(), "missing_cost_center_after": labels.is_blank(F.col("filled"))}))
+    return _with_checked_values(raw).agg(*_cleaning_counts())
+
+
+def observe_cleaning_checks(raw: DataFrame, observation: Observation) -> DataFrame:
+    """``raw`` as it is. The first action on it also takes ``cleaning_checks``, in the same scan."""
+    return _with_checked_values(raw).observe(observation, *_cleaning_counts()).select(raw.columns)
 
 
 def area_quality_scorecard(raw: DataFrame) -> DataFrame:
@@ -119,5 +123,13 @@ def expense_exceptions(raw: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def _with_checked_values(raw: DataFrame) -> DataFrame:
+    return fill_blank(type_values(raw).withColumn("filled", F.col("cost_center")), "filled")
+
+
+def _cleaning_counts() -> list[Column]:
+    return rule_counts({**defect_rules(), "missing_cost_center_after": labels.is_blank(F.col("filled"))})
+
+
 def _is_negative(col: str) -> Column:
     return F.isnotnull(col) & (F.col(col) < 0)
