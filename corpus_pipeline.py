@@ -4,15 +4,19 @@ Every stage accepts nulls, repeated rows, extra columns and an empty table; its
 what result. All but the last return the columns they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.llm import toxicity
 from spendlens.llm.decontamination import drop_contaminated
 from spendlens.llm.mixing import mixed_rows
 from spendlens.llm.recipe import SHARD_TREE, read_table, training_mixture
-from spendlens.llm.sharding import assign_shards
+from spendlens.llm.sharding import assign_shards, write_shards
 from spendlens.llm.simhash import drop_near_duplicates
-from spendlens.sources.scratch import materialize
+from spendlens.session import job_session
+from spendlens.sources.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Build a sharded training set from a corpus.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    with scratch_scope():
+        write_shards(run(job_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
