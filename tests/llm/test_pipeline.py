@@ -52,3 +52,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_command_writes_shards(spark, tmp_path):
+    folder = store(spark, tmp_path, [(1, article(1), "en", "src0"), (2, ITEM, "en", "src0")], [])
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/shards"])
+    assert spark.read.parquet(f"{folder}/shards").select("doc_id", "slot").collect() == [(1, 0)]
