@@ -1,12 +1,11 @@
 """Find documents that hold benchmark items, also with their sentences or clauses reordered.
 
-A seed is a run of ``min_match`` words. One scan reduces each document to an excerpt: its words that
-lie in a seed which the benchmark may have, as told by a Bloom filter of bounded size. Excerpts are
-joined to items on their seeds, and each pair is tiled. No text is shuffled for that, and the
-benchmark may be of any size.
+A seed is a run of ``min_match`` words. One scan keeps the seeds of each document that the benchmark
+may have, as told by a Bloom filter of bounded size. They are joined to the items' seeds, and each pair
+of document and item is tiled on the words that their shared seeds cover, since no tile can lie
+elsewhere. No text is shuffled for that, and the benchmark may be of any size.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -25,7 +24,7 @@ MIN_MATCH = 4
 MIN_COVERAGE = 0.6
 
 # The filter has about one 64-bit cell per seed, within these bounds (0.5 to 32 MiB). A crowded
-# filter lets more words into the excerpts, which costs time but changes no result.
+# filter lets more seeds into the join, which costs time but changes no result.
 _FILTER_CELL_BITS = range(16, 23)
 # A seed's lowest bits choose its cell. These stretches of six bits each choose a bit in it.
 _FILTER_BIT_SHIFTS = (40, 46, 52, 58)
@@ -34,6 +33,7 @@ _FILTER_BIT_SHIFTS = (40, 46, 52, 58)
 _GAP = np.uint64(0)
 
 _ITEM_KEY = ["item_id", "item_hash"]
+_TILE_FIELDS = ("item_start", "doc_start", "length")
 
 
 def flag_contaminated(
@@ -45,8 +45,10 @@ def flag_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` plus ``contaminated``, the number of leaked items ``n_items``, and the ``item_id`` and
-    ``coverage`` of the best covered one (null and 0 for a clean document; ties go to the smallest id).
+    """``docs`` plus ``contaminated``, the number of leaked items ``n_items``, and the best covered of them.
+
+    That one has its ``item_id``, its ``coverage`` and its ``tiles`` in word positions; ties go to the
+    smallest id, and a clean document has nulls and coverage 0.
 
     ``benchmark`` has ``item_id`` and ``text``. An item has leaked if tiles of at least ``min_match``
     words cover ``min_coverage`` of its words. Case, punctuation and spacing do not matter.
@@ -56,17 +58,15 @@ def flag_contaminated(
     once. Other columns pass through, unless named like a result column.
     """
     rows = document_rows(docs, id_col, text_col)
-    best = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"]
-    findings = (
-        _leaks(rows.frame, benchmark, min_match, min_coverage)
-        .groupBy(ROW_KEY)
-        .agg(F.count("*").alias("n_items"), best.alias("item_id"), F.max("coverage").alias("coverage"))
-    )
+    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles"))
+    leaks = _leaks(rows.frame, benchmark, min_match, min_coverage)
+    findings = leaks.groupBy(ROW_KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
     results = {
         "contaminated": F.col("n_items").isNotNull(),
         "n_items": F.coalesce("n_items", F.lit(0)),
-        "item_id": F.col("item_id"),
-        "coverage": F.coalesce("coverage", F.lit(0.0)),
+        "item_id": F.col("best.item_id"),
+        "coverage": F.coalesce("best.coverage", F.lit(0.0)),
+        "tiles": F.col("best.tiles"),
     }
     return rows.restore(join_findings(rows.frame, findings), results)
 
@@ -87,26 +87,42 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """One row per document and leaked item, with its ``coverage``."""
+    """One row per document and leaked item, with its ``tiles`` and ``coverage``."""
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
     text = text_or_empty("text")
-    distinct_items = benchmark.select("item_id", F.xxhash64(text).alias("item_hash"), text.alias("text")).distinct()
-    items = measure(_excerpts(distinct_items, _ITEM_KEY, min_match, seed_filter=None))
-    item_seeds = items.frame.select(*_ITEM_KEY, F.size("words").alias("size"), F.explode("seeds").alias("seed"))
+    texts = benchmark.select("item_id", F.xxhash64(text).alias("item_hash"), text.alias("text")).distinct()
+    words = F.arrow_udf(_word_hashes, "array<bigint>")(F.col("text").cast("binary"))
+    items = measure(texts.select(*_ITEM_KEY, words.alias("words"), _seeds(min_match).alias("seeds")))
+    item_seeds = items.frame.select(*_ITEM_KEY, F.size("words").alias("size"), F.explode("seeds.seed").alias("seed"))
 
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
-    excerpts = materialize(_excerpts(docs, ROW_KEY, min_match, seed_filter).dropDuplicates(ROW_KEY))
-    doc_seeds = excerpts.select(*ROW_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = join_lookup(doc_seeds, _telling_seeds(item_seeds, min_match, min_coverage), ["seed"], "inner")
-    pairs = shared.drop("seed").distinct().join(excerpts.select(*ROW_KEY, F.col("words").alias("excerpt")), ROW_KEY)
+    found = docs.select(*ROW_KEY, _seeds(min_match, seed_filter).alias("seeds")).select(*ROW_KEY, F.inline("seeds"))
+    doc_seeds = materialize(found.groupBy(*ROW_KEY, "seed").agg(F.collect_set("start").alias("doc_starts")))
+    telling = _telling_seeds(item_seeds, min_match, min_coverage)
+    pairs = join_lookup(doc_seeds, telling, ["seed"], "inner").select(*ROW_KEY, *_ITEM_KEY).distinct()
+
+    matches = materialize(
+        join_lookup(materialize(pairs), items, _ITEM_KEY, "inner")
+        .select(*ROW_KEY, *_ITEM_KEY, F.explode(F.array_distinct("seeds.seed")).alias("seed"))
+        .join(doc_seeds, [*ROW_KEY, "seed"])
+        .groupBy(*ROW_KEY, *_ITEM_KEY)
+        .agg(F.collect_list(F.struct("seed", "doc_starts")).alias("shared"))
+    )
 
-    def coverage(item_words: pa.Array, excerpt_words: pa.Array) -> pa.Array:
-        return pa.array(map(partial(_coverage, min_match), item_words, excerpt_words), pa.float64())
+    def tiles(item_words: pa.Array, shared: pa.Array) -> pa.Array:
+        tiled = map(partial(_tiles, min_match), item_words, each_value(shared))
+        return pa.array(tiled, pa.list_(pa.struct(dict.fromkeys(_TILE_FIELDS, pa.int32()))))
 
+    # Marked so that Catalyst does not copy the tiling into the filter on its result.
+    tiling = F.arrow_udf(tiles, "array<struct<item_start: int, doc_start: int, length: int>>").asNondeterministic()
+    most_coverage = F.size(F.flatten("shared.doc_starts")) * min_match / F.size("words")
+    covered = F.aggregate("tiles.length", F.lit(0), lambda so_far, length: so_far + length)
     return (
-        join_lookup(pairs, items.narrowed(lambda frame: frame.drop("seeds")), _ITEM_KEY, "inner")
-        .select(*ROW_KEY, "item_id", _evaluated_once(coverage, "double")("words", "excerpt").alias("coverage"))
+        join_lookup(matches, items, _ITEM_KEY, "inner")
+        .filter(most_coverage >= min_coverage)
+        .withColumn("tiles", tiling("words", "shared"))
+        .select(*ROW_KEY, "item_id", "tiles", (covered / F.size("words")).alias("coverage"))
         .filter(F.col("coverage") >= min_coverage)
     )
 
@@ -148,39 +164,42 @@ def _may_hold(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _excerpts(texts: DataFrame, key: list[str], min_match: int, seed_filter: Broadcast | None) -> DataFrame:
-    """``key``, ``words`` and ``seeds`` of each text with a seed that passes the broadcast filter, if there is one."""
-    hashes = pa.list_(pa.int64())
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    groups = hashed_words(each_value(texts))
+    hashes = [text for words in groups for text in np.split(words.hashes[:, 0].view(np.int64), words.bounds[1:-1])]
+    return pa.array(hashes, pa.list_(pa.int64()))
+
 
-    def excerpt(column: pa.Array) -> pa.Array:
-        cells = seed_filter.value if seed_filter else None
-        found = [row for words in hashed_words(each_value(column)) for row in _seeded_words(words, min_match, cells)]
-        return pa.array(found, pa.struct({"words": hashes, "seeds": hashes}))
+def _seeds(min_match: int, seed_filter: Broadcast | None = None) -> Column:
+    """Each ``seed`` of the column ``text`` with its ``start``; given a filter, only those that pass it."""
 
-    found = _evaluated_once(excerpt, "words array<bigint>, seeds array<bigint>")(F.col("text").cast("binary"))
-    return texts.select(*key, found.alias("found")).filter(F.col("found").isNotNull()).select(*key, "found.*")
+    def seeds_of(words: Words) -> pa.Array:
+        seeds = _seed_hashes(words.hashes[:, 0], min_match)
+        starts = _may_hold(seed_filter.value, seeds) if seed_filter else np.arange(len(seeds))
+        texts = np.searchsorted(words.bounds, starts, "right") - 1
+        in_one_text = starts + min_match <= words.bounds[texts + 1]
+        starts, texts = starts[in_one_text], texts[in_one_text]
+        fields = [pa.array(seeds[starts]), pa.array(starts - words.bounds[texts], pa.int32())]
+        found = pa.StructArray.from_arrays(fields, ["seed", "start"])
+        return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), found)
 
+    def seeds(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([seeds_of(words) for words in hashed_words(each_value(texts))])
 
-def _seeded_words(words: Words, min_match: int, cells: np.ndarray | None) -> list[dict | None]:
-    tokens = words.hashes[:, 0]
-    seeds = scramble(KarpRabin(tokens).windows(min_match)).view(np.int64)
-    starts = np.arange(len(seeds)) if cells is None else _may_hold(cells, seeds)
-    firsts = np.searchsorted(starts, words.bounds[:-1])
-    lasts = np.searchsorted(starts, words.bounds[1:] - min_match, "right")
-    found = [None] * len(firsts)
-    for text in np.flatnonzero(firsts < lasts):
-        own = starts[firsts[text] : lasts[text]]
-        covered = np.unique(own[:, None] + np.arange(min_match))
-        excerpt = np.insert(tokens[covered], np.flatnonzero(np.diff(covered) > 1) + 1, _GAP)
-        found[text] = {"words": excerpt.view(np.int64), "seeds": seeds[own]}
-    return found
+    return F.arrow_udf(seeds, "array<struct<seed: bigint, start: int>>")(F.col("text").cast("binary"))
 
 
-def _coverage(min_match: int, item: pa.ListScalar, excerpt: pa.ListScalar) -> float:
-    pattern, text = (words.values.to_numpy().view(np.uint64) for words in (item, excerpt))
-    return sum(tile.length for tile in greedy_tiles(pattern, text, min_match)) / len(pattern)
+def _seed_hashes(words: np.ndarray, min_match: int) -> np.ndarray:
+    return scramble(KarpRabin(words).windows(min_match)).view(np.int64)
 
 
-def _evaluated_once(function: Callable, sql_type: str) -> Callable[..., Column]:
-    """An Arrow UDF that Catalyst does not copy into a later filter on its result."""
-    return F.arrow_udf(function, sql_type).asNondeterministic()
+def _tiles(min_match: int, item_words: pa.ListScalar, shared: list[dict]) -> list[tuple]:
+    """Tile an item with an excerpt of a document: the words in their shared seeds, which the item itself supplies."""
+    pattern = item_words.values.to_numpy().view(np.uint64)
+    start_of = {seed: start for start, seed in enumerate(_seed_hashes(pattern, min_match).tolist())}
+    starts = np.array([(doc_start, start_of[match["seed"]]) for match in shared for doc_start in match["doc_starts"]])
+    in_doc, in_item = (starts.T[:, :, None] + np.arange(min_match)).reshape(2, -1)
+    positions, firsts = np.unique(in_doc, return_index=True)
+    gaps = np.flatnonzero(np.diff(positions) > 1) + 1
+    excerpt, positions = np.insert(pattern[in_item[firsts]], gaps, _GAP), np.insert(positions, gaps, -1)
+    return [(start, positions[place], length) for start, place, length in greedy_tiles(pattern, excerpt, min_match)]

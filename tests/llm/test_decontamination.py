@@ -56,6 +56,14 @@ def test_reordered_and_restyled_passages_are_caught(spark):
     leaks = {row.doc_id: (row.item_id, row.coverage) for row in found if row.contaminated}
     assert leaks == {1: (9, 1), 2: (9, 1), 3: (9, 0.6), 7: (9, 1)}
     assert {(row.n_items, row.item_id, row.coverage) for row in found if not row.contaminated} == {(0, None, 0)}
+    tiles = {row.doc_id: row.tiles for row in found}
+    assert (tiles[2], tiles[7]) == ([(0, 42, 5), (5, 28, 5), (10, 14, 5), (15, 0, 5)], [(0, 100_000, 20)])
+
+
+def test_a_document_that_holds_the_whole_benchmark(spark):
+    items = [prose(20, seed) for seed in range(2000)]
+    (found,) = flag_contaminated(documents(spark, [(1, " ".join(items))]), benchmark(spark, enumerate(items))).collect()
+    assert (found.n_items, found.item_id, found.coverage) == (2000, 0, 1)
 
 
 @pytest.mark.parametrize("filter_bits", [range(16, 23), range(1)])
@@ -63,11 +71,15 @@ def test_the_join_loses_no_pair_even_with_a_saturated_filter(spark, large_plan,
     monkeypatch.setattr(decontamination, "_FILTER_CELL_BITS", filter_bits)
     draw = random.Random(0)
     texts, items = ([draw.choices("abcd", k=draw.randint(0, most)) for _ in range(30)] for most in (30, 20))
-    coverages = [[sum(tile[2] for tile in plain_tiles(item, text, 3)) / len(item) for item in items if item] for text in texts]
+    coverages = [
+        [sum(tile[2] for tile in plain_tiles(item, text, 3)) / len(item) for item in items if item] for text in texts
+    ]
     leaked = [[share for share in shares if share >= 0.7] for shares in coverages]
     docs, tests = (enumerate(map(" ".join, rows)) for rows in (texts, items))
     found = flag_contaminated(documents(spark, docs), benchmark(spark, tests), 3, 0.7).orderBy("doc_id").collect()
-    assert [(row.n_items, row.coverage) for row in found] == [(len(shares), max(shares, default=0)) for shares in leaked]
+    assert [(row.n_items, row.coverage) for row in found] == [
+        (len(shares), max(shares, default=0)) for shares in leaked
+    ]
     assert any(leaked) and not all(leaked)
 
 
@@ -92,5 +104,6 @@ def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, data_r
     items = [row.text for row in read_table(spark, folder, "benchmark").collect()]
     docs = read_table(spark, folder, "documents").collect()
     quoting = {row.doc_id for row in docs if any(item in row.text for item in items)}
-    assert {row.doc_id for row in queries.benchmark_contamination(spark, folder).collect() if row.contaminated} == quoting
+    report = queries.benchmark_contamination(spark, folder).collect()
+    assert {row.doc_id for row in report if row.contaminated} == quoting
     assert quoting
