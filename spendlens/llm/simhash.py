@@ -134,10 +134,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int, blo
     # The bits in which all of one block differ from all of the other. For single entries that is the whole distance.
     may_link = F.expr("bit_count(ones & probe_zeros | zeros & probe_ones)") <= max_distance
     is_alone = (F.size("members") == 1) & (F.col("members") == F.col("probe_members"))
-    meetings = probes.join(table.hint("shuffle_hash"), [*_CELL, "block"]).filter(may_link & ~is_alone)
-    return meetings.select("probe_members", "members").mapInArrow(
-        lambda batches: _verified_links(batches, max_distance), "node bigint, other bigint"
-    )
+    meetings = probes.join(table, [*_CELL, "block"]).filter(may_link & ~is_alone).select("probe_members", "members")
+    # A retried task may pick another spanning forest. Storing each task's whole keeps parts of two from mixing.
+    return materialize(meetings.mapInArrow(lambda rows: _verified_links(rows, max_distance), "node long, other long"))
 
 
 def cheapest_segments(count: int, max_distance: int) -> int:
