@@ -166,16 +166,18 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     printed = materialize(docs.select("doc_id", *ROW_KEY, simhash))
     precedence = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    distinct = measure(printed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    distinct = measure(printed.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("rows")))
     links = hamming_links(distinct.frame, max_distance, cheapest_segments(distinct.row_count, max_distance))
 
-    components = connected_components(links).toDF("fingerprint", "component")
-    linked = materialize(distinct.frame.join(components, "fingerprint"))
-    firsts = linked.groupBy("component").agg(F.min("first").alias("linked_first"))
-    linked_firsts = join_lookup(linked, firsts, ["component"]).select("fingerprint", "linked_first")
-    first = F.coalesce("linked_first", "first").alias("first")
-    by_fingerprint = distinct.frame.join(linked_firsts, "fingerprint", "left").select("fingerprint", first)
-    return join_lookup(printed, by_fingerprint, ["fingerprint"])
+    # Most documents are a group by themselves, and need no lookup.
+    shared = materialize(
+        distinct.frame.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
+        .filter(F.col("component").isNotNull() | (F.col("rows") > 1))
+        .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    )
+    firsts = shared.groupBy("component").agg(F.min("first").alias("first"))
+    by_fingerprint = join_lookup(shared.drop("first"), firsts, ["component"]).drop("component")
+    return join_lookup(printed, by_fingerprint, ["fingerprint"]).withColumn("first", F.coalesce("first", precedence))
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
