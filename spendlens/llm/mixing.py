@@ -17,8 +17,8 @@ from spendlens.plans.shapes import constant
 from spendlens.sources.scratch import Measured, materialize, measure
 
 # The last document of a prefix is found by narrowing its 64-bit draw down, from the highest bits. A
-# window then holds 4,096 subtotals per leaf, and at last one document in 2**24, instead of the leaf.
-_NARROWING_SHIFTS = (52, 40, 0)
+# window then holds 256 subtotals per leaf, and at last one document in 2**24, instead of the leaf.
+_NARROWING_SHIFTS = (56, 48, 40, 0)
 
 
 @dataclass(frozen=True)
