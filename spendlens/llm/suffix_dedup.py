@@ -21,13 +21,12 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm import suffixes
 from spendlens.llm.rows import ROW_KEY, document_rows, join_findings
 from spendlens.llm.suffixes import PIECES, REPEATED, UNDECIDED
-from spendlens.llm.words import each_value
 from spendlens.sources.scratch import materialize
 
 _PIECE_COLUMNS = "suffix binary, before binary, id_hash bigint, text_hash bigint, start int, end int"
@@ -59,8 +58,8 @@ def drop_repeated_strings(
     marked = join_findings(texts, _repeated_spans(texts, length, bucket_bytes))
     spans = F.coalesce("spans", F.array())
     results = {
-        text_col: F.arrow_udf(_kept_text, "string")("data", spans),
-        "kept_bytes": F.arrow_udf(_kept_bytes, "binary")("data", spans),
+        text_col: _kept(spans, whole_characters=True),
+        "kept_bytes": _kept(spans, whole_characters=False).cast("binary"),
         "removed_spans": spans,
         "n_bytes": F.octet_length("text").cast("long"),
         "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
@@ -109,12 +108,17 @@ def _sort_and_judge(
         for batch in batches:
             yield from suffixes.cut_pieces(suffixes.stretches_of(batch), length, depth, whole)
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _judge_bucket(batches, depths)
+        # The worker lives on, and Arrow would keep the bucket's memory for it.
+        pa.default_memory_pool().release_unused()
+
     sizes = stretches.select(F.octet_length("data").alias("bytes")) if sizes is None else sizes
     buckets = math.ceil(_expected_bytes(sizes, length, depth, whole) / bucket_bytes) or 1
     judged = materialize(
         stretches.mapInArrow(cut, _PIECE_COLUMNS)
         .repartitionByRange(buckets, *PIECES.names)
-        .mapInArrow(lambda batches: _judge_bucket(batches, depths), f"{_PIECE_COLUMNS}, verdict string, bucket int")
+        .mapInArrow(judge, f"{_PIECE_COLUMNS}, verdict string, bucket int")
     )
     within = judged.filter(F.col("verdict").isin(REPEATED, UNDECIDED)).drop("bucket")
     return within.unionByName(materialize(_across_boundaries(judged, depth)))
@@ -172,16 +176,17 @@ def _merged_repeats(judged: DataFrame) -> DataFrame:
     return ordered.select(*ROW_KEY, F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
 
 
-def _kept_bytes(data: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array(map(b"".join, _kept_parts(data, spans)), pa.binary())
-
+def _kept(spans: Column, whole_characters: bool) -> Column:
+    """The parts of ``data`` between the spans, joined as a string. Spark keeps its bytes even if they are not UTF-8."""
+    data = F.col("data")
 
-def _kept_text(data: pa.Array, spans: pa.Array) -> pa.Array:
-    texts = ("".join(part.decode(errors="ignore") for part in parts) for parts in _kept_parts(data, spans))
-    return pa.array(texts, pa.string())
+    def border(position: Column, step: int) -> Column:
+        nearby = [position + step * distance for distance in range(4 if whole_characters else 0)]
+        inside_character = [F.substring(data, at + 1, F.lit(1)).between(b"\x80", b"\xbf") for at in nearby]
+        return F.coalesce(*[F.when(~inside, at) for at, inside in zip(nearby, inside_character)], position)
 
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(data, border(start, 1) + 1, border(end, -1) - border(start, 1)).cast("string")
 
-def _kept_parts(data: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
-    for text, removed in zip(each_value(data), each_value(spans)):
-        borders = [0, *(span[side] for span in removed for side in ("start", "end")), len(text)]
-        yield [text[start:end] for start, end in zip(borders[::2], borders[1::2])]
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(data))
+    return F.array_join(F.zip_with(starts, ends, part), "")
