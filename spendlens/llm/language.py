@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.rows import Rows, text_or_empty
 from spendlens.llm.words import each_value
-from spendlens.sources.scratch import materialize
+from spendlens.plans.lookups import join_lookup
+from spendlens.sources.scratch import materialize, measure
 
 UNDETERMINED = "und"
 
@@ -45,15 +46,17 @@ def fit_dictionaries(
     texts = docs.select(F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text"))
     texts = texts.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = texts.withColumn("draw", F.xxhash64("text"))
+    draws = materialize(texts.select("lang", "draw").distinct())
+    languages = measure(draws.groupBy("lang").count())
+    if languages.row_count > max_sample_rows:
+        raise ValueError(f"{languages.row_count} values of {lang_col} do not fit a sample of {max_sample_rows} rows")
+    rows = min(rows_per_language, max_sample_rows // max(languages.row_count, 1))
+
+    # Draws are uniform, so the lowest lie below a known bound, and no task has to sort a whole language.
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * rows + 32
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # Spark applies a limit on the rank before the shuffle, so no task sorts a whole language.
-    ranked = texts.select("lang", "draw").distinct().withColumn("rank", rank)
-    first = materialize(ranked.filter(F.col("rank") <= rows_per_language))
-    languages = first.filter(F.col("rank") == 1).count()
-    if languages > max_sample_rows:
-        raise ValueError(f"{languages} different values of {lang_col} do not fit a sample of {max_sample_rows} rows")
-
-    chosen = first.filter(F.col("rank") <= max_sample_rows // max(languages, 1))
+    ranked = join_lookup(draws, languages, ["lang"]).filter(is_low).withColumn("rank", rank)
+    chosen = ranked.filter(F.col("rank") <= rows)
     start = F.greatest(F.floor((F.length("text") - chars_per_row) / 2), F.lit(0)).cast("int") + 1
     excerpt = F.substring("text", start, F.lit(chars_per_row)).cast("binary")
     sample = texts.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "rank", excerpt).distinct()
