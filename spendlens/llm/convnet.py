@@ -119,6 +119,10 @@ def train(texts: Iterable[bytes], labels: Sequence[int], settings: NetworkSettin
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-4
             weights -= settings.learning_rate * mean / (1 - 0.9**step) / spread
+
+    # On these grids a filter's response is exact in 32 bits, so a score cannot depend on a text's place in its batch.
+    for weights, grid in ((network.embeddings, 2**8), (network.filters, 2**7)):
+        weights[:] = np.round(weights * grid) / grid
     return network
 
 
@@ -196,5 +200,5 @@ def _row_index(buckets: np.ndarray, settings: NetworkSettings) -> np.ndarray:
 def _laid_out(texts: Sequence[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts end to end, padded so that no window reaches the next one, and where the windows of each begin."""
     padding = np.zeros((width, texts[0].shape[1]), np.int32)
-    rows = np.concatenate([*(part for text in texts for part in (text, padding)), padding[1:]])
+    rows = np.concatenate([padding[1:], *(part for text in texts for part in (text, padding))])
     return rows, np.cumsum([0, *(len(text) + width for text in texts)])

@@ -54,13 +54,18 @@ def test_odd_rows_and_clashing_columns(spark, model, large_plan):
     flagged = flag_toxic(docs.withColumn("score", docs.text), model).collect()
     assert_untouched(flagged)
     assert all(0 <= row.score <= 1 and row.rejected == (row.text == rude) for row in flagged)
-    assert len({round(row.score, 6) for row in flagged if row.text == rude}) == 1
+    assert len({row.score for row in flagged if row.text == rude}) == 1
     assert {row.threshold for row in flagged if row.lang != "en"} == {0.3}
     kept = drop_toxic(docs, model)
     assert (kept.columns, kept.count()) == (docs.columns, len(ODD_ROWS))
     assert drop_toxic(docs.limit(0), model).count() == 0
 
 
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = [remark(seed, "zorq", words=1 + seed).encode() for seed in range(300)]
+    assert list(model.network.probabilities(texts)) == list(model.network.probabilities(texts[::-1]))[::-1]
+
+
 @pytest.mark.parametrize("known", [[], [(0, 1), (4, 1)]])
 def test_without_both_labels_nothing_is_rejected(spark, known):
     docs, _ = labelled(spark, 8)
