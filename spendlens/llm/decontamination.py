@@ -6,6 +6,7 @@ of document and item is tiled on the words that their shared seeds cover, since
 elsewhere. No text is shuffled for that, and the benchmark may be of any size.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -114,8 +115,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
         tiled = map(partial(_tiles, min_match), item_words, each_value(shared))
         return pa.array(tiled, pa.list_(pa.struct(dict.fromkeys(_TILE_FIELDS, pa.int32()))))
 
-    # Marked so that Catalyst does not copy the tiling into the filter on its result.
-    tiling = F.arrow_udf(tiles, "array<struct<item_start: int, doc_start: int, length: int>>").asNondeterministic()
+    tiling = _run_once(tiles, "array<struct<item_start: int, doc_start: int, length: int>>")
     most_coverage = F.size(F.flatten("shared.doc_starts")) * min_match / F.size("words")
     covered = F.aggregate("tiles.length", F.lit(0), lambda so_far, length: so_far + length)
     return (
@@ -164,6 +164,11 @@ def _may_hold(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return passing
 
 
+def _run_once(function: Callable, sql_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that Catalyst does not copy into a filter on its result, which would take a second worker."""
+    return F.arrow_udf(function, sql_type).asNondeterministic()
+
+
 def _word_hashes(texts: pa.Array) -> pa.Array:
     groups = hashed_words(each_value(texts))
     hashes = [text for words in groups for text in np.split(words.hashes[:, 0].view(np.int64), words.bounds[1:-1])]
@@ -186,7 +191,7 @@ def _seeds(min_match: int, seed_filter: Broadcast | None = None) -> Column:
     def seeds(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([seeds_of(words) for words in hashed_words(each_value(texts))])
 
-    return F.arrow_udf(seeds, "array<struct<seed: bigint, start: int>>")(F.col("text").cast("binary"))
+    return _run_once(seeds, "array<struct<seed: bigint, start: int>>")(F.col("text").cast("binary"))
 
 
 def _seed_hashes(words: np.ndarray, min_match: int) -> np.ndarray:
