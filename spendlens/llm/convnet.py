@@ -6,7 +6,7 @@ its stems, so an unseen inflection still resembles the forms that were seen.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 
@@ -173,12 +173,15 @@ def _evidence(
     texts: Sequence[np.ndarray], labels: np.ndarray, settings: NetworkSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets found in several texts of label 1, and by how much each surely raises that label's share."""
-    holders = np.zeros((2, 2**settings.hash_bits), np.int32)
-    for text, label in zip(texts, labels):
-        holders[label, text.ravel()] += 1
-    buckets = np.flatnonzero(holders[1] > 1)
-    total = holders[:, buckets].sum(0)
-    share = holders[1, buckets] / total
+    holders = np.zeros(2**settings.hash_bits, np.int32)
+    for text in compress(texts, labels == 1):
+        holders[text.ravel()] += 1
+    buckets = np.flatnonzero(holders > 1)
+    positive = holders[buckets]
+    for text in compress(texts, labels == 0):
+        holders[text.ravel()] += 1
+    total = holders[buckets]
+    share = positive / total
     # The lower end of Wilson's interval, at three standard deviations.
     least = (share + 4.5 / total - 3 * np.sqrt(share * (1 - share) / total + 2.25 / total**2)) / (1 + 9 / total)
     prior = labels.sum() / (len(labels) + 1)

@@ -3,6 +3,8 @@
 Only the fit uses a sample. Scores cover every whole text, and thresholds every labelled document.
 """
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -71,7 +73,7 @@ def fit(
         # Spares hashing and scoring the others. More labels than that are joined afterwards, to narrow rows.
         texts = texts.join(F.broadcast(known.frame), "doc_id", "left_semi")
     sample = _sample(document_rows(texts, "doc_id", "text").frame, known, settings)
-    network = convnet.train(each_value(sample["text"]), sample["label"].to_pylist(), settings.network)
+    network = convnet.train(*_fetched(sample), settings.network)
     scored = materialize(texts.select("doc_id", "lang", _score(texts, network).alias("score")))
     thresholds = calibrate(join_lookup(scored, known, ["doc_id"], "inner"), settings)
     return ToxicityModel(network, measure(thresholds), settings.default_threshold)
@@ -132,7 +134,7 @@ def _score(docs: DataFrame, network: convnet.Network) -> Column:
     return F.arrow_udf(score, "double")(F.col("text").cast("binary"))
 
 
-def _sample(docs: DataFrame, labels: Measured, settings: ToxicitySettings) -> pa.Table:
+def _sample(docs: DataFrame, labels: Measured, settings: ToxicitySettings) -> DataFrame:
     """``label`` and ``text`` of whole documents within the sample's bounds. Sizes are settled before a text moves."""
     sizes = materialize(docs.select("doc_id", *ROW_KEY, F.octet_length("text").alias("bytes")))
     candidates = (
@@ -153,4 +155,10 @@ def _sample(docs: DataFrame, labels: Measured, settings: ToxicitySettings) -> pa
     schema = pa.schema({name: pa.int64() for name in [*ROW_KEY, "label"]})
     wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
     sample = docs.join(F.broadcast(wanted), ROW_KEY).select("text_hash", "label", F.col("text").cast("binary"))
-    return sample.distinct().toArrow().sort_by("text_hash")
+    return sample.distinct()
+
+
+def _fetched(sample: DataFrame) -> tuple[Iterator[bytes], list[int]]:
+    """The texts and labels in a fixed order. Each text is let go as soon as it has been read."""
+    rows = deque(sorted(sample.toLocalIterator()))
+    return (rows.popleft().text for _ in range(len(rows))), [row.label for row in rows]
