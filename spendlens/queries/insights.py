@@ -8,6 +8,7 @@ from spendlens.models import expense_types, misreads, peer_groups, unusual, year
 from spendlens.operators import baselines, cost_centers, outliers, sampling, vendors
 from spendlens.operators.cleaning import fill_labels
 from spendlens.queries.data import Data
+from spendlens.schemas import EXPENSES_RAW
 from spendlens.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
@@ -51,9 +52,9 @@ def detect_misread_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_expense_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed type for every unclassified or held-out expense. Holdout accuracy is stored and logged."""
-    namespace = Namespace.fresh(spark, "models")
+    data, namespace = Data(spark, data_dir), Namespace.fresh(spark, "models")
     shown = ["expense_id", "vendor", "amount_raw", "expense_type", "row_role", "predicted_type", "confidence"]
-    classified = expense_types.classify_expenses(Data(spark, data_dir).expenses_raw)
+    classified = expense_types.classify_expenses(data.spread(EXPENSES_RAW, data.expenses_raw))
     predictions = namespace.replace("expense_type_predictions", classified.select(*shown, "baseline_type"))
     _report(namespace, "expense_type_accuracy", expense_types.holdout_accuracy(predictions))
     return predictions.select(shown)
