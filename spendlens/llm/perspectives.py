@@ -9,18 +9,18 @@ The participant whose view it is speaks as the assistant, and everyone else as a
 covers the assistant's words and the marker that ends them.
 """
 
-import io
 import json
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
-from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from spendlens.llm.rows import text_or_empty
+from spendlens.llm.tokens import Vocabulary, load_vocabulary, read_definition
 from spendlens.llm.words import each_value, in_groups
 from spendlens.plans.lookups import join_lookup
 from spendlens.plans.ordering import running_sum
@@ -33,6 +33,7 @@ UNKNOWN_SPEAKER = "unknown"
 _CHARS_PER_TURN = 32
 _TURN_ORDER = ["unnumbered", "turn", "speaker", "text_hash"]
 _CHARS_PER_BATCH = 2**20
+_quoted = json.JSONEncoder(ensure_ascii=False).encode
 
 _RENDERING = {
     "text": ("string", pa.string()),
@@ -57,8 +58,9 @@ def rotate_perspectives(
 
     Each row has the rotated ``messages`` (role, name, content), their rendered ``text`` with
     ``loss_spans`` in characters, and ``input_ids`` with a ``loss_mask``. ``tokenizer_file`` is a
-    ``tokenizers`` JSON file; the two markers get the two ids after its vocabulary, and a marker
-    quoted in a message stays ordinary text. System speakers keep the role system and have no view.
+    ``tiktoken`` rank file or, three times slower, a ``tokenizers`` JSON file. The two markers get the
+    two ids after its vocabulary, and a marker quoted in a message stays ordinary text. System
+    speakers keep the role system and have no view.
 
     A dialogue is part 0 alone unless it is longer than ``part_chars``. Then it is cut between turns,
     and its parts in ascending order give the whole, so no task ever holds all of it.
@@ -105,11 +107,10 @@ def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
 
 
 def _rendered(views: DataFrame, tokenizer_file: str) -> DataFrame:
-    # Executors need not see the file.
-    definition = views.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = views.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = _Template(Tokenizer.from_str(definition.value))
+        template = _Template(load_vocabulary(*definition.value))
         for batch in batches:
             done = 0
             for dialogues in in_groups(each_value(batch["messages"]), _CHARS_PER_BATCH, size=_chars):
@@ -130,32 +131,33 @@ def _chars(messages: list[dict]) -> int:
 class _Template:
     """Renders messages piece by piece, so that a mask's border is always a token's border."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
-        self._tokenizer = tokenizer
-        self._start_id = tokenizer.get_vocab_size()
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._start_id, self._end_id = vocabulary.size, vocabulary.size + 1
 
     def render_all(self, dialogues: Sequence[list[dict]]) -> list[tuple]:
         """The values of ``_RENDERING`` for each dialogue. The views of one dialogue share its tokens."""
-        encode = cache(lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids)
+        encode = cache(self._vocabulary.encode)
         return [self._render(messages, encode) for messages in dialogues]
 
-    def _render(self, messages: list[dict], encode: Callable[[str], list[int]]) -> tuple:
-        text, spans, ids, mask = io.StringIO(), [], [], []
-
-        def add(piece: str, piece_ids: list[int], learned: bool = False) -> None:
-            if learned:
-                spans.append({"start": text.tell(), "end": text.tell() + len(piece)})
-            text.write(piece)
-            ids.extend(piece_ids)
-            mask.extend([int(learned)] * len(piece_ids))
-
+    def _render(self, messages: list[dict], encode: Callable[[str], array]) -> tuple:
+        turns, chars, ids, spans, learned = [], 0, array("i"), [], []
         for message in messages:
             role, name, content = message["role"], message["name"], message["content"]
-            header = f"{role}\n" if name is None else f"{role} name={json.dumps(name, ensure_ascii=False)}\n"
-            add(TURN_START + header, [self._start_id, *encode(header)])
-            add(content + TURN_END, [*encode(content), self._start_id + 1], learned=role == "assistant")
-            add("\n", encode("\n"))
-        return text.getvalue(), spans, ids, mask
+            header = f"{role}\n" if name is None else f"{role} name={_quoted(name)}\n"
+            turns.append(f"{TURN_START}{header}{content}{TURN_END}\n")
+            ids.append(self._start_id)
+            ids += encode(header)
+            first_char, first_id = chars + len(TURN_START) + len(header), len(ids)
+            ids += encode(content)
+            ids.append(self._end_id)
+            if role == "assistant":
+                spans.append((first_char, first_char + len(content) + len(TURN_END)))
+                learned.append(slice(first_id, len(ids)))
+            ids += encode("\n")
+            chars += len(turns[-1])
+
+        mask = np.zeros(len(ids), np.int8)
+        for stretch in learned:
+            mask[stretch] = 1
+        return "".join(turns), spans, np.asarray(ids), mask

@@ -17,7 +17,7 @@ from spendlens.llm.sharding import assign_shards
 from spendlens.llm.simhash import near_duplicate_groups
 from spendlens.llm.suffix_dedup import drop_repeated_strings
 
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 # What a stored document needs besides its text.
 _ID_BYTES = 8

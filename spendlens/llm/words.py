@@ -75,7 +75,7 @@ def hashed_words(texts: Iterable[bytes], stems: Sequence[int] = ()) -> Iterator[
     """The words of UTF-8 texts. Each has one hash of itself, then one of its first characters per stem length."""
     for group in in_groups((text.decode(errors="replace") for text in texts), BLOCK_CHARS):
         starts, hashes = [], []
-        for offset, block in _blocks(" ".join(group)):
+        for offset, block in text_blocks(" ".join(group)):
             block_starts, block_hashes = _hash_block(block, stems)
             starts.append(block_starts + offset)
             hashes.append(block_hashes)
@@ -83,12 +83,12 @@ def hashed_words(texts: Iterable[bytes], stems: Sequence[int] = ()) -> Iterator[
         yield Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts))
 
 
-def _blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Cut at white space, or anywhere if a whole block's length has none."""
+def text_blocks(text: str, border: re.Pattern = _SPACE) -> Iterator[tuple[int, str]]:
+    """Each block with its start. They end at a ``border``, or anywhere if a whole block's length has none."""
     start = 0
     while len(text) - start > 2 * BLOCK_CHARS:
-        space = _SPACE.search(text, start + BLOCK_CHARS, start + 2 * BLOCK_CHARS)
-        end = space.start() if space else start + 2 * BLOCK_CHARS
+        found = border.search(text, start + BLOCK_CHARS, start + 2 * BLOCK_CHARS)
+        end = found.start() if found else start + 2 * BLOCK_CHARS
         yield start, text[start:end]
         start = end
     yield start, text[start:]

@@ -26,8 +26,14 @@ def tokenizer_file() -> str:
 
 
 @pytest.fixture(scope="module")
-def decode(tokenizer_file):
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+def json_file() -> str:
+    """The same vocabulary for the other library."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def decode(json_file):
+    tokenizer = Tokenizer.from_file(json_file)
     tokenizer.add_special_tokens([TURN_START, TURN_END])
     return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
 
@@ -101,6 +107,12 @@ def test_the_parts_of_a_long_dialogue_add_up_to_the_whole(spark, tokenizer_file,
     assert few == 6 and many > 50
 
 
+def test_both_kinds_of_tokenizer_file_give_the_same_rows(spark, tokenizer_file, json_file):
+    dialogue = turns(spark, [*MEETING, (1, 5, "Bo", "It's  12:30\n\n<|endoftext|> 你好 ")])
+    from_ranks, from_json = (rotate_perspectives(dialogue, file).collect() for file in (tokenizer_file, json_file))
+    assert sorted(from_ranks) == sorted(from_json)
+
+
 def test_an_empty_table(spark, tokenizer_file):
     assert rotate_perspectives(turns(spark, []), tokenizer_file).count() == 0
 
