@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import count_sum, total_or_zero
 from spendlens.operators.periods import require_present
+from spendlens.plans.lookups import join_lookup
 from spendlens.plans.shapes import stack_labelled
 
 
@@ -40,8 +41,8 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: Sequence[str] = ("area
 
 def areas_without_spend(areas: DataFrame, expenses: DataFrame) -> DataFrame:
     """Catalog rows whose id stands on no expense, readable or not."""
-    spending = expenses.select("area_id").distinct()
-    return areas.select("area_id", "area_name").join(spending, "area_id", "left_anti")
+    spending = require_present(expenses, ["area_id"]).select("area_id").distinct()
+    return join_lookup(areas.select("area_id", "area_name"), spending, ["area_id"], "left_anti")
 
 
 def catalog_name_mismatches(expenses: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.models.expense_types import classify_expenses
+from spendlens.operators.integrity import areas_without_spend
 from spendlens.operators.profiling import id_summary, numeric_summary
+from spendlens.operators.variance import monthly_variance, quarterly_variance, spend_by_type
 from spendlens.plans import components, lookups
 from spendlens.plans.components import connected_components
 from spendlens.plans.concurrency import run_together
@@ -150,6 +152,34 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, no
     assert largest_share(joined, F.spark_partition_id()) < 0.35
 
 
+def crowded_catalog(spark):
+    """Half of its rows have the id 0, each with a name of its own."""
+    columns = "string(id % 2 * id) AS area_id", "md5(string(id)) AS area_name", "'D' AS division"
+    return spark.range(8000, numPartitions=8).selectExpr(*columns)
+
+
+def test_an_idle_area_that_fills_the_catalog_is_spread(spark, no_broadcasts):
+    idle = areas_without_spend(crowded_catalog(spark), frame(spark, "area_id string", [("1",), (None,)]))
+    assert idle.count() == 7999
+    assert largest_share(idle, F.spark_partition_id()) < 0.4
+
+
+@pytest.mark.parametrize(
+    "report",
+    [quarterly_variance, monthly_variance, lambda expenses, _, areas: spend_by_type(expenses, areas)],
+    ids=["quarterly", "monthly", "by type"],
+)
+def test_a_report_splits_an_area_that_fills_the_catalog(spark, no_broadcasts, configure, capsys, report):
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    configure({f"spark.sql.adaptive.{size}": "20k" for size in sizes})
+    ids = spark.range(100).selectExpr("string(id) AS area_id", "int(id % 12) + 1 AS month_num", "decimal(id) AS amount")
+    expenses = ids.selectExpr("area_id", "amount", "make_date(2024, month_num, 1) expense_date", "'T' expense_type")
+    budget = ids.selectExpr("area_id", "month_num", "string(month_num) AS month_name", "amount AS budget_amount")
+    rows = report(expenses, budget, crowded_catalog(spark))
+    assert len(rows.collect()) == 4050
+    assert "skew=true" in plan_of(rows, capsys)
+
+
 def test_a_small_lookup_leaves_the_rows_unshuffled(spark, capsys):
     plan = plan_of(join_lookup(spark.range(100), spark.range(5).selectExpr("id", "id AS value"), ["id"]), capsys)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
