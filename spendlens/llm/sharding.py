@@ -25,6 +25,9 @@ Path = tuple[str | int, ...]
 _CELLS_PER_PARTITION = 16
 _CELL = ["shard", "cell"]
 
+# A shard's rows are dealt onto this many piles, which are then read one after another.
+_PILES = 8
+
 _CHILD = "struct<name: string, weight: double, next: int>"
 
 
@@ -103,7 +106,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id", max_cel
 
     Slots follow a seeded hash of the key, so a shard is read in shuffled order. They are counted in
     cells of that hash: the rows are shuffled once, and no task gets a whole shard. A cell that one
-    frequent key has crowded is range-sorted over many tasks.
+    frequent key has crowded is range-sorted over many tasks. Neighbours in that order are set an
+    eighth of the shard apart, so that the repeats of a document are not read in one batch.
 
     Every row gets a slot. Rows with equal keys, null included, share a shard and are ordered by a
     hash of their content. Other columns pass through, unless named like a result column.
@@ -113,7 +117,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id", max_cel
     rows = Rows(docs, shard=tree.shard_of(key), cell=F.shiftright(rank, 64 - cell_bits), rank=rank)
 
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
-    cells = measure(rows.frame.groupBy(_CELL).count().withColumn("first_slot", first_slot))
+    shard_rows = F.sum("count").over(Window.partitionBy("shard"))
+    cells = measure(rows.frame.groupBy(_CELL).count().withColumns({"first_slot": first_slot, "shard_rows": shard_rows}))
     is_crowded = F.col("count") > max_cell_rows
     placed = join_lookup(rows.frame, cells, _CELL)
 
@@ -125,7 +130,13 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id", max_cel
         shifts = numbered.groupBy(_CELL).agg(F.max(F.col("first_slot") - F.col("slot")).alias("shift"))
         crowded = join_lookup(numbered, shifts, _CELL).withColumn("slot", F.col("slot") + F.col("shift"))
         slotted = slotted.unionByName(crowded.drop("shift"))
-    return rows.restore(slotted, named("shard", "slot"))
+    return rows.restore(slotted, {**named("shard"), "slot": _dealt_slot()})
+
+
+def _dealt_slot() -> Column:
+    """Where ``slot`` ends up when a shard's ``shard_rows`` are dealt onto piles. The first piles get the odd rows."""
+    pile = f"(slot % {_PILES})"
+    return F.expr(f"{pile} * (shard_rows div {_PILES}) + least({pile}, shard_rows % {_PILES}) + slot div {_PILES}")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -53,6 +53,15 @@ def test_a_frequent_key_is_numbered_alike_when_it_is_spread_over_tasks(spark, la
     assert len({row.shard for row in spread if row.doc_id is None}) == 1
 
 
+def test_the_repeats_of_a_document_are_far_apart_in_its_shard(spark):
+    rows = assign_shards(spark.range(3000).selectExpr("id % 1000 AS doc_id"), ShardTree.regular(3)).collect()
+    assert_gapless(rows)
+    sizes, slots = Counter(row.shard for row in rows), defaultdict(list)
+    for row in rows:
+        slots[row.shard, row.doc_id].append(row.slot)
+    assert all(np.diff(sorted(taken)).min() >= sizes[shard] // 8 for (shard, _), taken in slots.items())
+
+
 def test_odd_rows_a_very_long_text_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "long " * 10**6)]))
     result = assign_shards(docs.withColumn("shard", docs.text), TREE, max_cell_rows=1)
