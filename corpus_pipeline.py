@@ -13,6 +13,7 @@ from spendlens.llm import toxicity
 from spendlens.llm.decontamination import drop_contaminated
 from spendlens.llm.mixing import mixed_rows
 from spendlens.llm.recipe import SHARD_TREE, read_table, training_mixture
+from spendlens.llm.resume import stored_stages
 from spendlens.llm.sharding import assign_shards, write_shards
 from spendlens.llm.simhash import drop_near_duplicates
 from spendlens.session import job_session
@@ -62,13 +63,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run``, reusing the stages that an earlier call stored in ``work_dir``. Prints the rows that each one leaves."""
+    for name, docs in stored_stages(spark, STAGES, sf_dir, work_dir, side_tables=["labels", "benchmark"]):
+        print(f"{name}: {docs.count()} rows")
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Build a sharded training set from a corpus.")
     parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="folder that keeps each stage's result, so that a stopped run can carry on")
     args = parser.parse_args(argv)
+    spark = job_session()
     with scratch_scope():
-        write_shards(run(job_session(), args.data), args.output)
+        write_shards(run_resumably(spark, args.data, args.work) if args.work else run(spark, args.data), args.output)
 
 
 if __name__ == "__main__":
