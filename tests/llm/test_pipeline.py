@@ -54,6 +54,15 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, [], [])).collect() == []
 
 
+def test_the_command_reuses_its_work_folder(spark, tmp_path, monkeypatch, capsys):
+    folder = store(spark, tmp_path, [(1, article(1), "en", "src0")], [])
+    for output, stage in (("first", corpus_pipeline.place_on_shards), ("second", None)):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("sharding", stage)])
+        corpus_pipeline.main(["--data", folder, "--work", f"{folder}/work", "--output", f"{folder}/{output}"])
+        assert spark.read.parquet(f"{folder}/{output}").select("doc_id", "slot").collect() == [(1, 0)]
+        assert capsys.readouterr().out == "sharding: 1 rows\n"
+
+
 def test_the_command_writes_shards(spark, tmp_path):
     folder = store(spark, tmp_path, [(1, article(1), "en", "src0"), (2, ITEM, "en", "src0")], [])
     corpus_pipeline.main(["--data", folder, "--output", f"{folder}/shards"])
