@@ -5,11 +5,15 @@ and the size of the amount each favour it. Every training label competes, and th
 
 The model is one sparse table of label counts per feature, joined to the rows. It grows with the
 number of vendors and cost centers, so unlike a coefficient matrix it never has to fit on one machine.
+The joined figures are multiplied out in numpy, a bounded block of rows at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +34,17 @@ VENDOR_SMOOTHINGS = (100.0, 10.0, 1.0, 0.01, None)
 # How many rows' worth of the overall shares is mixed into the counts of any other feature's value.
 _SMOOTHING = {"trade": 5, "place": 20, "band": 50}
 
+# A task weighs about this many pairs of a row and a label at once.
+_WEIGHTS_PER_BLOCK = 2**16
+
 
 @dataclass(frozen=True)
 class TypeModel:
     """``priors`` holds every label's share, commonest first, and ``evidence`` a table for each feature.
 
-    Such a table has, per value, its training ``rows``, its ``favourite`` label and a map with a
-    figure for just the labels seen with it: a count for a vendor, else a factor above 1.
+    Such a table has, per value, just the ``labels`` seen with it, as positions in ``priors``, and their
+    ``figures``: counts for a vendor, else factors above 1. Vendors and trades also have their training
+    ``rows``, and vendors their ``favourite`` label.
     """
 
     priors: dict[str, float]
@@ -83,12 +91,10 @@ def predict(model: TypeModel, raw: DataFrame) -> DataFrame:
         return raw.withColumns(
             {"predicted_type": no_label, "confidence": F.lit(None).cast("double"), "baseline_type": no_label}
         )
-    guessed = _with_weights(model, raw).withColumn("_guess", _guess(model, model.vendor_smoothing))
-    return guessed.select(
-        *raw.columns,
-        F.col("_guess.label").alias("predicted_type"),
-        F.col("_guess.confidence").alias("confidence"),
-        _guess(model, None)["label"].alias("baseline_type"),
+    guesses = _guesses(model, [model.vendor_smoothing, None])
+    (label, confidence), (baseline, _) = guesses[model.vendor_smoothing], guesses[None]
+    return _with_evidence(model, raw).select(
+        *raw.columns, label.alias("predicted_type"), confidence.alias("confidence"), baseline.alias("baseline_type")
     )
 
 
@@ -125,55 +131,83 @@ def _model_of(counts: DataFrame, counted: str) -> TypeModel:
 
 
 def _evidence(counts: DataFrame, feature: str, priors: dict[str, float]) -> Measured:
-    label, count = F.col("label"), F.col("count")
-    figure = count if feature == "vendor" else 1 + count / (_SMOOTHING[feature] * _by_label(priors)[label])
-    evidence = F.struct(
-        F.sum(count).alias("rows"),
-        F.min_by(label, F.struct(-count, label)).alias("favourite"),
-        F.map_from_entries(F.collect_list(F.struct(label, figure))).alias("figures"),
+    label, count, position = F.col("label"), F.col("count"), F.col("position")
+    prior = constant(list(priors.values()), "array<double>")[position]
+    figure = count.cast("double") if feature == "vendor" else 1 + count / (_SMOOTHING[feature] * prior)
+    rows = F.sum(count).alias(f"_{feature}_rows")
+    favourite = F.min_by(label, F.struct(-count, label)).alias(f"_{feature}_favourite")
+    summaries = {"vendor": [rows, favourite], "trade": [rows]}.get(feature, [])
+    return measure(
+        counts.filter((F.col("feature") == feature) & F.isnotnull("value"))
+        .withColumn("position", F.array_position(_labels(priors), label).cast("int") - 1)
+        .groupBy(F.col("value").alias(f"_{feature}_value"))
+        .agg(F.collect_list(F.struct(position, figure.alias("figure"))).alias("seen"), *summaries)
+        .withColumns({f"_{feature}_labels": F.col("seen.position"), f"_{feature}_figures": F.col("seen.figure")})
+        .drop("seen")
     )
-    known = counts.filter((F.col("feature") == feature) & F.isnotnull("value"))
-    return measure(known.groupBy(F.col("value").alias(f"_{feature}_value")).agg(evidence.alias(f"_{feature}")))
 
 
 def _best_smoothing(trial: TypeModel, validation: DataFrame) -> float | None:
     if not trial.priors:
         return None
-    hits = [F.count_if(_guess(trial, option)["label"] == F.col("expense_type")) for option in VENDOR_SMOOTHINGS]
-    scores = list(_with_weights(trial, validation).agg(*hits).first())
+    guesses = _guesses(trial, VENDOR_SMOOTHINGS)
+    hits = [F.count_if(label == F.col("expense_type")) for label, _ in map(guesses.get, VENDOR_SMOOTHINGS)]
+    scores = list(_with_evidence(trial, validation).agg(*hits).first())
     return VENDOR_SMOOTHINGS[scores.index(max(scores))]
 
 
-def _with_weights(model: TypeModel, raw: DataFrame) -> DataFrame:
-    """Add ``_weights``: per label, the weight of the vendor's ``own`` rows and of one ``smoothing`` row."""
+def _with_evidence(model: TypeModel, raw: DataFrame) -> DataFrame:
     rows = parse_money(raw).withColumns({f"_{name}_value": value for name, value in _features().items()})
-    rows = join_lookups(rows, [(table, [f"_{name}_value"]) for name, table in model.evidence.items()])
-
-    def weights(label: Column, prior: Column) -> Column:
-        def figure(feature: str, unseen: int) -> Column:
-            return F.coalesce(F.try_element_at(f"_{feature}.figures", label), F.lit(unseen))
+    return join_lookups(rows, [(table, [f"_{name}_value"]) for name, table in model.evidence.items()])
 
-        context = figure("place", 1) * figure("band", 1)
-        trade_rows = F.coalesce("_trade.rows", F.lit(0))
-        trade_share = prior * figure("trade", 1) * _SMOOTHING["trade"] / (trade_rows + _SMOOTHING["trade"])
-        own, smoothing = figure("vendor", 0) * context, trade_share * context
-        return F.struct(label.alias("label"), own.alias("own"), smoothing.alias("smoothing"))
 
-    return rows.withColumn("_weights", F.map_values(F.transform_values(_by_label(model.priors), weights)))
+def _guesses(model: TypeModel, vendor_smoothings: Sequence[float | None]) -> dict[float | None, tuple[Column, Column]]:
+    """For each smoothing, the label and confidence of a row of ``_with_evidence``."""
+    commonest, share = next(iter(model.priors.items()))
+    favourite = F.coalesce("_vendor_favourite", F.lit(commonest))
+    favourite_share = F.coalesce(F.array_max("_vendor_figures") / (F.col("_vendor_rows") + 1), F.lit(share))
+    guesses = {None: (favourite, favourite_share)}
+    if smoothings := [smoothing for smoothing in vendor_smoothings if smoothing is not None]:
+        heaviest = _heaviest_labels(np.array(list(model.priors.values())), smoothings)
+        for number, smoothing in enumerate(smoothings):
+            guesses[smoothing] = _labels(model.priors)[heaviest[f"label_{number}"]], heaviest[f"share_{number}"]
+    return guesses
 
 
-def _guess(model: TypeModel, vendor_smoothing: float | None) -> Column:
-    """The ``label`` and ``confidence`` for a row of ``_with_weights``."""
-    if vendor_smoothing is None:
-        commonest, share = next(iter(model.priors.items()))
-        label = F.coalesce("_vendor.favourite", F.lit(commonest))
-        confidence = F.coalesce(F.try_element_at("_vendor.figures", label) / (F.col("_vendor.rows") + 1), F.lit(share))
-    else:
-        weights = F.transform("_weights", lambda weight: weight["own"] + vendor_smoothing * weight["smoothing"])
-        label = F.try_element_at("_weights.label", F.array_position(weights, F.array_max(weights)).cast("int"))
-        confidence = F.array_max(weights) / F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return F.struct(label.alias("label"), confidence.alias("confidence"))
+def _heaviest_labels(priors: np.ndarray, vendor_smoothings: Sequence[float]) -> Column:
+    """For the n-th smoothing: the position ``label_n`` of the first heaviest label, and its ``share_n`` of all weight.
 
-
-def _by_label(priors: dict[str, float]) -> Column:
-    return constant(priors, "map<string, double>")
+    Spark's functions over arrays are interpreted, which is too slow for every label of every row.
+    """
+    kinds = {"label": "bigint", "share": "double"}
+    fields = {f"{name}_{number}": kind for number in range(len(vendor_smoothings)) for name, kind in kinds.items()}
+    block_rows, trade_smoothing = max(_WEIGHTS_PER_BLOCK // len(priors), 1), _SMOOTHING["trade"]
+
+    def dense(labels: pa.Array, figures: pa.Array, unseen: float) -> np.ndarray:
+        matrix = np.full((len(labels), len(priors)), unseen)
+        rows = np.repeat(np.arange(len(labels)), labels.value_lengths().fill_null(0).to_numpy())
+        matrix[rows, labels.flatten().to_numpy()] = figures.flatten().to_numpy()
+        return matrix
+
+    def weigh_block(trade_rows: pa.Array, *evidence: pa.Array) -> pa.Array:
+        vendor, trade, place, band = map(dense, evidence[::2], evidence[1::2], (0.0, 1.0, 1.0, 1.0))
+        context = place * band
+        trade_share = priors * trade * trade_smoothing / (trade_rows.fill_null(0).to_numpy()[:, None] + trade_smoothing)
+        own, borrowed = vendor * context, trade_share * context
+        columns = []
+        for smoothing in vendor_smoothings:
+            weights = own + smoothing * borrowed
+            # A running sum adds in label order, so a share does not depend on the shape of its block.
+            columns += [weights.argmax(axis=1), weights.max(axis=1) / weights.cumsum(axis=1)[:, -1]]
+        return pa.StructArray.from_arrays(columns, list(fields))
+
+    def weigh(*columns: pa.Array) -> pa.Array:
+        starts = range(0, max(len(columns[0]), 1), block_rows)
+        return pa.concat_arrays([weigh_block(*[column.slice(at, block_rows) for column in columns]) for at in starts])
+
+    evidence = [f"_{name}_{part}" for name in ("vendor", "trade", "place", "band") for part in ("labels", "figures")]
+    return F.arrow_udf(weigh, ", ".join(f"{name} {kind}" for name, kind in fields.items()))("_trade_rows", *evidence)
+
+
+def _labels(priors: dict[str, float]) -> Column:
+    return constant(list(priors), "array<string>")

@@ -72,6 +72,38 @@ def test_small_vendors_are_believed_when_their_first_word_says_nothing(spark):
     assert expense_types.holdout_accuracy(expense_types.classify_expenses(ledger)).first() == (6000, 1.0, 1.0)
 
 
+@pytest.mark.parametrize("smoothing", [100.0, 0.01])
+def test_labels_are_weighed_once_in_blocks_and_as_by_hand(spark, monkeypatch, capsys, smoothing):
+    monkeypatch.setattr(expense_types, "VENDOR_SMOOTHINGS", (smoothing,))
+    monkeypatch.setattr(expense_types, "_WEIGHTS_PER_BLOCK", 20, raising=False)
+    chance = random.Random(15)
+    vendors, places = ["Taxi A", "Taxi B", "Hotel C"], ["C1", "C2", "C3"]
+    seen = [(chance.choice(vendors), chance.choice(places), f"T{chance.randrange(6)}") for _ in range(40)]
+    asked = [(vendor, place) for vendor in [None, *vendors, "Taxi New", "New"] for place in [*places, "C9"]]
+    labelled = [expense(n, vendor=v, cost_center=c, expense_type=t) for n, (v, c, t) in enumerate(seen)]
+    model = expense_types.train(frame(spark, EXPENSES_RAW, labelled))
+    rows = frame(spark, EXPENSES_RAW, [expense(amount_raw=None, vendor=v, cost_center=c) for v, c in asked])
+    predictions = expense_types.predict(model, rows.coalesce(1))
+
+    predictions.explain()
+    plan = capsys.readouterr().out
+    assert "lambdafunction" not in plan and plan.count("ArrowEvalPython") == 1
+
+    priors = {label: count / len(seen) for label, count in Counter(t for _, _, t in seen).items()}
+    predicted = predictions.collect()
+    assert len(predicted) == len(asked)
+    for row in predicted:
+        own = Counter(t for v, _, t in seen if v == row.vendor)
+        trade = Counter(t for v, _, t in seen if row.vendor and v.split()[0] == row.vendor.split()[0])
+        place = Counter(t for _, c, t in seen if c == row.cost_center)
+        weights = {
+            t: (own[t] + smoothing * (trade[t] + 5 * prior) / (trade.total() + 5)) * (1 + place[t] / (20 * prior))
+            for t, prior in priors.items()
+        }
+        assert weights[row.predicted_type] == pytest.approx(max(weights.values()))
+        assert row.confidence == pytest.approx(max(weights.values()) / sum(weights.values()))
+
+
 @pytest.mark.parametrize(
     "result_of",
     [
