@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.cleaning import fill_blank
 from spendlens.operators.periods import require_present
 from spendlens.plans.components import connected_components
-from spendlens.plans.lookups import join_lookup
+from spendlens.plans.lookups import join_lookup, mark_possible_matches
 from spendlens.schemas import EXPENSES_RAW
 from spendlens.sources.scratch import materialize, measure
 
@@ -22,8 +22,16 @@ def duplicate_keys(df: DataFrame, key: Sequence[str] = EXPENSES_RAW.key) -> Data
 
 
 def content_counts(raw: DataFrame, cols: Sequence[str] = CONTENT) -> DataFrame:
-    """Each different content with its ``row_count``. Text compares raw, but missing cost centers are alike."""
-    return fill_blank(raw).groupBy(*cols).agg(F.count("*").alias("row_count"))
+    """Each different content with its ``row_count``. Text compares raw, but missing cost centers are alike.
+
+    A first scan counts hashes of the contents, so ``raw`` must give the same rows each time. Only rows whose
+    hash may repeat are then shuffled and grouped by their text, which keeps the counts exact.
+    """
+    contents = fill_blank(raw).select(*cols, F.xxhash64(*cols).alias("_content"))
+    repeated = measure(duplicate_keys(contents, ["_content"]).select("_content"))
+    marked, may_repeat = mark_possible_matches(contents, repeated, ["_content"], "_may_repeat"), F.col("_may_repeat")
+    counted = marked.filter(may_repeat).groupBy(*cols).agg(F.count("*").alias("row_count"))
+    return counted.unionByName(marked.filter(~may_repeat).select(*cols, F.lit(1).alias("row_count")))
 
 
 def duplicate_rows(raw: DataFrame, cols: Sequence[str] = CONTENT) -> DataFrame:

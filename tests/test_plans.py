@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.models.expense_types import classify_expenses
+from spendlens.operators.duplicates import content_counts, duplicate_rows
 from spendlens.operators.integrity import areas_without_spend
 from spendlens.operators.profiling import id_summary, numeric_summary
 from spendlens.operators.variance import monthly_variance, quarterly_variance, spend_by_type
@@ -46,6 +47,23 @@ def largest_share(df, unit) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(df, column: str) -> int:
+    """Run the plan, and count the rows that its shuffles moved with the given column in them."""
+
+    def moved(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return moved(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return moved(node.plan())
+        below = sum(moved(node.children().apply(child)) for child in range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    df.collect()
+    return moved(df._jdf.queryExecution().executedPlan())
+
+
 def test_row_numbers_follow_the_order_however_the_input_is_divided(spark):
     chance = random.Random(3)
     rows = [(chance.choice([0, 0, None, chance.randrange(50)]), chance.randrange(20)) for _ in range(3000)]
@@ -200,6 +218,23 @@ def test_chained_lookups_join_once_each_and_a_tiny_one_is_still_broadcast(spark,
     assert bag(joined.selectExpr(*[f"-of_{key}" for key in sizes])) == bag(rows)
 
 
+def test_only_the_text_of_possible_repeats_is_shuffled(spark):
+    raw = spark.range(20_000).selectExpr("'C' AS cost_center", "string(id % 19900) AS vendor")
+    repeats = duplicate_rows(raw, raw.columns)
+    assert 200 <= shuffled_rows(repeats, "vendor") < 1000
+    assert bag(repeats) == bag(("C", str(number), 2) for number in range(100))
+
+
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["overfull filter", "roomy filter"])
+def test_contents_with_equal_hashes_are_counted_apart(spark, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: str(limit)})
+    # A hash skips nulls, so it cannot tell which column holds the text.
+    rows = [("C", "x", None), ("C", None, "x"), *[("C", None, None)] * 3]
+    rows += [("C", str(number % 900), "y") for number in range(1000)]
+    raw = frame(spark, "cost_center string, vendor string, approver string", rows)
+    assert bag(content_counts(raw, raw.columns)) == bag((*row, count) for row, count in bag(rows).items())
+
+
 def test_components_of_chains_hubs_and_cycles_across_many_batches(spark):
     chance = random.Random(6)
     links = [
