@@ -140,12 +140,16 @@ def rebuild_ledger(namespace: Namespace, diagnose: bool = True) -> DataFrame:
             return left_over
         return stage_rebuilt_ledger(namespace, raw_rows)
 
-    checks = (duplicate_rows, duplicate_keys) if diagnose else ()
+    def store_repeats() -> None:
+        checks = (duplicate_rows, duplicate_keys) if diagnose else ()
+        with scratch_scope():
+            namespace.replace_all({check.__name__: check(raw) for check in checks})
+
     staged, *_ = run_together(
         namespace.spark,
         cleaned_rows,
         lambda: _back_up_and_count_defects(namespace, raw) if diagnose else namespace.snapshot(LEDGER, BACKUP),
-        lambda: namespace.replace_all({check.__name__: check(raw) for check in checks}),
+        store_repeats,
     )
     publish_ledger(namespace, staged, raw_rows)
     return namespace.table(LEDGER)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.plans.lookups import join_null_safe
-from spendlens.plans.shapes import constant, content_hash, shuffle_partitions
+from spendlens.plans.shapes import constant, content_hash, sort_partitions
 from spendlens.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -60,8 +60,9 @@ def number_along_key(df: DataFrame, key: str, then: Order, dst: str, row_count:
     time. Only a slice that a frequent key crowds is left to ``number_rows``, which can divide it.
     A caller that knows the ``row_count``, even roughly, saves a third scan.
     """
-    partitions = shuffle_partitions(df)
-    cuts = _even_cuts(df, key, partitions, df.count() if row_count is None else row_count)
+    row_count = df.count() if row_count is None else row_count
+    partitions = sort_partitions(df, row_count)
+    cuts = _even_cuts(df, key, partitions, row_count)
     sliced = _with_key_slice(df, key, cuts)
     counted = dict(sliced.groupBy(SLICE).count().collect())
     sizes = [counted.get(number, 0) for number in range(len(cuts) + 1)]
@@ -69,11 +70,17 @@ def number_along_key(df: DataFrame, key: str, then: Order, dst: str, row_count:
     is_crowded = F.col(SLICE).isin(crowded)
 
     tasks = min(len(sizes), max(df.sparkSession.sparkContext.defaultParallelism, sum(sizes) // _MIN_ROWS_PER_TASK))
-    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(key, *then, content_hash(df)))
+    shifts, rows_in_task = [], [0] * tasks
+    for number, (size, first) in enumerate(zip(sizes, accumulate(sizes, initial=1))):
+        shifts.append(first - rows_in_task[number % tasks])
+        rows_in_task[number % tasks] += 0 if number in crowded else size
+    # The low 33 bits count a task's rows as they leave the sort. A window would hold them all a second time.
+    in_task = F.monotonically_increasing_id() % 2**33
     numbered = (
         sliced.filter(~is_crowded)
         .repartitionById(tasks, F.col(SLICE))
-        .withColumn(dst, _of_slice(accumulate(sizes, initial=0)) + in_slice)
+        .sortWithinPartitions(key, *then, content_hash(df))
+        .withColumn(dst, in_task + _of_slice(shifts))
     )
     if crowded:
         other_rows = accumulate(0 if number in crowded else size for number, size in enumerate(sizes))

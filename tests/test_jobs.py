@@ -97,6 +97,12 @@ def test_a_rebuild_keeps_the_raw_rows_until_it_is_complete(namespace, data, matc
         matches(restarted.table(name), name)
 
 
+def test_a_rebuild_stores_the_ledger_and_its_backup_compactly(spark, namespace):
+    namespace.replace(clean.LEDGER, frame(spark, EXPENSES_RAW, [expense()]))
+    files = clean.rebuild_ledger(namespace).inputFiles() + namespace.table(clean.BACKUP).inputFiles()
+    assert {name.split(".")[-2] for name in files} == {"zstd"}
+
+
 def test_a_rebuild_does_not_adopt_rows_that_were_staged_from_something_else(spark, namespace):
     namespace.replace(clean.LEDGER, frame(spark, EXPENSES_RAW, [expense(1)]))
     clean.stage_ledger(namespace, frame(spark, EXPENSES_RAW, [expense(2)]))

@@ -17,7 +17,7 @@ from spendlens.operators.duplicates import content_counts, duplicate_rows
 from spendlens.operators.integrity import areas_without_spend
 from spendlens.operators.profiling import id_summary, numeric_summary
 from spendlens.operators.variance import monthly_variance, quarterly_variance, spend_by_type
-from spendlens.plans import components, lookups
+from spendlens.plans import components, lookups, shapes
 from spendlens.plans.components import connected_components
 from spendlens.plans.concurrency import run_together
 from spendlens.plans.lookups import BROADCAST_LIMIT_SETTING, join_lookup, join_lookups
@@ -99,6 +99,14 @@ def test_few_rows_are_not_numbered_by_hundreds_of_tasks(spark, configure):
     assert len(bag(numbered.select(F.spark_partition_id()))) <= spark.sparkContext.defaultParallelism
 
 
+def test_more_rows_are_numbered_in_more_slices_and_held_only_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(shapes, "ROWS_PER_SORT", 100_000, raising=False)
+    numbered = number_along_key(spark.range(2_000_000), "id", [], "n")
+    assert largest_share(numbered, F.spark_partition_id()) < 0.075
+    assert numbered.filter("n = id + 1").count() == 2_000_000
+    assert "Window" not in plan_of(numbered, capsys)
+
+
 def test_exact_copies_are_numbered_by_several_tasks(spark):
     copies = spark.range(0, 16_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
     assert largest_share(number_rows(copies, ["key"], "n"), F.input_file_name()) < 0.25
