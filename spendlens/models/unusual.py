@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.labels import AWAITING_APPROVAL, PENDING_MARKS, UNCLASSIFIED, loose_form
 from spendlens.operators.periods import require_present
 from spendlens.plans.concurrency import run_together
-from spendlens.plans.lookups import join_lookup, join_lookups
+from spendlens.plans.lookups import join_lookup, join_sparse_lookups
 from spendlens.plans.ordering import number_rows
 from spendlens.sources.scratch import Measured, materialize, measure
 
@@ -36,16 +36,15 @@ _PLACEHOLDERS = ("", UNCLASSIFIED, AWAITING_APPROVAL, *PENDING_MARKS)
 
 def score_unusual_expenses(expenses: DataFrame) -> DataFrame:
     """Every expense with its ``audit_rank``, its ``score`` in bits and the aspect that adds most to it."""
-    rows = materialize(_with_keys(expenses.select(*SHOWN_COLUMNS)))
+    rows = materialize(_with_keys(expenses.select(*SHOWN_COLUMNS)), "zstd")
     tables = run_together(rows.sparkSession, *[partial(_surprises, rows, aspect) for aspect in ASPECTS])
-    rows = join_lookups(rows, list(zip(tables, ASPECTS.values())))
     most_bits = F.greatest(*ASPECTS)
-    scored = rows.select(
+    scored = join_sparse_lookups(rows, list(zip(tables, ASPECTS.values()))).select(
         *SHOWN_COLUMNS,
         sum(F.coalesce(aspect, F.lit(0.0)) for aspect in ASPECTS).alias("score"),
         F.coalesce(*[F.when(F.col(aspect) == most_bits, aspect) for aspect in ASPECTS]).alias("main_reason"),
     )
-    return number_rows(scored, [F.desc("score"), "expense_id"], "audit_rank")
+    return number_rows(scored, [F.desc("score"), "expense_id"], "audit_rank", row_count=rows.count())
 
 
 def _with_keys(expenses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.plans.lookups import join_null_safe
-from spendlens.plans.shapes import constant, content_hash, sort_partitions
+from spendlens.plans.shapes import constant, content_hash, shuffle_partitions, sort_partitions
 from spendlens.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -30,20 +30,24 @@ _MIN_ROWS_PER_TASK = 100_000
 Order = Sequence[Column | str]
 
 
-def number_rows(df: DataFrame, order: Order, dst: str, first: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, dst: str, first: int = 1, row_count: int = 0) -> DataFrame:
     """Number all rows along ``order`` without gaps, in a new leading column.
 
     Tied rows are ordered by a hash of their content, so the result does not depend on how the input
     is divided. That hash, and the source partition for exact copies, also spread a frequent key
-    over several slices.
+    over several slices. A ``row_count``, even a rough one, adds slices where the session has too few.
     """
-    tie_breakers = {"_content": content_hash(df), "_source": F.spark_partition_id()}
-    placed = materialize(
-        df.withColumns(tie_breakers)
-        .repartitionByRange(*order, *tie_breakers)
-        .sortWithinPartitions(*order, *tie_breakers)
+    partitions = sort_partitions(df, row_count)
+    # Spark merges small slices only if their number is left open.
+    slice_count = [partitions] if partitions > shuffle_partitions(df) else []
+    in_order = (
+        df.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*slice_count, *order, content_hash(df), "_source")
+        .withColumn("_content", content_hash(df))
+        .sortWithinPartitions(*order, "_content", "_source")
         .select(*df.columns, F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias("_position"))
     )
+    placed = materialize(in_order, "zstd")
     slices = sorted(placed.groupBy(SLICE).agg(F.min("_position"), F.count("*")).collect())
     shifts = [0] * (slices[-1][SLICE] + 1 if slices else 0)
     next_number = first
@@ -84,7 +88,8 @@ def number_along_key(df: DataFrame, key: str, then: Order, dst: str, row_count:
     )
     if crowded:
         other_rows = accumulate(0 if number in crowded else size for number, size in enumerate(sizes))
-        among_crowded = number_rows(sliced.filter(is_crowded).drop(SLICE), [key, *then], dst)
+        crowded_rows = sum(sizes[number] for number in crowded)
+        among_crowded = number_rows(sliced.filter(is_crowded).drop(SLICE), [key, *then], dst, row_count=crowded_rows)
         rest = _with_key_slice(among_crowded, key, cuts).withColumn(dst, F.col(dst) + _of_slice(other_rows))
         numbered = numbered.unionByName(rest)
     return numbered.select(dst, *df.columns)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.models import unusual
 from spendlens.models.expense_types import classify_expenses
 from spendlens.operators.duplicates import content_counts, duplicate_rows
 from spendlens.operators.integrity import areas_without_spend
@@ -226,6 +227,29 @@ def test_chained_lookups_join_once_each_and_a_tiny_one_is_still_broadcast(spark,
     assert bag(joined.selectExpr(*[f"-of_{key}" for key in sizes])) == bag(rows)
 
 
+def test_sparse_lookups_of_any_size_join_like_plain_ones(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = "id % 7 AS tiny", "int(if(id % 3 = 0, 0, id)) AS hot", "nullif(id % 2000, 5) AS even"
+    rows = spark.range(3000).selectExpr(*keys)
+    ranges = {"even": (0, 2000, 5), "tiny": (0, 3, 1), "hot": (0, 3000, 11)}
+    tables = [
+        (measure(spark.range(*ids).selectExpr(f"id AS {key}", f"-id AS of_{key}")), [key])
+        for key, ids in ranges.items()
+    ]
+    expected = join_lookups(rows.union(rows), tables)
+    assert bag(lookups.join_sparse_lookups(rows.union(rows), tables).select(expected.columns)) == bag(expected)
+
+
+def test_ordinary_expenses_are_scored_without_a_shuffle_when_surprises_cannot_be_broadcast(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rare = [f"string(if(id % 50 = {n}, id, -1)) AS {name}" for n, name in enumerate(["vendor", "approver"])]
+    usual = "'A' AS area_id", "'T' AS expense_type", "date'2024-01-15' AS expense_date", "1.5 AS amount"
+    with mock.patch.object(unusual, "number_rows", wraps=number_rows) as ranked:
+        ranking = unusual.score_unusual_expenses(spark.range(20_000).selectExpr("id AS expense_id", *rare, *usual))
+    assert 800 <= shuffled_rows(ranked.call_args.args[0], "vendor") < 4000
+    assert bag(ranking.filter("score > 0").select("expense_id")) == bag((n,) for n in range(20_000) if n % 50 < 2)
+
+
 def test_only_the_text_of_possible_repeats_is_shuffled(spark):
     raw = spark.range(20_000).selectExpr("'C' AS cost_center", "string(id % 19900) AS vendor")
     repeats = duplicate_rows(raw, raw.columns)
